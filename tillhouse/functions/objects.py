@@ -21,8 +21,8 @@ def product_object() -> Column:
 
 
 def line_object() -> Column:
-    """Build a sale line, with its product copy, from the flat columns of the same names."""
-    return F.struct("sale_id", "qty", "sale_date", product_object().alias("prod"))
+    """Build a ``line``, with its product copy, from the flat columns of the same names."""
+    return F.struct("sale_id", "qty", "sale_date", product_object().alias("prod")).alias("line")
 
 
 def element_count(collection: Column) -> Column:

@@ -4,22 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Spark casts arguments to the parameter types first. These are the widest whose product is
-# still exact, so a price such as 1.005 is not rounded before it is multiplied.
-LINE_VALUE = """
-    CREATE OR REPLACE TEMPORARY FUNCTION line_value(price DECIMAL(22, 10), units DECIMAL(15, 4))
-    RETURNS DECIMAL(38, 2)
-    RETURN coalesce(round(price * units, 2), 0)
-"""
-
-REGION_LABEL = """
-    CREATE OR REPLACE TEMPORARY FUNCTION region_label(id BIGINT)
-    RETURNS STRING
-    RETURN concat('REG-', lpad(CAST(coalesce(id, 0) AS STRING), 3, '0'))
-"""
-
-
-def register_functions(spark: SparkSession) -> None:
-    """Make ``line_value(price, units)`` and ``region_label(id)`` callable in this session."""
-    spark.sql(LINE_VALUE)
-    spark.sql(REGION_LABEL)
+from tillhouse.sources.tables import LINE_OBJECT, PRODUCT_OBJECT, STORE_OBJECT
+
+_PRODUCT = PRODUCT_OBJECT.simpleString()
+_LINE = LINE_OBJECT.simpleString()
+_STORE = STORE_OBJECT.simpleString()
+_ALL_LINES = "flatten(filter(stores.lines, own -> own IS NOT NULL))"
+
+# Each function comes after those that it calls.
+DEFINITIONS = {
+    # Spark casts arguments to the parameter types first. These are the widest whose product is
+    # still exact, so a price such as 1.005 is not rounded before it is multiplied.
+    "line_value": """(price DECIMAL(22, 10), units DECIMAL(15, 4)) RETURNS DECIMAL(38, 2)
+        RETURN coalesce(round(price * units, 2), 0)""",
+    "region_label": """(id BIGINT) RETURNS STRING
+        RETURN concat('REG-', lpad(CAST(coalesce(id, 0) AS STRING), 3, '0'))""",
+    "product_revenue": f"""(product {_PRODUCT}, units DECIMAL(15, 4)) RETURNS DECIMAL(38, 2)
+        RETURN line_value(product.unit_price, units)""",
+    "sale_line_value": f"""(line {_LINE}) RETURNS DECIMAL(38, 2)
+        RETURN product_revenue(line.prod, line.qty)""",
+    "store_value": f"""(lines ARRAY<{_LINE}>) RETURNS DECIMAL(38, 2)
+        RETURN zeroifnull(aggregate(lines, CAST(0 AS DECIMAL(38, 2)),
+            (so_far, line) -> so_far + zeroifnull(line.prod.unit_price * line.qty)))""",
+    "region_total_value": f"""(stores ARRAY<{_STORE}>) RETURNS DECIMAL(38, 2)
+        RETURN store_value({_ALL_LINES})""",
+    "region_total_qty": f"""(stores ARRAY<{_STORE}>) RETURNS BIGINT
+        RETURN zeroifnull(aggregate({_ALL_LINES}, 0L,
+            (so_far, line) -> so_far + zeroifnull(line.qty)))""",
+}
+
+
+def register_functions(spark: SparkSession, *names: str) -> None:
+    """Make the named functions, by default all, callable from SQL in this session.
+
+    They give the same results as the column functions of the same names.
+    """
+    for name in names or DEFINITIONS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{DEFINITIONS[name]}")

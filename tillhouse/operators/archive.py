@@ -17,6 +17,7 @@ from tillhouse.operators.nesting import (
     store_objects,
 )
 from tillhouse.operators.pieces import cut_into_pieces, restore_regions
+from tillhouse.sources.scratch import materialize
 
 
 def filter_lines(regions: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
@@ -65,17 +66,16 @@ def merge_lines(
 
     receiving = current_stores.join(incoming.select(*store_key).distinct(), store_key, "left_semi")
     listed = store_objects(archive).select("*", "store.store_id", "store.s_name")
+    stores = listed.groupBy(*store_key).agg(F.min_by("s_name", "store_pos").alias("s_name"))
+    regions = archive.select("region_id", "r_name").distinct()
     return nest(
-        _first_names(archive.withColumn("store_pos", F.lit(0)), receiving, ["region_id"], "r_name"),
-        _first_names(listed, receiving, store_key, "s_name"),
+        _with_missing(regions, receiving, ["region_id"]),
+        _with_missing(stores, receiving, store_key),
         kept.unionByName(incoming),
         lines_per_row,
     )
 
 
-def _first_names(archived: DataFrame, current: DataFrame, key: list[str], name: str) -> DataFrame:
-    """One row per key with its first archived name or, if it is new, its current one."""
-    candidates = archived.select(*key, name, F.col("store_pos").alias("rank")).unionByName(
-        current.select(*key, name, F.lit(float("inf")).alias("rank"))
-    )
-    return candidates.groupBy(*key).agg(F.min_by(name, "rank").alias(name))
+def _with_missing(present: DataFrame, needed: DataFrame, key: list[str]) -> DataFrame:
+    missing = needed.select(*present.columns).distinct().join(present, key, "left_anti")
+    return materialize(present.unionByName(missing))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net_amount
 from tillhouse.operators.joins import look_up, measured
-from tillhouse.sources.tables import AMOUNT
+from tillhouse.sources.tables import AMOUNT, FACT_SALES
 
-SALE_VALUES = ("calendar_id", "product_id", "store_id", "quantity_sold", "unit_price", "discount_pct")
+SALE_VALUES = tuple(name for name in FACT_SALES.columns if name not in ("sale_id", "line_amount"))
 
 
 def change_order() -> Column:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillhouse.functions.objects import fold_sum
 from tillhouse.session import concurrently
@@ -15,6 +16,7 @@ from tillhouse.sources.scratch import materialize
 
 MAX_FEATURES = 10_000
 RESTARTS = 4
+SEGMENT_COLUMNS = "member bigint, total bigint, segment int, distance double"
 
 
 def segment_by_mix(counts: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -24,40 +26,34 @@ def segment_by_mix(counts: DataFrame, segments: int, seed: int) -> DataFrame:
     ``segment``, numbered from 1 in the order of the segments' lowest members, and the Euclidean
     ``distance`` of its mix from the mean mix of that segment.
     """
-    mixes = materialize(_mixes(materialize(counts)))
-    if mixes.isEmpty():
-        return literal_rows(
-            counts.sparkSession, [], "member bigint, total bigint, segment int, distance double"
-        )
-    clustered = _best_clustering(mixes.withColumn("features", array_to_vector("mix")), segments, seed)
-
-    # The model's centres lag one step behind its assignment, so the means are taken afresh.
-    clusters = clustered.groupBy("cluster").agg(F.min("member"), Summarizer.mean(F.col("features")))
-    in_order = sorted(clusters.collect(), key=lambda cluster: cluster[1])
-    centres = literal_rows(
-        counts.sparkSession,
-        [(cluster, place, mean.toArray().tolist()) for place, (cluster, _, mean) in enumerate(in_order, 1)],
-        "cluster int, segment int, centre array<double>",
-    )
+    counts = materialize(counts)
+    features = _features(counts)
+    if not features:
+        return literal_rows(counts.sparkSession, [], SEGMENT_COLUMNS)
+    points = materialize(_mixes(counts, features)).withColumn("features", array_to_vector("mix"))
+    clustered = _best_clustering(points, segments, seed)
+
+    located = clustered.join(F.broadcast(_centres(clustered)), "cluster")
     gaps = F.zip_with("mix", "centre", lambda own, mean: own - mean)
-    distance = F.sqrt(fold_sum(gaps, lambda gap: gap * gap, "double"))
-    located = clustered.join(F.broadcast(centres), "cluster")
+    distance = F.sqrt(fold_sum(gaps, lambda gap: gap * gap, DoubleType()))
     return located.select("member", "total", "segment", distance.alias("distance"))
 
 
-def _mixes(counts: DataFrame) -> DataFrame:
-    features = sorted(row.feature for row in counts.select("feature").distinct().take(MAX_FEATURES + 1))
-    if len(features) > MAX_FEATURES:
+def _features(counts: DataFrame) -> list[str]:
+    found = counts.select("feature").distinct().take(MAX_FEATURES + 1)
+    if len(found) > MAX_FEATURES:
         raise ValueError(f"A mix over more than {MAX_FEATURES} features is too wide to cluster")
+    return sorted(row.feature for row in found)
+
+
+def _mixes(counts: DataFrame, features: list[str]) -> DataFrame:
     members = counts.groupBy("member").agg(
         F.sum("count").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("feature", "count"))).alias("counts"),
     )
-    mix = F.transform(
-        F.lit(features).cast("array<string>"),
-        lambda feature: F.zeroifnull(F.try_element_at("counts", feature)) / F.col("total"),
-    )
-    return members.select("member", "total", mix.alias("mix"))
+    own, total = F.col("counts"), F.col("total")
+    mix = F.transform(F.lit(features), lambda name: F.zeroifnull(own[name]) / total)
+    return members.select("member", "total", mix.alias("mix")).sortWithinPartitions("member")
 
 
 def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -68,3 +64,18 @@ def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
     )
     models = concurrently(points.sparkSession, lambda run: run.fit(points), runs)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
+def _centres(clustered: DataFrame) -> DataFrame:
+    """One row per cluster with its segment number and its mean mix.
+
+    The model's own centres lag one step behind its assignment, so the means are taken afresh.
+    """
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    clusters = clustered.groupBy("cluster").agg(F.min("member").alias("first"), mean.alias("mean"))
+    in_order = sorted(clusters.collect(), key=lambda row: row.first)
+    return literal_rows(
+        clustered.sparkSession,
+        [(row.cluster, segment, row.mean) for segment, row in enumerate(in_order, start=1)],
+        "cluster int, segment int, centre array<double>",
+    )

@@ -65,7 +65,8 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("node"))
         for end in ("src", "dst")
     )
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("offer"))
+    each_end = F.explode(F.array("src", "dst")).alias("node")
+    offers = edges.select(each_end, F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("component"))
 
 

@@ -73,8 +73,6 @@ def forecast_counts(counts: DataFrame, first_day: date, cutoff: date, end: date)
     )
     horizon = F.sequence(F.lit(cutoff), F.lit(end - timedelta(days=1)))
     predicted = F.get("scale", day_no % 7) * F.get(F.lit(curve[known_days:]), day_no - known_days)
-    return (
-        models.withColumn("day", F.explode(horizon))
-        .join(counts, ["series", "day"], "left")
-        .select("series", "day", F.zeroifnull("count").alias("actual"), "baseline", predicted.alias("predicted"))
-    )
+    days = models.withColumn("day", F.explode(horizon)).join(counts, ["series", "day"], "left")
+    actual = F.zeroifnull("count").alias("actual")
+    return days.select("series", "day", actual, "baseline", predicted.alias("predicted"))

@@ -67,8 +67,8 @@ def _climb_in_tasks(nodes: DataFrame) -> DataFrame:
             names = ["forest", "node", "root", "depth", "descendants"]
             yield pa.record_batch([forest, node, *found], names)
 
-    forests = nodes.groupBy("forest").agg(F.collect_list(F.struct("node", "parent")).alias("members"))
-    return forests.mapInArrow(climb, POSITIONS)
+    members = F.collect_list(F.struct("node", "parent")).alias("members")
+    return nodes.groupBy("forest").agg(members).mapInArrow(climb, POSITIONS)
 
 
 def _climb_by_joins(nodes: DataFrame) -> DataFrame:

@@ -53,6 +53,14 @@ def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def keys_to_probe(keys: DataFrame, probes: DataFrame) -> DataFrame:
+    """Reduce a long column of keys, repeats and all, to what looking up ``probes`` in it needs.
+
+    Few probes pick their keys out during the scan, so that the column is not shuffled at all.
+    """
+    return (look_up(keys, probes, "left_semi") if fits_broadcast(probes) else keys).distinct()
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import join_null_safe, look_up, union_all
 from tillhouse.operators.ordering import number_rows, running_totals
+from tillhouse.sources.scratch import materialize
 
 LINES_PER_ROW = 10_000
 
@@ -59,11 +60,12 @@ def nest(
     if lines_per_row < 1:
         raise ValueError("A row must hold at least one line")
     store_key = [name for name in lines.columns if name != "line"]
-    numbered = number_rows(lines, [*store_key, F.col("line.sale_id").asc_nulls_last(), "line"], "line_no")
+    numbered = number_rows(lines, [*store_key, F.asc_nulls_last("line.sale_id"), "line"], "line_no")
     extents = numbered.groupBy(*store_key).agg(
         F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
     )
-    placed = _place_stores(join_null_safe(look_up(stores, regions), extents, store_key, "left"))
+    with_extents = join_null_safe(look_up(stores, regions), extents, store_key, "left")
+    placed = materialize(_place_stores(with_extents))
 
     line_pos = F.col("line_no") - F.col("first_line_no") + 1
     # Three inner cases rather than two outer joins, whose child side Spark could not split.
@@ -76,7 +78,7 @@ def nest(
     )
     slot = or_zero("slots_before") + or_zero(F.col("line_pos") - 1)
     piece_no = F.call_function("div", slot, F.lit(lines_per_row)) + 1
-    return _gather(entries.withColumns({"piece_no": piece_no, "store_count": or_zero("store_count")}))
+    return _gather(entries.withColumn("piece_no", piece_no).fillna(0, "store_count"))
 
 
 def _place_stores(stores: DataFrame) -> DataFrame:

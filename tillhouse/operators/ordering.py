@@ -29,10 +29,9 @@ def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a column that numbers all rows from 0, without gaps, in the given order."""
     ordered = spread_in_order(rows, order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     # The cuts come from a sample, so they are fixed by storing before anything counts on them.
-    sliced = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    sliced = materialize(ordered.withColumns(places))
     shifts, rows_before = [], 0
     extents = sliced.groupBy("_slice").agg(F.min(name), F.count("*"))
     for slice_no, first_id, size in sorted(extents.collect()):

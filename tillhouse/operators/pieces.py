@@ -16,7 +16,8 @@ from tillhouse.operators.nesting import collect_in_order
 
 def _absence(collection: Column, name: str) -> Column:
     """Name the way in which a collection has no elements; null if it has some."""
-    return F.when(collection.isNull(), f"null_{name}").when(F.size(collection) == 0, f"empty_{name}")
+    size = F.array_size(collection)
+    return F.when(size.isNull(), f"null_{name}").when(size == 0, f"empty_{name}")
 
 
 def cut_into_pieces(regions: DataFrame, piece_size: int) -> DataFrame:
@@ -48,9 +49,8 @@ def cut_into_pieces(regions: DataFrame, piece_size: int) -> DataFrame:
 def restore_regions(pieces: DataFrame) -> DataFrame:
     """Undo ``cut_into_pieces``. Each group gathered here was a single row before it was cut."""
     region = ["region_id", "r_name"]
-    stores = pieces.groupBy(*region, "store_pos", "store_id", "s_name", "store_is_null", "shape").agg(
-        F.flatten(collect_in_order(F.col("lines"), "piece_no")).alias("lines")
-    )
+    per_store = pieces.groupBy(*region, "store_pos", "store_id", "s_name", "store_is_null", "shape")
+    stores = per_store.agg(F.flatten(collect_in_order(F.col("lines"), "piece_no")).alias("lines"))
     store = F.when(~F.col("store_is_null"), F.struct("store_id", "s_name", "lines"))
     has_collection = F.bool_and(F.col("shape") != "null_stores")
     elements = stores.withColumn("store_pos", F.nullifzero("store_pos"))

@@ -22,7 +22,7 @@ def bitmap_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     columns = [field.name for field in FACT_SALES.foreign_keys]
     keys = ["key_column", "key_value"]
     memberships = read_table(spark, data_dir, FACT_SALES).unpivot("sale_id", columns, *keys)
-    bitmaps = build_bitmaps(memberships, keys, "sale_id")
+    bitmaps = build_bitmaps(memberships, keys, "sale_id").sortWithinPartitions("key_value")
     return set_sizes(Warehouse(spark, output_dir).write(KEY_BITMAPS, bitmaps), "sale_count")
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period, month_starts
+from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.joins import look_up, named, union_all
 from tillhouse.operators.ordering import spread_in_order
 from tillhouse.plans.star.reports import sales_measures
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.schema import Table
 from tillhouse.sources.scratch import materialize
@@ -20,6 +21,7 @@ from tillhouse.sources.tables import DIM_CALENDAR, FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
 
 LOOK_UP_COLUMNS = ("store_id", "product_id", "sale_date")
+MONTH = "month_start"
 
 
 def copy_name(table: Table, column: str) -> str:
@@ -34,7 +36,12 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
     """
     order = [F.asc_nulls_last(column), table.key]
     ordered = spread_in_order(rows, order).sortWithinPartitions(*order)
-    return warehouse.write(copy_name(table, column), ordered)
+    with on_every_core(warehouse.spark):
+        return warehouse.write(copy_name(table, column), ordered)
+
+
+def _with_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn(MONTH, F.trunc("sale_date", "month"))
 
 
 @job
@@ -44,14 +51,14 @@ def layout_sorted(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Returns, from each copy, the lines, units and range of sale ids under each value.
     """
     warehouse, sales = Warehouse(spark, output_dir), read_table(spark, data_dir, SNOW_SALE)
+    figures = {
+        "line_count": F.count("*"),
+        "total_qty": F.sum("qty"),
+        "first_sale_id": F.min("sale_id"),
+        "last_sale_id": F.max("sale_id"),
+    }
 
     def copy_by(column: str) -> DataFrame:
-        figures = {
-            "line_count": F.count("*"),
-            "total_qty": F.sum("qty"),
-            "first_sale_id": F.min("sale_id"),
-            "last_sale_id": F.max("sale_id"),
-        }
         stored = store_sorted(warehouse, SNOW_SALE, sales, column)
         key = F.lit(column).alias("key_column"), F.col(column).cast("string").alias("key_value")
         return stored.groupBy(column).agg(*named(figures)).select(*key, *figures)
@@ -74,13 +81,14 @@ def layout_partitioned(
     prunes the partitions from the matching calendar entries.
     """
     facts = read_table(spark, data_dir, FACT_SALES)
-    warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.write(copy_name(FACT_SALES, "calendar_id"), facts, "calendar_id")
-    days = read_table(spark, data_dir, DIM_CALENDAR).where(in_period(F.col("full_date"), start, end))
-    scopes = {"all": stored, "period": look_up(stored, days.select("calendar_id"), "left_semi")}
+    name = copy_name(FACT_SALES, "calendar_id")
+    stored = Warehouse(spark, output_dir).write(name, facts, partition_by="calendar_id")
+
+    calendar = read_table(spark, data_dir, DIM_CALENDAR)
+    days = calendar.where(in_period(F.col("full_date"), start, end)).select("calendar_id")
     daily = union_all(
         rows.groupBy(F.lit(scope).alias("scope"), "calendar_id").agg(*named(sales_measures()))
-        for scope, rows in scopes.items()
+        for scope, rows in {"all": stored, "period": look_up(stored, days, "left_semi")}.items()
     )
     return daily.select("scope", "calendar_id", "cnt_rows", "sum_amount", "sum_qty")
 
@@ -101,20 +109,54 @@ def reload_period(
     The new rows come from the input, so a stopped reload can be run again. Returns the lines and
     units per month and store of the whole table.
     """
-    month, months = "month_start", month_starts(start, end)
-    sales = read_table(spark, data_dir, SNOW_SALE).withColumn(month, F.trunc("sale_date", "month"))
-    warehouse, name = Warehouse(spark, output_dir), copy_name(SNOW_SALE, "month")
-    warehouse.read_or_start(name, sales, partition_by=month)
+    months, sales = month_starts(start, end), _with_month(read_table(spark, data_dir, SNOW_SALE))
+    warehouse, name = Warehouse(spark, output_dir), copy_name(SNOW_SALE, MONTH)
+    warehouse.read_or_start(name, sales, partition_by=MONTH)
 
     wanted = in_period(F.col("sale_date"), start, end) & (F.col("qty") > 0)
-    cleaned = materialize(sales.where(wanted).distinct().sortWithinPartitions(month))
-    concurrently(
-        spark,
-        lambda day: warehouse.replace_partition(name, month, day, cleaned.where(F.col(month) == day)),
-        months,
-    )
+    cleaned = materialize(sales.where(wanted).distinct().sortWithinPartitions(MONTH))
+
+    def replace(month: date) -> None:
+        warehouse.replace_partition(name, MONTH, month, cleaned.where(F.col(MONTH) == month))
+
+    concurrently(spark, replace, months)
     return (
         warehouse.read(name)
-        .groupBy(month, "store_id")
+        .groupBy(MONTH, "store_id")
         .agg(F.count("*").alias("line_count"), F.sum("qty").alias("total_qty"))
     )
+
+
+@job
+def compare_layouts(
+    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
+    """Measure how much of the sales a period report must read under each of three layouts.
+
+    The sales are tried as delivered, sorted by date and partitioned by month, in scratch space. A
+    file must be read when its range of dates overlaps the period; skipping within files is not
+    counted. This shows whether a copy would pay before anyone keeps one.
+    """
+    trial, sales = Warehouse(spark), read_table(spark, data_dir, SNOW_SALE)
+    layouts = {
+        "as_delivered": sales,
+        "sorted_by_date": store_sorted(trial, SNOW_SALE, sales, "sale_date"),
+        "partitioned_by_month": trial.write(copy_name(SNOW_SALE, MONTH), _with_month(sales), MONTH),
+    }
+    day = F.col("sale_date")
+    overlaps = (F.min(day) < F.lit(end)) & (F.max(day) >= F.lit(start))
+
+    def cost_of(layout: str, rows: DataFrame) -> DataFrame:
+        files = rows.groupBy("_metadata.file_path").agg(
+            F.when(overlaps, F.count("*")).alias("read"),
+            F.count_if(in_period(day, start, end)).alias("wanted"),
+        )
+        return files.agg(
+            F.lit(layout).alias("layout"),
+            F.count("*").alias("file_count"),
+            F.count("read").alias("files_read"),
+            or_zero(F.sum("read")).alias("rows_read"),
+            or_zero(F.sum("wanted")).alias("rows_wanted"),
+        )
+
+    return union_all(cost_of(layout, rows) for layout, rows in layouts.items())

@@ -1,5 +1,5 @@
 WITH daily AS (
-    SELECT calendar_id, sum(line_amount) AS sum_amount, count(*) AS cnt_rows,
+    SELECT calendar_id, count(*) AS cnt_rows, sum(line_amount) AS sum_amount,
            sum(quantity_sold)::BIGINT AS sum_qty
     FROM fact_sales
     GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
-from tillhouse.operators.joins import flag_known, look_up
+from tillhouse.operators.joins import flag_known, keys_to_probe, look_up
 from tillhouse.operators.messages import parse_messages, vet_messages
 from tillhouse.plans.loading.extracts import quarantine_name
 from tillhouse.sources.readers import TableReader, read_table, table_reader
@@ -23,11 +23,11 @@ def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReade
     makes a second run after a stop book only what the first did not.
     """
     vetted = materialize(vet_messages(messages.distinct(), table))
-    claims = vetted.where(F.isnull("reason")).groupBy("sale_id").agg(F.min("feed_id").alias("feed_id"))
-    booked_ids = warehouse.read(FACT_SALES.name).select("sale_id")
-    # The feed is the small side, so it picks its few ids out of the facts, not the other way.
-    taken = look_up(booked_ids, claims.select("sale_id"), "left_semi").distinct()
-    new = look_up(claims, taken, "left_anti").select("feed_id")
+    sound = vetted.where(F.isnull("reason"))
+    claims = sound.groupBy("sale_id").agg(F.min("feed_id").alias("feed_id"))
+    facts = warehouse.read(FACT_SALES.name)
+    booked = keys_to_probe(facts.select("sale_id"), sound.select("sale_id"))
+    new = look_up(claims, booked, "left_anti").select("feed_id")
     reason = F.coalesce("reason", F.when(~F.col("is_new"), "duplicate"))
     judged = materialize(flag_known(vetted, new, "is_new").withColumn("reason", reason))
 
@@ -40,7 +40,8 @@ def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReade
 def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
     name = quarantine_name(SALE_FEED)
     if warehouse.has(name):
-        warehouse.append(name, look_up(refused, warehouse.read(name).select("feed_id"), "left_anti"))
+        held = warehouse.read(name).select("feed_id")
+        warehouse.append(name, look_up(refused, held, "left_anti"))
     else:
         warehouse.write(name, refused)
 

@@ -1,0 +1,2 @@
+SELECT i AS store_id, (i + 4) // 5 AS region_id, 'Veikals_' || i AS s_name
+FROM (SELECT row_number() OVER () AS i FROM snow_store)

@@ -1,0 +1,2 @@
+SELECT i AS region_id, 'Reģions_' || i AS r_name
+FROM (SELECT row_number() OVER () AS i FROM snow_region)

@@ -29,8 +29,8 @@ def sampled_category_estimate(
     sample is the same however Spark splits the files.
     """
     star = Star.read(spark, data_dir)
-    identity = F.struct("_metadata.file_name", "_metadata.file_size", "line_amount", "_metadata.row_index")
-    drawn = Draws(seed, identity).whole("sample", 1, one_in) == 1
+    place = (f"_metadata.{name}" for name in ("file_name", "file_size", "row_index"))
+    drawn = Draws(seed, F.struct("line_amount", *place)).whole("sample", 1, one_in) == 1
     measures = {"lines": F.count("line_amount"), "amount": F.sum("line_amount")}
     sampled = star.where(drawn).totals(["category_name"], measures)
     categories = star.table(DIM_PRODUCT).select("category_name")

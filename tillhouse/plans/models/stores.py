@@ -50,7 +50,8 @@ def _rank_products(ranges: DataFrame, stores: DataFrame) -> DataFrame:
     # Both tables have one row per segment.
     starts = F.broadcast(numbered.groupBy("segment").agg(F.min("number").alias("start")))
     sizes = F.broadcast(stores.withColumn("segment", peer_groups).groupBy("segment").count())
-    return numbered.join(starts, "segment").join(sizes, "segment").select(
+    placed = numbered.join(starts, "segment").join(sizes, "segment")
+    return placed.select(
         "segment",
         (F.col("number") - F.col("start")).alias("rank"),
         "product_id",

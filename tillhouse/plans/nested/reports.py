@@ -29,13 +29,6 @@ from tillhouse.plans.snowflake.reports import (
 from tillhouse.sources.readers import read_region_fields
 
 
-def subset_sums(spark: SparkSession, data_dir: str, region_ids: Sequence[int]) -> DataFrame:
-    """One row of ``subset_measures`` over all lines of the chosen regions."""
-    regions = read_region_fields(spark, data_dir, "qty", "unit_price")
-    lines = line_objects(regions.where(F.col("region_id").isin(list(region_ids))))
-    return lines.agg(*named(subset_measures("line.qty", "line.prod.unit_price")))
-
-
 @job
 def nested_region_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the value of sales by region, for the regions that have lines."""
@@ -57,14 +50,16 @@ def nested_region_subset_stats(
     spark: SparkSession, data_dir: str, *, region_ids: Sequence[int] = CHOSEN_REGIONS
 ) -> DataFrame:
     """Give the mean quantity and the sum of copied prices, one per line, for chosen regions."""
-    return subset_stats(subset_sums(spark, data_dir, region_ids))
+    regions = read_region_fields(spark, data_dir, "qty", "unit_price")
+    lines = line_objects(regions.where(F.col("region_id").isin(list(region_ids))))
+    return subset_stats(lines.agg(*named(subset_measures("line.qty", "line.prod.unit_price"))))
 
 
 @job
 def nested_period_qty(
     spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
-    """Total the units sold from ``start`` to before ``end``, leaving out lines of negative value."""
+    """Total the units sold from ``start`` to before ``end``, without lines of negative value."""
     lines = line_objects(read_region_fields(spark, data_dir, "qty", "sale_date", "unit_price"))
     line = F.col("line")
     counted = in_period(line["sale_date"], start, end) & (objects.sale_line_value(line) >= 0)

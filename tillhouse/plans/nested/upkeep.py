@@ -26,17 +26,6 @@ logger = logging.getLogger(__name__)
 REGION_PIECES = "region_pieces"
 
 
-def store_nested(
-    warehouse: Warehouse, snowflake: Snowflake, lines_per_row: int = LINES_PER_ROW
-) -> DataFrame:
-    """Nest a snowflake into the warehouse's ``region_objects`` and return that table."""
-    lines = snowflake.priced_sales().select("store_id", objects.line_object().alias("line"))
-    nested = nest(snowflake.table(SNOW_REGION), snowflake.table(SNOW_STORE), lines, lines_per_row)
-    stored = warehouse.write(REGION_OBJECTS.name, nested)
-    logger.info("Stored %d regions", stored.where(F.col("piece_no") == 1).count())
-    return stored
-
-
 @job
 def nest_sales(
     spark: SparkSession,
@@ -50,8 +39,12 @@ def nest_sales(
     Returns one row per line, per store without lines and per region without stores, with
     positions and sizes counted over the whole region and store.
     """
-    warehouse = Warehouse(spark, output_dir)
-    return outline(store_nested(warehouse, Snowflake.read(spark, data_dir), lines_per_row))
+    warehouse, snowflake = Warehouse(spark, output_dir), Snowflake.read(spark, data_dir)
+    lines = snowflake.priced_sales().select("store_id", objects.line_object())
+    nested = nest(snowflake.table(SNOW_REGION), snowflake.table(SNOW_STORE), lines, lines_per_row)
+    stored = warehouse.write(REGION_OBJECTS.name, nested)
+    logger.info("Stored %d regions", stored.where(F.col("piece_no") == 1).count())
+    return outline(stored)
 
 
 @job
@@ -155,7 +148,7 @@ def nested_merge_sales(
     archive = read_region_fields(spark, archive_dir, "r_name", "stores")
     snowflake = Snowflake.read(spark, data_dir)
     lines = snowflake.over(snowflake.sales.distinct()).lines()
-    incoming = materialize(lines.select("region_id", "store_id", objects.line_object().alias("line")))
+    incoming = materialize(lines.select("region_id", "store_id", objects.line_object()))
     merged = merge_lines(archive, incoming, snowflake.stores(), lines_per_row)
     warehouse.write(REGION_OBJECTS.name, merged)
 

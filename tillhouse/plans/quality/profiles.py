@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ from tillhouse.sources.tables import (
 from tillhouse.sources.warehouse import Warehouse
 
 COLUMN_STATISTICS = "column_statistics"
-ROW_COUNTS = "row_counts"
 VOLUME_REPORT = "volume_report"
 
 MINIMUM_FACT_ROWS = 100_000
@@ -32,7 +29,7 @@ MINIMUM_DIMENSION_ROWS = 20
 
 
 def nested_levels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The regions, stores and lines of the nested table, each as a flat table."""
+    """The rows, store elements and lines of the nested table, each as a flat table."""
     stores = store_objects(read_region_fields(spark, data_dir, "store_id", "s_name"))
     lines = line_objects(read_region_fields(spark, data_dir, "lines"))
     return {
@@ -42,7 +39,7 @@ def nested_levels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def nested_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _nested_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The nested table and its two inner collections, read no wider than counting needs."""
     name = REGION_OBJECTS.name
     return {
@@ -52,28 +49,11 @@ def nested_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     }
 
 
-def store_volume_report(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    fact_rows: int = MINIMUM_FACT_ROWS,
-    dimension_rows: int = MINIMUM_DIMENSION_ROWS,
-) -> DataFrame:
-    """Store the stamped ``volume_report`` of a star's tables and return it without the stamp."""
-    minimum = F.when(F.col("table_name") == FACT_SALES.name, fact_rows).otherwise(dimension_rows)
-    report = profiling.count_rows(tables).withColumns(
-        {
-            "minimum_rows": minimum.cast("bigint"),
-            "status": F.when(F.col("row_count") >= minimum, "met").otherwise("short"),
-        }
-    )
-    return warehouse.write(VOLUME_REPORT, report.withColumns(run_stamp())).select(*report.columns)
-
-
 @job
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the row counts of all business tables and of both inner levels of the nested one."""
     flat = read_tables(spark, data_dir, FLAT_TABLES)
-    return profiling.count_rows(flat | nested_collections(spark, data_dir))
+    return profiling.count_rows(flat | _nested_collections(spark, data_dir))
 
 
 @job
@@ -86,9 +66,15 @@ def volume_check(
     dimension_rows: int = MINIMUM_DIMENSION_ROWS,
 ) -> DataFrame:
     """Write a stamped acceptance report on whether each star table holds its minimum volume."""
-    tables = read_tables(spark, data_dir, STAR_TABLES)
-    report = store_volume_report(Warehouse(spark, output_dir), tables, fact_rows, dimension_rows)
-    return report.orderBy("table_name")
+    minimum = F.when(F.col("table_name") == FACT_SALES.name, fact_rows).otherwise(dimension_rows)
+    report = profiling.count_rows(read_tables(spark, data_dir, STAR_TABLES)).withColumns(
+        {
+            "minimum_rows": minimum.cast("bigint"),
+            "status": F.when(F.col("row_count") >= minimum, "met").otherwise("short"),
+        }
+    )
+    stored = Warehouse(spark, output_dir).write(VOLUME_REPORT, report.withColumns(run_stamp()))
+    return stored.select(*report.columns).orderBy("table_name")
 
 
 @job
@@ -118,8 +104,9 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_histogram_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate equal-height histograms, of a hundred bars each, of the four fact measures."""
     measures = ("quantity_sold", "unit_price", "discount_pct", "line_amount")
+    as_amounts = (F.col(name).cast(AMOUNT) for name in measures)
     facts = read_table(spark, data_dir, FACT_SALES)
-    return profiling.estimated_percentiles(facts.select(*(F.col(name).cast(AMOUNT) for name in measures)))
+    return profiling.estimated_percentiles(facts.select(*as_amounts))
 
 
 @job

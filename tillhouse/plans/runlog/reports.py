@@ -14,6 +14,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.forests import tree_positions
 from tillhouse.operators.joins import measured, union_all
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.tables import RUN_LOG
 
@@ -28,7 +29,7 @@ def run_costs(log: DataFrame) -> DataFrame:
 
     A root's operation may be in any case and carry a suffix. A root without a cost counts as 0.
     """
-    is_root = F.isnull("parent_id") & F.upper("operation").like(f"{ROOT_OPERATION}%")
+    is_root = F.isnull("parent_id") & F.col("operation").rlike(f"(?i)^{ROOT_OPERATION}")
     root_cost = F.max(F.when(is_root, or_zero("cost")))
     return log.groupBy("statement_id", "plan_id").agg(root_cost.alias("cost"))
 
@@ -54,18 +55,36 @@ def latest_run_pivot(
     has no root; an older run never stands in.
     """
     statement = F.col("statement_id")
-    ending = F.coalesce(*(F.when(statement.endswith(ending), ending) for ending in VARIANTS))
-    runs = run_costs(read_table(spark, data_dir, RUN_LOG).where(ending.isNotNull())).withColumns(
-        {"ending": ending, "subject": F.left(statement, F.length(statement) - F.length(ending))}
+    variant = F.coalesce(*(F.when(statement.endswith(ending), ending) for ending in VARIANTS))
+    runs = run_costs(read_table(spark, data_dir, RUN_LOG).where(variant.isNotNull())).withColumns(
+        {"variant": variant, "subject": F.left(statement, F.length(statement) - F.length(variant))}
     )
     standing = literal_rows(spark, [(subject,) for subject in subjects], "subject string")
     latest_costs = (
-        F.max_by("cost", F.when(F.col("ending") == ending, F.col("plan_id"))).alias(column)
+        F.max_by("cost", F.when(F.col("variant") == ending, F.col("plan_id"))).alias(column)
         for ending, column in VARIANTS.items()
     )
     return union_all([runs, standing]).groupBy("subject").agg(*latest_costs)
 
 
+@job
+def run_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statements whose root cost changed between their last two runs that have a root.
+
+    ``cost_ratio`` is the latest cost over the previous one, and null if that was zero.
+    """
+    runs = run_costs(read_table(spark, data_dir, RUN_LOG)).dropna()
+    figures = (
+        F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{prefix}{name}")
+        for place, prefix in ((1, ""), (2, "previous_"))
+        for name in ("plan_id", "cost")
+    )
+    last_two = top_per_group(runs, ["statement_id"], [F.desc("plan_id")], 2)
+    compared = last_two.groupBy("statement_id").agg(*figures)
+    changed = compared.where(F.col("cost") != F.col("previous_cost"))
+    return changed.withColumn("cost_ratio", F.try_divide("cost", "previous_cost"))
+
+
 @job
 def run_root_values(
     spark: SparkSession, data_dir: str, *, statement_ids: Sequence[str] | None = None

@@ -35,17 +35,6 @@ def subset_stats(sums: DataFrame) -> DataFrame:
     return sums.select(F.try_divide("qty_sum", "qty_count").alias("avg_qty"), "sum_price")
 
 
-def subset_sums(spark: SparkSession, data_dir: str, region_ids: Sequence[int]) -> DataFrame:
-    """One row of ``subset_measures`` over all lines of the chosen regions."""
-    measures = subset_measures("qty", "unit_price")
-    return Snowflake.read(spark, data_dir).totals([], measures, region_ids)
-
-
-def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of lines per ``region_id``."""
-    return Snowflake.read(spark, data_dir).totals(["region_id"], {"line_count": F.count("*")})
-
-
 @job
 def region_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the list value of sales by region; a null price or quantity counts as zero."""
@@ -56,7 +45,7 @@ def region_value(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def region_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sale lines by region, under its label. Regions that share a label stay apart."""
-    counts = line_counts(spark, data_dir)
+    counts = Snowflake.read(spark, data_dir).totals(["region_id"], {"line_count": F.count("*")})
     return counts.select(region_label("region_id").alias("region_label"), "line_count")
 
 
@@ -65,7 +54,8 @@ def region_subset_stats(
     spark: SparkSession, data_dir: str, *, region_ids: Sequence[int] = CHOSEN_REGIONS
 ) -> DataFrame:
     """Give the mean quantity and the sum of list prices, one per line, for chosen regions."""
-    return subset_stats(subset_sums(spark, data_dir, region_ids))
+    measures = subset_measures("qty", "unit_price")
+    return subset_stats(Snowflake.read(spark, data_dir).totals([], measures, region_ids))
 
 
 @job
@@ -92,7 +82,7 @@ def sale_values_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both come from the SQL functions, which stay registered in the session.
     """
-    register_functions(spark)
+    register_functions(spark, "line_value", "region_label")
     snowflake = Snowflake.read(spark, data_dir)
     prices = snowflake.table(SNOW_PRODUCT).select("product_id", "unit_price")
     stores = snowflake.table(SNOW_STORE).select("store_id", "region_id")

@@ -46,7 +46,7 @@ def product_abc_classes(
     amounts = star.totals(["product_id"], {"sum_amount": total("line_amount")})
     earning = look_up(amounts, star.table(DIM_PRODUCT).select("product_id"), "left_semi")
     ranked = running_totals(
-        measured(earning.where(F.col("sum_amount") > 0)),
+        earning.where(F.col("sum_amount") > 0),
         group=[],
         order=[F.desc("sum_amount"), "product_id"],
         weights={"place": F.lit(1), "cumulative_amount": F.col("sum_amount")},

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
-from tillhouse.operators.joins import join_null_safe, totals_by
+from tillhouse.operators.joins import totals_by
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DIM_PRODUCT

@@ -78,6 +78,13 @@ def category_beside_region(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def build_summaries(warehouse: Warehouse, star: Star) -> None:
+    """Store the three summaries, one after the other."""
+    for summary in BASE_SUMMARIES:
+        summary.refresh(warehouse, star)
+    warehouse.write(CATEGORY_REGION, category_beside_region(warehouse))
+
+
 def refresh_summaries(warehouse: Warehouse, star: Star) -> dict[str, float]:
     """Recompute all three summaries and return, and log, the seconds that each took.
 

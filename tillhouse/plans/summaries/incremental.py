@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ def _signed_measures(sign: Column) -> dict[str, Column]:
 
     The numbers of non-null values tell a sum that has lost its last value from a sum of zero.
     """
+    amount, quantity = F.col("line_amount"), F.col("quantity_sold").cast("bigint")
     return {
-        "total_amount": total(F.when(sign > 0, F.col("line_amount")).otherwise(-F.col("line_amount"))),
+        "total_amount": total(F.when(sign > 0, amount).otherwise(-amount)),
         "cnt_rows": F.sum(sign),
-        "sum_qty": F.sum(F.col("quantity_sold").cast("bigint") * sign),
-        "amount_values": F.sum(F.when(F.isnotnull("line_amount"), sign)),
-        "qty_values": F.sum(F.when(F.isnotnull("quantity_sold"), sign)),
+        "sum_qty": F.sum(quantity * sign),
+        "amount_values": F.sum(F.when(amount.isNotNull(), sign)),
+        "qty_values": F.sum(F.when(quantity.isNotNull(), sign)),
     }
 
 
@@ -44,7 +47,7 @@ class IncrementalSummary:
         self._star, self._keys = star, summary.keys
         self._folder = f"{warehouse.folder}/{summary.name}_incremental"
         base = star.totals(self._keys, _signed_measures(F.lit(1)))
-        self._totals = UpsertTable(warehouse.spark, f"{self._folder}/totals", base.schema, self._keys)
+        self._totals = self._table("totals", base, self._keys)
         if self._totals.next_batch() == 0:
             self._totals.upsert(base, 0)
 
@@ -61,9 +64,7 @@ class IncrementalSummary:
     def apply(self, changes: DataFrame) -> None:
         """Take back what the changed sales contributed and add what they contribute now."""
         winners = latest_changes(changes)
-        applied = UpsertTable(
-            changes.sparkSession, f"{self._folder}/changes", winners.schema, ["sale_id"]
-        )
+        applied = self._table("changes", winners, ["sale_id"])
         batch_no = self._totals.next_batch()
         earlier = applied.read(before=batch_no)
         versions = earlier.select("sale_id", change_order().alias("applied_version"))
@@ -81,6 +82,9 @@ class IncrementalSummary:
         increments = self._star.over(signed).totals(self._keys, _signed_measures(F.col("sign")))
         self._totals.add(increments, batch_no)
 
+    def _table(self, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertTable:
+        return UpsertTable(like.sparkSession, f"{self._folder}/{name}", like.schema, keys)
+
 
 @job
 def summary_incremental_refresh(

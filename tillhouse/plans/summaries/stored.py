@@ -87,7 +87,8 @@ def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None
     cells = Star.read(spark, data_dir).totals(keys, measures)
     sums = (F.sum(name).alias(name) for name in measures)
     cube = cells.cube(*keys).agg(*sums, F.grouping_id().cast("int").alias("rolled_up"))
-    return Warehouse(spark, output_dir).write(SALES_CUBE, cube.select("rolled_up", *keys, *measures))
+    warehouse = Warehouse(spark, output_dir)
+    return warehouse.write(SALES_CUBE, cube.select("rolled_up", *keys, *measures))
 
 
 @job

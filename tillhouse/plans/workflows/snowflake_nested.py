@@ -2,73 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import rounded_mean
+from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period
+from tillhouse.functions.money import line_value, rounded_mean, total
 from tillhouse.jobs import job
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.dimensional import Snowflake
+from tillhouse.operators.joins import named, union_all
+from tillhouse.operators.nesting import line_objects
 from tillhouse.operators.profiling import column_statistics
 from tillhouse.plans.loading.extracts import load_tables, recreate_tables
-from tillhouse.plans.nested import reports as nested
 from tillhouse.plans.nested.upkeep import nest_sales
-from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, ROW_COUNTS, nested_levels
-from tillhouse.plans.snowflake import reports as flat
-from tillhouse.plans.workflows.steps import run_steps
-from tillhouse.sources.joblog import JobLog
-from tillhouse.sources.readers import read_tables
+from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, nested_levels
+from tillhouse.plans.snowflake.reports import CHOSEN_REGIONS, HIGH_VOLUME_UNITS, subset_measures
+from tillhouse.plans.workflows.steps import LoggedRun
+from tillhouse.session import concurrently
+from tillhouse.sources.readers import read_region_fields, read_tables
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import REGION_OBJECTS, SNOWFLAKE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
+ROW_COUNTS = "row_counts"
 SHAPE_COMPARISON = "shape_comparison"
 DERIVED_TABLES = (REGION_OBJECTS.name, COLUMN_STATISTICS, ROW_COUNTS, SHAPE_COMPARISON)
 
 
-def _stack_answers(
-    column: str,
-    values: DataFrame,
-    line_counts: DataFrame,
-    high_volumes: DataFrame,
-    subset_sums: DataFrame,
-    period: DataFrame,
-) -> DataFrame:
-    """Stack one shape's five reports as rows of ``measure``, ``region_id`` and ``column``."""
-    mean_qty = rounded_mean("qty_sum", "qty_count", 4)
-    answers = [
-        (values, {"total_value": F.col("total_value")}),
-        (line_counts, {"line_count": F.col("line_count")}),
-        (high_volumes, {"high_volume_qty": F.col("total_qty")}),
-        (subset_sums, {"avg_qty": mean_qty, "sum_price": F.col("sum_price")}),
-        (period, {"period_qty": F.col("total_qty")}),
-    ]
-    stacked = []
-    for report, measures in answers:
-        keys = [name for name in report.columns if name == "region_id"]
-        figures = (value.cast("decimal(38,4)").alias(name) for name, value in measures.items())
-        stacked.append(report.select(*keys, *figures).unpivot(keys, None, "measure", column))
-    return union_all(stacked)
+def compare_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the five regional reports from a folder's flat tables and from its region objects.
 
+    All five follow from a few totals per region, so each shape is read once.
+    """
+    in_the_period = in_period(F.col("sale_date"), PERIOD_START, PERIOD_END)
+    measures = subset_measures("qty", "unit_price") | {
+        "total_value": total(line_value("unit_price", "qty")),
+        "line_count": F.count("*"),
+        "period_qty": F.sum(F.when(in_the_period, F.col("qty"))),
+    }
+    regions = read_region_fields(spark, folder, "qty", "sale_date", "unit_price")
+    unnested = line_objects(regions).select("region_id", "line.*", "line.prod.*")
+    shapes = {
+        "flat_value": Snowflake.read(spark, folder).totals(["region_id"], measures),
+        "nested_value": unnested.groupBy("region_id").agg(*named(measures)),
+    }
+    answers = concurrently(spark, lambda name: _answers(materialize(shapes[name]), name), shapes)
+    side_by_side = (F.max(name).alias(name) for name in shapes)
+    return union_all(answers).groupBy("measure", "region_id").agg(*side_by_side)
 
-def compare_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the five regional reports from a folder's flat tables and from its region objects."""
-    from_tables = _stack_answers(
-        "flat_value",
-        flat.region_value(spark, folder),
-        flat.line_counts(spark, folder),
-        flat.high_volume_regions(spark, folder),
-        flat.subset_sums(spark, folder, flat.CHOSEN_REGIONS),
-        flat.period_qty(spark, folder),
-    )
-    from_objects = _stack_answers(
-        "nested_value",
-        nested.nested_region_value(spark, folder),
-        nested.nested_region_line_counts(spark, folder),
-        nested.nested_high_volume_regions(spark, folder),
-        nested.subset_sums(spark, folder, flat.CHOSEN_REGIONS),
-        nested.nested_period_qty(spark, folder),
-    )
-    side_by_side = (F.max(column).alias(column) for column in ("flat_value", "nested_value"))
-    return union_all([from_tables, from_objects]).groupBy("measure", "region_id").agg(*side_by_side)
+
+def _answers(per_region: DataFrame, column: str) -> DataFrame:
+    """Stack one shape's reports as rows of ``measure``, ``region_id`` and ``column``."""
+
+    def stacked(keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
+        typed = (figure.cast("decimal(38,4)").alias(name) for name, figure in figures.items())
+        return per_region.select(*keys, *typed).unpivot(list(keys), None, "measure", column)
+
+    def of_chosen(name: str) -> Column:
+        return F.sum(F.when(F.col("region_id").isin(*CHOSEN_REGIONS), F.col(name)))
+
+    regional = {
+        "total_value": F.col("total_value"),
+        "line_count": F.col("line_count"),
+        "high_volume_qty": F.when(F.col("qty_sum") > HIGH_VOLUME_UNITS, F.col("qty_sum")),
+    }
+    overall = {
+        "avg_qty": rounded_mean(of_chosen("qty_sum"), of_chosen("qty_count"), 4),
+        "sum_price": of_chosen("sum_price"),
+        "period_qty": F.sum("period_qty"),
+    }
+    return union_all([stacked(["region_id"], regional).dropna(), stacked([], overall)])
 
 
 def _store_statistics(warehouse: Warehouse) -> None:
@@ -95,13 +99,11 @@ def snowflake_nested_job(
     failure. Every write replaces a whole table, so after any stop it is simply run again.
     Returns each measure as the flat tables and as the stored region objects give it.
     """
-    warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
-    steps = {
-        "create_tables": lambda: recreate_tables(warehouse, SNOWFLAKE_TABLES, DERIVED_TABLES),
-        "load": lambda: load_tables(warehouse, data_dir, SNOWFLAKE_TABLES),
-        "nest": lambda: nest_sales(spark, warehouse.folder, warehouse.folder),
-        "statistics": lambda: _store_statistics(warehouse),
-        "compare": lambda: _store_comparison(warehouse),
-    }
-    run_steps(JobLog(warehouse, "snowflake_nested_job"), steps, keep_going=False)
+    warehouse, tables = Warehouse(spark, output_dir, apart_from=data_dir), SNOWFLAKE_TABLES
+    with LoggedRun(warehouse, "snowflake_nested_job", keep_going=False) as run:
+        run.step("create_tables", lambda: recreate_tables(warehouse, tables, DERIVED_TABLES))
+        run.step("load", lambda: load_tables(warehouse, data_dir, tables))
+        run.step("nest", lambda: nest_sales(spark, warehouse.folder, warehouse.folder))
+        run.step("statistics", lambda: _store_statistics(warehouse))
+        run.step("compare", lambda: _store_comparison(warehouse))
     return warehouse.read(SHAPE_COMPARISON)

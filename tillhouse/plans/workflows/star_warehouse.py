@@ -12,11 +12,10 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.profiling import column_statistics
 from tillhouse.plans.layout.copies import copy_name, store_sorted
 from tillhouse.plans.loading.extracts import load_tables, recreate_tables
-from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, VOLUME_REPORT, store_volume_report
+from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, VOLUME_REPORT, volume_check
 from tillhouse.plans.star.reports import sales_measures, sales_with_mean_price
-from tillhouse.plans.summaries.definitions import SUMMARY_NAMES, refresh_summaries
-from tillhouse.plans.workflows.steps import run_steps
-from tillhouse.sources.joblog import JobLog
+from tillhouse.plans.summaries.definitions import SUMMARY_NAMES, build_summaries
+from tillhouse.plans.workflows.steps import LoggedRun
 from tillhouse.sources.readers import read_tables
 from tillhouse.sources.tables import FACT_SALES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
@@ -33,23 +32,32 @@ DERIVED_TABLES = (
 
 def stacked_reports(star: Star) -> DataFrame:
     """The three standing reports in one table, with their keys as text."""
+    by_year = star.totals(["year_no", "category_name"], sales_measures())
+    by_region = sales_with_mean_price(star, ["region_name"])
+    by_quarter = star.totals(["quarter_no", "store_name"], sales_measures())
+    reports = {
+        "year_category": (by_year, F.col("year_no"), F.col("category_name")),
+        "region": (by_region, F.col("region_name"), F.lit("")),
+        "quarter_store": (by_quarter, F.col("quarter_no"), F.col("store_name")),
+    }
+    return union_all(
+        totals.withColumns({"report": F.lit(name), "key1": first.cast("string"), "key2": second})
+        for name, (totals, first, second) in reports.items()
+    ).select("report", "key1", "key2", "cnt_rows", "sum_amount", "sum_qty", "avg_price")
+
+
+def _store_statistics(warehouse: Warehouse) -> None:
+    tables = read_tables(warehouse.spark, warehouse.folder, STAR_TABLES)
+    warehouse.write(COLUMN_STATISTICS, column_statistics(tables))
+
 
-    def keyed(report: str, totals: DataFrame, *keys: str) -> DataFrame:
-        first, second, *_ = (*(F.col(key).cast("string") for key in keys), F.lit(""))
-        names = F.lit(report).alias("report"), first.alias("key1"), second.alias("key2")
-        return totals.select(*names, "*").drop(*keys)
+def _store_look_up_copy(warehouse: Warehouse) -> None:
+    store_sorted(warehouse, FACT_SALES, warehouse.read(FACT_SALES.name), FACT_SALES.key)
 
-    def plain(report: str, *keys: str) -> DataFrame:
-        return keyed(report, star.totals(keys, sales_measures()), *keys)
 
-    reports = [
-        plain("year_category", "year_no", "category_name"),
-        keyed("region", sales_with_mean_price(star, ["region_name"]), "region_name"),
-        plain("quarter_store", "quarter_no", "store_name"),
-    ]
-    return union_all(reports).select(
-        "report", "key1", "key2", "cnt_rows", "sum_amount", "sum_qty", "avg_price"
-    )
+def _store_reports(warehouse: Warehouse) -> None:
+    reports = stacked_reports(Star.read(warehouse.spark, warehouse.folder))
+    warehouse.write(STAR_REPORTS, reports.withColumns(run_stamp()))
 
 
 @job
@@ -63,23 +71,17 @@ def star_warehouse_job(
     table, so after any stop the job is simply run again. Returns the three stored reports.
     """
     warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
-
-    def tables() -> dict[str, DataFrame]:
-        return read_tables(spark, warehouse.folder, STAR_TABLES)
-
-    def star() -> Star:
-        return Star.read(spark, warehouse.folder)
-
-    steps = {
-        "create_tables": lambda: recreate_tables(warehouse, STAR_TABLES, DERIVED_TABLES),
-        "load": lambda: load_tables(warehouse, data_dir, STAR_TABLES),
-        "statistics": lambda: warehouse.write(COLUMN_STATISTICS, column_statistics(tables())),
-        "volumes": lambda: store_volume_report(warehouse, tables()),
-        "layout": lambda: store_sorted(warehouse, FACT_SALES, star().facts, FACT_SALES.key),
-        "summaries": lambda: refresh_summaries(warehouse, star()),
-        "reports": lambda: warehouse.write(
-            STAR_REPORTS, stacked_reports(star()).withColumns(run_stamp())
-        ),
-    }
-    run_steps(JobLog(warehouse, "star_warehouse_job"), steps, keep_going=True)
+    loaded = warehouse.folder
+    with LoggedRun(warehouse, "star_warehouse_job", keep_going=True) as run:
+        run.step("create_tables", lambda: recreate_tables(warehouse, STAR_TABLES, DERIVED_TABLES))
+        run.step("load", lambda: load_tables(warehouse, data_dir, STAR_TABLES))
+        run.side_by_side(
+            {
+                "statistics": lambda: _store_statistics(warehouse),
+                "volumes": lambda: volume_check(spark, loaded, loaded),
+                "layout": lambda: _store_look_up_copy(warehouse),
+                "summaries": lambda: build_summaries(warehouse, Star.read(spark, loaded)),
+                "reports": lambda: _store_reports(warehouse),
+            }
+        )
     return warehouse.read(STAR_REPORTS).drop(*run_stamp())

@@ -1,4 +1,4 @@
-"""Running a job's steps in order and recording how each went."""
+"""Running a job's steps and recording how each went."""
 
 from __future__ import annotations
 
@@ -6,32 +6,53 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 
+from tillhouse.session import concurrently
 from tillhouse.sources.joblog import JobLog
+from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 WHOLE_RUN = "run"
 
+Step = Callable[[], object]
+
 
 class StepFailed(RuntimeError):
     """A step failed and the job stopped there."""
 
 
-def run_steps(log: JobLog, steps: Mapping[str, Callable[[], object]], *, keep_going: bool) -> None:
-    """Run named steps. A failure is a warning if ``keep_going``, and otherwise ends the run."""
-    log.record(WHOLE_RUN, "started")
-    outcome = "succeeded"
-    for name, step in steps.items():
+class LoggedRun:
+    """A block of steps whose start, end and outcomes go to the warehouse's job log.
+
+    A failed step is a warning if ``keep_going``, and otherwise raises ``StepFailed``.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, *, keep_going: bool) -> None:
+        self._spark = warehouse.spark
+        self._log = JobLog(warehouse, job)
+        self._keep_going = keep_going
+        self._outcome = "succeeded"
+
+    def __enter__(self) -> LoggedRun:
+        self._log.record(WHOLE_RUN, "started")
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        self._log.record(WHOLE_RUN, "failed" if error_type else self._outcome)
+
+    def step(self, name: str, action: Step) -> None:
         started = time.perf_counter()
         try:
-            step()
+            action()
         except Exception as error:
-            log.record(name, "failed", time.perf_counter() - started, str(error))
-            if not keep_going:
-                log.record(WHOLE_RUN, "failed")
+            self._log.record(name, "failed", time.perf_counter() - started, str(error))
+            if not self._keep_going:
                 raise StepFailed(f"Step {name} failed") from error
             logger.warning("Step %s failed and the run goes on: %s", name, error)
-            outcome = "ended_with_warnings"
+            self._outcome = "ended_with_warnings"
         else:
-            log.record(name, "succeeded", time.perf_counter() - started)
-    log.record(WHOLE_RUN, outcome)
+            self._log.record(name, "succeeded", time.perf_counter() - started)
+
+    def side_by_side(self, steps: Mapping[str, Step]) -> None:
+        """Run steps that do not depend on each other."""
+        concurrently(self._spark, lambda name: self.step(name, steps[name]), steps)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One workflow has more distinct stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -54,6 +56,11 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+def on_every_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep even a small shuffle spread over all cores, for writes whose cost is in their files."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

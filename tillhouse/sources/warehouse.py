@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.session import concurrently, default_setting
+from tillhouse.session import concurrently, default_setting, on_every_core
 from tillhouse.sources import files
 from tillhouse.sources.readers import NOTES_FOLDER, note_path, table_path, table_schema
 from tillhouse.sources.schema import Table
@@ -67,11 +67,13 @@ class Warehouse:
         note = note_path(self.folder, name)
         if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, note):
             raise ValueError(f"{self.path(name)} was not written by this warehouse")
-        writer = rows.write
-        if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         files.write_text(self.spark, note, "")
-        writer.mode("overwrite").parquet(self.path(name))
+        if partition_by:
+            with on_every_core(self.spark):
+                balanced = rows.hint("rebalance", partition_by)
+                balanced.write.parquet(self.path(name), "overwrite", partition_by)
+        else:
+            rows.write.parquet(self.path(name), "overwrite")
         files.write_text(self.spark, note, rows.schema.toNullable().json())
         self._refresh(name)
         return self._scan(name, rows.schema)

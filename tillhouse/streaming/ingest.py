@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
 from tillhouse.operators.changes import latest_changes
-from tillhouse.operators.joins import union_all
 from tillhouse.operators.messages import PAYLOAD_FIELDS, vet_messages
 from tillhouse.session import default_setting
 from tillhouse.sources.batches import AppendTable, UpsertTable
@@ -51,8 +50,7 @@ def stream_feed_ingest(
     refused = AppendTable(spark, f"{folder}/refused", shape.select(*REFUSED_COLUMNS).schema)
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        landed = union_all(table.read(before=batch_no) for table in (accepted, refused))
-        new = first_arrivals(batch, landed, "feed_id")
+        new = first_arrivals(batch, batch_no, "feed_id", accepted, refused)
         vetted = materialize(vet_messages(new, table_reader(spark, data_dir)))
         accepted.append(vetted.where(F.isnull("reason")), batch_no)
         refused.append(vetted.where(F.isnotnull("reason")), batch_no)
@@ -76,8 +74,9 @@ def stream_apply_changes(
     sale is the stream's own state, held on disk, and each batch upserts only the sales it touched.
     """
     folder = f"{Warehouse(spark, output_dir).folder}/current_sales"
-    winners = latest_changes(stream_table(spark, data_dir, SALE_CHANGES, files_per_batch))
-    current = UpsertTable(spark, f"{folder}/sales", winners.drop("changed_at").schema, ["sale_id"])
+    changes = stream_table(spark, data_dir, SALE_CHANGES, files_per_batch)
+    winners = latest_changes(changes).drop("changed_at")
+    current = UpsertTable(spark, f"{folder}/sales", winners.schema, ["sale_id"])
     with default_setting(spark, STATE_STORE, ON_DISK_STATE):
-        run_stream(winners.drop("changed_at"), folder, current.upsert, every)
+        run_stream(winners, folder, current.upsert, every)
     return current.read()

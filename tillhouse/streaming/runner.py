@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import keys_to_probe, look_up, union_all
+from tillhouse.sources.batches import AppendTable
 from tillhouse.sources.scratch import short_lived_scratch
 
 FILES_PER_BATCH = 10_000
@@ -39,12 +40,15 @@ def run_stream(
         query.stop()
 
 
-def first_arrivals(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """Return once each the rows of a batch whose key is not in ``seen``.
+def first_arrivals(batch: DataFrame, batch_no: int, key: str, *landed: AppendTable) -> DataFrame:
+    """Return once each the rows whose key no earlier batch has put in any of the ``landed`` tables.
 
-    Rows that share a key must be copies. Only the part of ``seen`` within the batch's range of
-    keys is read, which for ids that grow with time is its recent end.
+    Rows that share a key must be copies. Only the stored keys within the batch's own range are
+    read, which for ids that grow with time is the recent end of the tables.
     """
+    if batch_no == 0:
+        return batch.distinct()
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    nearby = seen.select(key).where(F.col(key).between(lowest, highest))
-    return look_up(batch.distinct(), nearby, "left_anti")
+    earlier = union_all(table.read(before=batch_no).select(key) for table in landed)
+    seen = keys_to_probe(earlier.where(F.col(key).between(lowest, highest)), batch.select(key))
+    return look_up(batch.distinct(), seen, "left_anti")

@@ -22,7 +22,8 @@ REGION_MONTH_COLUMNS = (
     "total_amount decimal(38,2), cnt_rows bigint, sum_qty bigint"
 )
 STORE_DAY_COLUMNS = (
-    "store_id bigint, sale_date date, line_count bigint, total_qty bigint, total_value decimal(38,2)"
+    "store_id bigint, sale_date date, "
+    "line_count bigint, total_qty bigint, total_value decimal(38,2)"
 )
 REGION_DAY_COLUMNS = "region_id bigint, sale_date date, qty bigint"
 HIGH_VOLUME_LIST = "high_volume_regions"
@@ -72,7 +73,7 @@ def stream_daily_store_units(
     totals = UpsertTable(spark, f"{folder}/totals", STORE_DAY_COLUMNS, keys)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, counted.read(before=batch_no), "sale_id")
+        new = first_arrivals(batch, batch_no, "sale_id", counted)
         prices = read_table(spark, data_dir, SNOW_PRODUCT).select("product_id", "unit_price")
         priced = look_up(counted.append(new, batch_no), prices, "left")
         increments = priced.groupBy(*keys).agg(
