@@ -5,23 +5,25 @@ import pytest
 from tests.support import assert_matches_sql, assert_same, query, rows_of
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START
 from tillhouse.operators.archive import refresh_product_copies
+from tillhouse.operators.nesting import outline
 from tillhouse.operators.pieces import restore_regions
 from tillhouse.plans.nested import reports as nested
 from tillhouse.plans.nested.upkeep import (
     nest_sales,
     nested_merge_sales,
     nested_period_slice,
+    nested_reprice,
     nested_table_io,
 )
 from tillhouse.plans.snowflake import reports as flat
-from tillhouse.sources.readers import read_table
+from tillhouse.sources.readers import read_regions, read_table
 from tillhouse.sources.tables import REGION_OBJECTS, SNOW_PRODUCT
 from tillhouse.sources.warehouse import Warehouse
 
 
 def objects_of(regions):
     rows = regions.toArrow().to_pylist()
-    return sorted(rows, key=lambda row: (row["region_id"], row.get("piece_no")))
+    return sorted(rows, key=lambda row: (row["region_id"], row.get("part_no")))
 
 
 def stores_of(regions):
@@ -33,13 +35,25 @@ def archive(spark, odd_dir):
     return objects_of(read_table(spark, odd_dir, REGION_OBJECTS))
 
 
-def test_large_regions_and_stores_are_cut_into_bounded_rows(spark, at_scale, odd_dir, out_dir):
-    assert_matches_sql(nest_sales(at_scale, odd_dir, out_dir, lines_per_row=7), nest_sales, odd_dir)
+@pytest.fixture(scope="module")
+def parts_dir(at_scale, odd_dir, tmp_path_factory):
+    """The odd snowflake, nested into rows of at most seven lines."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    nest_sales(at_scale, odd_dir, folder, lines_per_row=7)
+    return folder
+
+
+def test_large_regions_and_stores_are_cut_into_bounded_rows(spark, odd_dir, parts_dir):
+    table = read_table(spark, parts_dir, REGION_OBJECTS)
+    assert_matches_sql(outline(table), nest_sales, odd_dir)
+    assert table.schema["stores"] == REGION_OBJECTS.schema["stores"]
 
-    stored = objects_of(read_table(spark, out_dir, REGION_OBJECTS))
-    assert max(row["piece_no"] for row in stored) > 10
+    stored = objects_of(table)
+    assert max(row["part_no"] for row in stored) > 10
     assert all(sum(max(1, len(store["lines"])) for store in row["stores"]) <= 7 for row in stored)
 
+
+def test_reports_on_regions_in_parts_equal_the_flat_ones(spark, odd_dir, parts_dir):
     for from_objects, from_tables in [
         (nested.nested_region_value, flat.region_value),
         (nested.nested_region_line_counts, flat.region_line_counts),
@@ -47,11 +61,18 @@ def test_large_regions_and_stores_are_cut_into_bounded_rows(spark, at_scale, odd
         (nested.nested_high_volume_regions, flat.high_volume_regions),
     ]:
         expected = from_tables(spark, odd_dir)
-        assert_same(from_objects(spark, out_dir).select(*expected.columns), expected)
-    volumes = nested.nested_high_volume_regions(spark, out_dir).collect()
+        assert_same(from_objects(spark, parts_dir).select(*expected.columns), expected)
+    volumes = nested.nested_high_volume_regions(spark, parts_dir).collect()
     assert volumes and all(row.total_qty == row.folded_qty for row in volumes)
 
 
+def test_upkeep_leaves_the_parts_of_a_region_apart(spark, odd_dir, parts_dir, tmp_path):
+    parts = objects_of(read_regions(spark, parts_dir))
+    moved = nested_reprice(spark, odd_dir, tmp_path / "repriced", archive_dir=parts_dir).collect()
+    assert len(moved) == len(stores_of(parts)) and not any(row.repriced_lines for row in moved)
+    assert objects_of(read_regions(spark, tmp_path / "repriced")) == parts
+
+
 @pytest.mark.parametrize("piece_size", [1, 100])
 def test_pieces_restore_the_input_exactly(spark, odd_dir, out_dir, archive, piece_size):
     described = nested_table_io(spark, odd_dir, out_dir, piece_size=piece_size)

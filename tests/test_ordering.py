@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tests.support import in_order, plan_of, rows_of
 from tillhouse.operators.ordering import (
     exact_quantiles,
-    number_rows,
     running_totals,
     spread_in_order,
     top_per_group,
@@ -41,9 +40,9 @@ def test_running_totals_carry_across_slices(rows):
     assert rows_of(totals) == in_order(expected)
 
 
-def test_rows_are_numbered_without_gaps(rows):
-    numbered = number_rows(rows, [F.asc_nulls_last("name"), "at"], "number")
-    assert [row[-1] for row in rows_of(numbered)] == list(range(sum(SIZES.values())))
+def test_a_whole_table_is_numbered_without_gaps(rows):
+    numbered = running_totals(rows, [], [F.asc_nulls_last("name"), "at"], {"number": F.lit(1)})
+    assert [row[-2] for row in rows_of(numbered)] == list(range(1, sum(SIZES.values()) + 1))
 
 
 def test_quantiles_are_exact(rows):

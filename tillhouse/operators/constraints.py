@@ -179,7 +179,9 @@ def rejected_rows(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame
         .when(_any(map(is_out_of_range, _ranged(table))), "range")
     )
     suspects = flagged.where(broken_rule.isNotNull() | F.col("row_count").isNotNull() | orphan)
-    distinct = suspects.groupBy(*table.columns, "row_count", orphan.alias("orphan")).count()
+    # Grouping by the bare columns would reuse the last join's partitioning, hot key and all.
+    whole_row = F.struct(*table.columns, "row_count", orphan.alias("orphan")).alias("whole_row")
+    distinct = suspects.groupBy(whole_row).count().select("whole_row.*", "count")
 
     reason = F.coalesce(
         broken_rule,

@@ -38,8 +38,9 @@ def tree_positions(nodes: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> Da
     large = measured(sizes.where(F.col("count") > max_task_nodes).select("forest"))
     if large.isEmpty():
         return _climb_in_tasks(nodes)
-    in_tasks = _climb_in_tasks(look_up(nodes, large, "left_anti"))
-    return in_tasks.unionByName(_climb_by_joins(look_up(nodes, large, "left_semi")))
+    # Both halves are stored, so that no later grouping ties a large forest to one task.
+    in_small, in_large = (materialize(look_up(nodes, large, how)) for how in ("anti", "semi"))
+    return _climb_in_tasks(in_small).unionByName(_climb_by_joins(in_large))
 
 
 def _climb_in_tasks(nodes: DataFrame) -> DataFrame:

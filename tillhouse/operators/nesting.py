@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import join_null_safe, look_up, union_all
-from tillhouse.operators.ordering import number_rows, running_totals
+from tillhouse.operators.joins import join_null_safe, look_up, measured, union_all
+from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import PART_NO
 
-LINES_PER_ROW = 10_000
+LINES_PER_ROW = 20_000
+
+
+def row_key(rows: DataFrame) -> list[str]:
+    """The columns that say which row of a nested table something is or comes from."""
+    return [name for name in ("region_id", PART_NO) if name in rows.columns]
 
 
 def store_objects(regions: DataFrame) -> DataFrame:
@@ -54,62 +60,76 @@ def nest(
     Children without a parent are left out, and parents without children get empty collections.
 
     No row holds more than ``lines_per_row`` lines or stores. A region's rows are numbered by
-    ``piece_no`` and carry its whole ``store_count``. Each store element carries its ``store_pos``
-    in the region, its whole ``line_count`` and the ``first_line_pos`` of the lines it holds here.
+    ``part_no`` and carry its whole ``store_count``. For each element of ``stores``, ``positions``
+    gives its ``store_pos`` in the region, the store's whole ``line_count`` and the
+    ``first_line_pos`` of the lines held here.
     """
     if lines_per_row < 1:
         raise ValueError("A row must hold at least one line")
+    # A row takes the runs of lines that start within one run's length of each other.
+    run_length = (lines_per_row + 1) // 2
     store_key = [name for name in lines.columns if name != "line"]
-    numbered = number_rows(lines, [*store_key, F.asc_nulls_last("line.sale_id"), "line"], "line_no")
-    extents = numbered.groupBy(*store_key).agg(
-        F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
+    sizes = materialize(lines.groupBy(*store_key).agg(F.count("*").alias("line_count")))
+    counted = join_null_safe(look_up(stores, regions), sizes, store_key, "left")
+    sized = materialize(counted.fillna(0, "line_count"))
+
+    without_lines = sized.where(F.col("line_count") == 0).select(*store_key)
+    runs = _runs_of_lines(lines, sizes, without_lines, run_length)
+    elements = join_null_safe(runs, _lay_end_to_end(sized), store_key)
+    # A union rather than an outer join, whose child side Spark could not split for a hot region.
+    without_stores = look_up(regions, stores.select("region_id").distinct(), "left_anti")
+    start = or_zero(F.col("slots_before") + F.col("first_line_pos") - 1)
+    element = F.struct(
+        F.struct("store_id", "s_name", "lines").alias("stores"),
+        F.struct("store_pos", "line_count", "first_line_pos").alias("positions"),
     )
-    with_extents = join_null_safe(look_up(stores, regions), extents, store_key, "left")
-    placed = materialize(_place_stores(with_extents))
-
-    line_pos = F.col("line_no") - F.col("first_line_no") + 1
-    # Three inner cases rather than two outer joins, whose child side Spark could not split.
-    entries = union_all(
-        [
-            join_null_safe(numbered, placed, store_key).withColumn("line_pos", line_pos),
-            placed.where(F.col("line_count") == 0),
-            look_up(regions, stores.select("region_id").distinct(), "left_anti"),
-        ]
+    return (
+        union_all([elements, without_stores])
+        .fillna(0, "store_count")
+        .withColumn(PART_NO, F.call_function("div", start, F.lit(run_length)) + 1)
+        .groupBy("region_id", PART_NO, "r_name", "store_count")
+        .agg(collect_in_order(element, "store_pos").alias("held"))
+        .select("region_id", PART_NO, "r_name", "held.stores", "store_count", "held.positions")
     )
-    slot = or_zero("slots_before") + or_zero(F.col("line_pos") - 1)
-    piece_no = F.call_function("div", slot, F.lit(lines_per_row)) + 1
-    return _gather(entries.withColumn("piece_no", piece_no).fillna(0, "store_count"))
 
 
-def _place_stores(stores: DataFrame) -> DataFrame:
-    """Number each region's stores and lay their lines end to end; an empty store takes one slot."""
-    sized = stores.withColumn("line_count", or_zero("line_count"))
+def _runs_of_lines(
+    lines: DataFrame, sizes: DataFrame, empty_stores: DataFrame, run_length: int
+) -> DataFrame:
+    """Collect each store's ``lines`` into sorted runs, each with its ``first_line_pos``.
+
+    Most stores are a single run. Only the lines of longer ones have to be numbered first.
+    """
+    key = empty_stores.columns
+    long_stores = measured(sizes.where(F.col("line_count") > run_length))
+    if long_stores.isEmpty():
+        numbered = lines.withColumn("line_pos", F.lit(1).cast("bigint"))
+    else:
+        short, long = (join_null_safe(lines, long_stores, key, how) for how in ("anti", "semi"))
+        numbered = union_all([short, running_totals(long, key, ["line"], {"line_pos": F.lit(1)})])
+
+    # Wrapped, because collecting skips nulls. The id in front makes most comparisons cheap.
+    entries = numbered.select(*key, "line_pos", F.struct("line.sale_id", "line").alias("entry"))
+    offset = or_zero(F.col("line_pos") - 1)
+    return (
+        union_all([entries, empty_stores])
+        .groupBy(*key, (offset - offset % run_length + 1).alias("first_line_pos"))
+        .agg(F.sort_array(F.collect_list("entry"))["line"].alias("lines"))
+    )
+
+
+def _lay_end_to_end(stores: DataFrame) -> DataFrame:
+    """Number each region's stores and count the slots before each; an empty store takes one."""
     slots = F.greatest("line_count", F.lit(1))
     weights = {"store_pos": F.lit(1), "slots": slots}
-    return running_totals(sized, ["region_id"], ["store_id"], weights).select(
-        *sized.columns,
+    return running_totals(stores, ["region_id"], ["store_id"], weights).select(
+        *stores.columns,
         "store_pos",
         F.col("store_pos_total").alias("store_count"),
         (F.col("slots") - slots).alias("slots_before"),
     )
 
 
-def _gather(entries: DataFrame) -> DataFrame:
-    """Collect lines into stores and stores into rows. One shuffle by piece serves both levels."""
-    piece = ["region_id", "piece_no", "r_name", "store_count"]
-    stores = (
-        entries.repartition("region_id", "piece_no")
-        .groupBy(*piece, "store_pos", "store_id", "s_name", "line_count")
-        .agg(
-            collect_in_order(F.col("line"), "line_pos").alias("lines"),
-            F.min("line_pos").alias("first_line_pos"),
-        )
-    )
-    store = F.struct("store_id", "s_name", "lines", "store_pos", "line_count", "first_line_pos")
-    pieces = stores.groupBy(*piece).agg(collect_in_order(store, "store_pos").alias("stores"))
-    return pieces.select("region_id", "r_name", "stores", "piece_no", "store_count")
-
-
 def line_columns() -> list[str]:
     """The paths of the fields of a column ``line``, its product copy's included."""
     own, product = ("sale_id", "qty", "sale_date"), ("product_id", "p_name", "unit_price")
@@ -119,7 +139,8 @@ def line_columns() -> list[str]:
 def outline(nested: DataFrame) -> DataFrame:
     """Flatten what ``nest`` built: a row per line, per empty store and per empty region."""
     region = ["region_id", "r_name", "store_count"]
-    stores = nested.select(*region, F.inline_outer("stores"))
+    elements = nested.select(*region, F.inline_outer(F.arrays_zip("stores", "positions")))
+    stores = elements.select(*region, "stores.*", "positions.*")
     lines = stores.select("*", F.posexplode_outer("lines").alias("offset", "line"))
     line_pos = (F.col("first_line_pos") + F.col("offset")).alias("line_pos")
     store = ["store_pos", "store_id", "s_name", "line_count"]

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and quantiles over groups of any size.
+"""Running totals, quantiles and top lists over groups of any size.
 
 A window function sorts each group in a single task. These operators instead cut the whole
 ordering into even slices, work within each slice, and carry one total per slice across the
@@ -7,13 +7,13 @@ cuts, so a group holding most of the table costs no more than its share.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.readers import literal_rows
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 
@@ -26,20 +26,10 @@ def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return tagged.repartitionByRange(*order, "_origin").drop("_origin")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a column that numbers all rows from 0, without gaps, in the given order."""
-    ordered = spread_in_order(rows, order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    # The cuts come from a sample, so they are fixed by storing before anything counts on them.
-    sliced = materialize(ordered.withColumns(places))
-    shifts, rows_before = [], 0
-    extents = sliced.groupBy("_slice").agg(F.min(name), F.count("*"))
-    for slice_no, first_id, size in sorted(extents.collect()):
-        shifts.append((slice_no, rows_before - first_id))
-        rows_before += size
-    per_slice = literal_rows(rows.sparkSession, shifts, "_slice int, _shift bigint")
-    shifted = sliced.join(F.broadcast(per_slice), "_slice")
-    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a whole table, sharing even a value that most rows have between many tasks."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order, "_origin").drop("_origin")
 
 
 def running_totals(
@@ -51,24 +41,37 @@ def running_totals(
     """Accumulate weights, which must not be null, in order within each group.
 
     For each entry of ``weights`` the result has a column of that name, summed up to and
-    including the row, and one with the suffix ``_total``, summed over the whole group.
+    including the row, and one with the suffix ``_total``, summed over the whole group. Grouped
+    input that is small enough to broadcast needs no slices.
     """
+    weighted = rows.withColumns(dict(weights))
+    if group and fits_broadcast(rows):
+        return _accumulate(weighted, group, order, weights)
+
     cell = {"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()}
-    sliced = materialize(spread_in_order(rows, [*group, *order]).withColumns({**cell, **weights}))
+    # The cuts come from a sample, so they are fixed by storing before anything counts on them.
+    sliced = materialize(spread_in_order(weighted, [*group, *order]).withColumns(cell))
+    carried = F.broadcast(_carried_across_cuts(sliced, list(weights)))
+    within = _accumulate(sliced, list(cell), order, weights).join(carried, list(cell), "left")
+    results = (name for weight in weights for name in (weight, f"{weight}_total"))
+    completed = ((F.col(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in results)
+    return within.select(*rows.columns, *completed)
+
 
-    in_cell = Window.partitionBy(*cell)
-    up_to_row = in_cell.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = []
+def _accumulate(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Iterable[str]
+) -> DataFrame:
+    """Running and whole totals by window functions, for groups that are known to fit a task."""
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {}
     for name in weights:
-        before, elsewhere = (F.zeroifnull(f"_{name}_{part}") for part in ("before", "elsewhere"))
-        results.append((F.sum(name).over(up_to_row) + before).alias(name))
-        results.append((F.sum(name).over(in_cell) + elsewhere).alias(f"{name}_total"))
-    carried = F.broadcast(_carried_across_cuts(sliced, list(weights)))
-    return sliced.join(carried, list(cell), "left").select(*rows.columns, *results)
+        totals |= {name: F.sum(name).over(so_far), f"{name}_total": F.sum(name).over(whole)}
+    return rows.withColumns(totals)
 
 
 def _carried_across_cuts(sliced: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """For each part of a group that was cut, total the group's earlier and other slices.
+    """For each part of a group that was cut, total the group's earlier and its other slices.
 
     Only a slice's first and last group can be cut, so there are at most two rows per slice.
     """
@@ -76,8 +79,8 @@ def _carried_across_cuts(sliced: DataFrame, weights: Sequence[str]) -> DataFrame
     earlier = in_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {"_parts": F.count("*").over(in_group)}
     for name in weights:
-        carried[f"_{name}_before"] = F.sum(name).over(earlier)
-        carried[f"_{name}_elsewhere"] = F.sum(name).over(in_group) - F.col(name)
+        carried[f"_carried_{name}"] = F.sum(name).over(earlier)
+        carried[f"_carried_{name}_total"] = F.sum(name).over(in_group) - F.col(name)
     cells = sliced.groupBy("_group", "_slice").agg(*(F.sum(name).alias(name) for name in weights))
     return cells.withColumns(carried).where(F.col("_parts") > 1).drop("_parts", *weights)
 

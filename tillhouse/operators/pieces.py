@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.objects import element_count
-from tillhouse.operators.nesting import collect_in_order
+from tillhouse.operators.nesting import collect_in_order, row_key
 
 
 def _absence(collection: Column, name: str) -> Column:
@@ -31,7 +31,7 @@ def cut_into_pieces(regions: DataFrame, piece_size: int) -> DataFrame:
     shaped = regions.withColumn("shape", _absence(F.col("stores"), "stores"))
     listed = shaped.select("*", F.posexplode_outer("stores").alias("offset", "store"))
     stores = listed.select(
-        "region_id",
+        *row_key(regions),
         "r_name",
         or_zero(F.col("offset") + 1).alias("store_pos"),
         "store.store_id",
@@ -48,7 +48,7 @@ def cut_into_pieces(regions: DataFrame, piece_size: int) -> DataFrame:
 
 def restore_regions(pieces: DataFrame) -> DataFrame:
     """Undo ``cut_into_pieces``. Each group gathered here was a single row before it was cut."""
-    region = ["region_id", "r_name"]
+    region = [*row_key(pieces), "r_name"]
     per_store = pieces.groupBy(*region, "store_pos", "store_id", "s_name", "store_is_null", "shape")
     stores = per_store.agg(F.flatten(collect_in_order(F.col("lines"), "piece_no")).alias("lines"))
     store = F.when(~F.col("store_is_null"), F.struct("store_id", "s_name", "lines"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
 from tillhouse.operators.bitmaps import build_bitmaps, intersect, set_sizes
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.tables import FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
@@ -19,10 +21,13 @@ KEY_BITMAPS = "sale_bitmaps_by_key"
 @job
 def bitmap_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the set of sale ids under each day, product and store key, and count each set."""
-    columns = [field.name for field in FACT_SALES.foreign_keys]
-    keys = ["key_column", "key_value"]
-    memberships = read_table(spark, data_dir, FACT_SALES).unpivot("sale_id", columns, *keys)
-    bitmaps = build_bitmaps(memberships, keys, "sale_id").sortWithinPartitions("key_value")
+    facts = read_table(spark, data_dir, FACT_SALES)
+    bitmaps = union_all(
+        build_bitmaps(facts.withColumnRenamed(field.name, "key_value"), ["key_value"], "sale_id")
+        .sortWithinPartitions("key_value")
+        .select(F.lit(field.name).alias("key_column"), "*")
+        for field in FACT_SALES.foreign_keys
+    )
     return set_sizes(Warehouse(spark, output_dir).write(KEY_BITMAPS, bitmaps), "sale_count")
 
 

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period, month
 from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.joins import look_up, named, union_all
-from tillhouse.operators.ordering import spread_in_order
+from tillhouse.operators.ordering import sort_evenly
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources.readers import read_table
@@ -22,6 +22,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 LOOK_UP_COLUMNS = ("store_id", "product_id", "sale_date")
 MONTH = "month_start"
+MAX_LISTED_PARTITIONS = 5_000
 
 
 def copy_name(table: Table, column: str) -> str:
@@ -34,12 +35,19 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
     Files cover ranges that touch at most at their ends, so Parquet's minima and maxima rule out
     all but a few row groups. A hot value spans as many files as it needs.
     """
-    order = [F.asc_nulls_last(column), table.key]
-    ordered = spread_in_order(rows, order).sortWithinPartitions(*order)
+    ordered = sort_evenly(rows, [F.asc_nulls_last(column), table.key])
     with on_every_core(warehouse.spark):
         return warehouse.write(copy_name(table, column), ordered)
 
 
+def _only_partitions(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows of some partition keys; a short list prunes folders before any is opened."""
+    few = [row[0] for row in keys.take(MAX_LISTED_PARTITIONS + 1)]
+    if len(few) > MAX_LISTED_PARTITIONS:
+        return look_up(rows, keys, "left_semi")
+    return rows.where(F.col(keys.columns[0]).isin(few))
+
+
 def _with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH, F.trunc("sale_date", "month"))
 
@@ -77,8 +85,7 @@ def layout_partitioned(
 ) -> DataFrame:
     """Store the facts partitioned by day, so that a calendar filter reads only its days.
 
-    Returns daily totals of the whole copy (scope ``all``) and of one ``period``, for which Spark
-    prunes the partitions from the matching calendar entries.
+    Returns daily totals of the whole copy (scope ``all``) and of one ``period``.
     """
     facts = read_table(spark, data_dir, FACT_SALES)
     name = copy_name(FACT_SALES, "calendar_id")
@@ -86,11 +93,11 @@ def layout_partitioned(
 
     calendar = read_table(spark, data_dir, DIM_CALENDAR)
     days = calendar.where(in_period(F.col("full_date"), start, end)).select("calendar_id")
-    daily = union_all(
-        rows.groupBy(F.lit(scope).alias("scope"), "calendar_id").agg(*named(sales_measures()))
-        for scope, rows in {"all": stored, "period": look_up(stored, days, "left_semi")}.items()
+    daily = stored.groupBy("calendar_id").agg(*named(sales_measures()))
+    return union_all(
+        rows.select(F.lit(scope).alias("scope"), "calendar_id", "cnt_rows", "sum_amount", "sum_qty")
+        for scope, rows in {"all": daily, "period": _only_partitions(daily, days)}.items()
     )
-    return daily.select("scope", "calendar_id", "cnt_rows", "sum_amount", "sum_qty")
 
 
 @job

@@ -9,7 +9,7 @@ from tillhouse.jobs import job
 from tillhouse.operators.clustering import segment_by_mix
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.recommending import first_free_ranks
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DIM_PRODUCT, DIM_STORE
@@ -45,15 +45,12 @@ def _rank_products(ranges: DataFrame, stores: DataFrame) -> DataFrame:
         .groupBy("segment", "product_id")
         .agg(F.count("*").alias("peer_stores"), F.sum("lines").alias("lines"))
     )
-    order = ["segment", F.desc("peer_stores"), F.desc("lines"), "product_id"]
-    numbered = number_rows(popularity, order, "number")
-    # Both tables have one row per segment.
-    starts = F.broadcast(numbered.groupBy("segment").agg(F.min("number").alias("start")))
-    sizes = F.broadcast(stores.withColumn("segment", peer_groups).groupBy("segment").count())
-    placed = numbered.join(starts, "segment").join(sizes, "segment")
-    return placed.select(
+    order = [F.desc("peer_stores"), F.desc("lines"), "product_id"]
+    ranked = running_totals(popularity, ["segment"], order, {"place": F.lit(1)})
+    segment_sizes = stores.withColumn("segment", peer_groups).groupBy("segment").count()
+    return ranked.join(F.broadcast(segment_sizes), "segment").select(
         "segment",
-        (F.col("number") - F.col("start")).alias("rank"),
+        (F.col("place") - 1).alias("rank"),
         "product_id",
         "peer_stores",
         (F.col("peer_stores") / F.col("count")).alias("peer_share"),

@@ -1 +1,5 @@
-"""Reports on, and upkeep of, region objects: regions holding stores holding sale lines."""
+"""Reports on, and upkeep of, region objects: regions holding stores holding sale lines.
+
+Positions are those within a stored row. Where a table spreads large regions over several rows,
+results that name positions also have the row's ``part_no``.
+"""

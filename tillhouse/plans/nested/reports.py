@@ -19,14 +19,14 @@ from tillhouse.functions.labels import region_label
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.jobs import job
 from tillhouse.operators.joins import named, union_all
-from tillhouse.operators.nesting import line_columns, line_objects, store_objects
+from tillhouse.operators.nesting import line_columns, line_objects, row_key, store_objects
 from tillhouse.plans.snowflake.reports import (
     CHOSEN_REGIONS,
     HIGH_VOLUME_UNITS,
     subset_measures,
     subset_stats,
 )
-from tillhouse.sources.readers import read_region_fields
+from tillhouse.sources.readers import read_region_fields, read_regions
 
 
 @job
@@ -89,9 +89,9 @@ def nested_high_volume_regions(
 @job
 def unnest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten region objects into one valued row per sale line, with its stored positions."""
-    lines = line_objects(read_region_fields(spark, data_dir, "r_name", "stores"))
+    lines = line_objects(read_regions(spark, data_dir))
     value = objects.sale_line_value(F.col("line")).cast(TOTAL).alias("line_value")
-    parents = ["region_id", "r_name", "store_pos", "store_id", "s_name"]
+    parents = [*row_key(lines), "r_name", "store_pos", "store_id", "s_name"]
     return lines.select(*parents, "line_pos", *line_columns(), value)
 
 
@@ -101,7 +101,7 @@ def store_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = store_objects(read_region_fields(spark, data_dir, "store_id", "qty", "unit_price"))
     lines = F.col("store.lines")
     return stores.select(
-        "region_id",
+        *row_key(stores),
         "store_pos",
         "store.store_id",
         objects.element_count(lines).cast("bigint").alias("line_count"),

@@ -14,11 +14,18 @@ from tillhouse.jobs import job
 from tillhouse.operators.archive import filter_lines, merge_lines, refresh_product_copies
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import flag_known, look_up, measured
-from tillhouse.operators.nesting import LINES_PER_ROW, line_objects, nest, outline, store_objects
+from tillhouse.operators.nesting import (
+    LINES_PER_ROW,
+    line_objects,
+    nest,
+    outline,
+    row_key,
+    store_objects,
+)
 from tillhouse.operators.pieces import cut_into_pieces
-from tillhouse.sources.readers import read_region_fields, read_table
+from tillhouse.sources.readers import read_region_fields, read_regions, read_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import REGION_OBJECTS, SNOW_PRODUCT, SNOW_REGION, SNOW_STORE
+from tillhouse.sources.tables import PART_NO, REGION_OBJECTS, SNOW_PRODUCT, SNOW_REGION, SNOW_STORE
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -43,7 +50,7 @@ def nest_sales(
     lines = snowflake.priced_sales().select("store_id", objects.line_object())
     nested = nest(snowflake.table(SNOW_REGION), snowflake.table(SNOW_STORE), lines, lines_per_row)
     stored = warehouse.write(REGION_OBJECTS.name, nested)
-    logger.info("Stored %d regions", stored.where(F.col("piece_no") == 1).count())
+    logger.info("Stored %d regions", stored.where(F.col(PART_NO) == 1).count())
     return outline(stored)
 
 
@@ -55,11 +62,11 @@ def nested_table_io(
 
     ``operators.pieces.restore_regions`` turns the stored table back into the exact input.
     """
-    regions = read_table(spark, data_dir, REGION_OBJECTS)
+    regions = read_regions(spark, data_dir)
     pieces = Warehouse(spark, output_dir).write(REGION_PIECES, cut_into_pieces(regions, piece_size))
     lines = F.col("lines")
     return pieces.select(
-        "region_id",
+        *row_key(regions),
         "store_pos",
         "piece_no",
         "store_id",
@@ -83,12 +90,12 @@ def nested_period_slice(
 
     Returns what each store kept; ``kept_lines`` is null where its collection is.
     """
-    regions = read_table(spark, data_dir, REGION_OBJECTS)
+    regions = read_regions(spark, data_dir)
     warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
     sliced = filter_lines(regions, lambda line: in_period(line["sale_date"], start, end))
     lines = F.col("store.lines")
     return store_objects(warehouse.write(REGION_OBJECTS.name, sliced)).select(
-        "region_id",
+        *row_key(regions),
         "store_pos",
         "store.store_id",
         F.array_size(lines).alias("kept_lines"),
@@ -98,14 +105,21 @@ def nested_period_slice(
 
 
 @job
-def nested_reprice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nested_reprice(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Bring the product copies in region objects up to date.
 
-    Returns, for each store, how many of its lines changed price and its value before and after.
+    The objects are read from ``archive_dir``, by default ``data_dir``. Returns, for each store,
+    how many of its lines changed price and its value before and after.
     """
-    regions = read_table(spark, data_dir, REGION_OBJECTS)
-    products = read_table(spark, data_dir, SNOW_PRODUCT)
-    warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
+    archive_dir = archive_dir or data_dir
+    regions, products = read_regions(spark, archive_dir), read_table(spark, data_dir, SNOW_PRODUCT)
+    warehouse = Warehouse(spark, output_dir, apart_from=archive_dir)
     warehouse.write(REGION_OBJECTS.name, refresh_product_copies(regions, products))
 
     def valued_stores(folder: str, moment: str) -> DataFrame:
@@ -113,12 +127,12 @@ def nested_reprice(spark: SparkSession, data_dir: str, output_dir: str | None =
         lines = F.col("store.lines")
         prices, value = lines["prod"]["unit_price"], objects.store_value(lines)
         state = F.struct("store.store_id", prices.alias("prices"), value.alias("value"))
-        return stores.select("region_id", "store_pos", state.alias(moment))
+        return stores.select(*row_key(regions), "store_pos", state.alias(moment))
 
-    before, after = valued_stores(data_dir, "before"), valued_stores(warehouse.folder, "after")
+    before, after = valued_stores(archive_dir, "before"), valued_stores(warehouse.folder, "after")
     moved = F.zip_with("before.prices", "after.prices", lambda old, new: ~old.eqNullSafe(new))
-    return before.join(after, ["region_id", "store_pos"]).select(
-        "region_id",
+    return before.join(after, [*row_key(regions), "store_pos"]).select(
+        *row_key(regions),
         "store_pos",
         "after.store_id",
         objects.element_count(F.col("after.prices")).cast("bigint").alias("line_count"),
@@ -145,7 +159,7 @@ def nested_merge_sales(
     """
     archive_dir = archive_dir or data_dir
     warehouse = Warehouse(spark, output_dir, apart_from=archive_dir)
-    archive = read_region_fields(spark, archive_dir, "r_name", "stores")
+    archive = read_regions(spark, archive_dir)
     snowflake = Snowflake.read(spark, data_dir)
     lines = snowflake.over(snowflake.sales.distinct()).lines()
     incoming = materialize(lines.select("region_id", "store_id", objects.line_object()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_fields
 from tillhouse.jobs import job
 from tillhouse.operators.joins import look_up, union_all
-from tillhouse.operators.nesting import line_objects
+from tillhouse.operators.nesting import line_objects, row_key
 from tillhouse.sources.readers import read_region_fields, read_table
 from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES, SNOW_SALE
 
@@ -88,5 +88,5 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = F.col("flat")
     differences = _findings({name: ~F.col(name).eqNullSafe(flat[name]) for name in SALE_FIELDS})
     return stated.where(differences != "").select(
-        "region_id", "store_pos", "line_pos", "sale_id", differences.alias("differences")
+        *row_key(regions), "store_pos", "line_pos", "sale_id", differences.alias("differences")
     )

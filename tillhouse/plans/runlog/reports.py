@@ -14,7 +14,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.forests import tree_positions
 from tillhouse.operators.joins import measured, union_all
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.ordering import sort_evenly, top_per_group
 from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.tables import RUN_LOG
 
@@ -94,8 +94,7 @@ def run_root_values(
     chosen = statement.isNotNull() if statement_ids is None else statement.isin(list(statement_ids))
     is_root = F.isnull("parent_id") & (F.col("operation") == ROOT_OPERATION)
     roots = read_table(spark, data_dir, RUN_LOG).where(chosen & is_root)
-    # The run id lets the sort cut a much-run statement into several tasks.
-    return roots.orderBy(statement, "plan_id").select(statement, F.col("cost").alias("root_cost"))
+    return sort_evenly(roots.select(statement, F.col("cost").alias("root_cost")), [statement])
 
 
 @job

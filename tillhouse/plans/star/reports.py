@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_mean, total
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.ordering import sort_evenly
 
 
 def sales_measures() -> dict[str, Column]:
@@ -69,11 +70,12 @@ def star_spot_check(spark: SparkSession, data_dir: str, *, last_sale_id: int = 5
     The key filter reaches the Parquet scan, which skips the row groups of higher ids.
     """
     first_sales = sales_detail(spark, data_dir).where(F.col("sale_id") <= last_sale_id)
-    return first_sales.select(
+    listed = first_sales.select(
         "sale_id",
         F.date_format("full_date", "yyyy-MM-dd").alias("sale_day"),
         "category_name",
         "region_name",
         "quantity_sold",
         "line_amount",
-    ).orderBy("sale_id")
+    )
+    return sort_evenly(listed, ["sale_id"])

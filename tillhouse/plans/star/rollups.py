@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
-from tillhouse.operators.joins import totals_by
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import DIM_PRODUCT
 
 
 def _roll_up(
@@ -43,28 +42,27 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales, discounts given and selling stores by category, subcategory and product.
 
-    ``store_count`` is exact. Distinct stores do not add up from one level to the next, so the
-    upper levels are rolled up from totals per subcategory and store.
+    ``store_count`` is exact. Distinct stores do not add up from one level to the next, so they
+    are counted apart from the sums, on bare pairs of keys.
     """
     star = Star.read(spark, data_dir)
-    upper_levels = ["category_name", "subcategory_name"]
-    products = star.table(DIM_PRODUCT).select("product_id", *upper_levels)
+    levels = ["category_name", "subcategory_name", "product_id"]
     discount = F.col("quantity_sold") * F.col("unit_price") - F.col("line_amount")
     measures = {
         "sum_amount": total("line_amount"),
         "cnt_rows": F.count("*"),
         "discount_given": total(discount),
     }
-    pairs = materialize(star.totals(["product_id", "store_id"], measures))
-    sums = {name: F.sum(name) for name in measures}
-
-    per_store = totals_by(pairs, [products], [*upper_levels, "store_id"], sums)
-    distinct_stores = F.count_distinct("store_id").alias("store_count")
-    upper = _roll_up(per_store, upper_levels, measures, distinct_stores)
-    levels = [*upper_levels, "product_id"]
-    lowest = totals_by(pairs, [products], levels, sums | {"store_count": F.count("store_id")})
-    lowest = lowest.select(F.lit(len(levels)).alias("depth"), "*")
-    return lowest.unionByName(upper, allowMissingColumns=True)
+    sums = _roll_up(star.totals(levels, measures), levels, measures)
+
+    pairs, upper = star.over(star.facts.select("product_id", "store_id").distinct()), levels[:-1]
+    per_product = pairs.totals(levels, {"store_count": F.count("store_id")})
+    sellers = pairs.rows_with(*upper).select(*upper, "store_id").distinct()
+    per_group = _roll_up(sellers, upper, [], F.count_distinct("store_id").alias("store_count"))
+
+    parts = union_all([sums, per_group, per_product.withColumn("depth", F.lit(len(levels)))])
+    side_by_side = (F.max(name).alias(name) for name in (*measures, "store_count"))
+    return parts.groupBy("depth", *levels).agg(*side_by_side)
 
 
 @job

@@ -20,12 +20,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One workflow has more distinct stages than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine tables are small, and the fixed costs of a task are most of its time.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -33,12 +44,9 @@ def build_session(
     """Start a session: on ``local_cores`` of this machine, or where ``spark-submit`` says."""
     chosen = dict(SETTINGS)
     if local_cores:
-        chosen |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.driver.memory": "8g",
-            "spark.ui.showConsoleProgress": "false",
-        }
+        chosen |= LOCAL_SETTINGS
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen |= settings or {}
     return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
 

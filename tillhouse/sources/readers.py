@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 from tillhouse.sources.schema import Table, keep_leaves
-from tillhouse.sources.tables import REGION_OBJECTS
+from tillhouse.sources.tables import PART_NO, REGION_OBJECTS
 
 NOTES_FOLDER = "_tillhouse"
 
@@ -60,16 +60,21 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> di
 
 
 def read_region_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """Read ``region_id`` and only the named fields of the nested table, at whatever depth.
+    """Read what identifies a row of the nested table, and only the named fields at any depth.
 
     Spark does not prune nested columns through two levels of arrays, so without a narrow
     schema a sum of quantities would also read every product name.
     """
     stored = table_schema(spark, folder, REGION_OBJECTS.name, REGION_OBJECTS.schema)
-    schema = keep_leaves(stored, {REGION_OBJECTS.key, *fields})
+    schema = keep_leaves(stored, {REGION_OBJECTS.key, PART_NO, *fields})
     return spark.read.schema(schema).parquet(table_path(folder, REGION_OBJECTS.name))
 
 
+def read_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read whole region objects."""
+    return read_region_fields(spark, folder, *REGION_OBJECTS.columns)
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read a table's files as a stream, in batches of bounded size."""
     schema = table_schema(spark, folder, table.name, table.schema)

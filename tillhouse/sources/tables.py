@@ -168,6 +168,9 @@ REGION_OBJECTS = Table(
     ),
 )
 
+# Where a region is too large for one row, this further column numbers its rows from 1.
+PART_NO = "part_no"
+
 RUN_LOG = Table(
     "run_log",
     "One row per step of a logged run of a statement. No column is unique.",
