@@ -40,3 +40,9 @@ def calendar_fields(day: Column) -> list[Column]:
 def date_number(day: Column) -> Column:
     """Write a date as a number such as 20190307."""
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def date_of_number(number: Column) -> Column:
+    """Undo ``date_number``."""
+    in_year = F.pmod(number, 10_000)
+    return F.make_date(F.floor(number / 10_000), F.floor(in_year / 100), in_year % 100)

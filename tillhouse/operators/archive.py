@@ -71,7 +71,7 @@ def merge_lines(
     return nest(
         _with_missing(regions, receiving, ["region_id"]),
         _with_missing(stores, receiving, store_key),
-        kept.unionByName(incoming),
+        materialize(kept).unionByName(incoming),
         lines_per_row,
     )
 

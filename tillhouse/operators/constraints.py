@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_known, join_null_safe, look_up, measured
+from tillhouse.operators.joins import fits_broadcast, flag_known, join_null_safe, look_up, measured
 from tillhouse.sources.schema import Field, Table
 from tillhouse.sources.tables import AMOUNT, TEXT
 
@@ -170,9 +170,8 @@ def rejected_rows(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame
     """
     flagged = look_up(rows, unsound_keys(table, rows), "left")
     for field in table.foreign_keys:
-        known = _parent_keys(field, parents[field.parent.name])
-        flagged = flag_known(flagged, known, f"known_{field.name}")
-    orphan = _any(~F.col(f"known_{field.name}") for field in table.foreign_keys)
+        flagged = _flag_orphans(flagged, rows, field, parents[field.parent.name])
+    orphan = _any(F.col(f"orphan_{field.name}") for field in table.foreign_keys)
     broken_rule = (
         F.when(_any(F.isnull(field.name) for field in _required(table)), "not_null")
         .when(_any(map(is_too_wide, _sized(table))), "width")
@@ -194,6 +193,21 @@ def rejected_rows(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame
     return judged.select(*table.columns, "reason", copies.alias("copies"))
 
 
+def _flag_orphans(
+    flagged: DataFrame, rows: DataFrame, field: Field, parent: DataFrame
+) -> DataFrame:
+    """Add to ``flagged``, which extends ``rows``, whether one foreign key lacks its parent.
+
+    Where the parent is too large to broadcast, the values that it lacks usually are not. Finding
+    those first shuffles distinct keys instead of whole rows.
+    """
+    flag, known = f"orphan_{field.name}", _parent_keys(field, parent)
+    if fits_broadcast(known):
+        return flag_known(flagged, known, flag).withColumn(flag, ~F.col(flag))
+    missing = look_up(rows.select(field.name).distinct(), known, "left_anti")
+    return flag_known(flagged, measured(missing), flag)
+
+
 def accepted_rows(table: Table, rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """Return, once each, the rows that ``rejected_rows`` lets through."""
     troubled_keys = measured(rejected.select(table.key).distinct())

@@ -58,6 +58,7 @@ def nest(
     ``regions`` has ``region_id`` and ``r_name``; ``stores`` has ``region_id``, ``store_id`` and
     ``s_name``; ``lines`` has the struct ``line`` and the columns that identify its store.
     Children without a parent are left out, and parents without children get empty collections.
+    ``lines`` is read more than once, so it should be cheap to compute or else stored.
 
     No row holds more than ``lines_per_row`` lines or stores. A region's rows are numbered by
     ``part_no`` and carry its whole ``store_count``. For each element of ``stores``, ``positions``

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_fields, date_number
+from tillhouse.functions.dates import calendar_fields, date_number, date_of_number
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import TOTAL
 from tillhouse.jobs import job
 from tillhouse.operators.constraints import with_defaults
 from tillhouse.operators.dimensional import Snowflake, Star
-from tillhouse.operators.joins import look_up
 from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES, SNOW_PRODUCT
 from tillhouse.sources.warehouse import Warehouse
 
@@ -28,11 +27,9 @@ def _facts(snowflake: Snowflake) -> DataFrame:
     return with_defaults(FACT_SALES, converted)
 
 
-def _calendar(snowflake: Snowflake, facts: DataFrame) -> DataFrame:
-    day = F.col("sale_date")
-    dates = snowflake.sales.select(day).distinct()
-    entries = dates.select(date_number(day).alias("calendar_id"), *calendar_fields(day))
-    return look_up(entries, facts.select("calendar_id").distinct(), "left_semi")
+def _calendar(facts: DataFrame) -> DataFrame:
+    day = date_of_number(F.col("calendar_id"))
+    return facts.select("calendar_id").distinct().select("calendar_id", *calendar_fields(day))
 
 
 def _products(snowflake: Snowflake) -> DataFrame:
@@ -61,7 +58,7 @@ def snowflake_to_star(
     facts = warehouse.write(FACT_SALES.name, _facts(snowflake))
     warehouse.write_all(
         {
-            DIM_CALENDAR.name: _calendar(snowflake, facts),
+            DIM_CALENDAR.name: _calendar(facts),
             DIM_PRODUCT.name: _products(snowflake),
             DIM_STORE.name: _stores(snowflake),
         }

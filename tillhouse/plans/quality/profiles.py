@@ -24,6 +24,7 @@ from tillhouse.sources.warehouse import Warehouse
 COLUMN_STATISTICS = "column_statistics"
 VOLUME_REPORT = "volume_report"
 
+# The volumes below which a star is not accepted.
 MINIMUM_FACT_ROWS = 100_000
 MINIMUM_DIMENSION_ROWS = 20
 

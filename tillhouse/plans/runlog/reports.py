@@ -18,6 +18,7 @@ from tillhouse.operators.ordering import sort_evenly, top_per_group
 from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.tables import RUN_LOG
 
+# How the log marks a run's top step, and the subjects that a comparison always lists.
 ROOT_OPERATION = "SELECT STATEMENT"
 STANDING_SUBJECTS = ("Q1", "Q2", "Q3")
 # The endings of a statement id that name a variant, and the column in which each is shown.

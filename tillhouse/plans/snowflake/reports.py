@@ -21,6 +21,7 @@ from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_STORE
 
+# The regions and the unit threshold that reports use unless told otherwise.
 CHOSEN_REGIONS = (1, 2, 3)
 HIGH_VOLUME_UNITS = 15_000
 

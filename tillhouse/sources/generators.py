@@ -17,15 +17,37 @@ from tillhouse.functions.draws import Draws
 from tillhouse.functions.money import net_amount
 from tillhouse.sources.tables import AMOUNT, INT, PERCENT, PRICE
 
+# The first day and the seeds of the standard data sets.
 START_DATE = date(2019, 1, 1)
 STAR_SEED = 42
 SNOWFLAKE_SEED = 137
 
-# The names through which generated dimension rows cycle.
+# The values through which generated dimension rows cycle.
 CATEGORIES = ("CATA", "CATB", "CATC", "CATD", "CATE")
 COUNTRIES = ("LV", "LT")
 STORE_TYPES = ("Hyper", "Mini", "Standard")
 
+# What stands before the number in each generated name. The snowflake's names are Latvian.
+PREFIXES = {
+    "product_name": "Product_",
+    "subcategory_name": "SUB",
+    "brand_name": "Brand_",
+    "sku_code": "SKU",
+    "store_name": "Store_",
+    "city_name": "City_",
+    "region_name": "Region_",
+    "r_name": "Reģions_",
+    "s_name": "Veikals_",
+    "p_name": "Produkts_",
+}
+
+# The ranges from which measures are drawn, ends included.
+STAR_QUANTITIES = (1, 12)
+STAR_PRICES = ("0.50", "250.00")
+STAR_DISCOUNTS = ("0.00", "25.00")
+SNOWFLAKE_QUANTITIES = (1, 19)
+SNOWFLAKE_PRICES = ("0.50", "500.00")
+
 
 def row_series(spark: SparkSession, size: int) -> DataFrame:
     """Number ``size`` rows from 1 in the column ``id``."""
@@ -40,8 +62,8 @@ def _task_count(spark: SparkSession, size: int) -> int:
     return max(min(size // fewest_rows, spark.sparkContext.defaultParallelism), size // most_rows)
 
 
-def _numbered(prefix: str, number: Column) -> Column:
-    return F.concat(F.lit(prefix), number.cast("string"))
+def _numbered(column: str, number: Column, *suffix: Column) -> Column:
+    return F.concat(F.lit(PREFIXES[column]), number.cast("string"), *suffix).alias(column)
 
 
 def _cycle(names: Sequence[str], number: Column) -> Column:
@@ -61,11 +83,11 @@ def product_dim(spark: SparkSession, size: int = 25, seed: int = STAR_SEED) -> D
     suffix = Draws(seed, row).code("product_name", 6)
     return row_series(spark, size).select(
         row.alias("product_id"),
-        F.concat(_numbered("Product_", row), F.lit("_"), suffix).alias("product_name"),
+        _numbered("product_name", row, F.lit("_"), suffix),
         _cycle(CATEGORIES, row - 1).alias("category_name"),
-        _numbered("SUB", row % 4).alias("subcategory_name"),
-        _numbered("Brand_", row % 7).alias("brand_name"),
-        _numbered("SKU", F.lpad(row.cast("string"), 6, "0")).alias("sku_code"),
+        _numbered("subcategory_name", row % 4),
+        _numbered("brand_name", row % 7),
+        _numbered("sku_code", F.lpad(row.cast("string"), 6, "0")),
     )
 
 
@@ -74,9 +96,9 @@ def store_dim(spark: SparkSession, size: int = 25) -> DataFrame:
     row = F.col("id")
     return row_series(spark, size).select(
         row.alias("store_id"),
-        _numbered("Store_", row).alias("store_name"),
-        _numbered("City_", row % 6).alias("city_name"),
-        _numbered("Region_", row % 4).alias("region_name"),
+        _numbered("store_name", row),
+        _numbered("city_name", row % 6),
+        _numbered("region_name", row % 4),
         _cycle(COUNTRIES, row).alias("country_name"),
         _cycle(STORE_TYPES, row).alias("store_type"),
     )
@@ -97,9 +119,9 @@ def fact_sales(
         draw.whole("calendar_id", 1, days).alias("calendar_id"),
         draw.whole("product_id", 1, products).alias("product_id"),
         draw.whole("store_id", 1, stores).alias("store_id"),
-        draw.whole("quantity_sold", 1, 12).cast(INT).alias("quantity_sold"),
-        draw.hundredths("unit_price", "0.50", "250.00").cast(PRICE).alias("unit_price"),
-        draw.hundredths("discount_pct", "0.00", "25.00").cast(PERCENT).alias("discount_pct"),
+        draw.whole("quantity_sold", *STAR_QUANTITIES).cast(INT).alias("quantity_sold"),
+        draw.hundredths("unit_price", *STAR_PRICES).cast(PRICE).alias("unit_price"),
+        draw.hundredths("discount_pct", *STAR_DISCOUNTS).cast(PERCENT).alias("discount_pct"),
     )
     return sales.withColumn("line_amount", net_amount().cast(AMOUNT))
 
@@ -107,9 +129,7 @@ def fact_sales(
 def regions(spark: SparkSession, size: int = 5) -> DataFrame:
     """Numbered sales regions."""
     row = F.col("id")
-    return row_series(spark, size).select(
-        row.alias("region_id"), _numbered("Reģions_", row).alias("r_name")
-    )
+    return row_series(spark, size).select(row.alias("region_id"), _numbered("r_name", row))
 
 
 def region_stores(spark: SparkSession, size: int = 25, per_region: int = 5) -> DataFrame:
@@ -118,17 +138,17 @@ def region_stores(spark: SparkSession, size: int = 25, per_region: int = 5) -> D
     return row_series(spark, size).select(
         row.alias("store_id"),
         (F.floor((row - 1) / per_region) + 1).alias("region_id"),
-        _numbered("Veikals_", row).alias("s_name"),
+        _numbered("s_name", row),
     )
 
 
 def priced_products(spark: SparkSession, size: int = 200, seed: int = SNOWFLAKE_SEED) -> DataFrame:
     """Products with a uniform list price."""
     row = F.col("id")
-    price = Draws(seed, row).hundredths("list_price", "0.50", "500.00")
+    price = Draws(seed, row).hundredths("list_price", *SNOWFLAKE_PRICES)
     return row_series(spark, size).select(
         row.alias("product_id"),
-        _numbered("Produkts_", row).alias("p_name"),
+        _numbered("p_name", row),
         price.cast(AMOUNT).alias("unit_price"),
     )
 
@@ -149,6 +169,6 @@ def sales(
         row.alias("sale_id"),
         draw.whole("store_id", 1, stores).alias("store_id"),
         draw.whole("product_id", 1, products).alias("product_id"),
-        draw.whole("qty", 1, 19).cast(INT).alias("qty"),
+        draw.whole("qty", *SNOWFLAKE_QUANTITIES).cast(INT).alias("qty"),
         F.date_add(F.lit(start), (row % days).cast(INT)).alias("sale_date"),
     )

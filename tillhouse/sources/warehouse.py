@@ -69,9 +69,10 @@ class Warehouse:
             raise ValueError(f"{self.path(name)} was not written by this warehouse")
         files.write_text(self.spark, note, "")
         if partition_by:
+            balanced = rows.hint("rebalance", partition_by)
+            writer = balanced.write.option("partitionOverwriteMode", "static")
             with on_every_core(self.spark):
-                balanced = rows.hint("rebalance", partition_by)
-                balanced.write.parquet(self.path(name), "overwrite", partition_by)
+                writer.parquet(self.path(name), "overwrite", partition_by)
         else:
             rows.write.parquet(self.path(name), "overwrite")
         files.write_text(self.spark, note, rows.schema.toNullable().json())
