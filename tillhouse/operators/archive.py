@@ -17,6 +17,7 @@ from tillhouse.operators.nesting import (
     store_objects,
 )
 from tillhouse.operators.pieces import cut_into_pieces, restore_regions
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 
@@ -33,8 +34,9 @@ def refresh_product_copies(
 ) -> DataFrame:
     """Replace each line's product copy by the current product, where that still exists.
 
-    Everything else stays as it is, and each input row gives one output row. The lines meet the
-    products in an ordinary join, so neither table has to be small.
+    Everything else stays as it is. The lines meet the products in an ordinary join, so neither
+    table has to be small, and are put back in order piece by piece. Each input row gives one
+    output row, so no task holds more than the input stored as one value.
     """
     pieces = cut_into_pieces(regions, piece_size)
     piece = [name for name in pieces.columns if name != "lines"]
@@ -68,14 +70,15 @@ def merge_lines(
     listed = store_objects(archive).select("*", "store.store_id", "store.s_name")
     stores = listed.groupBy(*store_key).agg(F.min_by("s_name", "store_pos").alias("s_name"))
     regions = archive.select("region_id", "r_name").distinct()
-    return nest(
+    levels = (
         _with_missing(regions, receiving, ["region_id"]),
         _with_missing(stores, receiving, store_key),
-        materialize(kept).unionByName(incoming),
-        lines_per_row,
+        kept,
     )
+    regions, stores, kept = concurrently(archive.sparkSession, materialize, levels)
+    return nest(regions, stores, kept.unionByName(incoming), lines_per_row)
 
 
 def _with_missing(present: DataFrame, needed: DataFrame, key: list[str]) -> DataFrame:
     missing = needed.select(*present.columns).distinct().join(present, key, "left_anti")
-    return materialize(present.unionByName(missing))
+    return present.unionByName(missing)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_null_safe, measured, union_all
 from tillhouse.sources import files
+from tillhouse.sources.readers import literal_rows
 
 SNAPSHOT_EVERY = 16
 
@@ -45,6 +46,8 @@ class _BatchedTable:
         return [batch for batch in batches if before is None or batch.number < before]
 
     def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str = "rows") -> DataFrame:

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)

@@ -79,8 +79,11 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     """Read a table's files as a stream, in batches of bounded size."""
     schema = table_schema(spark, folder, table.name, table.schema)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # A file stream needs a folder or a pattern, and a pattern also matches a single file.
-    return reader.parquet(table_path(folder, f"{{{table.name}}}"))
+    path = table_path(folder, table.name)
+    if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = table_path(folder, "{" + table.name + "}")
+    return reader.parquet(path)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table whose first column identifies its rows."""
+    """A named table. Where it has a key, that is its first column."""
 
     name: str
     comment: str

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.session import concurrently, default_setting, on_every_core
 from tillhouse.sources import files
@@ -17,6 +17,14 @@ from tillhouse.sources.scratch import scratch_path
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Spark decodes thousands of rows at a time, which with long arrays is a whole row group. These
+# keep row groups small and have Parquet check their size after every few rows.
+NESTED_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+}
+
 
 class Warehouse:
     """Named tables under one folder, laid out like the input so that any job can read them.
@@ -32,6 +40,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.folder = files.qualified(spark, str(folder)) if folder else scratch_path(spark)
+        self._may_be_in_catalog = bool(folder)
         if folder:
             self._claim(apart_from)
 
@@ -64,18 +73,17 @@ class Warehouse:
         A partitioned table is rebalanced first: a small partition becomes one file, and a hot
         one is shared between as many tasks as its size calls for.
         """
-        note = note_path(self.folder, name)
-        if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, note):
-            raise ValueError(f"{self.path(name)} was not written by this warehouse")
-        files.write_text(self.spark, note, "")
+        self._reserve(name)
         if partition_by:
             balanced = rows.hint("rebalance", partition_by)
             writer = balanced.write.option("partitionOverwriteMode", "static")
             with on_every_core(self.spark):
                 writer.parquet(self.path(name), "overwrite", partition_by)
         else:
-            rows.write.parquet(self.path(name), "overwrite")
-        files.write_text(self.spark, note, rows.schema.toNullable().json())
+            nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+            writer = rows.write.options(**NESTED_OPTIONS) if nested else rows.write
+            writer.parquet(self.path(name), "overwrite")
+        files.write_text(self.spark, note_path(self.folder, name), rows.schema.toNullable().json())
         self._refresh(name)
         return self._scan(name, rows.schema)
 
@@ -106,6 +114,10 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Declare a typed, commented table in the session catalog, for users of SQL."""
+        if not self.has(table.name):
+            self._reserve(table.name)
+            files.make_folder(self.spark, self.path(table.name))
+        self._may_be_in_catalog = True
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
             {"folder": self.folder},
@@ -125,7 +137,14 @@ class Warehouse:
             if self._in_catalog(name):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
             if self.has(name):
-                files.write_text(self.spark, note_path(self.folder, name), "")
+                self._reserve(name)
+
+    def _reserve(self, name: str) -> None:
+        """Note that a table's folder is this warehouse's own and holds nothing readable yet."""
+        note = note_path(self.folder, name)
+        if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, note):
+            raise ValueError(f"{self.path(name)} was not written by this warehouse")
+        files.write_text(self.spark, note, "")
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         # Spark would start one task per partition folder just to list it.
@@ -135,7 +154,7 @@ class Warehouse:
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _in_catalog(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self._may_be_in_catalog and self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def _refresh(self, name: str) -> None:
         if self._in_catalog(name):
