@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -31,12 +32,23 @@ def write_tables(folder: Path | str, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str, name: str) -> list[Path]:
+    """List the files of a table's extract or, by its newest note, of its stored version."""
+    root, extract = Path(folder) / name, Path(folder) / f"{name}.parquet"
+    places = [extract]
+    if notes := sorted(root.glob("*/_table.json")):
+        note = json.loads(notes[-1].read_text())
+        places = [root / part for part in note["parts"]] if note else []
+    found = (path for place in places for path in (place, *place.rglob("*.parquet")))
+    return sorted(filter(Path.is_file, found))
+
+
 def query(folder: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        for name in {path.stem for path in Path(folder).iterdir() if path.stem in sql}:
+            if files := [str(path) for path in data_files(folder, name)]:
+                connection.read_parquet(files, hive_partitioning=False).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -70,7 +82,3 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
-
-
-def data_files(folder: Path | str) -> set[Path]:
-    return set(Path(folder).rglob("part-*.parquet"))

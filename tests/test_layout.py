@@ -25,7 +25,7 @@ def test_sorted_copies_hold_every_row_in_files_that_do_not_overlap(at_scale, odd
         assert_same(query(out_dir, f"FROM snow_sale_by_{column}"), sales)
         files = [
             [(value is None, value) for value in pq.read_table(path)[column].to_pylist()]
-            for path in sorted(data_files(f"{out_dir}/snow_sale_by_{column}.parquet"))
+            for path in data_files(out_dir, f"snow_sale_by_{column}")
         ]
         assert len(files) > 1
         assert all(values == sorted(values) for values in files)
@@ -39,7 +39,8 @@ def test_a_period_read_never_opens_the_other_partitions(spark, odd_dir, out_dir)
 
     period = rows_of(result.where("scope = 'period'"))
     wanted = {f"calendar_id={row[1]}" for row in period}
-    others = [path for path in data_files(out_dir) if path.parent.name not in wanted]
+    files = data_files(out_dir, "fact_sales_by_calendar_id")
+    others = [path for path in files if path.parent.name not in wanted]
     assert period and others
     for path in others:
         path.write_bytes(b"spoilt on purpose, so that reading this file fails")
@@ -53,10 +54,10 @@ def test_a_reload_touches_only_its_months_and_can_empty_one(spark, in_dir, out_d
     expected = [(february, 1, 2, -2), (march, 1, 1, 5), (None, 1, 2, 14)]
     assert rows_of(reload_period(spark, folder, out_dir)) == expected
 
-    before = data_files(out_dir)
+    before = set(data_files(out_dir, "snow_sale_by_month_start"))
     assert rows_of(reload_period(spark, folder, out_dir)) == expected
-    rewritten = {path.parent.name for path in before ^ data_files(out_dir)}
-    assert rewritten == {f"month_start={march}", f"month_start={april}"}
+    after = set(data_files(out_dir, "snow_sale_by_month_start"))
+    assert {path.parent.name for path in before ^ after} == {f"month_start={march}"}
 
 
 def test_layouts_are_compared_by_the_rows_that_a_period_must_read(at_scale, small_dir):

@@ -83,7 +83,7 @@ def test_a_feed_is_booked_once_even_across_a_stop(spark, star_dir, out_dir, monk
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Warehouse, "append", lambda *_: 1 / 0)
         feed_append_load(spark, star_dir, out_dir)
-    original_files = data_files(f"{out_dir}/fact_sales.parquet")
+    original_files = set(data_files(out_dir, "fact_sales"))
 
     outcomes = [row[1] for row in rows_of(feed_append_load(spark, star_dir, out_dir))]
     assert outcomes == ["orphan", "appended", "duplicate", "duplicate", "malformed"]
@@ -93,14 +93,27 @@ def test_a_feed_is_booked_once_even_across_a_stop(spark, star_dir, out_dir, monk
     assert feed_append_load(spark, star_dir, out_dir).where("outcome = 'appended'").isEmpty()
     booked = query(out_dir, "SELECT sale_id, line_amount FROM fact_sales")
     assert rows_of(booked) == [(1, 99), (7, 3)]
-    assert original_files < data_files(f"{out_dir}/fact_sales.parquet")
+    assert original_files < set(data_files(out_dir, "fact_sales"))
 
 
-def test_merging_twice_equals_merging_once(spark, odd_dir, out_dir):
-    once = merge_sale_changes(spark, odd_dir, out_dir)
-    assert_same(merge_sale_changes(spark, odd_dir, facts_dir=out_dir), once)
-    with pytest.raises(ValueError, match="input folder"):
-        merge_sale_changes(spark, odd_dir, out_dir, facts_dir=out_dir)
+def test_merging_twice_equals_merging_once_even_across_a_stop(spark, odd_dir, out_dir, monkeypatch):
+    once = merge_sale_changes(spark, odd_dir, out_dir).toArrow()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tillhouse.sources.warehouse.make_current", lambda *_: 1 / 0)
+        merge_sale_changes(spark, odd_dir, out_dir)
+    assert_same(query(out_dir, "FROM fact_sales"), once)
+    assert_same(merge_sale_changes(spark, odd_dir, out_dir), once)
+
+
+def test_each_merge_builds_on_the_one_before(spark, tmp_path, out_dir):
+    def deletion(sale_id):
+        return (sale_id, datetime(2020, 1, sale_id), "D", sale_id, *[None] * 6)
+
+    facts = [fact(1), fact(2), fact(3)]
+    monday = write_tables(tmp_path / "monday", fact_sales=facts, sale_changes=[deletion(1)])
+    tuesday = write_tables(tmp_path / "tuesday", sale_changes=[deletion(2)])
+    merge_sale_changes(spark, monday, out_dir)
+    assert rows_of(merge_sale_changes(spark, tuesday, out_dir)) == [fact(3)]
 
 
 def test_placeholders_are_added_once(spark, star_dir, out_dir):

@@ -1,4 +1,5 @@
 from copy import deepcopy
+from shutil import copytree
 
 import pytest
 
@@ -66,11 +67,12 @@ def test_reports_on_regions_in_parts_equal_the_flat_ones(spark, odd_dir, parts_d
     assert volumes and all(row.total_qty == row.folded_qty for row in volumes)
 
 
-def test_upkeep_leaves_the_parts_of_a_region_apart(spark, odd_dir, parts_dir, tmp_path):
+def test_upkeep_leaves_the_parts_of_a_region_apart(spark, odd_dir, parts_dir):
     parts = objects_of(read_regions(spark, parts_dir))
-    moved = nested_reprice(spark, odd_dir, tmp_path / "repriced", archive_dir=parts_dir).collect()
+    folder = copytree(parts_dir, f"{parts_dir}-repriced")
+    moved = nested_reprice(spark, odd_dir, folder).collect()
     assert len(moved) == len(stores_of(parts)) and not any(row.repriced_lines for row in moved)
-    assert objects_of(read_regions(spark, tmp_path / "repriced")) == parts
+    assert objects_of(read_regions(spark, folder)) == parts
 
 
 @pytest.mark.parametrize("piece_size", [1, 100])
@@ -109,16 +111,15 @@ def test_slicing_keeps_every_parent_and_twice_equals_once(spark, odd_dir, tmp_pa
         assert objects_of(read_table(spark, folder, REGION_OBJECTS)) == expected
 
 
-def test_merging_keeps_childless_parents_and_twice_equals_once(spark, odd_dir, tmp_path):
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    nested_merge_sales(spark, odd_dir, once, lines_per_row=25)
-    again = nested_merge_sales(spark, odd_dir, twice, archive_dir=once, lines_per_row=25)
+def test_merging_keeps_childless_parents_and_twice_equals_once(spark, odd_dir, out_dir):
+    nested_merge_sales(spark, odd_dir, out_dir, lines_per_row=25)
+    once = objects_of(read_table(spark, out_dir, REGION_OBJECTS))
+    again = nested_merge_sales(spark, odd_dir, out_dir, lines_per_row=25)
 
     assert rows_of(again.select("origin").distinct()) == [("kept",), ("updated",)]
-    first, second = (objects_of(read_table(spark, at, REGION_OBJECTS)) for at in (once, twice))
-    assert first == second
+    assert objects_of(read_table(spark, out_dir, REGION_OBJECTS)) == once
     for parents in (
         "SELECT region_id, r_name FROM region_objects",
         "SELECT region_id, unnest(stores).store_id FROM region_objects",
     ):
-        assert set(rows_of(query(odd_dir, parents))) < set(rows_of(query(once, parents)))
+        assert set(rows_of(query(odd_dir, parents))) < set(rows_of(query(out_dir, parents)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, query, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, write_tables
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.streaming.ingest import stream_apply_changes, stream_feed_ingest
 from tillhouse.streaming.totals import (
@@ -54,5 +54,8 @@ def test_batches_and_restarts_do_not_change_the_result(
     assert_matches_sql(stream(spark, folder, out_dir), stream, folder)
 
     if stream is stream_feed_ingest:
-        landed = query(folder, f"SELECT feed_id FROM '{out_dir}/feed_ingest/*/*/*.parquet'")
-        assert rows_of(landed) == sorted({row[:1] for row in rows})
+        accepted, refused = (
+            AppendTable(spark, f"{out_dir}/feed_ingest/{name}", "feed_id bigint").read()
+            for name in ("accepted", "refused")
+        )
+        assert rows_of(accepted.union(refused)) == sorted({row[:1] for row in rows})

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import union_all
@@ -96,23 +96,21 @@ def estimated_distinct(rows: DataFrame) -> DataFrame:
     return _sketch_columns(rows, sketches)
 
 
-def estimated_percentiles(rows: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def estimated_percentiles(rows: DataFrame, result: DataType, accuracy: int = 5_000) -> DataFrame:
     """Give each non-empty column's percentiles 0 to 100, within ``1 / accuracy`` of their rank.
 
-    Every endpoint is a value that occurs, and the first and last are the exact extremes.
+    Every endpoint is a value that occurs, cast to ``result``. The first and last are the exact
+    extremes.
     """
-    inner = [percentile / 100 for percentile in range(1, 100)]
-    sketches = {
-        name: [
+    shares = [percentile / 100 for percentile in range(1, 100)]
+    sketches = {}
+    for name in rows.columns:
+        inner = F.percentile_approx(name, shares, accuracy)
+        endpoints = F.concat(F.array(F.min(name)), inner, F.array(F.max(name)))
+        sketches[name] = [
             F.count(name).alias("value_count"),
-            F.concat(
-                F.array(F.min(name)),
-                F.percentile_approx(name, inner, accuracy),
-                F.array(F.max(name)),
-            ).alias("endpoints"),
+            endpoints.cast(ArrayType(result)).alias("endpoints"),
         ]
-        for name in rows.columns
-    }
     listed = _sketch_columns(rows, sketches).select(
         "*", F.posexplode("endpoints").alias("percentile", "endpoint")
     )

@@ -16,7 +16,6 @@ from tillhouse.plans.star.reports import sales_measures
 from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.schema import Table
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import DIM_CALENDAR, FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
 
@@ -112,23 +111,17 @@ def reload_period(
     """Reload whole months of a month-partitioned sales table with cleaned rows.
 
     The table in ``output_dir`` starts as a copy of the input's sales. The chosen months are
-    replaced by their distinct rows with a quantity above zero, and no other file is touched.
-    The new rows come from the input, so a stopped reload can be run again. Returns the lines and
-    units per month and store of the whole table.
+    replaced, all at once, by the input's distinct rows with a quantity above zero, and no other
+    month is rewritten. Returns the lines and units per month and store of the whole table.
     """
     months, sales = month_starts(start, end), _with_month(read_table(spark, data_dir, SNOW_SALE))
     warehouse, name = Warehouse(spark, output_dir), copy_name(SNOW_SALE, MONTH)
-    warehouse.read_or_start(name, sales, partition_by=MONTH)
+    if not warehouse.has(name):
+        warehouse.write(name, sales, partition_by=MONTH)
 
-    wanted = in_period(F.col("sale_date"), start, end) & (F.col("qty") > 0)
-    cleaned = materialize(sales.where(wanted).distinct().sortWithinPartitions(MONTH))
-
-    def replace(month: date) -> None:
-        warehouse.replace_partition(name, MONTH, month, cleaned.where(F.col(MONTH) == month))
-
-    concurrently(spark, replace, months)
+    cleaned = sales.where(in_period(F.col("sale_date"), start, end) & (F.col("qty") > 0)).distinct()
     return (
-        warehouse.read(name)
+        warehouse.replace_partitions(name, months, cleaned)
         .groupBy(MONTH, "store_id")
         .agg(F.count("*").alias("line_count"), F.sum("qty").alias("total_qty"))
     )

@@ -37,21 +37,17 @@ def net_line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merge_sale_changes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    facts_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge inserts, corrections and deletions into the facts, each sale's latest change winning.
 
-    The facts are read from ``facts_dir``, by default ``data_dir``. The merged table is written
-    elsewhere, so a merge that is stopped has lost nothing. No rules are checked.
+    The facts are those in ``output_dir`` or, the first time, the input's. They stay current until
+    the merged table is complete, so a stopped merge has lost nothing. No rules are checked.
     """
-    facts_dir = facts_dir or data_dir
-    facts = read_table(spark, facts_dir, FACT_SALES)
-    merged = merge_changes(facts, read_table(spark, data_dir, SALE_CHANGES))
-    return Warehouse(spark, output_dir, apart_from=facts_dir).write(FACT_SALES.name, merged)
+    warehouse = Warehouse(spark, output_dir)
+    facts = read_table(spark, warehouse.home_of(FACT_SALES.name, at_first=data_dir), FACT_SALES)
+    changes = read_table(spark, data_dir, SALE_CHANGES)
+    return warehouse.write(FACT_SALES.name, merge_changes(facts, changes))
 
 
 @job

@@ -104,32 +104,29 @@ def nested_period_slice(
     )
 
 
+def _valued_stores(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Each store's position and, in ``column``, its id, its lines' prices and its value."""
+    stores = store_objects(read_region_fields(spark, folder, "store_id", "qty", "unit_price"))
+    lines = F.col("store.lines")
+    prices, value = lines["prod"]["unit_price"], objects.store_value(lines)
+    state = F.struct("store.store_id", prices.alias("prices"), value.alias("value"))
+    return stores.select(*row_key(stores), "store_pos", state.alias(column))
+
+
 @job
-def nested_reprice(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    archive_dir: str | None = None,
-) -> DataFrame:
+def nested_reprice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the product copies in region objects up to date.
 
-    The objects are read from ``archive_dir``, by default ``data_dir``. Returns, for each store,
-    how many of its lines changed price and its value before and after.
+    The objects are those in ``output_dir`` or, the first time, the input's. Returns, for each
+    store, how many of its lines changed price and its value before and after.
     """
-    archive_dir = archive_dir or data_dir
+    warehouse = Warehouse(spark, output_dir)
+    archive_dir = warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)
     regions, products = read_regions(spark, archive_dir), read_table(spark, data_dir, SNOW_PRODUCT)
-    warehouse = Warehouse(spark, output_dir, apart_from=archive_dir)
+    before = _valued_stores(spark, archive_dir, "before")
     warehouse.write(REGION_OBJECTS.name, refresh_product_copies(regions, products))
+    after = _valued_stores(spark, warehouse.folder, "after")
 
-    def valued_stores(folder: str, moment: str) -> DataFrame:
-        stores = store_objects(read_region_fields(spark, folder, "store_id", "qty", "unit_price"))
-        lines = F.col("store.lines")
-        prices, value = lines["prod"]["unit_price"], objects.store_value(lines)
-        state = F.struct("store.store_id", prices.alias("prices"), value.alias("value"))
-        return stores.select(*row_key(regions), "store_pos", state.alias(moment))
-
-    before, after = valued_stores(archive_dir, "before"), valued_stores(warehouse.folder, "after")
     moved = F.zip_with("before.prices", "after.prices", lambda old, new: ~old.eqNullSafe(new))
     return before.join(after, [*row_key(regions), "store_pos"]).select(
         *row_key(regions),
@@ -148,25 +145,24 @@ def nested_merge_sales(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    archive_dir: str | None = None,
     lines_per_row: int = LINES_PER_ROW,
 ) -> DataFrame:
     """Upsert the flat sales into the nested archive, creating stores and regions as needed.
 
-    The archive is read from ``archive_dir``, by default ``data_dir``, and is never written to,
-    so a stopped merge can simply be run again. Returns every stored line with its ``origin``:
-    ``kept`` from the archive, ``updated`` in place of archived lines, or ``inserted``.
+    The archive is that in ``output_dir`` or, the first time, the input's. Returns every stored
+    line with its ``origin``: ``kept`` from the archive, ``updated`` in place of archived lines,
+    or ``inserted``.
     """
-    archive_dir = archive_dir or data_dir
-    warehouse = Warehouse(spark, output_dir, apart_from=archive_dir)
+    warehouse = Warehouse(spark, output_dir)
+    archive_dir = warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)
     archive = read_regions(spark, archive_dir)
+    archived = line_objects(read_region_fields(spark, archive_dir, "sale_id"))
     snowflake = Snowflake.read(spark, data_dir)
-    lines = snowflake.over(snowflake.sales.distinct()).lines()
-    incoming = materialize(lines.select("region_id", "store_id", objects.line_object()))
+    lines = snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name")
+    incoming = materialize(lines).select("region_id", "store_id", objects.line_object())
     merged = merge_lines(archive, incoming, snowflake.stores(), lines_per_row)
     warehouse.write(REGION_OBJECTS.name, merged)
 
-    archived = line_objects(read_region_fields(spark, archive_dir, "sale_id"))
     archived_ids = archived.select("line.sale_id").distinct()
     arrivals = measured(flag_known(incoming.select("line.sale_id"), archived_ids, "replaces"))
     origin = F.when(F.col("replaces"), "updated").when(~F.col("replaces"), "inserted")

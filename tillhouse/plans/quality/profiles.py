@@ -105,9 +105,8 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_histogram_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate equal-height histograms, of a hundred bars each, of the four fact measures."""
     measures = ("quantity_sold", "unit_price", "discount_pct", "line_amount")
-    as_amounts = (F.col(name).cast(AMOUNT) for name in measures)
     facts = read_table(spark, data_dir, FACT_SALES)
-    return profiling.estimated_percentiles(facts.select(*as_amounts))
+    return profiling.estimated_percentiles(facts.select(*measures), AMOUNT)
 
 
 @job

@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, for streams and incremental jobs.
 
-Each batch is a folder of its own that counts once Spark has marked it complete. A batch is
-computed only from the batches before it, so writing it a second time after a stop changes
-nothing.
+Each attempt at a batch is a new folder that counts once Spark has marked it complete, and then
+stands in for earlier attempts. A batch is computed only from the batches before it, so writing it
+a second time after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -38,12 +38,12 @@ class _BatchedTable:
         return max((batch.number + 1 for batch in self._batches()), default=0)
 
     def _batches(self, before: int | None = None) -> list[_Batch]:
-        batches = []
+        batches = {}
         for marker in files.matching(self.spark, f"{self.folder}/*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
-            number, kind = path.rsplit("/", 1)[1].split("-")
-            batches.append(_Batch(int(number), kind == "snapshot", path))
-        return [batch for batch in batches if before is None or batch.number < before]
+            number, _, kind = path.rsplit("/", 1)[1].split("-")
+            batches[number] = _Batch(int(number), kind == "snapshot", path)
+        return [batch for batch in batches.values() if before is None or batch.number < before]
 
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:
@@ -51,8 +51,10 @@ class _BatchedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str = "rows") -> DataFrame:
-        path = f"{self.folder}/{batch_no:010d}-{kind}"
-        writer = rows.to(self.schema).write.mode("overwrite")
+        batch = f"{self.folder}/{batch_no:010d}"
+        attempt = len(files.matching(self.spark, f"{batch}-*")) + 1
+        path = f"{batch}-{attempt:04d}-{kind}"
+        writer = rows.to(self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self._scan(path)
 

@@ -35,11 +35,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Return a small file's text, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -48,8 +45,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file; it is an error if there is one already."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:

@@ -1,13 +1,13 @@
-"""Reading tables from a folder in which each is a Parquet file or folder ``<name>.parquet``.
+"""Reading declared tables from a folder.
 
-The folder holds raw extracts or is a warehouse. A warehouse keeps a note per table with the
-schema it was stored in; the note is blank while the table is being written or after it is dropped.
+The folder holds raw extracts, each a Parquet file or folder ``<name>.parquet``, or is a warehouse
+that a job has written. No Spark job is spent on inferring a schema in either case.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from functools import cache, partial
 
 import pyarrow as pa
@@ -18,36 +18,26 @@ from pyspark.sql.types import StructType
 from tillhouse.sources import files
 from tillhouse.sources.schema import Table, keep_leaves
 from tillhouse.sources.tables import PART_NO, REGION_OBJECTS
-
-NOTES_FOLDER = "_tillhouse"
+from tillhouse.sources.versions import Contents, current_contents
 
 TableReader = Callable[[Table], DataFrame]
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
-
-
-def note_path(folder: str, name: str) -> str:
-    return f"{folder}/{NOTES_FOLDER}/{name}.json"
+def extract_of(folder: str, table: Table) -> Contents:
+    """Where a folder would hold a table's raw extract."""
+    return Contents(str(folder), [f"{table.name}.parquet"], table.schema)
 
 
-def table_schema(
-    spark: SparkSession, folder: str, name: str, declared: StructType | None = None
-) -> StructType:
-    """Return the schema that a table was stored in or, for an extract, its ``declared`` one."""
-    note = files.read_text(spark, note_path(folder, name))
-    if note:
-        return StructType.fromJson(json.loads(note))
-    if note is None and declared is not None:
-        return declared
-    raise LookupError(f"Table {name} in {folder} is missing, dropped or unfinished")
+def _locate(spark: SparkSession, folder: str, table: Table) -> Contents:
+    contents = current_contents(spark, f"{folder}/{table.name}", extract_of(folder, table))
+    if contents is None:
+        raise LookupError(f"Table {table.name} in {folder} is dropped")
+    return contents
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table without spending a Spark job on inferring its schema."""
-    schema = table_schema(spark, folder, table.name, table.schema)
-    return spark.read.schema(schema).parquet(table_path(folder, table.name))
+    """Read a table as last stored in the folder, or else its extract with the declared schema."""
+    return _locate(spark, folder, table).scan(spark)
 
 
 def table_reader(spark: SparkSession, folder: str) -> TableReader:
@@ -65,9 +55,9 @@ def read_region_fields(spark: SparkSession, folder: str, *fields: str) -> DataFr
     Spark does not prune nested columns through two levels of arrays, so without a narrow
     schema a sum of quantities would also read every product name.
     """
-    stored = table_schema(spark, folder, REGION_OBJECTS.name, REGION_OBJECTS.schema)
-    schema = keep_leaves(stored, {REGION_OBJECTS.key, PART_NO, *fields})
-    return spark.read.schema(schema).parquet(table_path(folder, REGION_OBJECTS.name))
+    contents = _locate(spark, folder, REGION_OBJECTS)
+    narrow = keep_leaves(contents.schema, {REGION_OBJECTS.key, PART_NO, *fields})
+    return replace(contents, schema=narrow).scan(spark)
 
 
 def read_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,13 +67,13 @@ def read_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read a table's files as a stream, in batches of bounded size."""
-    schema = table_schema(spark, folder, table.name, table.schema)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, table.name)
+    contents = _locate(spark, folder, table)
+    (path,) = contents.paths
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = table_path(folder, "{" + table.name + "}")
-    return reader.parquet(path)
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(contents.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tillhouse.session import concurrently, default_setting, on_every_core
+from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources import files
-from tillhouse.sources.readers import NOTES_FOLDER, note_path, table_path, table_schema
 from tillhouse.sources.schema import Table
 from tillhouse.sources.scratch import scratch_path
-
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from tillhouse.sources.versions import (
+    VERSION_PREFIX,
+    Contents,
+    current_contents,
+    make_current,
+    next_version,
+)
 
 # Spark decodes thousands of rows at a time, which with long arrays is a whole row group. These
 # keep row groups small and have Parquet check their size after every few rows.
@@ -27,96 +31,83 @@ NESTED_OPTIONS = {
 
 
 class Warehouse:
-    """Named tables under one folder, laid out like the input so that any job can read them.
+    """Named tables under one folder, which any job can also take as its input.
 
-    Without a ``folder`` the tables go to scratch space and last as long as the application. A
-    given folder must be new, empty or a warehouse already, and only tables that the warehouse
-    wrote itself are ever replaced, so a mistyped path cannot cost anyone's data. Jobs whose
-    outputs are named like their inputs pass the input folder as ``apart_from``.
+    Replacing or dropping a table deletes no file, so a stopped job loses nothing and a table may
+    be computed from itself. Without a ``folder`` the tables go to scratch space and last as long
+    as the application. A job whose outputs must not stand in for its inputs of the same names
+    passes the input folder as ``apart_from``.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, apart_from: str | None = None
     ) -> None:
         self.spark = spark
-        self.folder = files.qualified(spark, str(folder)) if folder else scratch_path(spark)
+        self.folder = files.qualified(spark, str(folder or scratch_path(spark)))
         self._may_be_in_catalog = bool(folder)
-        if folder:
-            self._claim(apart_from)
-
-    def _claim(self, apart_from: str | None) -> None:
-        if apart_from and self.folder == files.qualified(self.spark, str(apart_from)):
+        if folder and apart_from and self.folder == files.qualified(spark, str(apart_from)):
             raise ValueError(f"This job cannot write into its input folder {self.folder}")
-        notes = f"{self.folder}/{NOTES_FOLDER}"
-        if not files.exists(self.spark, notes) and files.matching(self.spark, f"{self.folder}/*"):
-            raise ValueError(f"{self.folder} is neither empty nor a warehouse")
-        files.make_folder(self.spark, notes)
 
     @cached_property
     def database(self) -> str:
         """The catalog database in which ``create`` declares this folder's tables."""
         return f"tillhouse_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
-    def path(self, name: str) -> str:
-        return table_path(self.folder, name)
-
     def has(self, name: str) -> bool:
-        """Tell whether a table was written to the end and has not been dropped since."""
-        return bool(files.read_text(self.spark, note_path(self.folder, name)))
+        return self._contents(name) is not None
+
+    def names(self) -> list[str]:
+        """List the tables that can be read."""
+        return sorted(filter(self.has, {path.split("/")[-2] for path in self._version_paths()}))
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name, table_schema(self.spark, self.folder, name))
+        return self._existing(name).scan(self.spark)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table's contents and return them as read back.
+    def home_of(self, name: str, at_first: str) -> str:
+        """Say where to read a table that is kept up here: ``at_first``, until it is stored."""
+        return self.folder if self.has(name) else at_first
 
-        A partitioned table is rebalanced first: a small partition becomes one file, and a hot
-        one is shared between as many tasks as its size calls for.
-        """
-        self._reserve(name)
-        if partition_by:
-            balanced = rows.hint("rebalance", partition_by)
-            writer = balanced.write.option("partitionOverwriteMode", "static")
-            with on_every_core(self.spark):
-                writer.parquet(self.path(name), "overwrite", partition_by)
-        else:
-            nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
-            writer = rows.write.options(**NESTED_OPTIONS) if nested else rows.write
-            writer.parquet(self.path(name), "overwrite")
-        files.write_text(self.spark, note_path(self.folder, name), rows.schema.toNullable().json())
-        self._refresh(name)
-        return self._scan(name, rows.schema)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a table's contents and return them as read back."""
+        return self._add_version(name, rows, partition_by, kept=[])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
         stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored, strict=True))
 
-    def read_or_start(
-        self, name: str, initial: DataFrame, partition_by: str | None = None
-    ) -> DataFrame:
+    def read_or_start(self, name: str, initial: DataFrame) -> DataFrame:
         """Return a table, first filling it with ``initial`` if it does not exist yet."""
-        return self.read(name) if self.has(name) else self.write(name, initial, partition_by)
+        return self.read(name) if self.has(name) else self.write(name, initial)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, leaving its files alone, and return all of it."""
-        schema = table_schema(self.spark, self.folder, name)
-        rows.to(schema).write.mode("append").parquet(self.path(name))
-        self._refresh(name)
-        return self._scan(name, schema)
-
-    def replace_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
-        """Replace the partition of one number or date; with no ``rows`` it ends up empty."""
-        if not self.has(name):
-            raise LookupError(f"No table {name} in {self.folder}")
-        rows.drop(column).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
-        self._refresh(name)
+        contents = self._existing(name)
+        if contents.partition_by:
+            raise ValueError(f"Table {name} is partitioned; replace its partitions instead")
+        rows.to(contents.schema).write.mode("append").parquet(*contents.paths)
+        self._point_catalog_at(name, *contents.paths)
+        return contents.scan(self.spark)
+
+    def replace_partitions(self, name: str, values: Iterable[object], rows: DataFrame) -> DataFrame:
+        """Replace the partitions of some numbers or dates, all at once, and return the table.
+
+        ``rows`` must all belong to those partitions. One that gets no rows ends up empty.
+        """
+        contents = self._existing(name)
+        column = contents.partition_by
+        replaced = tuple(f"/{column}={value}" for value in values)
+        kept = [path for path in contents.partitions(self.spark) if not path.endswith(replaced)]
+        return self._add_version(name, rows, column, kept)
 
     def create(self, table: Table) -> None:
-        """Declare a typed, commented table in the session catalog, for users of SQL."""
-        if not self.has(table.name):
-            self._reserve(table.name)
-            files.make_folder(self.spark, self.path(table.name))
+        """Declare an empty, typed and commented table in the session catalog, for users of SQL.
+
+        From its next write on, the catalog entry follows the table.
+        """
+        root = f"{self.folder}/{table.name}"
+        empty = f"{root}/{next_version(self.spark, root)}"
+        files.make_folder(self.spark, empty)
         self._may_be_in_catalog = True
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
@@ -125,37 +116,64 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({table.schema.toDDL()}) "
             "USING parquet COMMENT :comment LOCATION :path",
-            {"comment": table.comment, "path": self.path(table.name)},
+            {"comment": table.comment, "path": empty},
         )
 
     def drop(self, *names: str) -> None:
-        """Drop tables in the given order, ignoring missing ones.
-
-        As with any external table the files stay, but no job will read them any more.
-        """
+        """Drop tables in the given order, ignoring missing ones."""
         for name in names:
             if self._in_catalog(name):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-            if self.has(name):
-                self._reserve(name)
-
-    def _reserve(self, name: str) -> None:
-        """Note that a table's folder is this warehouse's own and holds nothing readable yet."""
-        note = note_path(self.folder, name)
-        if files.exists(self.spark, self.path(name)) and not files.exists(self.spark, note):
-            raise ValueError(f"{self.path(name)} was not written by this warehouse")
-        files.write_text(self.spark, note, "")
-
-    def _scan(self, name: str, schema: StructType) -> DataFrame:
-        # Spark would start one task per partition folder just to list it.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, LISTING_TASKS, cores):
-            rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+            if contents := self._contents(name):
+                version = next_version(self.spark, contents.root)
+                make_current(self.spark, f"{contents.root}/{version}", None)
+
+    def superseded(self) -> list[str]:
+        """List the version folders that no table uses, which may be cleared while no job runs."""
+        in_use = {
+            f"{contents.root}/{part.split('/')[0]}"
+            for contents in map(self._existing, self.names())
+            for part in contents.parts
+        }
+        return [path for path in self._version_paths() if path not in in_use]
+
+    def _add_version(
+        self, name: str, rows: DataFrame, partition_by: str | None, kept: Sequence[str]
+    ) -> DataFrame:
+        root = f"{self.folder}/{name}"
+        path = f"{root}/{next_version(self.spark, root)}"
+        _write_files(rows, path, partition_by)
+        parts = [part.removeprefix(f"{root}/") for part in (path, *kept)]
+        contents = Contents(root, parts, rows.schema.toNullable(), partition_by)
+        make_current(self.spark, path, contents)
+        self._point_catalog_at(name, path)
+        return contents.scan(self.spark)
+
+    def _version_paths(self) -> list[str]:
+        return files.matching(self.spark, f"{self.folder}/*/{VERSION_PREFIX}*")
+
+    def _contents(self, name: str) -> Contents | None:
+        return current_contents(self.spark, f"{self.folder}/{name}")
+
+    def _existing(self, name: str) -> Contents:
+        if contents := self._contents(name):
+            return contents
+        raise LookupError(f"No table {name} in {self.folder}")
 
     def _in_catalog(self, name: str) -> bool:
         return self._may_be_in_catalog and self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def _refresh(self, name: str) -> None:
+    def _point_catalog_at(self, name: str, path: str) -> None:
         if self._in_catalog(name):
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION :path", {"path": path})
+
+
+def _write_files(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    if partition_by:
+        # Rebalancing gives a small partition one file and shares a hot one between many tasks.
+        with on_every_core(rows.sparkSession):
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    elif any(isinstance(field.dataType, ArrayType) for field in rows.schema):
+        rows.write.options(**NESTED_OPTIONS).parquet(path)
+    else:
+        rows.write.parquet(path)

@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import register_functions
 from tillhouse.sources import files
-from tillhouse.sources.readers import table_path, table_schema
+from tillhouse.sources.readers import extract_of
 from tillhouse.sources.tables import ALL_TABLES
+from tillhouse.sources.warehouse import Warehouse
 
 
-def register_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Make each declared or stored table of a folder a temporary view, and return their names."""
-    declared = {table.name: table.schema for table in ALL_TABLES}
-    names = []
-    for path in files.matching(spark, table_path(folder, "*")):
-        name = path.rsplit("/", 1)[1].removesuffix(".parquet")
-        try:
-            schema = table_schema(spark, folder, name, declared.get(name))
-        except LookupError:
-            continue
-        spark.read.schema(schema).parquet(path).createOrReplaceTempView(name)
-        names.append(name)
-    return names
+def register_tables(spark: SparkSession, folder: str) -> None:
+    """Make each of a folder's extracts and stored tables a temporary view of the same name."""
+    for table in ALL_TABLES:
+        extract = extract_of(folder, table)
+        if files.exists(spark, *extract.paths):
+            extract.scan(spark).createOrReplaceTempView(table.name)
+    warehouse = Warehouse(spark, folder)
+    for name in warehouse.names():
+        warehouse.read(name).createOrReplaceTempView(name)
 
 
 def run_sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
