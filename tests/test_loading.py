@@ -58,6 +58,9 @@ def test_star_load_keeps_sound_rows_and_says_why_the_others_went(spark, star_dir
     assert rows_of(spark.table(table)) == sound
     assert not warehouse.has("summary_year_category")
 
+    warehouse.append(FACT_SALES.name, literal_rows(spark, [fact(9)], FACT_SALES.schema.toDDL()))
+    assert rows_of(spark.table(table)) == [*sound, fact(9)]
+
 
 def test_keys_are_enforced_on_dimensions_too(spark):
     given = [(1, "A"), (1, "A"), (2, "B"), (2, "b"), (None, "C"), (3, "D")]
@@ -81,7 +84,7 @@ def test_a_feed_is_booked_once_even_across_a_stop(spark, star_dir, out_dir, monk
     feed = [(key, datetime(2020, 10, 1), payload) for key, payload in enumerate(payloads)]
     write_tables(star_dir, fact_sales=[fact(1)], sale_feed=feed * 2)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Warehouse, "append", lambda *_: 1 / 0)
+        patch.setattr("tillhouse.sources.files.move_into", lambda *_: 1 / 0)
         feed_append_load(spark, star_dir, out_dir)
     original_files = set(data_files(out_dir, "fact_sales"))
 

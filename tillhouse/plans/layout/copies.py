@@ -70,7 +70,8 @@ def layout_sorted(spark: SparkSession, data_dir: str, output_dir: str | None = N
         key = F.lit(column).alias("key_column"), F.col(column).cast("string").alias("key_value")
         return stored.groupBy(column).agg(*named(figures)).select(*key, *figures)
 
-    return union_all(concurrently(spark, copy_by, LOOK_UP_COLUMNS))
+    with on_every_core(spark):
+        return union_all(concurrently(spark, copy_by, LOOK_UP_COLUMNS))
 
 
 @job

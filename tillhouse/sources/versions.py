@@ -54,11 +54,11 @@ class Contents:
         return rows.select(*self.schema.names)
 
 
-def next_version(spark: SparkSession, root: str) -> str:
-    """Name a version later than any under ``root``, finished or not."""
+def new_version(spark: SparkSession, root: str) -> str:
+    """Give the path for a version later than any under ``root``, finished or not."""
     taken = files.matching(spark, f"{root}/{VERSION_PREFIX}*")
     last = max((int(path.rpartition("=")[2]) for path in taken), default=0)
-    return f"{VERSION_PREFIX}{last + 1:08d}"
+    return f"{root}/{VERSION_PREFIX}{last + 1:08d}"
 
 
 def make_current(spark: SparkSession, version_path: str, contents: Contents | None) -> None:

@@ -18,7 +18,7 @@ from tillhouse.sources.versions import (
     Contents,
     current_contents,
     make_current,
-    next_version,
+    new_version,
 )
 
 # Spark decodes thousands of rows at a time, which with long arrays is a whole row group. These
@@ -81,12 +81,20 @@ class Warehouse:
         return self.read(name) if self.has(name) else self.write(name, initial)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, leaving its files alone, and return all of it."""
+        """Add rows to an unpartitioned table, leaving its files alone, and return all of it.
+
+        The new files join the current version, where streams and the catalog see them. They are
+        written apart first, because Spark's append mode would also commit whatever an earlier,
+        crashed append had left in the folder. A stop may leave only some of them added.
+        """
         contents = self._existing(name)
         if contents.partition_by:
             raise ValueError(f"Table {name} is partitioned; replace its partitions instead")
-        rows.to(contents.schema).write.mode("append").parquet(*contents.paths)
-        self._point_catalog_at(name, *contents.paths)
+        (current,), staged = contents.paths, new_version(self.spark, contents.root)
+        _write_files(rows.to(contents.schema), staged, partition_by=None)
+        for path in files.matching(self.spark, f"{staged}/*.parquet"):
+            files.move_into(self.spark, path, current)
+        self._point_catalog_at(name, current)
         return contents.scan(self.spark)
 
     def replace_partitions(self, name: str, values: Iterable[object], rows: DataFrame) -> DataFrame:
@@ -105,8 +113,7 @@ class Warehouse:
 
         From its next write on, the catalog entry follows the table.
         """
-        root = f"{self.folder}/{table.name}"
-        empty = f"{root}/{next_version(self.spark, root)}"
+        empty = new_version(self.spark, f"{self.folder}/{table.name}")
         files.make_folder(self.spark, empty)
         self._may_be_in_catalog = True
         self.spark.sql(
@@ -125,8 +132,7 @@ class Warehouse:
             if self._in_catalog(name):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
             if contents := self._contents(name):
-                version = next_version(self.spark, contents.root)
-                make_current(self.spark, f"{contents.root}/{version}", None)
+                make_current(self.spark, new_version(self.spark, contents.root), None)
 
     def superseded(self) -> list[str]:
         """List the version folders that no table uses, which may be cleared while no job runs."""
@@ -141,7 +147,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None, kept: Sequence[str]
     ) -> DataFrame:
         root = f"{self.folder}/{name}"
-        path = f"{root}/{next_version(self.spark, root)}"
+        path = new_version(self.spark, root)
         _write_files(rows, path, partition_by)
         parts = [part.removeprefix(f"{root}/") for part in (path, *kept)]
         contents = Contents(root, parts, rows.schema.toNullable(), partition_by)
