@@ -1,29 +1,30 @@
 """Connected components by repeated contraction.
 
-Each pass moves every node to the neighbour with the lowest hash and merges the nodes that chose
-alike. A fresh hash per pass shrinks any graph, long chains included, by a constant factor on
-average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A pass is
-one aggregate and two joins, so a node with very many neighbours is no obstacle. Once few edges
-remain, further passes would be all overhead, and one task finishes them.
+Each pass moves every node to the node of lowest hash that it is seen to be connected with, and
+merges the nodes that chose alike. With a fresh hash per pass, seeing only its neighbours shrinks
+any graph, long chains included, by a constant factor on average (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Here a node sees all that it is connected with
+inside a chunk of edges, which saves passes. Chunks are of bounded size and their offers meet in
+an aggregate, so a node with very many neighbours is no obstacle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up, measured
 from tillhouse.sources.scratch import materialize
 
-MAX_TASK_EDGES = 200_000
+ARROW_BATCHES_PER_CHUNK = 50
 
 
-def group_by_shared_values(
-    rows: DataFrame, key: str, links: Sequence[str], max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def group_by_shared_values(rows: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
     """Give each ``key`` a ``component``, shared by all rows that a chain of equal values links.
 
     Each column of ``links`` is compared only with itself, and null links nothing. Rows that share
@@ -35,62 +36,54 @@ def group_by_shared_values(
     ties = look_up(holders, measured(shared.where(F.col("size") > 1)))
     edges = ties.select(F.col(key).alias("src"), F.col("first").alias("dst"))
 
-    labels = connected_components(edges, max_task_edges).toDF(key, "component")
+    labels = connected_components(edges).toDF(key, "component")
     labelled = look_up(rows.select(key), labels, "left")
     return labelled.withColumn("component", F.coalesce("component", key))
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Map each ``node`` linked to another by an edge (``src``, ``dst``) to a ``component``.
-
-    A component is named after one of its nodes.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of the edges (``src``, ``dst``) to a ``component``, one of its nodes."""
     contractions = []
-    edges = materialize(edges.where(F.col("src") != F.col("dst")))
-    while edges.count() > max_task_edges:
+    edges = materialize(edges)
+    while not contractions or not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, salt=len(contractions)))
         contractions.append(leaders)
         contracted = _relabel(_relabel(edges, "src", leaders), "dst", leaders)
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         edges = materialize(contracted.where(F.col("src") != F.col("dst")).select(*ends).distinct())
 
-    labels = materialize(_finish_in_one_task(edges))
+    labels = contractions.pop()
     for leaders in reversed(contractions):
         labels = materialize(_relabel(leaders, "component", labels))
     return labels
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    ranked = (
-        F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    )
-    each_end = F.explode(F.array("src", "dst")).alias("node")
-    offers = edges.select(each_end, F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("component"))
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
+            src, dst, *ranks = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            nodes, first, ends = np.unique(np.r_[src, dst], return_index=True, return_inverse=True)
+            # Renumbered by rank, the lowest number of a connected set is its leader.
+            by_rank = np.argsort(np.concatenate(ranks)[first])
+            nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+
+            leader = np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+            yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node).alias(f"{node}_rank")
+
+    ranked = edges.select("src", "dst", rank("src"), rank("dst"))
+    offers = ranked.mapInArrow(offer_leaders, "node bigint, leader bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their labels; a node without a label stays."""
     labelled = look_up(rows, labels.toDF(column, "label"), "left")
     return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader: dict[int, int] = {}
-
-        def find(node: int) -> int:
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        for batch in batches:
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                leader[find(src)] = find(dst)
-        nodes = list(leader)
-        columns = {"node": nodes, "component": [find(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
