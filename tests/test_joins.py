@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from tillhouse.operators.constraints import rejected_rows
 from tillhouse.operators.joins import keys_to_probe, look_up, measured, totals_by
+from tillhouse.operators.screening import rejected_rows
 from tillhouse.sources.tables import SNOW_STORE
 
 ROWS = 40_000

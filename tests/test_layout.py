@@ -5,16 +5,17 @@ import pyarrow.parquet as pq
 
 from tests.odd_tables import LONG_IDS
 from tests.support import assert_same, data_files, query, rows_of, write_tables
-from tillhouse.operators.bitmaps import build_bitmaps, intersect, set_sizes
+from tillhouse.operators.bitmaps import build_bitmaps, flag_members, intersect, set_sizes
 from tillhouse.plans.layout.copies import (
     LOOK_UP_COLUMNS,
     compare_layouts,
     layout_partitioned,
     layout_sorted,
     reload_period,
+    store_sorted,
 )
 from tillhouse.sources.readers import literal_rows, read_table
-from tillhouse.sources.tables import FACT_SALES
+from tillhouse.sources.tables import FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,18 @@ def test_sorted_copies_hold_every_row_in_files_that_do_not_overlap(at_scale, odd
         assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
 
 
+def test_a_look_up_in_a_sorted_copy_decodes_few_rows(spark, medium_dir, out_dir):
+    def decoded_rows(sales):
+        found = sales.where("sale_date = DATE '2019-03-07'")
+        assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    sales = read_table(spark, medium_dir, SNOW_SALE)
+    by_date = store_sorted(Warehouse(spark, out_dir), SNOW_SALE, sales, "sale_date")
+    assert decoded_rows(by_date) < decoded_rows(sales) / 3
+
+
 def test_a_period_read_never_opens_the_other_partitions(spark, odd_dir, out_dir):
     result = layout_partitioned(spark, odd_dir, out_dir)
     stored = Warehouse(spark, out_dir).read("fact_sales_by_calendar_id")
@@ -80,3 +93,7 @@ def test_bitmaps_hold_any_64_bit_id_exactly(spark):
     assert rows_of(set_sizes(family("a", left), "size")) == [(None, len(left))]
     shared = intersect(family("a", left), family("b", right))
     assert rows_of(set_sizes(shared, "size")) == [(None, None, len(set(left) & set(right)))]
+
+    probes = literal_rows(spark, [(member,) for member in right], "id bigint")
+    flagged = flag_members(probes, "id", family("a", left).drop("a"), "found")
+    assert dict(rows_of(flagged)) == {member: member in left for member in right}

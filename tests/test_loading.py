@@ -4,7 +4,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.support import assert_same, data_files, query, rows_of, write_tables
-from tillhouse.operators.constraints import accepted_rows, rejected_rows, with_defaults
+from tillhouse.operators.screening import accepted_rows, rejected_rows, with_defaults
 from tillhouse.plans.loading.conversion import snowflake_to_star
 from tillhouse.plans.loading.corrections import add_missing_products, merge_sale_changes
 from tillhouse.plans.loading.extracts import star_load
@@ -59,7 +59,8 @@ def test_star_load_keeps_sound_rows_and_says_why_the_others_went(spark, star_dir
     assert not warehouse.has("summary_year_category")
 
     warehouse.append(FACT_SALES.name, literal_rows(spark, [fact(9)], FACT_SALES.schema.toDDL()))
-    assert rows_of(spark.table(table)) == [*sound, fact(9)]
+    spark.sql(f"INSERT INTO {table} VALUES (10, 1, 1, 1, 1, 2, DEFAULT, 99)")
+    assert rows_of(spark.table(table)) == [*sound, fact(9), fact(10)]
 
 
 def test_keys_are_enforced_on_dimensions_too(spark):
@@ -73,7 +74,7 @@ def test_keys_are_enforced_on_dimensions_too(spark):
 
 def test_a_default_fills_an_omitted_column_but_not_a_null(spark):
     omitted = literal_rows(spark, [(1,)], "sale_id bigint")
-    explicit = literal_rows(spark, [(1, None)], "sale_id bigint, discount_pct decimal(5,2)")
+    explicit = literal_rows(spark, [fact(1, discount=None)], FACT_SALES.schema.toDDL())
     assert with_defaults(FACT_SALES, omitted).first().discount_pct == 0
     assert with_defaults(FACT_SALES, explicit).first().discount_pct is None
 

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal as D
 from random import Random
 
@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import query, rows_of, write_tables
 from tillhouse.operators.clustering import segment_by_mix
-from tillhouse.operators.forecasting import common_curve
+from tillhouse.operators.forecasting import common_curve, forecast_counts
 from tillhouse.plans.models.demand import daily_demand_forecast, discount_response_model
 from tillhouse.plans.models.stores import assortment_recommendations, store_segments
 from tillhouse.sources.readers import literal_rows
@@ -71,6 +71,18 @@ def test_the_common_curve_recovers_a_rhythm_despite_a_freak_day():
     assert common_curve(history, 900)[800:] == pytest.approx(truth[800:], rel=0.05)
 
 
+def test_one_series_freak_day_moves_no_forecast(spark):
+    days = [date(2018, 1, 1) + timedelta(number) for number in range(808)]
+    rates = {"large": 90, "small": 10}
+    counts = {(series, day): rate for series, rate in rates.items() for day in days}
+    counts["small", days[300]] = 10**6
+    given = [(*key, count) for key, count in counts.items()]
+    rows = literal_rows(spark, given, "series string, day date, count bigint")
+    forecast = forecast_counts(rows, days[0], days[800], days[807]).collect()
+    assert len(forecast) == 14
+    assert all(row.predicted == pytest.approx(rates[row.series], rel=0.05) for row in forecast)
+
+
 @pytest.mark.parametrize("history", [[0] * 50, [0] * 49 + [10**9], [10**9] * 5 + [0] * 45, [3]])
 def test_the_common_curve_stays_finite_on_degenerate_history(history):
     curve = common_curve(np.array(history, float), 400)

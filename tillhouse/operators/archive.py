@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import product_object
+from tillhouse.operators.bitmaps import flag_members
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
@@ -52,19 +53,21 @@ def refresh_product_copies(
 def merge_lines(
     archive: DataFrame,
     incoming: DataFrame,
+    incoming_ids: DataFrame,
     current_stores: DataFrame,
     lines_per_row: int = LINES_PER_ROW,
 ) -> DataFrame:
     """Upsert lines into region objects by ``sale_id`` and nest the result anew.
 
-    ``incoming`` has ``region_id``, ``store_id`` and ``line``, once per sale id. Archived lines
-    with those ids go, wherever they lie. Archived regions and stores all stay and keep their
-    names, and a store that a region lists twice becomes one. Those that the new lines need are
-    taken from ``current_stores``, which has both ids and both names.
+    ``incoming`` has ``region_id``, ``store_id`` and ``line``, and ``incoming_ids`` is the bitmap
+    of its sale ids. Archived lines with those ids go, wherever they lie. Archived regions and
+    stores all stay and keep their names, and a store that a region lists twice becomes one. Those
+    that the new lines need are taken from ``current_stores``, which has both ids and both names.
     """
     store_key = ["region_id", "store_id"]
     archived = line_objects(archive).select(*store_key, "line", "line.sale_id")
-    kept = look_up(archived, incoming.select("line.sale_id"), "left_anti").drop("sale_id")
+    marked = flag_members(archived, "sale_id", incoming_ids, "is_replaced")
+    kept = marked.where(~F.col("is_replaced")).select(*store_key, "line")
 
     receiving = current_stores.join(incoming.select(*store_key).distinct(), store_key, "left_semi")
     listed = store_objects(archive).select("*", "store.store_id", "store.s_name")

@@ -10,19 +10,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import look_up
+
 POSITION_BITS = 6
 WORD_BITS = 2**POSITION_BITS
 
 
+def word_of(member: str) -> Column:
+    """The ``word_no`` of the word that holds an id."""
+    return F.shiftright(member, POSITION_BITS).alias("word_no")
+
+
+def bit_of(member: str) -> Column:
+    """A word with only an id's own bit set."""
+    position = F.col(member).bitwiseAND(WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def build_bitmaps(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Collect the non-null ids in ``member`` into one set per value of ``keys``."""
-    position = F.col(member).bitwiseAND(WORD_BITS - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    word_no = F.shiftright(member, POSITION_BITS).alias("word_no")
-    return rows.dropna(subset=member).groupBy(*keys, word_no).agg(F.bit_or(bit).alias("bits"))
+    words = rows.dropna(subset=member).groupBy(*keys, word_of(member))
+    return words.agg(F.bit_or(bit_of(member)).alias("bits"))
+
+
+def flag_members(rows: DataFrame, member: str, bitmap: DataFrame, flag: str) -> DataFrame:
+    """Add a column that says whether each row's id is in one set, built without keys.
+
+    Ids that lie close together make a set up to 64 times shorter to join than their list.
+    """
+    aligned = look_up(rows.select("*", word_of(member)), bitmap, "left")
+    is_member = or_zero(F.col("bits").bitwiseAND(bit_of(member))) != 0
+    return aligned.select(*rows.columns, is_member.alias(flag))
 
 
 def intersect(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,66 +1,20 @@
-"""Testing rows against a table's declared rules.
-
-Parquet tables enforce no keys, ranges or widths, so the rules are queries: the first half of
-this module reports what breaks them, and the second keeps it out of a load.
-"""
+"""Reporting what breaks a table's declared rules, which Parquet itself does not enforce."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, flag_known, join_null_safe, look_up, measured
+from tillhouse.functions.rules import any_of, is_out_of_range, is_too_wide, width_of
+from tillhouse.operators.joins import join_null_safe, look_up, measured
 from tillhouse.sources.schema import Field, Table
-from tillhouse.sources.tables import AMOUNT, TEXT
-
-EXTRA_COPY = "extra_copy"
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def _ranged(table: Table) -> list[Field]:
-    return [field for field in table.fields if (field.low, field.high) != (None, None)]
-
-
-def _sized(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.width]
-
-
-def _required(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.required]
+from tillhouse.sources.tables import AMOUNT
 
 
 def _place(table: Table, field: Field) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.lit(field.name).alias("column_name")]
 
 
-def is_out_of_range(field: Field) -> Column:
-    value = F.col(field.name)
-    below = [] if field.low is None else [value < field.low]
-    above = [] if field.high is None else [value > field.high]
-    return _any(below + above)
-
-
-def is_too_wide(field: Field) -> Column:
-    """Test a value's width. Numbers are compared with bounds, which Parquet can skip by."""
-    value = F.col(field.name)
-    if field.type == TEXT:
-        return F.length(value) > field.width
-    largest = 10**field.width - 1
-    return ~value.between(-largest, largest)
-
-
-def _width(field: Field) -> Column:
-    value = F.col(field.name)
-    return F.length(value if field.type == TEXT else F.replace(value.cast(TEXT), F.lit("-")))
-
-
 def null_counts(table: Table, rows: DataFrame) -> DataFrame:
     """Count the rows and the nulls of each required column, in one pass."""
     counts = [
@@ -69,7 +23,7 @@ def null_counts(table: Table, rows: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
         )
-        for field in _required(table)
+        for field in table.required_fields
     ]
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
@@ -77,7 +31,7 @@ def null_counts(table: Table, rows: DataFrame) -> DataFrame:
 def range_violations(table: Table, rows: DataFrame) -> DataFrame:
     """Count the values outside each declared range and give their extremes, in one pass."""
     findings = []
-    for field in _ranged(table):
+    for field in table.ranged_fields:
         bad = F.when(is_out_of_range(field), F.col(field.name))
         findings.append(
             F.struct(
@@ -99,12 +53,12 @@ def width_violations(table: Table, rows: DataFrame) -> DataFrame:
                 *_place(table, field),
                 F.col(table.key).alias("row_key"),
                 F.lit(field.width).alias("declared_width"),
-                _width(field).alias("actual_width"),
+                width_of(field).alias("actual_width"),
             ),
         )
-        for field in _sized(table)
+        for field in table.sized_fields
     ]
-    offending = rows.where(_any(map(is_too_wide, _sized(table))))
+    offending = rows.where(any_of(map(is_too_wide, table.sized_fields)))
     listed = offending.select(F.explode(F.array(*findings)).alias("finding"))
     return listed.where(F.col("finding").isNotNull()).select("finding.*")
 
@@ -112,7 +66,7 @@ def width_violations(table: Table, rows: DataFrame) -> DataFrame:
 def missing_parents(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
     """List the values of a foreign key that the parent lacks, with their numbers of rows."""
     values = rows.groupBy(field.name).agg(F.count("*").alias("row_count")).dropna()
-    return look_up(values, _parent_keys(field, parent), "left_anti").select(
+    return look_up(values, parent_keys(field, parent), "left_anti").select(
         *_place(table, field),
         F.col(field.name).alias("missing_value"),
         F.lit(field.parent.name).alias("parent_table"),
@@ -120,7 +74,8 @@ def missing_parents(table: Table, rows: DataFrame, field: Field, parent: DataFra
     )
 
 
-def _parent_keys(field: Field, parent: DataFrame) -> DataFrame:
+def parent_keys(field: Field, parent: DataFrame) -> DataFrame:
+    """The parent's keys, under the name of the foreign key that points to them."""
     return parent.select(F.col(field.parent.key).alias(field.name))
 
 
@@ -149,68 +104,3 @@ def ambiguous_children(rows: DataFrame, child: str, parent: str) -> DataFrame:
         commonest.alias("main_parent"),
     )
     return children.where(F.col("parent_count") > 1)
-
-
-def with_defaults(table: Table, rows: DataFrame) -> DataFrame:
-    """Give rows the table's columns. An omitted column gets its default; a given null stays."""
-    omitted = [field for field in table.fields if field.name not in rows.columns]
-    defaults = {field.name: F.lit(field.default).cast(field.type) for field in omitted}
-    return rows.withColumns(defaults).select(*table.columns)
-
-
-def rejected_rows(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """List the distinct rows that a load turns away, with a ``reason`` and how many ``copies``.
-
-    The reason is the first that applies of ``not_null``, ``width``, ``range``, ``primary_key``
-    (a different row has the same key) and ``foreign_key`` (no such row in ``parents``). A sound
-    row that came more than once is loaded once, and its other copies are ``extra_copy``. So the
-    loaded rows and these copies add up to the input.
-
-    Sound rows under a unique key, normally nearly all, are filtered out before any grouping.
-    """
-    flagged = look_up(rows, unsound_keys(table, rows), "left")
-    for field in table.foreign_keys:
-        flagged = _flag_orphans(flagged, rows, field, parents[field.parent.name])
-    orphan = _any(F.col(f"orphan_{field.name}") for field in table.foreign_keys)
-    broken_rule = (
-        F.when(_any(F.isnull(field.name) for field in _required(table)), "not_null")
-        .when(_any(map(is_too_wide, _sized(table))), "width")
-        .when(_any(map(is_out_of_range, _ranged(table))), "range")
-    )
-    suspects = flagged.where(broken_rule.isNotNull() | F.col("row_count").isNotNull() | orphan)
-    # Grouping by the bare columns would reuse the last join's partitioning, hot key and all.
-    whole_row = F.struct(*table.columns, "row_count", orphan.alias("orphan")).alias("whole_row")
-    distinct = suspects.groupBy(whole_row).count().select("whole_row.*", "count")
-
-    reason = F.coalesce(
-        broken_rule,
-        F.when(F.col("count") < F.col("row_count"), "primary_key"),
-        F.when(F.col("orphan"), "foreign_key"),
-        F.lit(EXTRA_COPY),
-    )
-    copies = F.col("count") - (F.col("reason") == EXTRA_COPY).cast("int")
-    judged = distinct.withColumn("reason", reason)
-    return judged.select(*table.columns, "reason", copies.alias("copies"))
-
-
-def _flag_orphans(
-    flagged: DataFrame, rows: DataFrame, field: Field, parent: DataFrame
-) -> DataFrame:
-    """Add to ``flagged``, which extends ``rows``, whether one foreign key lacks its parent.
-
-    Where the parent is too large to broadcast, the values that it lacks usually are not. Finding
-    those first shuffles distinct keys instead of whole rows.
-    """
-    flag, known = f"orphan_{field.name}", _parent_keys(field, parent)
-    if fits_broadcast(known):
-        return flag_known(flagged, known, flag).withColumn(flag, ~F.col(flag))
-    missing = look_up(rows.select(field.name).distinct(), known, "left_anti")
-    return flag_known(flagged, measured(missing), flag)
-
-
-def accepted_rows(table: Table, rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Return, once each, the rows that ``rejected_rows`` lets through."""
-    troubled_keys = measured(rejected.select(table.key).distinct())
-    untroubled = look_up(rows.dropna(subset=table.key), troubled_keys, "left_anti")
-    repeated = rejected.where(F.col("reason") == EXTRA_COPY)
-    return untroubled.unionByName(repeated.select(*table.columns))

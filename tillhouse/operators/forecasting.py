@@ -22,6 +22,11 @@ RECENT_DAYS = 91
 PRIOR_EVENTS = 500
 
 
+def _freak_level(history: np.ndarray) -> float:
+    """The daily total above which a day, such as that of a bulk delivery, teaches nothing."""
+    return 3 * np.percentile(history, 99) + 1
+
+
 def common_curve(history: np.ndarray, days: int) -> np.ndarray:
     """Fit daily totals by Poisson regression on trend, weekday and season; extend to ``days``."""
     day = np.arange(days)
@@ -29,7 +34,7 @@ def common_curve(history: np.ndarray, days: int) -> np.ndarray:
     terms = np.column_stack([np.eye(7)[day % 7], day / YEAR_DAYS, np.sin(angles), np.cos(angles)])
     known, typical = terms[: len(history)], history.mean() + 0.1
     # Freak days are capped and the fit is penalized, so that neither bends the whole curve.
-    ceiling = 3 * np.percentile(history, 99) + 1
+    ceiling = _freak_level(history)
     counts = np.minimum(history, ceiling)
     curve = np.full(days, typical)
     for _ in range(25):
@@ -51,28 +56,38 @@ def forecast_counts(counts: DataFrame, first_day: date, cutoff: date, end: date)
     if not first_day < cutoff < end:
         raise ValueError("A forecast needs at least one day of history and one day to predict")
     known_days, all_days = (cutoff - first_day).days, (end - first_day).days
-    day_no = F.datediff("day", F.lit(first_day))
     counts = materialize(counts.where(in_period(F.col("day"), first_day, end)))
-    history = counts.where(day_no < known_days)
+    day_no = F.datediff("day", F.lit(first_day))
+    history = counts.withColumn("day_no", day_no).where(day_no < known_days)
 
     totals = np.zeros(known_days)
-    for day, events in history.groupBy(day_no).agg(F.sum("count")).collect():
+    for day, events in history.groupBy("day_no").agg(F.sum("count")).collect():
         totals[day] = events
-    curve = common_curve(totals, all_days)
-    level = F.sum("count") / float(max(totals.sum(), 1))
+    ahead = F.lit(common_curve(totals, all_days)[known_days:])
+    predicted = F.get("scale", day_no % 7) * F.get(ahead, day_no - known_days)
+
+    horizon = F.sequence(F.lit(cutoff), F.lit(end - timedelta(days=1)))
+    days = _fit_series(history, totals).withColumn("day", F.explode(horizon))
+    actual = F.zeroifnull("count").alias("actual")
+    return days.join(counts, ["series", "day"], "left").select(
+        "series", "day", actual, "baseline", predicted.alias("predicted")
+    )
+
+
+def _fit_series(history: DataFrame, totals: np.ndarray) -> DataFrame:
+    """Give each series its ``baseline`` and, per weekday, its ``scale`` on the common curve."""
+    day_no, is_freak = F.col("day_no"), totals > _freak_level(totals)
+    common = np.where(is_freak, 0, totals)
+    own = F.when(day_no.isin(np.flatnonzero(is_freak).tolist()), 0).otherwise(F.col("count"))
+    level = F.sum(own) / float(max(common.sum(), 1))
 
     def habit(days: Column, common_events: float) -> Column:
-        own_events = F.sum(F.when(days, F.col("count")).otherwise(0))
+        own_events = F.sum(F.when(days, own).otherwise(0))
         return (own_events + PRIOR_EVENTS) / (level * float(common_events) + PRIOR_EVENTS)
 
-    form = habit(day_no >= known_days - RECENT_DAYS, totals[-RECENT_DAYS:].sum())
-    weekdays = (habit(day_no % 7 == weekday, totals[weekday::7].sum()) for weekday in range(7))
-    models = history.groupBy("series").agg(
-        (F.sum("count") / known_days).alias("baseline"),
+    form = habit(day_no >= len(totals) - RECENT_DAYS, common[-RECENT_DAYS:].sum())
+    weekdays = (habit(day_no % 7 == weekday, common[weekday::7].sum()) for weekday in range(7))
+    return history.groupBy("series").agg(
+        (F.sum("count") / len(totals)).alias("baseline"),
         F.array(*(level * form * weekday for weekday in weekdays)).alias("scale"),
     )
-    horizon = F.sequence(F.lit(cutoff), F.lit(end - timedelta(days=1)))
-    predicted = F.get("scale", day_no % 7) * F.get(F.lit(curve[known_days:]), day_no - known_days)
-    days = models.withColumn("day", F.explode(horizon)).join(counts, ["series", "day"], "left")
-    actual = F.zeroifnull("count").alias("actual")
-    return days.select("series", "day", actual, "baseline", predicted.alias("predicted"))

@@ -44,6 +44,7 @@ def tree_positions(nodes: DataFrame, max_task_nodes: int = MAX_TASK_NODES) -> Da
 
 
 def _climb_in_tasks(nodes: DataFrame) -> DataFrame:
+    # Defined in here, the function travels to the workers whole and needs no import there.
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"]
@@ -53,15 +54,16 @@ def _climb_in_tasks(nodes: DataFrame) -> DataFrame:
             wanted = pd.MultiIndex.from_arrays([forest, parent.fill_null(0).to_numpy()])
             above = pd.MultiIndex.from_arrays([forest, node]).get_indexer(wanted)
 
+            # Nodes are positions in the batch. One with nothing above it is its own ancestor.
             linked = ~is_root & (above >= 0)
             ancestor = np.where(linked, above, np.arange(len(node)))
             distance, size = linked.astype(np.int32), np.ones(len(node), np.int64)
             stride, settled = 1, -1
-            while settled < (settled := np.count_nonzero(distance < stride)):
+            while (arrived := np.count_nonzero(distance < stride)) > settled:
                 climbing = distance == stride
                 np.add.at(size, ancestor[climbing], size[climbing])
                 distance, ancestor = distance + distance[ancestor], ancestor[ancestor]
-                stride *= 2
+                stride, settled = 2 * stride, arrived
 
             lost = ~is_root[ancestor]
             found = (pa.array(values, mask=lost) for values in (node[ancestor], distance, size - 1))
@@ -81,9 +83,9 @@ def _climb_by_joins(nodes: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("size"),
     )
     stride, settled = 1, -1
-    while settled < (settled := state.where(F.col("distance") < stride).count()):
+    while (arrived := state.where(F.col("distance") < stride).count()) > settled:
         state = materialize(_double_stride(state, stride))
-        stride *= 2
+        stride, settled = 2 * stride, arrived
     rooted = state.where(F.col("distance") < stride).select(
         "forest",
         "node",

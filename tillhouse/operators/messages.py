@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.money import net_amount
-from tillhouse.operators.constraints import is_out_of_range
+from tillhouse.functions.rules import is_out_of_range
 from tillhouse.operators.joins import flag_known
 from tillhouse.sources.readers import TableReader
 from tillhouse.sources.schema import Field

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.bitmaps import bit_of, word_of
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.readers import literal_rows
 
@@ -31,9 +32,9 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give the exact rows, nulls, distinct values and extremes of every column.
 
-    Columns of one type, from whichever table, are stacked and reduced to the frequency of each
-    value, from which all five figures follow. So each column is read once, and a frequent value
-    is shuffled once per task.
+    Columns of one type, from whichever table, are stacked and grouped by value, and all five
+    figures follow from the groups. So each column is read once, and a frequent value is shuffled
+    once per task.
     """
     catalog, stacks = [], defaultdict(list)
     for table_name, rows in tables.items():
@@ -61,13 +62,25 @@ def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _value_statistics(values: DataFrame) -> DataFrame:
-    frequencies = values.groupBy("column_no", "value").count()
-    return frequencies.groupBy("column_no").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.min("value").cast("string").alias("min_value"),
-        F.max("value").cast("string").alias("max_value"),
+    counts = F.count("*").alias("rows"), F.count("value").alias("filled")
+    if values.schema["value"].dataType == LongType():
+        # Whole numbers are often ids, too many to combine singly but close enough for bitmaps.
+        parts = values.groupBy("column_no", word_of("value")).agg(
+            *counts,
+            F.bit_count(F.bit_or(bit_of("value"))).alias("different"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+    else:
+        value = F.col("value")
+        single = {"different": value.isNotNull().cast("int"), "low": value, "high": value}
+        parts = values.groupBy("column_no", value).agg(*counts).withColumns(single)
+    return parts.groupBy("column_no").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("filled")).alias("null_count"),
+        F.sum("different").alias("distinct_count"),
+        F.min("low").cast("string").alias("min_value"),
+        F.max("high").cast("string").alias("max_value"),
     )
 
 

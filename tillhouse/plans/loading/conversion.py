@@ -9,8 +9,8 @@ from tillhouse.functions.dates import calendar_fields, date_number, date_of_numb
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import TOTAL
 from tillhouse.jobs import job
-from tillhouse.operators.constraints import with_defaults
 from tillhouse.operators.dimensional import Snowflake, Star
+from tillhouse.operators.screening import with_defaults
 from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES, SNOW_PRODUCT
 from tillhouse.sources.warehouse import Warehouse
 

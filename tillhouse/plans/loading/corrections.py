@@ -9,8 +9,8 @@ from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import net_amount
 from tillhouse.jobs import job
 from tillhouse.operators.changes import merge_changes
-from tillhouse.operators.constraints import with_defaults
 from tillhouse.operators.joins import flag_known, look_up, measured
+from tillhouse.operators.screening import with_defaults
 from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AMOUNT, DIM_PRODUCT, FACT_SALES, SALE_CHANGES

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
-from tillhouse.operators.constraints import EXTRA_COPY, accepted_rows, rejected_rows
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.operators.profiling import count_rows
+from tillhouse.operators.screening import EXTRA_COPY, accepted_rows, rejected_rows
 from tillhouse.plans.summaries.definitions import SUMMARY_NAMES
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import read_table, read_tables

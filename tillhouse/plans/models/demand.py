@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.money import TOTAL, or_zero
+from tillhouse.functions.rules import is_out_of_range, is_too_wide
 from tillhouse.jobs import job
-from tillhouse.operators.constraints import is_out_of_range, is_too_wide
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.forecasting import forecast_counts
 from tillhouse.operators.joins import union_all

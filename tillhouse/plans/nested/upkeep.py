@@ -12,8 +12,9 @@ from tillhouse.functions import objects
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period
 from tillhouse.jobs import job
 from tillhouse.operators.archive import filter_lines, merge_lines, refresh_product_copies
+from tillhouse.operators.bitmaps import build_bitmaps, flag_members
 from tillhouse.operators.dimensional import Snowflake
-from tillhouse.operators.joins import flag_known, look_up, measured
+from tillhouse.operators.joins import measured
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
     line_objects,
@@ -155,20 +156,22 @@ def nested_merge_sales(
     """
     warehouse = Warehouse(spark, output_dir)
     archive_dir = warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)
-    archive = read_regions(spark, archive_dir)
-    archived = line_objects(read_region_fields(spark, archive_dir, "sale_id"))
     snowflake = Snowflake.read(spark, data_dir)
-    lines = snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name")
-    incoming = materialize(lines).select("region_id", "store_id", objects.line_object())
-    merged = merge_lines(archive, incoming, snowflake.stores(), lines_per_row)
-    warehouse.write(REGION_OBJECTS.name, merged)
+    sales = materialize(snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name"))
+    archived = line_objects(read_region_fields(spark, archive_dir, "sale_id")).select("line.*")
+    incoming_ids, archived_ids = (
+        measured(build_bitmaps(rows, [], "sale_id")) for rows in (sales, archived)
+    )
 
-    archived_ids = archived.select("line.sale_id").distinct()
-    arrivals = measured(flag_known(incoming.select("line.sale_id"), archived_ids, "replaces"))
-    origin = F.when(F.col("replaces"), "updated").when(~F.col("replaces"), "inserted")
+    incoming = sales.select("region_id", "store_id", objects.line_object())
+    archive = read_regions(spark, archive_dir)
+    merged = merge_lines(archive, incoming, incoming_ids, snowflake.stores(), lines_per_row)
+    warehouse.write(REGION_OBJECTS.name, merged)
 
-    own, product = ["sale_id", "qty", "sale_date"], ["product_id", "unit_price"]
-    stored = line_objects(read_region_fields(spark, warehouse.folder, "store_id", *own, *product))
-    return look_up(stored.select("*", "line.*", "line.prod.*"), arrivals, "left").select(
-        "region_id", "store_id", *own, *product, origin.otherwise("kept").alias("origin")
-    )
+    fields = ["store_id", "sale_id", "qty", "sale_date", "product_id", "unit_price"]
+    stored = line_objects(read_region_fields(spark, warehouse.folder, *fields))
+    lines = stored.select("*", "line.*", "line.prod.*")
+    for ids, flag in ((incoming_ids, "is_incoming"), (archived_ids, "was_archived")):
+        lines = flag_members(lines, "sale_id", ids, flag)
+    origin = F.when(~F.col("is_incoming"), "kept").when(F.col("was_archived"), "updated")
+    return lines.select("region_id", *fields, origin.otherwise("inserted").alias("origin"))

@@ -13,16 +13,7 @@ from tillhouse.operators import constraints
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.readers import read_table, read_tables
 from tillhouse.sources.schema import Table
-from tillhouse.sources.tables import (
-    DIM_CALENDAR,
-    DIM_PRODUCT,
-    DIM_STORE,
-    FACT_SALES,
-    FLAT_TABLES,
-    REGION_OBJECTS,
-    SNOW_PRODUCT,
-    SNOW_SALE,
-)
+from tillhouse.sources.tables import DIM_PRODUCT, DIM_STORE, FACT_SALES, FLAT_TABLES, REGION_OBJECTS
 
 HIERARCHY_LEVELS = {
     "subcategory": (DIM_PRODUCT, "subcategory_name", "category_name"),
@@ -66,7 +57,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values outside each declared range, with the lowest and highest of them."""
-    tables = (DIM_CALENDAR, FACT_SALES, SNOW_PRODUCT, SNOW_SALE)
+    tables = [table for table in FLAT_TABLES if table.ranged_fields]
     return _check_each(spark, data_dir, tables, constraints.range_violations)
 
 

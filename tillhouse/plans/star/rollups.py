@@ -8,26 +8,33 @@ rolled up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
+from tillhouse.operators.bitmaps import build_bitmaps, set_sizes
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.sources.scratch import materialize
 
 
-def _roll_up(
-    totals: DataFrame, levels: Sequence[str], measures: Iterable[str], *others: Column
-) -> DataFrame:
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    sums = [F.sum(name).alias(name) for name in measures]
-    rolled = totals.rollup(*levels).agg(*sums, *others, depth)
-    return rolled.select("depth", *rolled.columns[:-1])
+def _depth(levels: Sequence[str]) -> Column:
+    return (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+
+
+def _roll_up(totals: DataFrame, levels: Sequence[str], measures: Collection[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in measures)
+    return totals.rollup(*levels).agg(_depth(levels), *sums).select("depth", *levels, *measures)
+
+
+def _roll_up_sets(bitmaps: DataFrame, levels: Sequence[str]) -> DataFrame:
+    paths = [["word_no", *levels[:depth]] for depth in range(len(levels) + 1)]
+    united = F.bit_or("bits").alias("bits")
+    return bitmaps.groupingSets(paths, "word_no", *levels).agg(_depth(levels), united)
 
 
 @job
@@ -42,8 +49,8 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales, discounts given and selling stores by category, subcategory and product.
 
-    ``store_count`` is exact. Distinct stores do not add up from one level to the next, so they
-    are counted apart from the sums, on bare pairs of keys.
+    ``store_count`` is exact. Distinct stores do not add up from one level to the next, so each
+    product's stores are kept as a set and the sets are united.
     """
     star = Star.read(spark, data_dir)
     levels = ["category_name", "subcategory_name", "product_id"]
@@ -53,16 +60,15 @@ def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "cnt_rows": F.count("*"),
         "discount_given": total(discount),
     }
-    sums = _roll_up(star.totals(levels, measures), levels, measures)
-
-    pairs, upper = star.over(star.facts.select("product_id", "store_id").distinct()), levels[:-1]
-    per_product = pairs.totals(levels, {"store_count": F.count("store_id")})
-    sellers = pairs.rows_with(*upper).select(*upper, "store_id").distinct()
-    per_group = _roll_up(sellers, upper, [], F.count_distinct("store_id").alias("store_count"))
-
-    parts = union_all([sums, per_group, per_product.withColumn("depth", F.lit(len(levels)))])
+    per_product = star.over(star.totals(["product_id"], measures)).rows_with(*levels)
+    stores = star.over(build_bitmaps(star.facts, ["product_id"], "store_id")).rows_with(*levels)
+    parts = [
+        _roll_up(per_product, levels, measures).withColumn("store_count", F.lit(0)),
+        set_sizes(_roll_up_sets(stores, levels[:-1]), "store_count"),
+        set_sizes(stores, "store_count").withColumn("depth", F.lit(len(levels))),
+    ]
     side_by_side = (F.max(name).alias(name) for name in (*measures, "store_count"))
-    return parts.groupBy("depth", *levels).agg(*side_by_side)
+    return union_all(parts).groupBy("depth", *levels).agg(*side_by_side)
 
 
 @job

@@ -26,6 +26,11 @@ class Field:
     parent: Table | None = None
     default: int | None = None
 
+    @property
+    def ddl(self) -> str:
+        default = "" if self.default is None else f" DEFAULT {self.default}"
+        return f"{self.name} {self.type.simpleString()}{default}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,6 +48,18 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def required_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.required]
+
+    @property
+    def sized_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.width]
+
+    @property
+    def ranged_fields(self) -> list[Field]:
+        return [field for field in self.fields if (field.low, field.high) != (None, None)]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

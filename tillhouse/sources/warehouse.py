@@ -120,8 +120,9 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder",
             {"folder": self.folder},
         )
+        columns = ", ".join(field.ddl for field in table.fields)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({table.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({columns}) "
             "USING parquet COMMENT :comment LOCATION :path",
             {"comment": table.comment, "path": empty},
         )
