@@ -100,6 +100,18 @@ def test_a_feed_is_booked_once_even_across_a_stop(spark, star_dir, out_dir, monk
     assert original_files < set(data_files(out_dir, "fact_sales"))
 
 
+def test_a_later_feed_is_checked_against_the_loaded_star(spark, star_dir, tmp_path, out_dir):
+    star_load(spark, write_tables(star_dir, fact_sales=[fact(1)]), out_dir)
+    # Made-up till messages, the second from the store that the load rejected.
+    feed = [(store, datetime(2020, 10, 1), f"7{store};1;1;{store};1;1") for store in (1, 2)]
+    delivery = write_tables(tmp_path / "delivery", sale_feed=feed)
+
+    outcomes = feed_append_load(spark, delivery, out_dir).select("sale_id", "outcome")
+    assert rows_of(outcomes) == [(71, "appended"), (72, "orphan")]
+    products = add_missing_products(spark, delivery, out_dir).select("product_id", "line_count")
+    assert rows_of(products) == [(-1, 0), (1, 2)]
+
+
 def test_merging_twice_equals_merging_once_even_across_a_stop(spark, odd_dir, out_dir, monkeypatch):
     once = merge_sale_changes(spark, odd_dir, out_dir).toArrow()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

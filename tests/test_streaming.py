@@ -6,7 +6,13 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, rows_of, write_tables
 from tillhouse.sources.batches import AppendTable, UpsertTable
-from tillhouse.streaming.ingest import stream_apply_changes, stream_feed_ingest
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.ingest import (
+    accepted_messages,
+    refused_messages,
+    stream_apply_changes,
+    stream_feed_ingest,
+)
 from tillhouse.streaming.totals import (
     stream_daily_store_units,
     stream_high_volume_regions,
@@ -54,8 +60,9 @@ def test_batches_and_restarts_do_not_change_the_result(
     assert_matches_sql(stream(spark, folder, out_dir), stream, folder)
 
     if stream is stream_feed_ingest:
-        accepted, refused = (
-            AppendTable(spark, f"{out_dir}/feed_ingest/{name}", "feed_id bigint").read()
-            for name in ("accepted", "refused")
-        )
-        assert rows_of(accepted.union(refused)) == sorted({row[:1] for row in rows})
+        warehouse = Warehouse(spark, out_dir)
+        accepted, refused = accepted_messages(warehouse).read(), refused_messages(warehouse).read()
+        landed = accepted.select("feed_id").union(refused.select("feed_id"))
+        assert rows_of(landed) == sorted({row[:1] for row in rows})
+        assert set(rows_of(refused.drop("reason"))) < set(rows)
+        assert {row.reason for row in refused.collect()} == {"malformed", "bad_value", "orphan"}

@@ -14,6 +14,7 @@ from tillhouse.plans.summaries.definitions import (
     refresh_summaries,
 )
 from tillhouse.plans.summaries.incremental import IncrementalSummary, summary_incremental_refresh
+from tillhouse.plans.summaries.stored import answer_from_summary
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.joblog import read_job_log
 from tillhouse.sources.readers import read_table
@@ -47,6 +48,7 @@ def test_summaries_stay_stale_until_refreshed(spark, star_dir, out_dir):
     answer = YEAR_CATEGORY.answer(warehouse, ["year_no"])
     assert rows_of(answer) == [(2019, 8, 8, 8)]
     assert "fact_sales" not in plan_of(answer)
+    assert {row.cnt_rows for row in answer_from_summary(spark, star_dir, out_dir).collect()} == {4}
     refresh_summaries(warehouse, Star.read(spark, star_dir))
     assert rows_of(YEAR_CATEGORY.answer(warehouse, ["year_no"])) == [(2019, 16, 16, 16)]
 

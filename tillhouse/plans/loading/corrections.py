@@ -45,7 +45,7 @@ def merge_sale_changes(
     the merged table is complete, so a stopped merge has lost nothing. No rules are checked.
     """
     warehouse = Warehouse(spark, output_dir)
-    facts = read_table(spark, warehouse.home_of(FACT_SALES.name, at_first=data_dir), FACT_SALES)
+    facts = warehouse.tables(at_first=data_dir)(FACT_SALES)
     changes = read_table(spark, data_dir, SALE_CHANGES)
     return warehouse.write(FACT_SALES.name, merge_changes(facts, changes))
 
@@ -57,11 +57,13 @@ def add_missing_products(
     """Append placeholder products, so that sales of unknown products stay in the reports.
 
     Product -1 stands for sales without any product id. The dimension in ``output_dir`` starts as
-    a copy of the input's. Returns all of it, with what was ``added`` and each ``line_count``.
+    a copy of the input's, and facts stored there go before the input's. Returns the whole
+    dimension, with what was ``added`` and each product's ``line_count``.
     """
     warehouse = Warehouse(spark, output_dir)
-    products = warehouse.read_or_start(DIM_PRODUCT.name, read_table(spark, data_dir, DIM_PRODUCT))
-    sold = read_table(spark, data_dir, FACT_SALES).select(
+    table = warehouse.tables(at_first=data_dir)
+    products = warehouse.read_or_start(DIM_PRODUCT.name, table(DIM_PRODUCT))
+    sold = table(FACT_SALES).select(
         F.coalesce("product_id", F.lit(NO_PRODUCT_ID)).alias("product_id"), F.lit(1).alias("lines")
     )
     no_product = literal_rows(spark, [(NO_PRODUCT_ID, 0)], "product_id bigint, lines int")

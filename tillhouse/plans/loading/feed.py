@@ -9,7 +9,7 @@ from tillhouse.jobs import job
 from tillhouse.operators.joins import flag_known, keys_to_probe, look_up
 from tillhouse.operators.messages import parse_messages, vet_messages
 from tillhouse.plans.loading.extracts import quarantine_name
-from tillhouse.sources.readers import TableReader, read_table, table_reader
+from tillhouse.sources.readers import TableReader, read_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, SALE_FEED
 from tillhouse.sources.warehouse import Warehouse
@@ -59,12 +59,14 @@ def feed_append_load(
 ) -> DataFrame:
     """Append new sales from till messages to the fact table and quarantine the other messages.
 
-    The fact table in ``output_dir`` starts as a copy of the input's. Returns each message's
-    outcome: ``appended``, ``malformed``, ``bad_value``, ``orphan`` or ``duplicate``.
+    The fact table in ``output_dir`` starts as a copy of the input's, and dimensions stored there
+    go before the input's. Returns each message's outcome: ``appended``, ``malformed``,
+    ``bad_value``, ``orphan`` or ``duplicate``.
     """
-    warehouse, table = Warehouse(spark, output_dir), table_reader(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.tables(at_first=data_dir)
     warehouse.read_or_start(FACT_SALES.name, table(FACT_SALES))
-    return append_messages(warehouse, table(SALE_FEED), table).select(
+    return append_messages(warehouse, read_table(spark, data_dir, SALE_FEED), table).select(
         "feed_id",
         F.coalesce("reason", F.lit("appended")).alias("outcome"),
         "sale_id",

@@ -65,9 +65,14 @@ def summary_category_region(
 def answer_from_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the two base summaries and answer four reports from them alone."""
-    warehouse, star = Warehouse(spark, output_dir), Star.read(spark, data_dir)
-    concurrently(spark, lambda summary: summary.refresh(warehouse, star), BASE_SUMMARIES)
+    """Answer four reports from the two base summaries alone.
+
+    A summary that ``output_dir`` lacks is stored first. One that it has is used as it stands.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if missing := [summary for summary in BASE_SUMMARIES if not warehouse.has(summary.name)]:
+        star = Star.read(spark, data_dir)
+        concurrently(spark, lambda summary: summary.refresh(warehouse, star), missing)
     return union_all(
         summary.answer(warehouse, keys)
         .withColumnRenamed(keys[-1], "member")

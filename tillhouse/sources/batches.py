@@ -51,6 +51,7 @@ class _BatchedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, batch_no: int, kind: str = "rows") -> DataFrame:
+        """Store the table's columns of ``rows`` as a new attempt at a batch."""
         batch = f"{self.folder}/{batch_no:010d}"
         attempt = len(files.matching(self.spark, f"{batch}-*")) + 1
         path = f"{batch}-{attempt:04d}-{kind}"

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources import files
+from tillhouse.sources.readers import TableReader, read_table
 from tillhouse.sources.schema import Table
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.versions import (
@@ -67,6 +68,10 @@ class Warehouse:
         """Say where to read a table that is kept up here: ``at_first``, until it is stored."""
         return self.folder if self.has(name) else at_first
 
+    def tables(self, at_first: str) -> TableReader:
+        """Return a function that reads each table from its ``home_of``."""
+        return lambda table: read_table(self.spark, self.home_of(table.name, at_first), table)
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table's contents and return them as read back."""
         return self._add_version(name, rows, partition_by, kept=[])

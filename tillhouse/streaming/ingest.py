@@ -6,29 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
-from tillhouse.operators.changes import latest_changes
-from tillhouse.operators.messages import PAYLOAD_FIELDS, vet_messages
+from tillhouse.operators.changes import SALE_VALUES, latest_changes
+from tillhouse.operators.messages import vet_messages
 from tillhouse.session import default_setting
 from tillhouse.sources.batches import AppendTable, UpsertTable
 from tillhouse.sources.readers import stream_table, table_reader
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import SALE_CHANGES, SALE_FEED
+from tillhouse.sources.tables import FACT_SALES, SALE_CHANGES, SALE_FEED
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
 
-ACCEPTED_COLUMNS = (
-    "feed_id",
-    *(field.name for field in PAYLOAD_FIELDS),
-    "category_name",
-    "region_name",
-    "line_amount",
-)
-REFUSED_COLUMNS = (*SALE_FEED.columns, "reason")
-
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _sale_columns(*names: str) -> str:
+    return ", ".join(f"{name} {FACT_SALES.field(name).type.simpleString()}" for name in names)
+
+
+def accepted_messages(warehouse: Warehouse) -> AppendTable:
+    """The sound messages that ``stream_feed_ingest`` has landed."""
+    columns = (
+        f"feed_id bigint, {_sale_columns('sale_id', *SALE_VALUES)}, "
+        f"category_name string, region_name string, {_sale_columns('line_amount')}"
+    )
+    return AppendTable(warehouse.spark, f"{warehouse.folder}/accepted_messages", columns)
+
+
+def refused_messages(warehouse: Warehouse) -> AppendTable:
+    """The messages that ``stream_feed_ingest`` has quarantined."""
+    columns = SALE_FEED.schema.add("reason", "string")
+    return AppendTable(warehouse.spark, f"{warehouse.folder}/refused_messages", columns)
+
+
+def current_sales(warehouse: Warehouse) -> UpsertTable:
+    """The table that ``stream_apply_changes`` keeps."""
+    columns = f"sale_id bigint, change_id bigint, deleted boolean, {_sale_columns(*SALE_VALUES)}"
+    return UpsertTable(warehouse.spark, f"{warehouse.folder}/current_sales", columns, ["sale_id"])
+
+
 @job
 def stream_feed_ingest(
     spark: SparkSession,
@@ -40,14 +56,11 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Parse till messages, check them against the dimensions and land each exactly once.
 
-    Sound messages go to ``feed_ingest/accepted``, which is returned, and the others to
-    ``feed_ingest/refused`` with their payload and reason. Dimensions are read anew for each batch.
+    Returns the accepted messages; the others are quarantined with their payload and reason.
+    Dimensions are read anew for each batch.
     """
-    folder = f"{Warehouse(spark, output_dir).folder}/feed_ingest"
-    messages = stream_table(spark, data_dir, SALE_FEED, files_per_batch)
-    shape = vet_messages(messages, table_reader(spark, data_dir))
-    accepted = AppendTable(spark, f"{folder}/accepted", shape.select(*ACCEPTED_COLUMNS).schema)
-    refused = AppendTable(spark, f"{folder}/refused", shape.select(*REFUSED_COLUMNS).schema)
+    warehouse = Warehouse(spark, output_dir)
+    accepted, refused = accepted_messages(warehouse), refused_messages(warehouse)
 
     def land(batch: DataFrame, batch_no: int) -> None:
         new = first_arrivals(batch, batch_no, "feed_id", accepted, refused)
@@ -55,7 +68,8 @@ def stream_feed_ingest(
         accepted.append(vetted.where(F.isnull("reason")), batch_no)
         refused.append(vetted.where(F.isnotnull("reason")), batch_no)
 
-    run_stream(messages, folder, land, every)
+    messages = stream_table(spark, data_dir, SALE_FEED, files_per_batch)
+    run_stream(warehouse, "feed_ingest", messages, land, every)
     return accepted.read()
 
 
@@ -73,10 +87,9 @@ def stream_apply_changes(
     A deleted sale stays as a marked row, so that an older change cannot revive it. The winner per
     sale is the stream's own state, held on disk, and each batch upserts only the sales it touched.
     """
-    folder = f"{Warehouse(spark, output_dir).folder}/current_sales"
-    changes = stream_table(spark, data_dir, SALE_CHANGES, files_per_batch)
-    winners = latest_changes(changes).drop("changed_at")
-    current = UpsertTable(spark, f"{folder}/sales", winners.schema, ["sale_id"])
+    warehouse = Warehouse(spark, output_dir)
+    current = current_sales(warehouse)
+    winners = latest_changes(stream_table(spark, data_dir, SALE_CHANGES, files_per_batch))
     with default_setting(spark, STATE_STORE, ON_DISK_STATE):
-        run_stream(winners, folder, current.upsert, every)
+        run_stream(warehouse, "apply_changes", winners, current.upsert, every)
     return current.read()

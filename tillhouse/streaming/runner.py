@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import keys_to_probe, look_up, union_all
 from tillhouse.sources.batches import AppendTable
 from tillhouse.sources.scratch import short_lived_scratch
+from tillhouse.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
 
 def run_stream(
+    warehouse: Warehouse,
+    name: str,
     stream: DataFrame,
-    folder: str,
     store_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
     """Hand each batch of new or changed rows to ``store_batch``, with its number.
 
-    Progress is recorded under ``folder``. After a stop the last batch may be handed over again,
-    with the same number and rows. ``every`` is an interval such as ``"5 minutes"`` at which to
-    look for new files for ever; without it the stream ends once it has caught up.
+    Progress is recorded in the warehouse under ``name``. After a stop the last batch may be handed
+    over again, with the same number and rows. ``every`` is an interval such as ``"5 minutes"`` at
+    which to look for new files for ever; without it the stream ends once it has caught up.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
@@ -33,7 +35,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    query = writer.option("checkpointLocation", f"{folder}/progress").start()
+    query = writer.option("checkpointLocation", f"{warehouse.folder}/progress/{name}").start()
     try:
         query.awaitTermination()
     finally:

@@ -17,18 +17,36 @@ from tillhouse.sources.tables import FACT_SALES, SNOW_PRODUCT, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
 
-REGION_MONTH_COLUMNS = (
-    "year_no int, month_no int, region_name string, "
-    "total_amount decimal(38,2), cnt_rows bigint, sum_qty bigint"
-)
-STORE_DAY_COLUMNS = (
-    "store_id bigint, sale_date date, "
-    "line_count bigint, total_qty bigint, total_value decimal(38,2)"
-)
-REGION_DAY_COLUMNS = "region_id bigint, sale_date date, qty bigint"
 HIGH_VOLUME_LIST = "high_volume_regions"
 
 
+def region_month_totals(warehouse: Warehouse) -> UpsertTable:
+    """The table that ``stream_region_month_summary`` keeps."""
+    columns = (
+        "year_no int, month_no int, region_name string, "
+        "total_amount decimal(38,2), cnt_rows bigint, sum_qty bigint"
+    )
+    folder = f"{warehouse.folder}/region_month_totals"
+    return UpsertTable(warehouse.spark, folder, columns, REGION_MONTH.keys)
+
+
+def store_day_totals(warehouse: Warehouse) -> UpsertTable:
+    """The table that ``stream_daily_store_units`` keeps."""
+    columns = (
+        "store_id bigint, sale_date date, "
+        "line_count bigint, total_qty bigint, total_value decimal(38,2)"
+    )
+    folder = f"{warehouse.folder}/store_day_totals"
+    return UpsertTable(warehouse.spark, folder, columns, ["store_id", "sale_date"])
+
+
+def region_day_units(warehouse: Warehouse) -> UpsertTable:
+    """The table from which ``stream_high_volume_regions`` draws its list."""
+    columns = "region_id bigint, sale_date date, qty bigint"
+    folder = f"{warehouse.folder}/region_day_units"
+    return UpsertTable(warehouse.spark, folder, columns, ["region_id", "sale_date"])
+
+
 @job
 def stream_region_month_summary(
     spark: SparkSession,
@@ -39,8 +57,8 @@ def stream_region_month_summary(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the region and month summary equal to a complete refresh as facts arrive."""
-    folder = f"{Warehouse(spark, output_dir).folder}/region_months"
-    summary = UpsertTable(spark, f"{folder}/totals", REGION_MONTH_COLUMNS, REGION_MONTH.keys)
+    warehouse = Warehouse(spark, output_dir)
+    summary = region_month_totals(warehouse)
 
     def add(batch: DataFrame, batch_no: int) -> None:
         summary.add(REGION_MONTH.compute(Star.around(batch, data_dir)), batch_no)
@@ -48,7 +66,7 @@ def stream_region_month_summary(
     facts = stream_table(spark, data_dir, FACT_SALES, files_per_batch)
     # Columns are not pruned from inside a batch, so they are chosen here.
     needed = facts.select("calendar_id", "store_id", "quantity_sold", "line_amount")
-    run_stream(needed, folder, add, every)
+    run_stream(warehouse, "region_month_summary", needed, add, every)
     return summary.read()
 
 
@@ -66,24 +84,23 @@ def stream_daily_store_units(
     Each sale counts once and corrects its own day. Sales without a store or date are ignored;
     a null quantity or a missing price counts as zero.
     """
-    folder = f"{Warehouse(spark, output_dir).folder}/store_days"
-    keys = ["store_id", "sale_date"]
-    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch).dropna(subset=keys)
-    counted = AppendTable(spark, f"{folder}/sales", sales.schema)
-    totals = UpsertTable(spark, f"{folder}/totals", STORE_DAY_COLUMNS, keys)
+    warehouse = Warehouse(spark, output_dir)
+    totals = store_day_totals(warehouse)
+    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch).dropna(subset=totals.keys)
+    counted = AppendTable(spark, f"{warehouse.folder}/counted_sales", sales.schema)
 
     def add(batch: DataFrame, batch_no: int) -> None:
         new = first_arrivals(batch, batch_no, "sale_id", counted)
         prices = read_table(spark, data_dir, SNOW_PRODUCT).select("product_id", "unit_price")
         priced = look_up(counted.append(new, batch_no), prices, "left")
-        increments = priced.groupBy(*keys).agg(
+        increments = priced.groupBy(*totals.keys).agg(
             F.count("*").alias("line_count"),
             F.sum(or_zero("qty")).alias("total_qty"),
             total(line_value("unit_price", "qty")).alias("total_value"),
         )
         totals.add(increments, batch_no)
 
-    run_stream(sales, folder, add, every)
+    run_stream(warehouse, "daily_store_units", sales, add, every)
     return totals.read()
 
 
@@ -115,13 +132,13 @@ def stream_high_volume_regions(
     per region and day and the list is drawn from them after each batch.
     """
     warehouse = Warehouse(spark, output_dir)
-    folder, keys = f"{warehouse.folder}/region_days", ["region_id", "sale_date"]
-    daily = UpsertTable(spark, f"{folder}/totals", REGION_DAY_COLUMNS, keys)
+    daily = region_day_units(warehouse)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        daily.add(Snowflake.around(batch, data_dir).totals(keys, {"qty": F.sum("qty")}), batch_no)
+        units = Snowflake.around(batch, data_dir).totals(daily.keys, {"qty": F.sum("qty")})
+        daily.add(units, batch_no)
         warehouse.write(HIGH_VOLUME_LIST, regions_above(daily.read(), threshold))
 
-    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch)
-    run_stream(sales.drop("sale_id").dropna(subset="qty"), folder, add, every)
+    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch).drop("sale_id")
+    run_stream(warehouse, "high_volume_regions", sales.dropna(subset="qty"), add, every)
     return warehouse.read_or_start(HIGH_VOLUME_LIST, regions_above(daily.read(), threshold))
