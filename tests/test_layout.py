@@ -2,9 +2,10 @@ from datetime import date
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.odd_tables import LONG_IDS
-from tests.support import assert_same, data_files, query, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same, data_files, query, rows_of, write_tables
 from tillhouse.operators.bitmaps import build_bitmaps, flag_members, intersect, set_sizes
 from tillhouse.plans.layout.copies import (
     LOOK_UP_COLUMNS,
@@ -45,8 +46,13 @@ def test_a_look_up_in_a_sorted_copy_decodes_few_rows(spark, medium_dir, out_dir)
     assert decoded_rows(by_date) < decoded_rows(sales) / 3
 
 
-def test_a_period_read_never_opens_the_other_partitions(spark, odd_dir, out_dir):
+@pytest.mark.parametrize("max_listed", [1, 5_000])
+def test_a_period_read_never_opens_the_other_partitions(
+    spark, odd_dir, out_dir, monkeypatch, max_listed
+):
+    monkeypatch.setattr("tillhouse.plans.layout.copies.MAX_LISTED_PARTITIONS", max_listed)
     result = layout_partitioned(spark, odd_dir, out_dir)
+    assert_matches_sql(result, layout_partitioned, odd_dir)
     stored = Warehouse(spark, out_dir).read("fact_sales_by_calendar_id")
     assert_same(stored, read_table(spark, odd_dir, FACT_SALES))
 

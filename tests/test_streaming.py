@@ -46,6 +46,7 @@ def stop_in_second_batch(patch, owner, method):
 def test_batches_and_restarts_do_not_change_the_result(
     spark, in_dir, out_dir, monkeypatch, stream, source, owner, method
 ):
+    monkeypatch.setattr(UpsertTable, "snapshot_every", 2)
     tables = odd_tables()
     rows = tables.pop(source)
     folder = write_tables(in_dir, **tables)

@@ -17,8 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import join_null_safe, measured, union_all
 from tillhouse.sources import files
 from tillhouse.sources.readers import literal_rows
-
-SNAPSHOT_EVERY = 16
+from tillhouse.sources.scratch import materialize
 
 
 class _Batch(NamedTuple):
@@ -79,18 +78,14 @@ class UpsertTable(_BatchedTable):
     ``snapshot_every``-th batch writes the whole table instead, which keeps reads short.
     """
 
+    snapshot_every = 16
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        snapshot_every: int = SNAPSHOT_EVERY,
+        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
     ) -> None:
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
-        self.snapshot_every = snapshot_every
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the current rows, or the rows as they stood before batch ``before``."""
@@ -116,7 +111,9 @@ class UpsertTable(_BatchedTable):
         elif batch_no == 0:
             self._write(rows, batch_no, "snapshot")
         else:
-            self._write(self._overlay(self.read(batch_no), measured(rows)), batch_no, "snapshot")
+            # Stored first, because the overlay reads them twice and a stateful batch must run once.
+            changed = materialize(rows.to(self.schema))
+            self._write(self._overlay(self.read(batch_no), changed), batch_no, "snapshot")
 
     def add(self, increments: DataFrame, batch_no: int) -> None:
         """Add ``increments``, one row per key, to the stored values of those keys."""
