@@ -48,3 +48,11 @@ def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
     for name, column in results.items():
         doc = doc.withField(name, column)
     return rows.select(doc.alias("doc")).select("doc.*")
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Draw at most ``size`` rows by the hash of their ``keys``, the same ones on every run."""
+    draw = F.xxhash64(*keys)
+    # Thinned out first, so that not every task has ``size`` rows to offer.
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
+    return thinned.orderBy(draw).limit(size)

@@ -7,9 +7,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import document_key, or_empty, read_corpus
 from tillhouse.llm.exact_dedup import VERDICT, mark_exact_copies
+from tillhouse.llm.extraction import extract_main_text, fit_labeller
+from tillhouse.llm.jaccard_join import jaccard_join
+from tillhouse.llm.mixing import plan_mix
+from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.token_matrices import write_token_matrices
+from tillhouse.llm.tokens import Vocabulary
+from tillhouse.llm.toxicity import fit_lexicon, score_toxicity
 from tillhouse.operators.joins import look_up, measured
+from tillhouse.sources.scratch import scratch_path
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each document goes as 50-byte strings that an earlier one has too."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +37,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus(spark, data_dir)).drop("text")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a labeller trained on a sample of the pages."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_labeller(pages))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as ``kind:start:end``, by start and then in rule order.
 
@@ -44,8 +70,48 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document, learning from the labels of all but a ``held_out`` quarter."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    held_out = fold.eqNullSafe(2)
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    scores = score_toxicity(docs, fit_lexicon(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document which one of its identical copies stays."""
     docs = read_corpus(spark, data_dir).withColumn("text_sha256", F.sha2(or_empty(), 256))
     marked = mark_exact_copies(docs, ["doc_id", "text_sha256"])
     return marked.select("doc_id", *VERDICT, "text_sha256")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document go into a mix whose sources weigh 5, 2, 1, 5, 2, ..."""
+    return plan_mix(read_corpus(spark, data_dir)).drop("key")
+
+
+def piece_report() -> list[Column | str]:
+    """Where a packed piece comes from and where it goes, with a checksum in place of its ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return ["doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no"]
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place the tokens of all documents in sequences of at most 2,048."""
+    packed = pack_documents(read_corpus(spark, data_dir), Vocabulary.load(tokenizer))
+    return packed.select(*piece_report())
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class and links, at a Jaccard similarity of 0.8 on word 5-grams."""
+    return jaccard_join(read_corpus(spark, data_dir))
+
+
+def token_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as packed matrices of token ids, and return the stored sequences."""
+    docs, path = read_corpus(spark, data_dir), output_dir or scratch_path(spark)
+    return write_token_matrices(docs, Vocabulary.load(tokenizer), path)

@@ -34,7 +34,7 @@ def store_salted(rows: DataFrame) -> DataFrame:
 
 
 def join_salted(salted: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the result of ``store_salted`` to a table that has at most one row per key.
+    """Join the result of ``store_salted`` to a table that has few rows for any one key.
 
     A table too large to broadcast is repeated once for each salt that its key occurs with.
     """
