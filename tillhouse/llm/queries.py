@@ -16,7 +16,7 @@ from tillhouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.token_matrices import write_token_matrices
 from tillhouse.llm.tokens import Vocabulary
-from tillhouse.llm.toxicity import fit_lexicon, score_toxicity
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.operators.joins import look_up, measured
 from tillhouse.sources.scratch import scratch_path
 
@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     held_out = fold.eqNullSafe(2)
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
-    scores = score_toxicity(docs, fit_lexicon(docs, labels.where(~held_out)))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
 

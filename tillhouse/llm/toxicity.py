@@ -1,12 +1,13 @@
 """Scoring documents for toxicity, clause by clause, with the grammar of ``toxic_grammar``.
 
-The grammar decides what an insult or a threat is worth in its clause. Which words and stems are
-insults, and how surely, is learnt from labels: each may on its own make a document toxic (a noisy
-or), and expectation maximisation gives the credit to the few that explain the labels best.
+The grammar decides what an insult or a threat is worth in its clause, and a document's evidence
+is the sum over its clauses. Two things are learnt from labels: which words and stems are insults,
+and how the amount and the density of evidence turn into a probability.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.corpus import bounded_sample, or_empty
+from tillhouse.llm.corpus import bind, bounded_sample, or_empty
 from tillhouse.llm.toxic_grammar import (
     ALPHABET,
     CLAUSE_ENDS,
@@ -28,86 +29,56 @@ from tillhouse.llm.toxic_grammar import (
 )
 from tillhouse.sources.scratch import materialize
 
+# Weights by entry: the beginning of a word, or a whole word followed by a space.
+Lexicon = Mapping[str, float]
+
 TOKEN = rf"""[\p{{L}}\p{{M}}]+(?:'\p{{L}}+)?|[{CLAUSE_ENDS}"“”„«»]"""
 STEM_LENGTHS = range(4, 9)
 SEED_WEIGHT = 0.6
-FITTING_STEPS = 300
+SEED_LEXICON = {f"{word} ": SEED_WEIGHT for word in SEED_INSULTS}
+MIN_RATE_RATIO = 10
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The chance that each entry makes a text toxic, and that a text with none is toxic anyway.
-
-    An entry is the beginning of a word, or a whole word followed by a space.
-    """
+class ToxicityModel:
+    """The insults, and the logistic coefficients of 1, the evidence and its density."""
 
-    weights: Mapping[str, float] = field(
-        default_factory=lambda: {f"{word} ": SEED_WEIGHT for word in SEED_INSULTS}
-    )
-    background: float = 0.01
+    insults: Lexicon = field(default_factory=SEED_LEXICON.copy)
+    coefficients: tuple[float, ...] = (1.0, 2.5, 0.0)
 
 
-def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_entries: int = 3_000
-) -> Lexicon:
-    """Learn insults from at most ``max_examples`` rows of ``labels`` (``doc_id``, ``toxic``).
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_entries: int = 20_000
+) -> ToxicityModel:
+    """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Labels with a null are skipped. Identical texts count once, as toxic if any label says so.
-    Without a toxic example the seed words are the whole lexicon.
+    Labels with a null are skipped. An id with several labels is toxic if any says so, and one
+    with several texts stands for the greatest. Without both classes the defaults remain.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     chosen = F.broadcast(bounded_sample(known, max_examples, "doc_id"))
     labelled = docs.select("doc_id", or_empty().alias("text")).join(chosen, "doc_id")
-    examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    examples = examples.withColumn("example", F.xxhash64("text"))
-    entries = examples.select("example", "toxic", F.explode(_entries(_tokens())).alias("entry"))
-
-    seeds = Lexicon()
-    is_seed = F.col("entry").isin(*seeds.weights)
-    counts = entries.groupBy("entry").agg(F.count("*").alias("n"), F.count_if("toxic").alias("hits"))
-    telling = counts.where(is_seed | (F.col("hits") > 1) & (2 * F.col("hits") > F.col("n")))
-    best = telling.orderBy(is_seed.desc(), F.desc("hits"), "entry").limit(max_entries).toArrow()
-    names = best["entry"].to_pylist()
-    held = entries.where(F.col("toxic") & F.col("entry").isin(names)).toArrow()
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-
-    weights, background = _noisy_or(
-        np.unique(held["example"], return_inverse=True)[1],
-        pc.index_in(held["entry"], best["entry"]).to_numpy(),
-        np.append(best["n"], total),
-        np.array([*(seeds.weights.get(name, 0.0) for name in names), seeds.background]),
-        toxic,
-    )
-    learnt = seeds.weights | dict(zip(names, weights.round(6).tolist()))
-    return Lexicon({name: w for name, w in learnt.items() if w > 0.01}, round(background, 9))
+    examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    if examples.select("toxic").distinct().count() < 2:
+        return ToxicityModel()
+    insults = SEED_LEXICON | _learn_insults(examples, max_entries)
+    evidence = _weigh_clauses(examples, "toxic", insults)
+    *features, toxic = map(np.array, evidence.select(*_features(), "toxic").toArrow())
+    return ToxicityModel(insults, _logistic_fit(np.column_stack(features), toxic))
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row a ``score`` from 0 to 1, its matched ``n_clauses`` and the ``worst_clause``.
 
     The score depends on the whole text and on nothing else, so repeated rows score alike. A null
-    or empty text gets the lexicon's background and no clause. Of equally bad clauses the first is
+    or empty text scores like any other without a match. Of equally bad clauses the first is
     named. Other columns are ignored, and an empty table gives an empty one.
     """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            harmless = np.full(len(batch), 1 - lexicon.background)
-            matched, worst = np.zeros(len(batch), np.int64), [(0.0, None)] * len(batch)
-            for row, weight, clause in _matched_clauses(batch["tokens"], lexicon):
-                harmless[row] *= 1 - weight
-                matched[row] += 1
-                if weight > worst[row][0]:
-                    worst[row] = weight, " ".join(clause.to_pylist())
-            clauses = pa.array([clause for _, clause in worst], pa.string())
-            columns = [batch["doc_id"], 1 - harmless, matched, clauses]
-            yield pa.record_batch(columns, ["doc_id", "score", "n_clauses", "worst_clause"])
-
-    tokens = docs.select(F.col("doc_id").cast("long"), _tokens().alias("tokens"))
-    return tokens.mapInArrow(
-        score, "doc_id bigint, score double, n_clauses bigint, worst_clause string"
-    )
+    logit = sum(feature * weight for feature, weight in zip(_features(), model.coefficients))
+    score = (1 / (1 + F.exp(-logit))).alias("score")
+    evidence = _weigh_clauses(docs, "doc_id", model.insults)
+    return evidence.select("doc_id", score, "n_clauses", "worst_clause")
 
 
 def _tokens() -> Column:
@@ -115,33 +86,94 @@ def _tokens() -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def _entries(tokens: Column) -> Column:
-    def of_word(word: Column) -> Column:
-        return F.array(word, *(F.left(word, F.lit(length)) for length in STEM_LENGTHS))
+def _features() -> list[Column]:
+    percent = 100 * F.col("evidence") / (F.col("n_tokens") + 1)
+    return [F.lit(1.0), F.log(F.col("evidence") + 0.1), F.log1p(5 * percent)]
+
+
+def _learn_insults(examples: DataFrame, max_entries: int) -> dict[str, float]:
+    """Find the entries that toxic texts use far more often than others, beyond chance."""
+    words = materialize(_word_counts(examples))
+    total, toxic = words.agg(F.sum("uses"), F.sum("hits")).first()
+    if not toxic or toxic == total:
+        return {}
+    share, hits, misses = toxic / total, F.col("hits"), F.col("uses") - F.col("hits")
+    is_seed = F.col("entry").isin(*SEED_LEXICON)
+    # The log likelihood ratio against an entry that both classes use alike.
+    surprise = sum(
+        F.zeroifnull(seen * F.log(seen / (expected * F.col("uses"))))
+        for seen, expected in ((hits, share), (misses, 1 - share))
+    )
 
-    words = F.transform(F.array_distinct(tokens), lambda token: F.concat(token, F.lit(" ")))
-    return F.array_distinct(F.flatten(F.transform(words, of_word)))
+    def telling(entries: DataFrame) -> DataFrame:
+        sums = entries.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("uses", "hits")))
+        strong = (hits / share >= MIN_RATE_RATIO * misses / (1 - share)) & (surprise > math.log(total))
+        ranked = sums.where(is_seed | strong).withColumn("surprise", surprise)
+        return ranked.orderBy(is_seed.desc(), F.desc("surprise"), "entry").limit(max_entries)
 
+    # Each word then counts only for its best entry, so that a stem which is too short, and owes
+    # its surprise to a longer one, is left with its harmless words and fails.
+    whole = F.concat("word", F.lit(" "))
+    stems = F.array_distinct(F.array(whole, *(F.left(whole, F.lit(n)) for n in STEM_LENGTHS)))
+    entries = words.withColumn("entry", F.explode(stems))
+    rivals = entries.join(F.broadcast(telling(entries).select("entry", "surprise")), "entry")
+    best = F.max_by("entry", F.struct("surprise", F.length("entry"))).alias("entry")
+    winners = telling(rivals.groupBy("word", "uses", "hits").agg(best))
+    precision = (hits + 2 * F.when(is_seed, SEED_WEIGHT).otherwise(share)) / (F.col("uses") + 2)
+    return dict(winners.select("entry", precision).collect())
 
-def _noisy_or(
-    examples: np.ndarray, entries: np.ndarray, counts: np.ndarray, priors: np.ndarray, toxic: int
-) -> tuple[np.ndarray, float]:
-    """Fit the weights, given which of the ``toxic`` examples hold which entries.
 
-    ``counts`` are over all examples, and each prior counts as one more. The last of both belongs
-    to the background, which every example holds.
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Count each word's ``uses``, and its ``hits`` in toxic texts.
+
+    Uses between the same two neighbours count once, so that copies add no weight.
     """
-    examples = np.append(examples, np.arange(toxic))
-    entries = np.append(entries, np.full(toxic, len(counts) - 1))
-    weights = np.full(len(counts), 0.1)
-    for _ in range(FITTING_STEPS):
-        chances = -np.expm1(np.bincount(examples, np.log1p(-weights)[entries]))
-        credit = weights * np.bincount(entries, (1 / chances)[examples], len(counts))
-        weights = (credit + priors) / (counts + 1)
-    return weights[:-1], float(weights[-1])
+
+    def uses(tokens: Column) -> Column:
+        def use(word: Column, place: Column) -> Column:
+            neighbours = F.hash(F.get(tokens, place - 1), F.get(tokens, place + 1))
+            return F.struct(word.alias("word"), neighbours.alias("neighbours"))
+
+        return F.transform(tokens, use)
+
+    distinct = examples.select("toxic", F.inline(bind(_tokens(), uses))).distinct()
+    return distinct.groupBy("word").agg(F.count("*").alias("uses"), F.count_if("toxic").alias("hits"))
+
+
+def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Newton's method in bounded steps, with a unit normal prior around the defaults."""
+    prior = weights = np.array(ToxicityModel.coefficients)
+    for _ in range(100):
+        chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
+        slope = features.T @ (chances - labels) + weights - prior
+        curvature = (features.T * chances * (1 - chances)) @ features + np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights - step / max(1.0, 4 * np.linalg.norm(step))
+    return tuple(weights.round(6).tolist())
+
+
+def _weigh_clauses(docs: DataFrame, key: str, insults: Lexicon) -> DataFrame:
+    """Run the grammar over each text, and report its matches beside the row's ``key`` column."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence, matched = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+            worst = [(0.0, None)] * len(batch)
+            for row, weight, clause in _matched_clauses(batch["tokens"], insults):
+                evidence[row] += weight
+                matched[row] += 1
+                if weight > worst[row][0]:
+                    worst[row] = weight, " ".join(clause.to_pylist())
+            clauses = pa.array([clause for _, clause in worst], pa.string())
+            columns = [batch[key], evidence, batch["tokens"].value_lengths(), matched, clauses]
+            yield pa.record_batch(columns, [key, "evidence", "n_tokens", "n_clauses", "worst_clause"])
+
+    tokens = docs.select(key, _tokens().alias("tokens"))
+    results = "evidence double, n_tokens int, n_clauses bigint, worst_clause string"
+    return tokens.mapInArrow(weigh, f"{key} {tokens.dtypes[0][1]}, {results}")
 
 
-def _classify(words: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _classify(words: pa.Array, insults: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Give each word its place in the ``ALPHABET`` and its own weight."""
 
     def values_of(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
@@ -149,23 +181,20 @@ def _classify(words: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray
         return np.array([*table.values(), 0])[places]
 
     whole = pc.binary_join_element_wise(words, "", " ")
-    lengths = pc.utf8_length(whole).to_numpy()
-    harmless = 1.0 - values_of(whole, lexicon.weights)
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(whole, 0, length)
-        harmless *= 1 - values_of(stems, lexicon.weights) * (lengths > length)
+    stems = (pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)
+    weights = np.max([values_of(entries, insults) for entries in (whole, *stems)], axis=0)
     closed = {w: ALPHABET.index(name) for name, text in WORD_CLASSES.items() for w in text.split()}
     symbols = values_of(words, closed)
-    insult = (symbols == ALPHABET.index("word")) & (harmless < 1)
-    return np.where(insult, ALPHABET.index("insult"), symbols), np.where(insult, 1 - harmless, 1)
+    insult = (symbols == ALPHABET.index("word")) & (weights > 0)
+    return np.where(insult, ALPHABET.index("insult"), symbols), np.where(insult, weights, 1.0)
 
 
-def _matched_clauses(texts: pa.Array, lexicon: Lexicon) -> Iterator[tuple[int, float, pa.Array]]:
+def _matched_clauses(texts: pa.Array, insults: Lexicon) -> Iterator[tuple[int, float, pa.Array]]:
     """Yield row, weight and words of each clause with an insult or harm; no other can match."""
     tokens = texts.flatten()
     encoded = tokens.dictionary_encode()
     codes = encoded.indices.to_numpy()
-    symbols, weights = _classify(encoded.dictionary, lexicon)
+    symbols, weights = _classify(encoded.dictionary, insults)
     can_match = np.isin(symbols, [ALPHABET.index("insult"), ALPHABET.index("harm")])
     ends_clause = np.array(pc.is_in(encoded.dictionary, pa.array(list(CLAUSE_ENDS))))
 
