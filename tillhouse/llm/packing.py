@@ -69,8 +69,22 @@ def dot_product_packing(demands: np.ndarray, limits: np.ndarray) -> tuple[np.nda
     if (demands > limits[:, None]).any() or (demands < 0).any():
         raise ValueError(f"An example does not fit the limits {limits.tolist()}")
     shares = demands / limits[:, None]
-    # A dimension counts by how much of it is asked for, so that the scarcest one leads.
-    scores = shares * (shares.mean(axis=1) / limits)[:, None]
+    # Large items score highest, which can leave too many small ones for the last bins. Unless the
+    # result is nearly the best possible, size is made to count less and direction more.
+    packings = []
+    for damping in (0, 0.75, 1):
+        vectors = shares / np.linalg.norm(shares, axis=0) ** damping
+        packings.append(_fill_bins(demands, limits, vectors))
+        if packings[-1][0].max() <= 1.02 * shares.sum(axis=1).max():
+            break
+    return min(packings, key=lambda packing: packing[0].max())
+
+
+def _fill_bins(
+    demands: np.ndarray, limits: np.ndarray, vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fill one bin after another with the item whose vector times the free shares is largest."""
+    scores = vectors / limits[:, None]
     bins, offsets = np.full((2, demands.shape[1]), -1)
     bin_no = 0
     while len(fitting := np.flatnonzero(bins < 0)):
