@@ -55,7 +55,7 @@ def fit_labeller(
     examples = [(page, _labels_from_markup(page)) for page in real]
     examples += islice(_made_up_examples(examples.copy(), Random(seed)), layouts)
 
-    chunks = (examples[first : first + BATCH_PAGES] for first in range(0, len(examples), BATCH_PAGES))
+    chunks = (examples[at : at + BATCH_PAGES] for at in range(0, len(examples), BATCH_PAGES))
     features = np.vstack([block_vectors([page for page, _ in chunk]) for chunk in chunks])
     labels = np.array([label for _, own in examples for label in own])
     lengths = np.array([len(page) for page, _ in examples])
@@ -67,8 +67,8 @@ def fit_labeller(
             rows = ranges(starts[chosen], lengths[chosen])
             vectors = features[rows]
             # Hashed names and words differ from site to site, so they must not be relied on.
-            hashed = vectors[:, : PATH_BITS + WORD_BUCKETS]
-            hashed *= np.repeat(random.random((BATCH_PAGES, hashed.shape[1])) < 0.8, lengths[chosen], 0)
+            shown = random.random((BATCH_PAGES, PATH_BITS + WORD_BUCKETS)) < 0.8
+            vectors[:, : shown.shape[1]] *= np.repeat(shown, lengths[chosen], axis=0)
             yield vectors, lengths[chosen], labels[rows]
 
     labeller = BiLstm(features.shape[1], WIDTH, random)
@@ -117,7 +117,7 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
 
 
 def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
-    """Describe each block's size, its links, and where it hangs in the tree beside its neighbour."""
+    """Describe each block's size, its links, and where in the tree it hangs."""
     prose = Counter()
     for block in page:
         for holder in {0, *block.element.lineage[1:]}:

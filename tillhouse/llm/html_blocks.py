@@ -95,7 +95,8 @@ def _zone(outer: int, tag: str, words: set[str]) -> int:
         return outer
     if words & ASIDE_WORDS:
         return ASIDE
-    if words & FURNITURE_WORDS or "header" in words and outer != ARTICLE and not words & ARTICLE_WORDS:
+    heads_the_page = "header" in words and outer != ARTICLE and not words & ARTICLE_WORDS
+    if heads_the_page or words & FURNITURE_WORDS:
         return FURNITURE
     if outer == FURNITURE and tag not in ("article", "main"):
         return outer
@@ -152,8 +153,8 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            link_share = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, self._innermost_block(), link_share, text in self._title))
+            links = min(1.0, self._link_chars / len(text))
+            self.blocks.append(Block(text, self._innermost_block(), links, text in self._title))
         self._pieces, self._link_chars = [], 0
 
     def _innermost_block(self) -> Element:

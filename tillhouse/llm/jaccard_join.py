@@ -35,7 +35,7 @@ PRODUCT_COLUMNS = 2_048
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are linked, and the chance that banding finds a pair right at the threshold."""
+    """When two texts are linked, and the chance that banding finds a pair at the threshold."""
 
     n: int = 5
     threshold: float = 0.8

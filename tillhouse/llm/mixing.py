@@ -96,7 +96,7 @@ def _key() -> Column:
 
 
 def _targets(sources: DataFrame, weights: Weights, max_repeats: int) -> DataFrame:
-    """Share the corpus's size by weight, raising one common level until the capped shares add up."""
+    """Share the corpus's size by weight, raising one level until the capped shares add up."""
     if min(weights.values() if isinstance(weights, Mapping) else weights) < 0:
         raise ValueError("Weights cannot be negative")
     if isinstance(weights, Mapping):

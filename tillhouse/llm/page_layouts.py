@@ -60,7 +60,7 @@ class Layout:
 
     def _part(self, landmark: str, name: str, content: str) -> str:
         if not self._chance(self._named_share):
-            name = "".join(self._random.choices("bcdfghjklmnpqrstvwxz", k=self._random.randrange(5)))
+            name = "".join(self._random.choices("bcdfghjklmnpqrstv", k=self._random.randrange(5)))
         elif landmark and self._chance(self._landmark_share):
             return f"<{landmark}>{content}</{landmark}>"
         return f'<div class="{name}">{content}</div>'
@@ -83,8 +83,8 @@ class Layout:
             blocks.append(self._comments())
         if self._chance(0.3):
             blocks = [blocks[0], "<div>", *blocks[1:], "</div>"]
-        names = self._random.choice([("article", "post"), ("article", "story"), ("main", "content")])
-        return self._part(*names, "".join(blocks))
+        names = [("article", "post"), ("article", "story"), ("main", "content")]
+        return self._part(*self._random.choice(names), "".join(blocks))
 
     def _block(self, text: str, first: bool) -> str:
         words = escape(text).split(" ")

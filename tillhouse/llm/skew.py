@@ -29,7 +29,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def store_salted(rows: DataFrame) -> DataFrame:
-    """Store rows with a ``salt``: their partition, so that no salt has more than one task's rows."""
+    """Store rows with their partition as ``salt``, so that no salt has over one task's rows."""
     return materialize(rows.withColumn("salt", F.spark_partition_id()))
 
 

@@ -107,7 +107,8 @@ def _learn_insults(examples: DataFrame, max_entries: int) -> dict[str, float]:
 
     def telling(entries: DataFrame) -> DataFrame:
         sums = entries.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("uses", "hits")))
-        strong = (hits / share >= MIN_RATE_RATIO * misses / (1 - share)) & (surprise > math.log(total))
+        lopsided = hits / share >= MIN_RATE_RATIO * misses / (1 - share)
+        strong = lopsided & (surprise > math.log(total))
         ranked = sums.where(is_seed | strong).withColumn("surprise", surprise)
         return ranked.orderBy(is_seed.desc(), F.desc("surprise"), "entry").limit(max_entries)
 
@@ -137,7 +138,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         return F.transform(tokens, use)
 
     distinct = examples.select("toxic", F.inline(bind(_tokens(), uses))).distinct()
-    return distinct.groupBy("word").agg(F.count("*").alias("uses"), F.count_if("toxic").alias("hits"))
+    words = distinct.where(F.col("word").rlike(r"^\p{L}")).groupBy("word")
+    return words.agg(F.count("*").alias("uses"), F.count_if("toxic").alias("hits"))
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -166,7 +168,8 @@ def _weigh_clauses(docs: DataFrame, key: str, insults: Lexicon) -> DataFrame:
                     worst[row] = weight, " ".join(clause.to_pylist())
             clauses = pa.array([clause for _, clause in worst], pa.string())
             columns = [batch[key], evidence, batch["tokens"].value_lengths(), matched, clauses]
-            yield pa.record_batch(columns, [key, "evidence", "n_tokens", "n_clauses", "worst_clause"])
+            names = [key, "evidence", "n_tokens", "n_clauses", "worst_clause"]
+            yield pa.record_batch(columns, names)
 
     tokens = docs.select(key, _tokens().alias("tokens"))
     results = "evidence double, n_tokens int, n_clauses bigint, worst_clause string"

@@ -63,7 +63,7 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
 
 
 def trigram_query(pattern: str) -> Query:
-    """Derive a query that every text with a match satisfies; ``EVERYTHING`` if none is mandatory."""
+    """Derive a query that every text with a match satisfies, at worst ``EVERYTHING``."""
     return _as_query(_sequence(syntax.parse(pattern)))
 
 
