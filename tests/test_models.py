@@ -2,14 +2,19 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal as D
 from random import Random
+from shutil import copy
 
 import numpy as np
 import pytest
 
-from tests.support import query, rows_of, write_tables
+from tests.support import assert_same, query, rows_of, write_tables
 from tillhouse.operators.clustering import segment_by_mix
 from tillhouse.operators.forecasting import common_curve, forecast_counts
-from tillhouse.plans.models.demand import daily_demand_forecast, discount_response_model
+from tillhouse.plans.models.demand import (
+    daily_demand_forecast,
+    discount_response_model,
+    sampled_category_estimate,
+)
 from tillhouse.plans.models.stores import assortment_recommendations, store_segments
 from tillhouse.sources.readers import literal_rows
 
@@ -116,6 +121,21 @@ def test_each_distinct_mix_gets_a_segment_while_there_are_enough(spark, sizes):
     assert rows_of(segments) == [(member, kind + 1, 0) for member, kind in enumerate(kinds)]
 
 
+def test_segments_take_any_number_of_category_names(spark):
+    counts = spark.range(12_000).selectExpr("id % 40 member", "string(id) feature", "1L count")
+    shared = spark.range(40).selectExpr("id", "concat('kind ', id % 4)", "700L")
+    segments = rows_of(segment_by_mix(counts.union(shared), segments=4, seed=1))
+    distance = pytest.approx((300 * 0.0009**2 + 2_700 * 0.0001**2) ** 0.5)
+    assert segments == [(member, 1_000, member % 4 + 1, distance) for member in range(40)]
+
+
+def test_the_sample_does_not_depend_on_file_names(spark, small_dir, in_dir):
+    renamed = with_facts(small_dir, in_dir, [])
+    copy(f"{small_dir}/fact_sales.parquet", f"{renamed}/fact_sales.parquet/other_name.parquet")
+    estimates = (sampled_category_estimate(spark, folder) for folder in (small_dir, renamed))
+    assert_same(*estimates)
+
+
 def test_recommendations_find_hidden_products_better_than_popularity(spark, medium_dir, in_dir):
     known = """
         FROM fact_sales

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.objects import fold_sum
+from tillhouse.operators.joins import look_up
+from tillhouse.operators.ordering import running_totals
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import literal_rows
 from tillhouse.sources.scratch import materialize
 
-MAX_FEATURES = 10_000
 RESTARTS = 4
 SEGMENT_COLUMNS = "member bigint, total bigint, segment int, distance double"
 
@@ -24,36 +23,33 @@ def segment_by_mix(counts: DataFrame, segments: int, seed: int) -> DataFrame:
 
     ``counts`` has one row per ``member`` and feature. Returns each member's ``total``, its
     ``segment``, numbered from 1 in the order of the segments' lowest members, and the Euclidean
-    ``distance`` of its mix from the mean mix of that segment.
+    ``distance`` of its mix from the mean mix of that segment. Mixes are sparse, so the cost
+    follows the rows of ``counts`` however many features there are.
     """
     counts = materialize(counts)
-    features = _features(counts)
-    if not features:
+    names = counts.select("feature").distinct()
+    numbers = materialize(running_totals(names, [], ["feature"], {"number": F.lit(1)}))
+    if numbers.isEmpty():
         return literal_rows(counts.sparkSession, [], SEGMENT_COLUMNS)
-    points = materialize(_mixes(counts, features)).withColumn("features", array_to_vector("mix"))
-    clustered = _best_clustering(points, segments, seed)
+    clustered = _best_clustering(_mixes(look_up(counts, numbers)), segments, seed)
+    shares = clustered.select("member", "total", "cluster", F.inline("mix"))
+    return _distances(look_up(shares, _segment_numbers(clustered)))
 
-    located = clustered.join(F.broadcast(_centres(clustered)), "cluster")
-    gaps = F.zip_with("mix", "centre", lambda own, mean: own - mean)
-    distance = F.sqrt(fold_sum(gaps, lambda gap: gap * gap, DoubleType()))
-    return located.select("member", "total", "segment", distance.alias("distance"))
 
-
-def _features(counts: DataFrame) -> list[str]:
-    found = counts.select("feature").distinct().take(MAX_FEATURES + 1)
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"A mix over more than {MAX_FEATURES} features is too wide to cluster")
-    return sorted(row.feature for row in found)
-
-
-def _mixes(counts: DataFrame, features: list[str]) -> DataFrame:
-    members = counts.groupBy("member").agg(
-        F.sum("count").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("feature", "count"))).alias("counts"),
+def _mixes(counts: DataFrame) -> DataFrame:
+    """Store each member's shares as the list ``mix`` and as the sparse vector ``features``."""
+    entry = F.struct((F.col("number") - 1).cast("int").alias("index"), "count")
+    members = counts.groupBy("member", F.col("number_total").cast("int").alias("size")).agg(
+        F.sum("count").alias("total"), F.sort_array(F.collect_list(entry)).alias("entries")
     )
-    own, total = F.col("counts"), F.col("total")
-    mix = F.transform(F.lit(features), lambda name: F.zeroifnull(own[name]) / total)
-    return members.select("member", "total", mix.alias("mix")).sortWithinPartitions("member")
+    indices = F.col("entries.index")
+    shares = F.transform("entries.count", lambda count: count / F.col("total"))
+    mix = F.arrays_zip(indices.alias("index"), shares.alias("share")).alias("mix")
+    # Spark has no function that builds a sparse vector, but reads one from its stored form.
+    vector = F.struct(F.lit(0), "size", indices, shares).cast(VectorUDT.sqlType().toNullable())
+    rows = members.select("member", "total", mix, vector.alias("features"))
+    schema = StructType(rows.schema.fields[:-1]).add("features", VectorUDT())
+    return materialize(rows.sortWithinPartitions("member"), schema)
 
 
 def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -66,16 +62,23 @@ def _best_clustering(points: DataFrame, segments: int, seed: int) -> DataFrame:
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
-def _centres(clustered: DataFrame) -> DataFrame:
-    """One row per cluster with its segment number and its mean mix.
-
-    The model's own centres lag one step behind its assignment, so the means are taken afresh.
-    """
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    clusters = clustered.groupBy("cluster").agg(F.min("member").alias("first"), mean.alias("mean"))
-    in_order = sorted(clusters.collect(), key=lambda row: row.first)
-    return literal_rows(
-        clustered.sparkSession,
-        [(row.cluster, segment, row.mean) for segment, row in enumerate(in_order, start=1)],
-        "cluster int, segment int, centre array<double>",
-    )
+def _segment_numbers(clustered: DataFrame) -> DataFrame:
+    """One row per cluster with its ``segment`` and its number of ``members``."""
+    clusters = clustered.groupBy("cluster").agg(F.min("member"), F.count("*")).collect()
+    in_order = enumerate(sorted(clusters, key=lambda row: row[1]), start=1)
+    rows = [(cluster, segment, members) for segment, (cluster, _, members) in in_order]
+    return literal_rows(clustered.sparkSession, rows, "cluster int, segment int, members bigint")
+
+
+def _distances(shares: DataFrame) -> DataFrame:
+    """Measure from each segment's mean, since the model's centres lag one step behind."""
+    sums = shares.groupBy("segment", "index", "members").agg(F.sum("share").alias("sum"))
+    mean = (F.col("sum") / F.col("members")).alias("mean")
+    centres = materialize(sums.select("segment", "index", mean))
+    squares, gap = F.sum(F.col("mean") ** 2), F.col("share") - F.col("mean")
+    whole = centres.groupBy("segment").agg(squares.alias("squares"), F.count("*").alias("width"))
+    compared = shares.join(centres, ["segment", "index"]).join(F.broadcast(whole), "segment")
+    # A feature that the member lacks is off by the whole mean.
+    lacking = F.when(F.count("*") < F.max("width"), F.max("squares") - squares)
+    distance = F.sqrt(F.sum(gap * gap) + F.greatest(lacking, F.lit(0.0)))
+    return compared.groupBy("member", "total", "segment").agg(distance.alias("distance"))

@@ -20,33 +20,33 @@ YEARLY_WAVES = 2
 RECENT_DAYS = 91
 # A series' own habit outweighs the common curve once it rests on this many events.
 PRIOR_EVENTS = 500
+TOLERANCE = 2.0
 
 
-def _freak_level(history: np.ndarray) -> float:
-    """The daily total above which a day, such as that of a bulk delivery, teaches nothing."""
-    return 3 * np.percentile(history, 99) + 1
+def _credibility(history: np.ndarray, expected: np.ndarray, tolerance: float) -> np.ndarray:
+    """Cauchy weights, by which a freak day, such as that of a bulk delivery, teaches little."""
+    return 1 / (1 + ((history - expected) / (tolerance * (expected + 3))) ** 2)
 
 
-def common_curve(history: np.ndarray, days: int) -> np.ndarray:
+def common_curve(history: np.ndarray, days: int, tolerance: float = TOLERANCE) -> np.ndarray:
     """Fit daily totals by Poisson regression on trend, weekday and season; extend to ``days``."""
     day = np.arange(days)
     angles = np.outer(2 * np.pi * day / YEAR_DAYS, np.arange(1, YEARLY_WAVES + 1))
     terms = np.column_stack([np.eye(7)[day % 7], day / YEAR_DAYS, np.sin(angles), np.cos(angles)])
-    known, typical = terms[: len(history)], history.mean() + 0.1
-    # Freak days are capped and the fit is penalized, so that neither bends the whole curve.
-    ceiling = _freak_level(history)
-    counts = np.minimum(history, ceiling)
+    known, typical = terms[: len(history)], np.expm1(np.log1p(history).mean()) + 0.1
     curve = np.full(days, typical)
     for _ in range(25):
         fitted = curve[: len(history)]
-        response = np.log(fitted / typical) + (counts - fitted) / fitted
-        weighted = known.T * fitted
+        response = np.log(fitted / typical) + (history - fitted) / fitted
+        weighted = known.T * fitted * _credibility(history, fitted, tolerance)
         weights = np.linalg.solve(weighted @ known + np.eye(terms.shape[1]), weighted @ response)
-        curve = typical * np.exp(np.clip(terms @ weights, -20, np.log(ceiling / typical)))
+        curve = typical * np.exp(np.clip(terms @ weights, -30, 30))
     return curve
 
 
-def forecast_counts(counts: DataFrame, first_day: date, cutoff: date, end: date) -> DataFrame:
+def forecast_counts(
+    counts: DataFrame, first_day: date, cutoff: date, end: date, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Forecast each series from ``cutoff`` to before ``end``, from its days before the cutoff.
 
     ``counts`` has one row per ``series`` and ``day`` with a ``count``; other days count zero.
@@ -63,22 +63,22 @@ def forecast_counts(counts: DataFrame, first_day: date, cutoff: date, end: date)
     totals = np.zeros(known_days)
     for day, events in history.groupBy("day_no").agg(F.sum("count")).collect():
         totals[day] = events
-    ahead = F.lit(common_curve(totals, all_days)[known_days:])
+    curve = common_curve(totals, all_days, tolerance)
+    ahead, weights = F.lit(curve[known_days:]), _credibility(totals, curve[:known_days], tolerance)
     predicted = F.get("scale", day_no % 7) * F.get(ahead, day_no - known_days)
 
     horizon = F.sequence(F.lit(cutoff), F.lit(end - timedelta(days=1)))
-    days = _fit_series(history, totals).withColumn("day", F.explode(horizon))
+    days = _fit_series(history, totals, weights).withColumn("day", F.explode(horizon))
     actual = F.zeroifnull("count").alias("actual")
     return days.join(counts, ["series", "day"], "left").select(
         "series", "day", actual, "baseline", predicted.alias("predicted")
     )
 
 
-def _fit_series(history: DataFrame, totals: np.ndarray) -> DataFrame:
+def _fit_series(history: DataFrame, totals: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Give each series its ``baseline`` and, per weekday, its ``scale`` on the common curve."""
-    day_no, is_freak = F.col("day_no"), totals > _freak_level(totals)
-    common = np.where(is_freak, 0, totals)
-    own = F.when(day_no.isin(np.flatnonzero(is_freak).tolist()), 0).otherwise(F.col("count"))
+    day_no, common = F.col("day_no"), totals * weights
+    own = F.col("count") * F.get(F.lit(weights), day_no)
     level = F.sum(own) / float(max(common.sum(), 1))
 
     def habit(days: Column, common_events: float) -> Column:

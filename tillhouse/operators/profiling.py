@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
+from pyspark.sql.types import DecimalType, IntegralType, LongType
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.bitmaps import bit_of, word_of
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import named, union_all
 from tillhouse.sources.readers import literal_rows
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
-# One task merges the sketches of all others, so their number must not grow with the table.
-MAX_SKETCH_TASKS = 10_000
+# A quantile sketch of this size errs by about a ten-thousandth of the ranks.
+QUANTILE_SKETCH_SIZE = 20_000
+# The scan tasks' sketches are first merged in this many groups, so that no task merges them all.
+MERGE_GROUPS = 512
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,15 +32,20 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_statistics(tables: Mapping[str, DataFrame | Sequence[DataFrame]]) -> DataFrame:
     """Give the exact rows, nulls, distinct values and extremes of every column.
 
     Columns of one type, from whichever table, are stacked and grouped by value, and all five
     figures follow from the groups. So each column is read once, and a frequent value is shuffled
-    once per task.
+    once per task. A table may be given as several reads of different columns.
     """
     catalog, stacks = [], defaultdict(list)
-    for table_name, rows in tables.items():
+    reads = (
+        (name, rows)
+        for name, given in tables.items()
+        for rows in ([given] if isinstance(given, DataFrame) else given)
+    )
+    for table_name, rows in reads:
         cells = defaultdict(list)
         for field in rows.schema:
             kind = LongType() if isinstance(field.dataType, IntegralType) else field.dataType
@@ -89,45 +97,60 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
 
 
-def _sketch_columns(rows: DataFrame, sketches: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Compute each column's aggregates in a single pass and return one row per column."""
-    entries = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in sketches.items()]
-    merged = rows.coalesce(MAX_SKETCH_TASKS).agg(F.array(*entries).alias("entries"))
-    return merged.select(F.inline("entries"))
+def _sketch_columns(
+    rows: DataFrame, partial: Callable[[str], Mapping[str, Column]], merged: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregate every column in one pass and two levels, and return one row per column.
+
+    ``partial`` gives a column's aggregates over a group of tasks, and ``merged`` combines those.
+    """
+    entries = (
+        F.struct(F.lit(name).alias("column_name"), *named(partial(name))) for name in rows.columns
+    )
+    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    sketches = groups.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return sketches.groupBy("column_name").agg(*named(merged))
 
 
 def estimated_distinct(rows: DataFrame) -> DataFrame:
     """Count each column's rows and nulls exactly and estimate its distinct values."""
-    sketches = {
-        name: [
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
-        ]
-        for name in rows.columns
+
+    def partial(name: str) -> dict[str, Column]:
+        sketch = distinct_sketch(F.col(name))
+        return {"rows": F.count("*"), "values": F.count(name), "sketch": sketch}
+
+    merged = {
+        "row_count": F.sum("rows"),
+        "null_count": F.sum("rows") - F.sum("values"),
+        "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     }
-    return _sketch_columns(rows, sketches)
+    names = literal_rows(rows.sparkSession, zip(rows.columns), "column_name string")
+    found = F.broadcast(_sketch_columns(rows, partial, merged))
+    return names.join(found, "column_name", "left").fillna(0)
 
 
-def estimated_percentiles(rows: DataFrame, result: DataType, accuracy: int = 5_000) -> DataFrame:
-    """Give each non-empty column's percentiles 0 to 100, within ``1 / accuracy`` of their rank.
+def estimated_percentiles(rows: DataFrame, result: DecimalType) -> DataFrame:
+    """Give each non-empty column's percentiles 0 to 100, well within a thousandth of their rank.
 
     Every endpoint is a value that occurs, cast to ``result``. The first and last are the exact
     extremes.
     """
-    shares = [percentile / 100 for percentile in range(1, 100)]
-    sketches = {}
-    for name in rows.columns:
-        inner = F.percentile_approx(name, shares, accuracy)
-        endpoints = F.concat(F.array(F.min(name)), inner, F.array(F.max(name)))
-        sketches[name] = [
-            F.count(name).alias("value_count"),
-            endpoints.cast(ArrayType(result)).alias("endpoints"),
-        ]
-    listed = _sketch_columns(rows, sketches).select(
-        "*", F.posexplode("endpoints").alias("percentile", "endpoint")
+    unit = F.lit(Decimal(1).scaleb(-result.scale))
+
+    def partial(name: str) -> dict[str, Column]:
+        whole = (F.col(name).cast(result) * 10**result.scale).cast("bigint")
+        exact = {"values": F.count(name), "low": F.min(whole), "high": F.max(whole)}
+        return exact | {"sketch": F.kll_sketch_agg_bigint(whole, QUANTILE_SKETCH_SIZE)}
+
+    sketch = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    inner = F.kll_sketch_get_quantile_bigint(sketch, F.lit([step / 100 for step in range(1, 100)]))
+    endpoints = F.concat(F.array(F.min("low")), inner, F.array(F.max("high")))
+    merged = {"value_count": F.sum("values"), "endpoints": F.when(F.sum("values") > 0, endpoints)}
+    listed = _sketch_columns(rows, partial, merged).select(
+        "*", F.posexplode("endpoints").alias("percentile", "whole")
     )
-    return listed.select("column_name", "percentile", "value_count", "endpoint")
+    endpoint = (F.col("whole") * unit).cast(result).alias("endpoint")
+    return listed.select("column_name", "percentile", "value_count", endpoint)
 
 
 def frequent_values(rows: DataFrame, share: float) -> DataFrame:
@@ -138,16 +161,14 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
     most ``2.7 * n / k``, which is where its size comes from.
     """
     tracked, listed = math.ceil(12 / share), math.ceil(2 / share)
-    sketches = {
-        name: [
-            F.count(name).alias("value_count"),
-            F.expr(
-                f"approx_top_k(`{name}`, {listed}, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)"
-            ).alias("top"),
-        ]
-        for name in rows.columns
-    }
-    candidates = _sketch_columns(rows, sketches).select(
+
+    def partial(name: str) -> dict[str, Column]:
+        sketch = f"approx_top_k_accumulate(`{name}`, {tracked}) FILTER (WHERE `{name}` IS NOT NULL)"
+        return {"values": F.count(name), "sketch": F.expr(sketch)}
+
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
+    merged = {"value_count": F.sum("values"), "top": top}
+    candidates = _sketch_columns(rows, partial, merged).select(
         "*", F.inline("top").alias("key_value", "approx_count")
     )
     frequent = candidates.where(F.col("approx_count") >= F.col("value_count") * (0.75 * share))

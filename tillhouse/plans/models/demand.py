@@ -12,7 +12,7 @@ from tillhouse.functions.money import TOTAL, or_zero
 from tillhouse.functions.rules import is_out_of_range, is_too_wide
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
-from tillhouse.operators.forecasting import forecast_counts
+from tillhouse.operators.forecasting import TOLERANCE, forecast_counts
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.tables import DIM_PRODUCT, FACT_SALES
 
@@ -25,12 +25,12 @@ def sampled_category_estimate(
 ) -> DataFrame:
     """Preview lines and amount for every category from a repeatable sample of the facts.
 
-    A row is drawn by its place in its file. So copies of a row are drawn independently, and the
-    sample is the same however Spark splits the files.
+    A row is drawn by its values and its place in its file. So copies of a row are drawn
+    independently, and the sample is the same however the files are named or split into tasks.
     """
     star = Star.read(spark, data_dir)
-    place = (f"_metadata.{name}" for name in ("file_name", "file_size", "row_index"))
-    drawn = Draws(seed, F.struct("line_amount", *place)).whole("sample", 1, one_in) == 1
+    row = F.struct(*FACT_SALES.columns, "_metadata.row_index")
+    drawn = Draws(seed, row).whole("sample", 1, one_in) == 1
     measures = {"lines": F.count("line_amount"), "amount": F.sum("line_amount")}
     sampled = star.where(drawn).totals(["category_name"], measures)
     categories = star.table(DIM_PRODUCT).select("category_name")
@@ -77,13 +77,16 @@ def daily_demand_forecast(
     history_start: date = date(2018, 1, 1),
     start: date = date(2020, 10, 1),
     end: date = date(2021, 1, 1),
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Forecast each region's daily number of sale lines from ``start`` to before ``end``.
 
-    Only the days from ``history_start`` to before ``start`` are learned from. The actual count and
+    Every day from ``history_start`` to before ``start`` is learned from, and no later one. A day
+    that is off by ``tolerance`` times its expected total has half the weight. The actual count and
     the region's historical mean stand beside each prediction, to judge it by.
     """
     keys = ["region_name", "full_date"]
     counts = Star.read(spark, data_dir).totals(keys, {"count": F.count("*")}).dropna()
-    forecast = forecast_counts(counts.toDF("series", "day", "count"), history_start, start, end)
+    series = counts.toDF("series", "day", "count")
+    forecast = forecast_counts(series, history_start, start, end, tolerance)
     return forecast.toDF(*keys, "actual_lines", "baseline_lines", "predicted_lines")

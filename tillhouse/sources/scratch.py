@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import TemporaryFolder
 
@@ -58,8 +59,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return it, read with any other ``schema``.
 
     Like a checkpoint this cuts the lineage. Unlike one, it lets later reads skip columns and
     tells Spark the true size of the result, on which the choice of join depends.
@@ -67,4 +68,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
