@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.forests import tree_positions
 from tillhouse.operators.joins import measured, union_all
@@ -25,13 +24,13 @@ STANDING_SUBJECTS = ("Q1", "Q2", "Q3")
 VARIANTS = {"_NO_IDX": "no_index_cost", "_BTREE": "btree_cost", "_BITMAP": "bitmap_cost"}
 
 
-def run_costs(log: DataFrame) -> DataFrame:
+def run_costs(log: DataFrame, missing: int | None = 0) -> DataFrame:
     """Give each statement's runs the highest ``cost`` of their roots, or null without a root.
 
-    A root's operation may be in any case and carry a suffix. A root without a cost counts as 0.
+    A root's operation may be in any case and carry a suffix. A null cost counts as ``missing``.
     """
     is_root = F.isnull("parent_id") & F.col("operation").rlike(f"(?i)^{ROOT_OPERATION}")
-    root_cost = F.max(F.when(is_root, or_zero("cost")))
+    root_cost = F.max(F.when(is_root, F.coalesce("cost", F.lit(missing))))
     return log.groupBy("statement_id", "plan_id").agg(root_cost.alias("cost"))
 
 
@@ -70,11 +69,13 @@ def latest_run_pivot(
 
 @job
 def run_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the statements whose root cost changed between their last two runs that have a root.
+    """List the statements whose root cost changed between their last two runs.
 
-    ``cost_ratio`` is the latest cost over the previous one, and null if that was zero.
+    If either run has no root with a cost, nothing is known of a change; an older run never stands
+    in. ``cost_ratio`` is the latest cost over the previous one, and null if that was zero.
     """
-    runs = run_costs(read_table(spark, data_dir, RUN_LOG)).dropna()
+    log = read_table(spark, data_dir, RUN_LOG).dropna(subset=["statement_id", "plan_id"])
+    runs = run_costs(log, missing=None)
     figures = (
         F.max(F.when(F.col("place") == place, F.col(name))).alias(f"{prefix}{name}")
         for place, prefix in ((1, ""), (2, "previous_"))

@@ -1,8 +1,9 @@
 WITH runs AS (
-    SELECT statement_id, plan_id, max(coalesce(cost, 0)) AS cost
+    SELECT statement_id, plan_id, max(cost) FILTER (
+        parent_id IS NULL AND starts_with(upper(operation), 'SELECT STATEMENT')
+    ) AS cost
     FROM run_log
     WHERE statement_id IS NOT NULL AND plan_id IS NOT NULL
-      AND parent_id IS NULL AND starts_with(upper(operation), 'SELECT STATEMENT')
     GROUP BY statement_id, plan_id
 )
 SELECT statement_id, plan_id, cost,
