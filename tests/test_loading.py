@@ -58,9 +58,14 @@ def test_star_load_keeps_sound_rows_and_says_why_the_others_went(spark, star_dir
     assert rows_of(spark.table(table)) == sound
     assert not warehouse.has("summary_year_category")
 
-    warehouse.append(FACT_SALES.name, literal_rows(spark, [fact(9)], FACT_SALES.schema.toDDL()))
     spark.sql(f"INSERT INTO {table} VALUES (10, 1, 1, 1, 1, 2, DEFAULT, 99)")
-    assert rows_of(spark.table(table)) == [*sound, fact(9), fact(10)]
+    for row in (fact(8), fact(9)):
+        warehouse.append(FACT_SALES.name, literal_rows(spark, [row], FACT_SALES.schema.toDDL()))
+    assert rows_of(spark.table(table)) == [*sound, fact(8), fact(9), fact(10)]
+    assert "one row per sale line" in spark.catalog.getTable(table).description
+
+    star_load(spark, star_dir, out_dir)
+    assert rows_of(spark.table(table)) == sound
 
 
 def test_keys_are_enforced_on_dimensions_too(spark):
@@ -79,22 +84,33 @@ def test_a_default_fills_an_omitted_column_but_not_a_null(spark):
     assert with_defaults(FACT_SALES, explicit).first().discount_pct is None
 
 
-def test_a_feed_is_booked_once_even_across_a_stop(spark, star_dir, out_dir, monkeypatch):
+@pytest.mark.parametrize("after_append", [False, True])
+def test_a_feed_is_booked_once_even_across_a_stop(
+    spark, star_dir, out_dir, monkeypatch, after_append
+):
+    append = Warehouse.append
+
+    def stopping(warehouse, name, rows):
+        if after_append:
+            append(warehouse, name, rows)
+        raise ZeroDivisionError
+
     # Made-up till messages: unusable, sound, the same sale again, already booked, corrupt.
     payloads = ["7;1;1;9;1;1", "7;1;1;1;2;1.50", "7;1;1;1;5;1", "1;1;1;1;1;1", "junk"]
     feed = [(key, datetime(2020, 10, 1), payload) for key, payload in enumerate(payloads)]
     write_tables(star_dir, fact_sales=[fact(1)], sale_feed=feed * 2)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr("tillhouse.sources.files.move_into", lambda *_: 1 / 0)
+        patch.setattr(Warehouse, "append", stopping)
         feed_append_load(spark, star_dir, out_dir)
     original_files = set(data_files(out_dir, "fact_sales"))
 
     outcomes = [row[1] for row in rows_of(feed_append_load(spark, star_dir, out_dir))]
-    assert outcomes == ["orphan", "appended", "duplicate", "duplicate", "malformed"]
-    held = query(out_dir, "SELECT feed_id, payload FROM sale_feed_rejected")
-    assert rows_of(held) == [(key, payloads[key]) for key in (0, 2, 3, 4)]
+    sound = "duplicate" if after_append else "appended"
+    assert outcomes == ["orphan", sound, "duplicate", "duplicate", "malformed"]
 
     assert feed_append_load(spark, star_dir, out_dir).where("outcome = 'appended'").isEmpty()
+    held = query(out_dir, "SELECT feed_id, payload FROM sale_feed_rejected")
+    assert rows_of(held) == [(key, payloads[key]) for key in (0, 2, 3, 4)]
     booked = query(out_dir, "SELECT sale_id, line_amount FROM fact_sales")
     assert rows_of(booked) == [(1, 99), (7, 3)]
     assert original_files < set(data_files(out_dir, "fact_sales"))

@@ -1,12 +1,19 @@
 """Streams fed in several files, stopped in the middle of a batch, and resumed."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from queue import Queue
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, rows_of, write_tables
 from tillhouse.sources.batches import AppendTable, UpsertTable
+from tillhouse.sources.readers import literal_rows
+from tillhouse.sources.tables import SNOW_REGION
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming import runner
 from tillhouse.streaming.ingest import (
     accepted_messages,
     refused_messages,
@@ -39,7 +46,7 @@ def stop_in_second_batch(patch, owner, method):
         (stream_feed_ingest, "sale_feed", AppendTable, "append"),
         (stream_apply_changes, "sale_changes", UpsertTable, "upsert"),
         (stream_region_month_summary, "fact_sales", UpsertTable, "upsert"),
-        (stream_daily_store_units, "snow_sale", AppendTable, "append"),
+        (stream_daily_store_units, "snow_sale", UpsertTable, "upsert"),
         (stream_high_volume_regions, "snow_sale", UpsertTable, "upsert"),
     ],
 )
@@ -67,3 +74,45 @@ def test_batches_and_restarts_do_not_change_the_result(
         assert rows_of(landed) == sorted({row[:1] for row in rows})
         assert set(rows_of(refused.drop("reason"))) < set(rows)
         assert {row.reason for row in refused.collect()} == {"malformed", "bad_value", "orphan"}
+
+
+def test_a_very_late_id_reads_only_its_own_range(spark, out_dir):
+    def arrivals(batch_no, *ids):
+        batch = literal_rows(spark, zip(ids), "id bigint")
+        return [key for (key,) in rows_of(runner.first_arrivals(batch, batch_no, "id", out_dir))]
+
+    middle, recent = 1 << runner.RANGE_BITS, 2 << runner.RANGE_BITS
+    assert arrivals(0, 5, 5, middle, recent) == [5, middle, recent]
+    # Corrupted on purpose, so that reading the range in between would fail.
+    (between,) = Path(out_dir).glob("**/range_no=1/*.parquet")
+    between.write_bytes(b"unreadable")
+    for _ in range(2):
+        assert arrivals(1, 5, 6, recent, recent + 1) == [6, recent + 1]
+    assert arrivals(2, 5, 6, 7, recent + 1) == [7]
+
+
+def test_a_running_stream_follows_appends_and_starts_anew_after_a_rewrite(
+    spark, out_dir, monkeypatch
+):
+    monkeypatch.setattr(runner, "WATCH_SECONDS", 0.2)
+    warehouse, batches = Warehouse(spark.newSession(), out_dir), Queue()
+
+    def region(key):
+        return SNOW_REGION.name, literal_rows(spark, [(key, "")], SNOW_REGION.schema.toDDL())
+
+    def note(batch, batch_no):
+        batches.put((batch_no, rows_of(batch.select("region_id"))))
+
+    warehouse.write(*region(1))
+    source = runner.Source(out_dir, SNOW_REGION, every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(runner.run_stream, warehouse, "regions", source, note)
+        try:
+            assert batches.get(timeout=60) == (0, [(1,)])
+            warehouse.append(*region(2))
+            assert batches.get(timeout=60) == (1, [(2,)])
+            warehouse.write(*region(3))
+            assert batches.get(timeout=60) == (0, [(3,)])
+        finally:
+            for query in warehouse.spark.streams.active:
+                query.stop()

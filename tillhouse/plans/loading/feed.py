@@ -14,13 +14,15 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, SALE_FEED
 from tillhouse.sources.warehouse import Warehouse
 
+BOOKED_MESSAGES = "sale_feed_booked"
+
 
 def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReader) -> DataFrame:
     """Book the sound, new sales among ``messages`` in the warehouse's fact table.
 
     Returns each distinct message, vetted, with a null ``reason`` if it was booked. A sale that is
-    in the table already, or in a sound message with a lower id, is a ``duplicate``. That also
-    makes a second run after a stop book only what the first did not.
+    in the table already, or in a sound message with a lower id, is a ``duplicate``. So is a
+    message that an earlier run booked, but that one is not quarantined.
     """
     vetted = materialize(vet_messages(messages.distinct(), table))
     sound = vetted.where(F.isnull("reason"))
@@ -31,19 +33,21 @@ def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReade
     reason = F.coalesce("reason", F.when(~F.col("is_new"), "duplicate"))
     judged = materialize(flag_known(vetted, new, "is_new").withColumn("reason", reason))
 
-    refused = judged.where(F.isnotnull("reason")).select(*SALE_FEED.columns, "reason")
-    _quarantine(warehouse, refused)
-    warehouse.append(FACT_SALES.name, judged.where(F.isnull("reason")).select(*FACT_SALES.columns))
+    accepted, refused = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
+    # Noted before the append, so that no stop can leave a booked message unnoted.
+    ever_booked = _add_once(warehouse, BOOKED_MESSAGES, accepted.select("feed_id"))
+    refused = look_up(refused, ever_booked, "left_anti").select(*SALE_FEED.columns, "reason")
+    _add_once(warehouse, quarantine_name(SALE_FEED), refused)
+    warehouse.append(FACT_SALES.name, accepted.select(*FACT_SALES.columns))
     return judged
 
 
-def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
-    name = quarantine_name(SALE_FEED)
-    if warehouse.has(name):
-        held = warehouse.read(name).select("feed_id")
-        warehouse.append(name, look_up(refused, held, "left_anti"))
-    else:
-        warehouse.write(name, refused)
+def _add_once(warehouse: Warehouse, name: str, messages: DataFrame) -> DataFrame:
+    """Add to a table the messages that it lacks, and return all of it."""
+    if not warehouse.has(name):
+        return warehouse.write(name, messages)
+    held = warehouse.read(name).select("feed_id")
+    return warehouse.append(name, look_up(messages, held, "left_anti"))
 
 
 @job

@@ -11,12 +11,13 @@ from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.changes import change_order, facts_of, latest_changes
 from tillhouse.operators.dimensional import Star
-from tillhouse.operators.joins import look_up, union_all
+from tillhouse.operators.joins import estimated_bytes, look_up, union_all
 from tillhouse.plans.summaries.definitions import YEAR_CATEGORY, Summary
+from tillhouse.sources import files
 from tillhouse.sources.batches import UpsertTable
-from tillhouse.sources.readers import read_table
+from tillhouse.sources.readers import locate_table, read_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import SALE_CHANGES
+from tillhouse.sources.tables import SALE_CHANGES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -36,16 +37,23 @@ def _signed_measures(sign: Column) -> dict[str, Column]:
 
 
 class IncrementalSummary:
-    """A summary of fixed base facts together with every correction applied to them so far.
+    """A summary of a folder's star together with every correction applied to them so far.
 
     The winning change of each corrected sale is kept beside the totals. It says what the sale
     contributes now, and lets repeated and outdated changes be ignored. The totals are written
-    last, so an update that is stopped has not happened.
+    last, so an update that is stopped has not happened. Once a table of the star has another
+    version or size than the totals started from, they start anew.
     """
 
-    def __init__(self, warehouse: Warehouse, star: Star, summary: Summary = YEAR_CATEGORY) -> None:
+    def __init__(self, warehouse: Warehouse, folder: str, summary: Summary = YEAR_CATEGORY) -> None:
+        spark, folder = warehouse.spark, files.qualified(warehouse.spark, str(folder))
+        star = Star.read(spark, folder)
+        basis = [
+            f"{locate_table(spark, folder, table).pattern}: {estimated_bytes(star.table(table))}"
+            for table in STAR_TABLES
+        ]
         self._star, self._keys = star, summary.keys
-        self._folder = f"{warehouse.folder}/{summary.name}_incremental"
+        self._folder = warehouse.state_from(f"{summary.name}_incremental", basis)
         base = star.totals(self._keys, _signed_measures(F.lit(1)))
         self._totals = self._table("totals", base, self._keys)
         if self._totals.next_batch() == 0:
@@ -93,8 +101,8 @@ def summary_incremental_refresh(
     """Bring the year and category summary up to date from the corrections alone.
 
     The first run stores the summary of the uncorrected facts. Later runs on the same
-    ``output_dir`` apply whichever corrections are new; the facts must stay as they were.
+    ``output_dir`` apply whichever corrections are new, or start anew if the star has changed.
     """
-    summary = IncrementalSummary(Warehouse(spark, output_dir), Star.read(spark, data_dir))
+    summary = IncrementalSummary(Warehouse(spark, output_dir), data_dir)
     summary.apply(read_table(spark, data_dir, SALE_CHANGES))
     return summary.read()

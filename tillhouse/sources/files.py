@@ -54,12 +54,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
-        raise OSError(f"Could not move {path} into {folder}")
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 from tillhouse.sources.schema import Table, keep_leaves
-from tillhouse.sources.tables import PART_NO, REGION_OBJECTS
+from tillhouse.sources.tables import PART_COLUMNS, REGION_OBJECTS
 from tillhouse.sources.versions import Contents, current_contents
 
 TableReader = Callable[[Table], DataFrame]
@@ -28,7 +28,7 @@ def extract_of(folder: str, table: Table) -> Contents:
     return Contents(str(folder), [f"{table.name}.parquet"], table.schema)
 
 
-def _locate(spark: SparkSession, folder: str, table: Table) -> Contents:
+def locate_table(spark: SparkSession, folder: str, table: Table) -> Contents:
     contents = current_contents(spark, f"{folder}/{table.name}", extract_of(folder, table))
     if contents is None:
         raise LookupError(f"Table {table.name} in {folder} is dropped")
@@ -37,7 +37,7 @@ def _locate(spark: SparkSession, folder: str, table: Table) -> Contents:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table as last stored in the folder, or else its extract with the declared schema."""
-    return _locate(spark, folder, table).scan(spark)
+    return locate_table(spark, folder, table).scan(spark)
 
 
 def table_reader(spark: SparkSession, folder: str) -> TableReader:
@@ -50,13 +50,13 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> di
 
 
 def read_region_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    """Read what identifies a row of the nested table, and only the named fields at any depth.
+    """Read what places a row in the nested table, and only the named fields at any depth.
 
     Spark does not prune nested columns through two levels of arrays, so without a narrow
     schema a sum of quantities would also read every product name.
     """
-    contents = _locate(spark, folder, REGION_OBJECTS)
-    narrow = keep_leaves(contents.schema, {REGION_OBJECTS.key, PART_NO, *fields})
+    contents = locate_table(spark, folder, REGION_OBJECTS)
+    narrow = keep_leaves(contents.schema, {REGION_OBJECTS.key, *PART_COLUMNS, *fields})
     return replace(contents, schema=narrow).scan(spark)
 
 
@@ -65,10 +65,9 @@ def read_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_region_fields(spark, folder, *REGION_OBJECTS.columns)
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+def stream_contents(spark: SparkSession, contents: Contents, files_per_batch: int) -> DataFrame:
     """Read a table's files as a stream, in batches of bounded size."""
-    contents = _locate(spark, folder, table)
-    (path,) = contents.paths
+    path = contents.pattern
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -168,8 +168,10 @@ REGION_OBJECTS = Table(
     ),
 )
 
-# Where a region is too large for one row, this further column numbers its rows from 1.
+# Where a region is too large for one row, further columns number its rows from 1 and say where
+# in the whole region each row's stores and lines belong. See ``operators.nesting.nest``.
 PART_NO = "part_no"
+PART_COLUMNS = (PART_NO, "store_count", "positions")
 
 RUN_LOG = Table(
     "run_log",

@@ -25,18 +25,26 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class Contents:
     """A table's schema and the ``parts``, files or folders under ``root``, that hold its rows.
 
-    There is one part, unless some partitions were replaced and the others lie in older versions.
+    There is one part, unless rows were appended, or some partitions were replaced and the others
+    lie in older versions. Contents with a ``basis`` are no table but the state of an incremental
+    job, and the basis says what that state was computed from.
     """
 
     root: str
     parts: list[str]
     schema: StructType
     partition_by: str | None = None
+    basis: list[str] | None = None
 
     @property
     def paths(self) -> list[str]:
         return [f"{self.root}/{part}" for part in self.parts]
 
+    @property
+    def pattern(self) -> str:
+        """One path or glob pattern that stands for all parts."""
+        return self.paths[0] if len(self.parts) == 1 else f"{self.root}/{{{','.join(self.parts)}}}"
+
     def partitions(self, spark: SparkSession) -> list[str]:
         """List the partition folders: all those of the first part, and the other parts."""
         if not self.partition_by:
@@ -67,6 +75,7 @@ def make_current(spark: SparkSession, version_path: str, contents: Contents | No
         "parts": contents.parts,
         "schema": contents.schema.jsonValue(),
         "partition_by": contents.partition_by,
+        "basis": contents.basis,
     }
     files.write_text(spark, f"{version_path}/{NOTE_FILE}", json.dumps(note))
 
@@ -78,7 +87,5 @@ def current_contents(
     for path in reversed(files.matching(spark, f"{root}/{VERSION_PREFIX}*/{NOTE_FILE}")):
         if text := files.read_text(spark, path):
             note = json.loads(text)
-            return note and Contents(
-                root, note["parts"], StructType.fromJson(note["schema"]), note["partition_by"]
-            )
+            return note and Contents(root, **note | {"schema": StructType.fromJson(note["schema"])})
     return if_never_stored

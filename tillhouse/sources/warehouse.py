@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.session import concurrently, on_every_core
 from tillhouse.sources import files
@@ -55,11 +56,16 @@ class Warehouse:
         return f"tillhouse_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
     def has(self, name: str) -> bool:
-        return self._contents(name) is not None
+        contents = self._contents(name)
+        return contents is not None and contents.basis is None
 
     def names(self) -> list[str]:
         """List the tables that can be read."""
-        return sorted(filter(self.has, {path.split("/")[-2] for path in self._version_paths()}))
+        return list(filter(self.has, self.entries()))
+
+    def entries(self) -> list[str]:
+        """List every table and every job's state that was ever stored here."""
+        return sorted({path.split("/")[-2] for path in self._version_paths()})
 
     def read(self, name: str) -> DataFrame:
         return self._existing(name).scan(self.spark)
@@ -88,19 +94,31 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, leaving its files alone, and return all of it.
 
-        The new files join the current version, where streams and the catalog see them. They are
-        written apart first, because Spark's append mode would also commit whatever an earlier,
-        crashed append had left in the folder. A stop may leave only some of them added.
+        The rows become one more part of the table, all at once, when the new version's note is
+        written. No file is moved, and an append that is stopped has not happened.
         """
-        contents = self._existing(name)
-        if contents.partition_by:
+        old = self._existing(name)
+        if old.partition_by:
             raise ValueError(f"Table {name} is partitioned; replace its partitions instead")
-        (current,), staged = contents.paths, new_version(self.spark, contents.root)
-        _write_files(rows.to(contents.schema), staged, partition_by=None)
-        for path in files.matching(self.spark, f"{staged}/*.parquet"):
-            files.move_into(self.spark, path, current)
-        self._point_catalog_at(name, current)
-        return contents.scan(self.spark)
+        path = new_version(self.spark, old.root)
+        _write_files(rows.to(old.schema), path, partition_by=None)
+        parts = [*old.parts, path.removeprefix(f"{old.root}/")]
+        return self._commit(name, path, replace(old, parts=parts))
+
+    def state(self, name: str) -> str:
+        """Return the folder in which an incremental job keeps its state."""
+        return self._existing(name).paths[0]
+
+    def state_from(self, name: str, basis: Sequence[str]) -> str:
+        """Return a job's state folder if it was computed from ``basis``, and else a new one."""
+        contents = self._contents(name)
+        if contents and contents.basis == list(basis):
+            return contents.paths[0]
+        root = f"{self.folder}/{name}"
+        path = new_version(self.spark, root)
+        parts = [path.removeprefix(f"{root}/")]
+        make_current(self.spark, path, Contents(root, parts, StructType(), basis=list(basis)))
+        return path
 
     def replace_partitions(self, name: str, values: Iterable[object], rows: DataFrame) -> DataFrame:
         """Replace the partitions of some numbers or dates, all at once, and return the table.
@@ -116,7 +134,8 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Declare an empty, typed and commented table in the session catalog, for users of SQL.
 
-        From its next write on, the catalog entry follows the table.
+        From its next write on, the catalog entry follows the table. An append makes it a view of
+        all the parts, which SQL can read but not insert into.
         """
         empty = new_version(self.spark, f"{self.folder}/{table.name}")
         files.make_folder(self.spark, empty)
@@ -136,7 +155,7 @@ class Warehouse:
         """Drop tables in the given order, ignoring missing ones."""
         for name in names:
             if self._in_catalog(name):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+                self._drop_from_catalog(name)
             if contents := self._contents(name):
                 make_current(self.spark, new_version(self.spark, contents.root), None)
 
@@ -144,7 +163,7 @@ class Warehouse:
         """List the version folders that no table uses, which may be cleared while no job runs."""
         in_use = {
             f"{contents.root}/{part.split('/')[0]}"
-            for contents in map(self._existing, self.names())
+            for contents in filter(None, map(self._contents, self.entries()))
             for part in contents.parts
         }
         return [path for path in self._version_paths() if path not in in_use]
@@ -157,8 +176,12 @@ class Warehouse:
         _write_files(rows, path, partition_by)
         parts = [part.removeprefix(f"{root}/") for part in (path, *kept)]
         contents = Contents(root, parts, rows.schema.toNullable(), partition_by)
+        return self._commit(name, path, contents)
+
+    def _commit(self, name: str, path: str, contents: Contents) -> DataFrame:
         make_current(self.spark, path, contents)
-        self._point_catalog_at(name, path)
+        if self._in_catalog(name):
+            self._point_catalog_at(name, contents)
         return contents.scan(self.spark)
 
     def _version_paths(self) -> list[str]:
@@ -175,9 +198,22 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self._may_be_in_catalog and self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def _point_catalog_at(self, name: str, path: str) -> None:
-        if self._in_catalog(name):
-            self.spark.sql(f"ALTER TABLE {self.database}.{name} SET LOCATION :path", {"path": path})
+    def _point_catalog_at(self, name: str, contents: Contents) -> None:
+        table = f"{self.database}.{name}"
+        entry = self.spark.catalog.getTable(table)
+        if entry.tableType != "VIEW" and len(contents.parts) == 1:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": contents.pattern})
+            return
+        if entry.tableType != "VIEW":
+            self._drop_from_catalog(name)
+        comment = (entry.description or "").replace("'", "''")
+        rows = f"SELECT * FROM parquet.`{contents.pattern}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT '{comment}' AS {rows}")
+
+    def _drop_from_catalog(self, name: str) -> None:
+        table = f"{self.database}.{name}"
+        is_view = self.spark.catalog.getTable(table).tableType == "VIEW"
+        self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table}")
 
 
 def _write_files(rows: DataFrame, path: str, partition_by: str | None) -> None:

@@ -2,8 +2,8 @@
 
 Each works through the files that it has not seen and then returns its stored result, or with
 ``every`` keeps running. Run again on the same ``output_dir``, it resumes where it stopped. The
-result does not depend on batch boundaries, arrival order or restarts. The input may only gain
-files: the rows of a table that is rewritten would be taken for new ones.
+result does not depend on batch boundaries, arrival order or restarts. New files and appends are
+added to the result. If a stored input is reloaded or merged, the result is built anew.
 
 Sales may come any time late, so there are no watermarks and nothing is dropped. What has been
 seen and summed is kept in Parquet tables and each batch is worked on as an ordinary DataFrame,

@@ -10,12 +10,14 @@ from tillhouse.operators.changes import SALE_VALUES, latest_changes
 from tillhouse.operators.messages import vet_messages
 from tillhouse.session import default_setting
 from tillhouse.sources.batches import AppendTable, UpsertTable
-from tillhouse.sources.readers import stream_table, table_reader
+from tillhouse.sources.readers import table_reader
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, SALE_CHANGES, SALE_FEED
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
+from tillhouse.streaming.runner import FILES_PER_BATCH, Source, first_arrivals, run_stream
 
+FEED_STATE = "stream_feed_ingest"
+CHANGES_STATE = "stream_apply_changes"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,19 +32,20 @@ def accepted_messages(warehouse: Warehouse) -> AppendTable:
         f"feed_id bigint, {_sale_columns('sale_id', *SALE_VALUES)}, "
         f"category_name string, region_name string, {_sale_columns('line_amount')}"
     )
-    return AppendTable(warehouse.spark, f"{warehouse.folder}/accepted_messages", columns)
+    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE)}/accepted", columns)
 
 
 def refused_messages(warehouse: Warehouse) -> AppendTable:
     """The messages that ``stream_feed_ingest`` has quarantined."""
     columns = SALE_FEED.schema.add("reason", "string")
-    return AppendTable(warehouse.spark, f"{warehouse.folder}/refused_messages", columns)
+    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE)}/refused", columns)
 
 
 def current_sales(warehouse: Warehouse) -> UpsertTable:
     """The table that ``stream_apply_changes`` keeps."""
     columns = f"sale_id bigint, change_id bigint, deleted boolean, {_sale_columns(*SALE_VALUES)}"
-    return UpsertTable(warehouse.spark, f"{warehouse.folder}/current_sales", columns, ["sale_id"])
+    folder = f"{warehouse.state(CHANGES_STATE)}/current"
+    return UpsertTable(warehouse.spark, folder, columns, ["sale_id"])
 
 
 @job
@@ -60,17 +63,15 @@ def stream_feed_ingest(
     Dimensions are read anew for each batch.
     """
     warehouse = Warehouse(spark, output_dir)
-    accepted, refused = accepted_messages(warehouse), refused_messages(warehouse)
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, batch_no, "feed_id", accepted, refused)
+        new = first_arrivals(batch, batch_no, "feed_id", warehouse.state(FEED_STATE))
         vetted = materialize(vet_messages(new, table_reader(spark, data_dir)))
-        accepted.append(vetted.where(F.isnull("reason")), batch_no)
-        refused.append(vetted.where(F.isnotnull("reason")), batch_no)
+        accepted_messages(warehouse).append(vetted.where(F.isnull("reason")), batch_no)
+        refused_messages(warehouse).append(vetted.where(F.isnotnull("reason")), batch_no)
 
-    messages = stream_table(spark, data_dir, SALE_FEED, files_per_batch)
-    run_stream(warehouse, "feed_ingest", messages, land, every)
-    return accepted.read()
+    run_stream(warehouse, FEED_STATE, Source(data_dir, SALE_FEED, files_per_batch, every), land)
+    return accepted_messages(warehouse).read()
 
 
 @job
@@ -88,8 +89,11 @@ def stream_apply_changes(
     sale is the stream's own state, held on disk, and each batch upserts only the sales it touched.
     """
     warehouse = Warehouse(spark, output_dir)
-    current = current_sales(warehouse)
-    winners = latest_changes(stream_table(spark, data_dir, SALE_CHANGES, files_per_batch))
+    source = Source(data_dir, SALE_CHANGES, files_per_batch, every)
+
+    def upsert(winners: DataFrame, batch_no: int) -> None:
+        current_sales(warehouse).upsert(winners, batch_no)
+
     with default_setting(spark, STATE_STORE, ON_DISK_STATE):
-        run_stream(warehouse, "apply_changes", winners, current.upsert, every)
-    return current.read()
+        run_stream(warehouse, CHANGES_STATE, source, upsert, latest_changes)
+    return current_sales(warehouse).read()

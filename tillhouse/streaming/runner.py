@@ -3,54 +3,98 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import keys_to_probe, look_up, union_all
-from tillhouse.sources.batches import AppendTable
-from tillhouse.sources.scratch import short_lived_scratch
+from tillhouse.operators.bitmaps import build_bitmaps, flag_members
+from tillhouse.sources import files
+from tillhouse.sources.readers import locate_table, stream_contents
+from tillhouse.sources.schema import Table
+from tillhouse.sources.scratch import materialize, short_lived_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
+WATCH_SECONDS = 10
+
+SEEN_IDS = "seen_ids"
+# Seen ids are stored in ranges of 2**RANGE_BITS, which share at most RANGES folders.
+RANGE_BITS = 24
+RANGES = 4_096
+
+
+@dataclass(frozen=True)
+class Source:
+    """The table that a stream follows.
+
+    ``every`` is an interval such as ``"5 minutes"`` at which to look for new files for ever;
+    without it the stream ends once it has caught up.
+    """
+
+    folder: str
+    table: Table
+    files_per_batch: int = FILES_PER_BATCH
+    every: str | None = None
 
 
 def run_stream(
     warehouse: Warehouse,
     name: str,
-    stream: DataFrame,
+    source: Source,
     store_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Hand each batch of new or changed rows to ``store_batch``, with its number.
+    """Hand each batch of the prepared stream to ``store_batch``, with its number.
 
-    Progress is recorded in the warehouse under ``name``. After a stop the last batch may be handed
-    over again, with the same number and rows. ``every`` is an interval such as ``"5 minutes"`` at
-    which to look for new files for ever; without it the stream ends once it has caught up.
+    Progress is recorded in the warehouse's state ``name``, which starts anew whenever the source
+    table has been rewritten. After a stop the last batch may be handed over again, with the same
+    number and rows.
     """
+    spark = warehouse.spark
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         with short_lived_scratch(batch.sparkSession):
             store_batch(batch, batch_no)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    query = writer.option("checkpointLocation", f"{warehouse.folder}/progress/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    trigger = {"processingTime": source.every} if source.every else {"availableNow": True}
+    has_ended = False
+    # A query is bound to the parts that its table had at the start, so new parts need a new one.
+    while not has_ended:
+        contents = locate_table(spark, source.folder, source.table)
+        state = warehouse.state_from(name, basis=[files.qualified(spark, contents.paths[0])])
+        rows = prepare(stream_contents(spark, contents, source.files_per_batch))
+        writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
+        query = writer.option("checkpointLocation", f"{state}/progress").start()
+        try:
+            while not (has_ended := query.awaitTermination(WATCH_SECONDS)):
+                is_idle = source.every and not query.status["isTriggerActive"]
+                if is_idle and locate_table(spark, source.folder, source.table) != contents:
+                    break
+        finally:
+            query.stop()
 
 
-def first_arrivals(batch: DataFrame, batch_no: int, key: str, *landed: AppendTable) -> DataFrame:
-    """Return once each the rows whose key no earlier batch has put in any of the ``landed`` tables.
+def first_arrivals(batch: DataFrame, batch_no: int, key: str, state: str) -> DataFrame:
+    """Return once each the rows whose key no earlier batch had, and note their keys in ``state``.
 
-    Rows that share a key must be copies. Only the stored keys within the batch's own range are
-    read, which for ids that grow with time is the recent end of the tables.
+    Rows that share a key must be copies. The keys are kept as bitmap words partitioned by range,
+    and a batch reads and rewrites only the ranges that it touches, however late its rows are. The
+    last batch's words are kept apart from all earlier ones, so that it can be replayed.
     """
+    store = Warehouse(batch.sparkSession, state)
+    range_no = F.pmod(F.shiftright(key, RANGE_BITS), F.lit(RANGES))
+    words = build_bitmaps(batch.withColumn("range_no", range_no), ["range_no"], key)
+    words = words.withColumn("batch_no", F.lit(batch_no))
     if batch_no == 0:
+        store.write(SEEN_IDS, words, partition_by="range_no")
         return batch.distinct()
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    earlier = union_all(table.read(before=batch_no).select(key) for table in landed)
-    seen = keys_to_probe(earlier.where(F.col(key).between(lowest, highest)), batch.select(key))
-    return look_up(batch.distinct(), seen, "left_anti")
+
+    words = materialize(words)
+    touched = [row.range_no for row in words.select("range_no").distinct().collect()]
+    is_earlier = F.col("range_no").isin(touched) & (F.col("batch_no") < batch_no)
+    earlier = store.read(SEEN_IDS).where(is_earlier).groupBy("range_no", "word_no")
+    seen = materialize(earlier.agg(F.bit_or("bits").alias("bits"), F.lit(0).alias("batch_no")))
+    store.replace_partitions(SEEN_IDS, touched, words.unionByName(seen))
+    marked = flag_members(batch.distinct(), key, seen.select("word_no", "bits"), "is_seen")
+    return marked.where(~F.col("is_seen")).drop("is_seen")

@@ -11,12 +11,15 @@ from tillhouse.operators.dimensional import Snowflake, Star
 from tillhouse.operators.joins import look_up
 from tillhouse.plans.snowflake.reports import HIGH_VOLUME_UNITS
 from tillhouse.plans.summaries.definitions import REGION_MONTH
-from tillhouse.sources.batches import AppendTable, UpsertTable
-from tillhouse.sources.readers import read_table, stream_table
+from tillhouse.sources.batches import UpsertTable
+from tillhouse.sources.readers import read_table
 from tillhouse.sources.tables import FACT_SALES, SNOW_PRODUCT, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream
+from tillhouse.streaming.runner import FILES_PER_BATCH, Source, first_arrivals, run_stream
 
+REGION_MONTH_STATE = "stream_region_month_summary"
+STORE_DAY_STATE = "stream_daily_store_units"
+REGION_DAY_STATE = "stream_high_volume_regions"
 HIGH_VOLUME_LIST = "high_volume_regions"
 
 
@@ -26,7 +29,7 @@ def region_month_totals(warehouse: Warehouse) -> UpsertTable:
         "year_no int, month_no int, region_name string, "
         "total_amount decimal(38,2), cnt_rows bigint, sum_qty bigint"
     )
-    folder = f"{warehouse.folder}/region_month_totals"
+    folder = f"{warehouse.state(REGION_MONTH_STATE)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, REGION_MONTH.keys)
 
 
@@ -36,14 +39,14 @@ def store_day_totals(warehouse: Warehouse) -> UpsertTable:
         "store_id bigint, sale_date date, "
         "line_count bigint, total_qty bigint, total_value decimal(38,2)"
     )
-    folder = f"{warehouse.folder}/store_day_totals"
+    folder = f"{warehouse.state(STORE_DAY_STATE)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, ["store_id", "sale_date"])
 
 
 def region_day_units(warehouse: Warehouse) -> UpsertTable:
     """The table from which ``stream_high_volume_regions`` draws its list."""
     columns = "region_id bigint, sale_date date, qty bigint"
-    folder = f"{warehouse.folder}/region_day_units"
+    folder = f"{warehouse.state(REGION_DAY_STATE)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, ["region_id", "sale_date"])
 
 
@@ -58,16 +61,18 @@ def stream_region_month_summary(
 ) -> DataFrame:
     """Keep the region and month summary equal to a complete refresh as facts arrive."""
     warehouse = Warehouse(spark, output_dir)
-    summary = region_month_totals(warehouse)
+
+    # Columns are not pruned from inside a batch, so they are chosen here.
+    def needed(facts: DataFrame) -> DataFrame:
+        return facts.select("calendar_id", "store_id", "quantity_sold", "line_amount")
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        summary.add(REGION_MONTH.compute(Star.around(batch, data_dir)), batch_no)
+        increments = REGION_MONTH.compute(Star.around(batch, data_dir))
+        region_month_totals(warehouse).add(increments, batch_no)
 
-    facts = stream_table(spark, data_dir, FACT_SALES, files_per_batch)
-    # Columns are not pruned from inside a batch, so they are chosen here.
-    needed = facts.select("calendar_id", "store_id", "quantity_sold", "line_amount")
-    run_stream(warehouse, "region_month_summary", needed, add, every)
-    return summary.read()
+    source = Source(data_dir, FACT_SALES, files_per_batch, every)
+    run_stream(warehouse, REGION_MONTH_STATE, source, add, needed)
+    return region_month_totals(warehouse).read()
 
 
 @job
@@ -85,14 +90,14 @@ def stream_daily_store_units(
     a null quantity or a missing price counts as zero.
     """
     warehouse = Warehouse(spark, output_dir)
-    totals = store_day_totals(warehouse)
-    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch).dropna(subset=totals.keys)
-    counted = AppendTable(spark, f"{warehouse.folder}/counted_sales", sales.schema)
+
+    def placed(sales: DataFrame) -> DataFrame:
+        return sales.dropna(subset=["store_id", "sale_date"])
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, batch_no, "sale_id", counted)
+        new = first_arrivals(batch, batch_no, "sale_id", warehouse.state(STORE_DAY_STATE))
         prices = read_table(spark, data_dir, SNOW_PRODUCT).select("product_id", "unit_price")
-        priced = look_up(counted.append(new, batch_no), prices, "left")
+        priced, totals = look_up(new, prices, "left"), store_day_totals(warehouse)
         increments = priced.groupBy(*totals.keys).agg(
             F.count("*").alias("line_count"),
             F.sum(or_zero("qty")).alias("total_qty"),
@@ -100,8 +105,9 @@ def stream_daily_store_units(
         )
         totals.add(increments, batch_no)
 
-    run_stream(warehouse, "daily_store_units", sales, add, every)
-    return totals.read()
+    source = Source(data_dir, SNOW_SALE, files_per_batch, every)
+    run_stream(warehouse, STORE_DAY_STATE, source, add, placed)
+    return store_day_totals(warehouse).read()
 
 
 def regions_above(daily: DataFrame, threshold: int) -> DataFrame:
@@ -132,13 +138,17 @@ def stream_high_volume_regions(
     per region and day and the list is drawn from them after each batch.
     """
     warehouse = Warehouse(spark, output_dir)
-    daily = region_day_units(warehouse)
+
+    def needed(sales: DataFrame) -> DataFrame:
+        return sales.drop("sale_id").dropna(subset="qty")
 
     def add(batch: DataFrame, batch_no: int) -> None:
+        daily = region_day_units(warehouse)
         units = Snowflake.around(batch, data_dir).totals(daily.keys, {"qty": F.sum("qty")})
         daily.add(units, batch_no)
         warehouse.write(HIGH_VOLUME_LIST, regions_above(daily.read(), threshold))
 
-    sales = stream_table(spark, data_dir, SNOW_SALE, files_per_batch).drop("sale_id")
-    run_stream(warehouse, "high_volume_regions", sales.dropna(subset="qty"), add, every)
-    return warehouse.read_or_start(HIGH_VOLUME_LIST, regions_above(daily.read(), threshold))
+    source = Source(data_dir, SNOW_SALE, files_per_batch, every)
+    run_stream(warehouse, REGION_DAY_STATE, source, add, needed)
+    listed = regions_above(region_day_units(warehouse).read(), threshold)
+    return warehouse.read_or_start(HIGH_VOLUME_LIST, listed)
