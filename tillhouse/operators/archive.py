@@ -9,45 +9,80 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import product_object
 from tillhouse.operators.bitmaps import flag_members
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, measured
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
-    collect_in_order,
+    each_region,
+    each_store,
+    is_split,
     line_objects,
     nest,
+    row_key,
     store_objects,
 )
-from tillhouse.operators.pieces import cut_into_pieces, restore_regions
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
 
 
-def filter_lines(regions: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
-    """Keep the lines that pass a test, within each row. Null stores and collections stay null."""
-    filtered = F.transform(
-        "stores", lambda store: store.withField("lines", F.filter(store["lines"], keep))
-    )
-    return regions.withColumn("stores", filtered)
+def filter_lines(
+    regions: DataFrame, keep: Callable[[Column], Column], lines_per_row: int = LINES_PER_ROW
+) -> DataFrame:
+    """Keep the lines that pass a test. Null stores and collections stay null.
 
+    Whole regions are filtered within their rows. A split table's kept lines are nested anew,
+    because their positions change.
+    """
+    if not is_split(regions):
+        return _change_lines(regions, lambda lines: F.filter(lines, keep))
+    stores = each_store(regions).select("region_id", "store.store_id", "store.s_name")
+    lines = line_objects(regions).where(keep(F.col("line"))).select("region_id", "store_id", "line")
+    names = each_region(regions).select("region_id", "r_name")
+    return nest(names, materialize(stores), materialize(lines), lines_per_row)
 
-def refresh_product_copies(
-    regions: DataFrame, products: DataFrame, piece_size: int = LINES_PER_ROW
-) -> DataFrame:
-    """Replace each line's product copy by the current product, where that still exists.
 
-    Everything else stays as it is. The lines meet the products in an ordinary join, so neither
-    table has to be small, and are put back in order piece by piece. Each input row gives one
-    output row, so no task holds more than the input stored as one value.
+def _change_lines(regions: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    changed = F.transform("stores", lambda store: store.withField("lines", change(store["lines"])))
+    return regions.withColumn("stores", changed)
+
+
+def price_lists(regions: DataFrame, products: DataFrame) -> DataFrame:
+    """List for each row of a nested table, in order of id, the current products that it copies.
+
+    Only distinct ids meet the products, so neither table has to be small.
     """
-    pieces = cut_into_pieces(regions, piece_size)
-    piece = [name for name in pieces.columns if name != "lines"]
-    lines = pieces.select(*piece, F.posexplode_outer("lines").alias("offset", "line"))
-    current = products.select("product_id", product_object().alias("current"))
-    matched = look_up(lines.select("*", "line.prod.product_id"), current, "left")
+    key = row_key(regions)
+    copied = line_objects(regions).select(*key, "line.prod.product_id").distinct()
+    listed = F.sort_array(F.collect_list(product_object())).alias("price_list")
+    return measured(look_up(copied, products).groupBy(*key).agg(listed))
+
+
+def refresh_product_copies(regions: DataFrame, lists: DataFrame, field: str = "prod") -> DataFrame:
+    """Set a ``field`` of each line to its product in the row's ``price_lists``, or else its copy.
+
+    Rows are rewritten in place, so no line is regrouped and all else stays as it is.
+    """
+    price_list = F.col("price_list")
+
+    def refreshed(line: Column) -> Column:
+        wanted = line["prod"]["product_id"]
+
+        # A binary search, because Spark goes through a map's keys one by one.
+        def advance(place: Column, step: Column) -> Column:
+            is_reached = F.get(price_list, place + step)["product_id"] <= wanted
+            return F.when(is_reached, place + step).otherwise(place)
+
+        def product_at(place: Column) -> Column:
+            found = F.get(price_list, place)
+            return F.when(found["product_id"] == wanted, found)
+
+        current = F.aggregate("steps", F.lit(0), advance, product_at)
+        return line.withField(field, F.coalesce(current, line["prod"]))
 
-    refreshed = F.col("line").withField("prod", F.coalesce("current", "line.prod"))
-    in_order = F.when(F.col("shape") != "null_lines", collect_in_order(refreshed, "offset"))
-    return restore_regions(matched.groupBy(*piece).agg(in_order.alias("lines")))
+    powers = F.lit([2**power for power in reversed(range(30))])
+    steps = F.filter(powers, lambda step: step < F.array_size(price_list))
+    listed = regions.join(lists.withColumn("steps", steps), row_key(regions), "left")
+    repriced = _change_lines(listed, lambda lines: F.transform(lines, refreshed))
+    return repriced.select(regions.columns)
 
 
 def merge_lines(
@@ -56,6 +91,7 @@ def merge_lines(
     incoming_ids: DataFrame,
     current_stores: DataFrame,
     lines_per_row: int = LINES_PER_ROW,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert lines into region objects by ``sale_id`` and nest the result anew.
 
@@ -63,11 +99,17 @@ def merge_lines(
     of its sale ids. Archived lines with those ids go, wherever they lie. Archived regions and
     stores all stay and keep their names, and a store that a region lists twice becomes one. Those
     that the new lines need are taken from ``current_stores``, which has both ids and both names.
+    Given ``products``, the archived lines are repriced while they are flat anyway.
     """
     store_key = ["region_id", "store_id"]
     archived = line_objects(archive).select(*store_key, "line", "line.sale_id")
     marked = flag_members(archived, "sale_id", incoming_ids, "is_replaced")
     kept = marked.where(~F.col("is_replaced")).select(*store_key, "line")
+    if products is not None:
+        current = products.select("product_id", product_object().alias("current"))
+        matched = look_up(kept.select("*", "line.prod.product_id"), current, "left")
+        repriced = F.col("line").withField("prod", F.coalesce("current", "line.prod"))
+        kept = matched.select(*store_key, repriced.alias("line"))
 
     receiving = current_stores.join(incoming.select(*store_key).distinct(), store_key, "left_semi")
     listed = store_objects(archive).select("*", "store.store_id", "store.s_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import any_of, is_out_of_range, is_too_wide, width_of
 from tillhouse.operators.joins import join_null_safe, look_up, measured
 from tillhouse.sources.schema import Field, Table
-from tillhouse.sources.tables import AMOUNT
+from tillhouse.sources.tables import AMOUNT, PART_NO
 
 
 def _place(table: Table, field: Field) -> list[Column]:
@@ -79,19 +79,29 @@ def parent_keys(field: Field, parent: DataFrame) -> DataFrame:
     return parent.select(F.col(field.parent.key).alias(field.name))
 
 
+def _row_key(table: Table, rows: DataFrame) -> list[str]:
+    """A table's key, with the part number where one entry may take several rows."""
+    return [name for name in (table.key, PART_NO) if name in rows.columns]
+
+
 def unsound_keys(table: Table, rows: DataFrame) -> DataFrame:
     """List the keys that are repeated or null, with their ``row_count``. Only keys are shuffled."""
-    counts = rows.groupBy(table.key).agg(F.count("*").alias("row_count"))
+    counts = rows.groupBy(_row_key(table, rows)).agg(F.count("*").alias("row_count"))
     return measured(counts.where((F.col("row_count") > 1) | F.col(table.key).isNull()))
 
 
 def key_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Count the rows, and the different rows, under each repeated or null key."""
-    suspects = join_null_safe(rows, unsound_keys(table, rows), [table.key], "left_semi")
+    """Count the rows, and the different rows, under each repeated or null key.
+
+    The parts of one entry do not repeat its key. The counts are those of its most repeated part.
+    """
+    key = _row_key(table, rows)
+    suspects = join_null_safe(rows, unsound_keys(table, rows), key, "left_semi")
     versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return versions.groupBy(
+    parts = versions.groupBy(key).agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
+    return parts.groupBy(
         F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value")
-    ).agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+    ).agg(F.max("rows").alias("row_count"), F.max("versions").alias("version_count"))
 
 
 def ambiguous_children(rows: DataFrame, child: str, parent: str) -> DataFrame:

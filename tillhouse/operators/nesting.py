@@ -2,7 +2,8 @@
 
 A region can hold a large share of all sales, which no single row or task can. ``nest`` therefore
 gives a region as many rows as it needs. Each row is a region object of the usual shape holding a
-stretch of the region's lines, so whatever reads region objects reads these too.
+stretch of the region's lines. The readers here take either kind of table, and give positions
+within the whole region and the whole store.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import join_null_safe, look_up, measured, union_all
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import PART_NO
+from tillhouse.sources.tables import PART_COLUMNS, PART_NO
 
 LINES_PER_ROW = 20_000
 
@@ -24,10 +25,35 @@ def row_key(rows: DataFrame) -> list[str]:
     return [name for name in ("region_id", PART_NO) if name in rows.columns]
 
 
-def store_objects(regions: DataFrame) -> DataFrame:
-    """One row per element of ``stores``, as ``store``, with its ``store_pos`` from 1."""
-    stores = regions.select("*", F.posexplode("stores").alias("store_pos", "store"))
-    return stores.drop("stores").withColumn("store_pos", F.col("store_pos") + 1)
+def is_split(regions: DataFrame) -> bool:
+    """Tell whether a nested table may hold a region or a store in several rows."""
+    return PART_NO in regions.columns
+
+
+def each_region(regions: DataFrame) -> DataFrame:
+    """One row per region: its first, if it has several."""
+    return regions.where(F.col(PART_NO) == 1) if is_split(regions) else regions
+
+
+def each_store(regions: DataFrame) -> DataFrame:
+    """One of the ``store_objects`` per store: its first, if it has several."""
+    return store_objects(regions).where(F.col("first_line_pos") == 1)
+
+
+def store_objects(regions: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per element of ``stores``, as ``store``, with ``store_pos`` and ``first_line_pos``.
+
+    Both count from 1. With ``keep_empty``, a region without stores gives a row of nulls.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    stores = regions.select("*", explode("stores").alias("offset", "store"))
+    places = {"store_pos": F.col("offset") + 1, "first_line_pos": F.lit(1)}
+    if is_split(regions):
+        # Zipped, so that a row's positions are not copied whole to each of its stores.
+        pairs = explode(F.arrays_zip("stores", "positions")).alias("offset", "pair")
+        stores = regions.select("*", pairs).withColumn("store", F.col("pair.stores"))
+        places = {name: F.col("pair.positions")[name].cast("int") for name in places}
+    return stores.withColumns(places).drop("stores", "offset", "pair", *PART_COLUMNS[1:])
 
 
 def line_objects(regions: DataFrame) -> DataFrame:
@@ -37,7 +63,8 @@ def line_objects(regions: DataFrame) -> DataFrame:
     """
     stores = store_objects(regions).select("*", "store.*").drop("store")
     lines = stores.select("*", F.posexplode("lines").alias("line_pos", "line"))
-    return lines.drop("lines").withColumn("line_pos", F.col("line_pos") + 1)
+    line_pos = F.col("first_line_pos") + F.col("line_pos")
+    return lines.withColumn("line_pos", line_pos).drop("lines", "first_line_pos")
 
 
 def collect_in_order(element: Column, position: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.objects import element_count
-from tillhouse.operators.nesting import collect_in_order, row_key
+from tillhouse.operators.nesting import collect_in_order, is_split, store_objects
 
 
 def _absence(collection: Column, name: str) -> Column:
@@ -21,34 +21,42 @@ def _absence(collection: Column, name: str) -> Column:
 
 
 def cut_into_pieces(regions: DataFrame, piece_size: int) -> DataFrame:
-    """Cut each store into pieces of ``piece_size`` consecutive lines, without a shuffle.
+    """Cut each store into pieces of ``piece_size`` consecutive lines.
 
     ``store_pos`` and ``piece_no`` count from 1. A store without lines has one piece, and so has
-    a region without stores, at ``store_pos`` 0.
+    a region without stores, at ``store_pos`` 0. Only a split table needs a shuffle, because a piece
+    may have lines in several of its rows.
     """
     if piece_size < 1:
         raise ValueError("A piece must hold at least one line")
     shaped = regions.withColumn("shape", _absence(F.col("stores"), "stores"))
-    listed = shaped.select("*", F.posexplode_outer("stores").alias("offset", "store"))
-    stores = listed.select(
-        *row_key(regions),
+    stores = store_objects(shaped, keep_empty=True).select(
+        "region_id",
         "r_name",
-        or_zero(F.col("offset") + 1).alias("store_pos"),
+        or_zero("store_pos").alias("store_pos"),
+        or_zero(F.col("first_line_pos") - 1).alias("before"),
         "store.store_id",
         "store.s_name",
         F.isnull("store").alias("store_is_null"),
         F.coalesce("shape", _absence(F.col("store.lines"), "lines"), F.lit("lines")).alias("shape"),
         "store.lines",
     )
-    piece_count = F.greatest(F.ceil(element_count(F.col("lines")) / piece_size), F.lit(1))
-    pieces = stores.withColumn("piece_no", F.explode(F.sequence(F.lit(1), piece_count.cast("int"))))
-    first = (F.col("piece_no") - 1) * piece_size + 1
-    return pieces.withColumn("lines", F.slice("lines", first, piece_size))
+    before, held = F.col("before"), F.greatest(element_count(F.col("lines")), F.lit(1))
+    first, last = (F.ceil(line / piece_size).cast("int") for line in (before + 1, before + held))
+    end = F.col("piece_no") * piece_size - before
+    start = F.greatest(end - piece_size, F.lit(0))
+    numbered = stores.withColumn("piece_no", F.explode(F.sequence(first, last)))
+    pieces = numbered.withColumn("lines", F.slice("lines", start + 1, end - start))
+    columns = [name for name in pieces.columns if name != "before"]
+    if is_split(regions):
+        lines = F.flatten(collect_in_order(F.col("lines"), "before")).alias("lines")
+        pieces = pieces.groupBy(*(name for name in columns if name != "lines")).agg(lines)
+    return pieces.select(*columns)
 
 
 def restore_regions(pieces: DataFrame) -> DataFrame:
-    """Undo ``cut_into_pieces``. Each group gathered here was a single row before it was cut."""
-    region = [*row_key(pieces), "r_name"]
+    """Undo ``cut_into_pieces`` for regions that each fit one row."""
+    region = ["region_id", "r_name"]
     per_store = pieces.groupBy(*region, "store_pos", "store_id", "s_name", "store_is_null", "shape")
     stores = per_store.agg(F.flatten(collect_in_order(F.col("lines"), "piece_no")).alias("lines"))
     store = F.when(~F.col("store_is_null"), F.struct("store_id", "s_name", "lines"))

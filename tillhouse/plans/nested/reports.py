@@ -1,8 +1,8 @@
 """Reports from region objects.
 
 A *line* is any element of any store's lines, null ones and repeats included, and is valued at
-the price in its own product copy. Each report reads only the nested fields that it uses. The
-regional totals add up over rows, so a region may be stored in several.
+the price in its own product copy. Each report reads only the nested fields that it uses. No
+result depends on whether a region or a store is held in one row or in several.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period
 from tillhouse.functions.labels import region_label
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.jobs import job
-from tillhouse.operators.joins import named, union_all
-from tillhouse.operators.nesting import line_columns, line_objects, row_key, store_objects
+from tillhouse.operators.joins import named
+from tillhouse.operators.nesting import is_split, line_columns, line_objects, store_objects
 from tillhouse.plans.snowflake.reports import (
     CHOSEN_REGIONS,
     HIGH_VOLUME_UNITS,
@@ -40,8 +40,9 @@ def nested_region_value(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def nested_region_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sale lines by region, with its label, for the regions that have lines."""
-    lines = line_objects(read_region_fields(spark, data_dir, "qty"))
-    counts = lines.groupBy("region_id").agg(F.count("*").alias("line_count"))
+    stores = store_objects(read_region_fields(spark, data_dir, "qty"))
+    size = F.array_size("store.lines")
+    counts = stores.where(size > 0).groupBy("region_id").agg(F.sum(size).alias("line_count"))
     return counts.select(region_label("region_id").alias("region_label"), "line_count", "region_id")
 
 
@@ -76,12 +77,12 @@ def nested_high_volume_regions(
     per row rather than once per line.
     """
     regions = read_region_fields(spark, data_dir, "qty")
-    unnested = line_objects(regions).select("region_id", "line.qty")
-    folded = regions.select("region_id", objects.region_total_qty(F.col("stores")).alias("folded"))
-    units = (
-        union_all([unnested, folded])
-        .groupBy("region_id")
-        .agg(F.sum("qty").alias("total_qty"), F.sum("folded").alias("folded_qty"))
+    folded = regions.withColumn("folded", objects.region_total_qty(F.col("stores")))
+    quantities = F.array_compact(F.transform("stores", lambda store: store["lines"]["qty"]))
+    lines = folded.select("*", F.posexplode(F.flatten(quantities)).alias("offset", "qty"))
+    units = lines.groupBy("region_id").agg(
+        F.sum("qty").alias("total_qty"),
+        F.sum(F.when(F.col("offset") == 0, F.col("folded"))).alias("folded_qty"),
     )
     return units.where(F.col("total_qty") > threshold)
 
@@ -91,22 +92,23 @@ def unnest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten region objects into one valued row per sale line, with its stored positions."""
     lines = line_objects(read_regions(spark, data_dir))
     value = objects.sale_line_value(F.col("line")).cast(TOTAL).alias("line_value")
-    parents = [*row_key(lines), "r_name", "store_pos", "store_id", "s_name"]
+    parents = ["region_id", "r_name", "store_pos", "store_id", "s_name"]
     return lines.select(*parents, "line_pos", *line_columns(), value)
 
 
 @job
 def store_total_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each nested store's number of lines and their value, both zero without lines."""
-    stores = store_objects(read_region_fields(spark, data_dir, "store_id", "qty", "unit_price"))
-    lines = F.col("store.lines")
-    return stores.select(
-        *row_key(stores),
-        "store_pos",
-        "store.store_id",
-        objects.element_count(lines).cast("bigint").alias("line_count"),
-        objects.store_value(lines).alias("total_value"),
-    )
+    regions = read_region_fields(spark, data_dir, "store_id", "qty", "unit_price")
+    key, lines = ["region_id", "store_pos", "store.store_id"], F.col("store.lines")
+    figures = {
+        "line_count": objects.element_count(lines).cast("bigint"),
+        "total_value": objects.store_value(lines),
+    }
+    if not is_split(regions):
+        return store_objects(regions).select(*key, *named(figures))
+    sums = (F.sum(figure).alias(name) for name, figure in figures.items())
+    return store_objects(regions).groupBy(*key).agg(*sums)
 
 
 @job

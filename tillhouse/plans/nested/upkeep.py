@@ -5,33 +5,35 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import objects
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period
 from tillhouse.jobs import job
-from tillhouse.operators.archive import filter_lines, merge_lines, refresh_product_copies
+from tillhouse.operators import archive
 from tillhouse.operators.bitmaps import build_bitmaps, flag_members
 from tillhouse.operators.dimensional import Snowflake
-from tillhouse.operators.joins import measured
+from tillhouse.operators.joins import measured, named, union_all
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
+    each_region,
+    is_split,
     line_objects,
     nest,
     outline,
-    row_key,
     store_objects,
 )
 from tillhouse.operators.pieces import cut_into_pieces
 from tillhouse.sources.readers import read_region_fields, read_regions, read_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import PART_NO, REGION_OBJECTS, SNOW_PRODUCT, SNOW_REGION, SNOW_STORE
+from tillhouse.sources.tables import REGION_OBJECTS, SNOW_PRODUCT, SNOW_REGION, SNOW_STORE
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 REGION_PIECES = "region_pieces"
+STORE_KEY = ("region_id", "store_pos", "store.store_id")
 
 
 @job
@@ -48,10 +50,10 @@ def nest_sales(
     positions and sizes counted over the whole region and store.
     """
     warehouse, snowflake = Warehouse(spark, output_dir), Snowflake.read(spark, data_dir)
-    lines = snowflake.priced_sales().select("store_id", objects.line_object())
+    lines = materialize(snowflake.priced_sales().select("store_id", objects.line_object()))
     nested = nest(snowflake.table(SNOW_REGION), snowflake.table(SNOW_STORE), lines, lines_per_row)
     stored = warehouse.write(REGION_OBJECTS.name, nested)
-    logger.info("Stored %d regions", stored.where(F.col(PART_NO) == 1).count())
+    logger.info("Stored %d regions", each_region(stored).count())
     return outline(stored)
 
 
@@ -67,7 +69,7 @@ def nested_table_io(
     pieces = Warehouse(spark, output_dir).write(REGION_PIECES, cut_into_pieces(regions, piece_size))
     lines = F.col("lines")
     return pieces.select(
-        *row_key(regions),
+        "region_id",
         "store_pos",
         "piece_no",
         "store_id",
@@ -86,32 +88,34 @@ def nested_period_slice(
     *,
     start: date = PERIOD_START,
     end: date = PERIOD_END,
+    lines_per_row: int = LINES_PER_ROW,
 ) -> DataFrame:
     """Cut region objects down to the lines of one period, keeping every region and store.
 
     Returns what each store kept; ``kept_lines`` is null where its collection is.
+    ``lines_per_row`` applies to an input whose regions are held in several rows.
     """
     regions = read_regions(spark, data_dir)
     warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
-    sliced = filter_lines(regions, lambda line: in_period(line["sale_date"], start, end))
+    sliced = archive.filter_lines(
+        regions, lambda line: in_period(line["sale_date"], start, end), lines_per_row
+    )
     lines = F.col("store.lines")
-    return store_objects(warehouse.write(REGION_OBJECTS.name, sliced)).select(
-        *row_key(regions),
-        "store_pos",
-        "store.store_id",
+    kept = store_objects(warehouse.write(REGION_OBJECTS.name, sliced)).select(
+        *STORE_KEY,
+        "first_line_pos",
         F.array_size(lines).alias("kept_lines"),
         *objects.end_sale_ids(lines),
         objects.store_value(lines).alias("kept_value"),
     )
-
-
-def _valued_stores(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    """Each store's position and, in ``column``, its id, its lines' prices and its value."""
-    stores = store_objects(read_region_fields(spark, folder, "store_id", "qty", "unit_price"))
-    lines = F.col("store.lines")
-    prices, value = lines["prod"]["unit_price"], objects.store_value(lines)
-    state = F.struct("store.store_id", prices.alias("prices"), value.alias("value"))
-    return stores.select(*row_key(stores), "store_pos", state.alias(column))
+    if not is_split(regions):
+        return kept.drop("first_line_pos")
+    return kept.groupBy("region_id", "store_pos", "store_id").agg(
+        F.sum("kept_lines").cast("int").alias("kept_lines"),
+        F.min_by("first_sale_id", "first_line_pos").alias("first_sale_id"),
+        F.max_by("last_sale_id", "first_line_pos").alias("last_sale_id"),
+        F.sum("kept_value").alias("kept_value"),
+    )
 
 
 @job
@@ -123,21 +127,53 @@ def nested_reprice(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     warehouse = Warehouse(spark, output_dir)
     archive_dir = warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)
-    regions, products = read_regions(spark, archive_dir), read_table(spark, data_dir, SNOW_PRODUCT)
-    before = _valued_stores(spark, archive_dir, "before")
-    warehouse.write(REGION_OBJECTS.name, refresh_product_copies(regions, products))
-    after = _valued_stores(spark, warehouse.folder, "after")
-
-    moved = F.zip_with("before.prices", "after.prices", lambda old, new: ~old.eqNullSafe(new))
-    return before.join(after, [*row_key(regions), "store_pos"]).select(
-        *row_key(regions),
-        "store_pos",
-        "after.store_id",
-        objects.element_count(F.col("after.prices")).cast("bigint").alias("line_count"),
-        objects.element_count(F.array_remove(moved, False)).cast("bigint").alias("repriced_lines"),
-        F.col("before.value").alias("value_before"),
-        F.col("after.value").alias("value_after"),
+    valued, lines = ("store_id", "qty", "unit_price"), F.col("store.lines")
+    copied = read_region_fields(spark, archive_dir, "product_id")
+    lists = archive.price_lists(copied, read_table(spark, data_dir, SNOW_PRODUCT))
+    old = read_region_fields(spark, archive_dir, "product_id", *valued)
+    repriced = archive.refresh_product_copies(read_regions(spark, archive_dir), lists)
+    warehouse.write(REGION_OBJECTS.name, repriced)
+
+    def has_moved(line: Column) -> Column:
+        return ~line["prod"]["unit_price"].eqNullSafe(line["current"]["unit_price"])
+
+    figures = {
+        "line_count": objects.element_count(lines),
+        "repriced_lines": objects.element_count(F.filter(lines, has_moved)),
+        "value_before": objects.store_value(lines),
+    }
+    unnamed = F.transform("price_list", lambda product: product.dropFields("p_name"))
+    prices = lists.withColumn("price_list", unnamed)
+    before = store_objects(archive.refresh_product_copies(old, prices, field="current"))
+    after = store_objects(read_region_fields(spark, warehouse.folder, *valued))
+    both = [
+        before.select(*STORE_KEY, *named(figures)),
+        after.select(*STORE_KEY, objects.store_value(lines).alias("value_after")),
+    ]
+    sums = (F.sum(name).alias(name) for name in [*figures, "value_after"])
+    return union_all(both).groupBy("region_id", "store_pos", "store_id").agg(*sums)
+
+
+def merge_flat_sales(
+    warehouse: Warehouse, data_dir: str, lines_per_row: int, *, reprice: bool = False
+) -> DataFrame:
+    """Store the warehouse's archive, at first the input's, merged with the input's flat sales.
+
+    Returns the bitmap of the sale ids that came in.
+    """
+    snowflake = Snowflake.read(warehouse.spark, data_dir)
+    sales = materialize(snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name"))
+    incoming_ids = measured(build_bitmaps(sales, [], "sale_id"))
+    merged = archive.merge_lines(
+        read_regions(warehouse.spark, warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)),
+        sales.select("region_id", "store_id", objects.line_object()),
+        incoming_ids,
+        snowflake.stores(),
+        lines_per_row,
+        snowflake.table(SNOW_PRODUCT) if reprice else None,
     )
+    warehouse.write(REGION_OBJECTS.name, merged)
+    return incoming_ids
 
 
 @job
@@ -156,17 +192,9 @@ def nested_merge_sales(
     """
     warehouse = Warehouse(spark, output_dir)
     archive_dir = warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)
-    snowflake = Snowflake.read(spark, data_dir)
-    sales = materialize(snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name"))
     archived = line_objects(read_region_fields(spark, archive_dir, "sale_id")).select("line.*")
-    incoming_ids, archived_ids = (
-        measured(build_bitmaps(rows, [], "sale_id")) for rows in (sales, archived)
-    )
-
-    incoming = sales.select("region_id", "store_id", objects.line_object())
-    archive = read_regions(spark, archive_dir)
-    merged = merge_lines(archive, incoming, incoming_ids, snowflake.stores(), lines_per_row)
-    warehouse.write(REGION_OBJECTS.name, merged)
+    archived_ids = measured(build_bitmaps(archived, [], "sale_id"))
+    incoming_ids = merge_flat_sales(warehouse, data_dir, lines_per_row)
 
     fields = ["store_id", "sale_id", "qty", "sale_date", "product_id", "unit_price"]
     stored = line_objects(read_region_fields(spark, warehouse.folder, *fields))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields
 from tillhouse.jobs import job
+from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up, union_all
-from tillhouse.operators.nesting import line_objects, row_key
+from tillhouse.operators.nesting import line_objects
 from tillhouse.sources.readers import read_region_fields, read_table
-from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES, SNOW_SALE
+from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES
 
 DATE_PARTS = ("year_no", "quarter_no", "month_no", "day_no")
-SALE_FIELDS = ("store_id", "product_id", "qty", "sale_date")
+SALE_FIELDS = ("region_id", "store_id", "product_id", "p_name", "unit_price", "qty", "sale_date")
 GROUPING_NAMES = (
     (DIM_PRODUCT, ("category_name", "subcategory_name", "brand_name")),
     (DIM_STORE, ("country_name", "region_name", "city_name", "store_name")),
@@ -79,14 +80,16 @@ def check_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived lines that the flat sales state differently under the same sale id.
 
-    These are the lines whose facts a merge would change. ``differences`` names the fields.
+    These are the lines that a merge would change, so only sales whose product, store and region
+    exist are compared. ``differences`` names the fields.
     """
     regions = read_region_fields(spark, data_dir, "sale_id", *SALE_FIELDS)
     archived = line_objects(regions).select("*", "line.*", "line.prod.*")
-    sales = read_table(spark, data_dir, SNOW_SALE).distinct()
-    stated = look_up(archived, sales.select("sale_id", F.struct(*SALE_FIELDS).alias("flat")))
-    flat = F.col("flat")
-    differences = _findings({name: ~F.col(name).eqNullSafe(flat[name]) for name in SALE_FIELDS})
-    return stated.where(differences != "").select(
-        *row_key(regions), "store_pos", "line_pos", "sale_id", differences.alias("differences")
-    )
+    place = F.struct("region_id", "store_pos", "line_pos").alias("place")
+    archived = archived.select("sale_id", place, F.struct(*SALE_FIELDS).alias("old"))
+    snowflake = Snowflake.read(spark, data_dir)
+    stated = snowflake.over(archived.join(snowflake.sales.dropDuplicates(["sale_id"]), "sale_id"))
+    old = F.col("old")
+    differences = _findings({name: ~F.col(name).eqNullSafe(old[name]) for name in SALE_FIELDS})
+    changed = stated.lines().where(differences != "")
+    return changed.select("place.*", "sale_id", differences.alias("differences"))

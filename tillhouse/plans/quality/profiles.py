@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillhouse.functions.labels import run_stamp
 from tillhouse.jobs import job
 from tillhouse.operators import profiling
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.nesting import line_columns, line_objects, store_objects
+from tillhouse.operators.nesting import each_region, each_store, line_objects
 from tillhouse.sources.readers import read_region_fields, read_table, read_tables
 from tillhouse.sources.tables import (
     AMOUNT,
@@ -22,6 +24,7 @@ from tillhouse.sources.tables import (
 from tillhouse.sources.warehouse import Warehouse
 
 COLUMN_STATISTICS = "column_statistics"
+ROW_COUNTS = "row_counts"
 VOLUME_REPORT = "volume_report"
 
 # The volumes below which a star is not accepted.
@@ -29,23 +32,39 @@ MINIMUM_FACT_ROWS = 100_000
 MINIMUM_DIMENSION_ROWS = 20
 
 
-def nested_levels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The rows, store elements and lines of the nested table, each as a flat table."""
-    stores = store_objects(read_region_fields(spark, data_dir, "store_id", "s_name"))
-    lines = line_objects(read_region_fields(spark, data_dir, "lines"))
+def nested_levels(spark: SparkSession, data_dir: str) -> dict[str, list[DataFrame]]:
+    """The regions, stores and lines of the nested table, each as narrow reads of one data type."""
+
+    def read(level: Callable[[DataFrame], DataFrame], *paths: str) -> DataFrame:
+        fields = (path.rpartition(".")[2] for path in paths)
+        return level(read_region_fields(spark, data_dir, *fields)).select(*paths)
+
     return {
-        "region": read_region_fields(spark, data_dir, "r_name"),
-        "store": stores.select("store.store_id", "store.s_name"),
-        "line": lines.select(*line_columns()),
+        "region": [read(each_region, "region_id"), read(each_region, "r_name")],
+        "store": [read(each_store, "store.store_id"), read(each_store, "store.s_name")],
+        "line": [
+            read(line_objects, "line.sale_id", "line.qty", "line.prod.product_id"),
+            read(line_objects, "line.sale_date"),
+            read(line_objects, "line.prod.p_name"),
+            read(line_objects, "line.prod.unit_price"),
+        ],
     }
 
 
+def store_nested_statistics(warehouse: Warehouse, flat: Mapping[str, DataFrame]) -> None:
+    """Store statistics and row counts of the warehouse's nested table and of some flat ones."""
+    levels = nested_levels(warehouse.spark, warehouse.folder)
+    tables = {**flat, **{f"{REGION_OBJECTS.name}.{name}": rows for name, rows in levels.items()}}
+    statistics = warehouse.write(COLUMN_STATISTICS, profiling.column_statistics(tables))
+    warehouse.write(ROW_COUNTS, statistics.select("table_name", "row_count").distinct())
+
+
 def _nested_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The nested table and its two inner collections, read no wider than counting needs."""
     name = REGION_OBJECTS.name
     return {
-        name: read_region_fields(spark, data_dir),
-        f"{name}.stores": store_objects(read_region_fields(spark, data_dir, "store_id")),
+        name: each_region(read_region_fields(spark, data_dir)),
+        f"{name}.stores": each_store(read_region_fields(spark, data_dir, "store_id")),
         f"{name}.lines": line_objects(read_region_fields(spark, data_dir, "qty")),
     }
 
@@ -79,9 +98,15 @@ def volume_check(
 
 
 @job
-def profile_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store exact statistics for every column of the star and the snowflake."""
-    statistics = profiling.column_statistics(read_tables(spark, data_dir, FLAT_TABLES))
+def profile_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stored: Sequence[str] = ()
+) -> DataFrame:
+    """Store exact statistics for every column of the star and the snowflake.
+
+    Or of the named tables, such as summaries, that are ``stored`` in the warehouse ``data_dir``.
+    """
+    tables = {name: Warehouse(spark, data_dir).read(name) for name in stored}
+    statistics = profiling.column_statistics(tables or read_tables(spark, data_dir, FLAT_TABLES))
     return Warehouse(spark, output_dir).write(COLUMN_STATISTICS, statistics)
 
 
