@@ -35,7 +35,7 @@ def test_star_facts_are_uniform_independent_and_correctly_priced(spark, medium_d
     for *_, quantity, price, discount, amount in facts:
         exact = quantity * price * (1 - discount / 100)
         assert amount == exact.quantize(D("0.01"), ROUND_HALF_UP)
-    assert rows_of(synthetic.gen_fact_sales(spark, medium_dir)) == facts
+    assert rows_of(generators.fact_sales(spark, len(facts))) == facts
 
 
 def test_snowflake_sales_follow_their_rules(spark, medium_dir):
@@ -52,16 +52,6 @@ def test_snowflake_sales_follow_their_rules(spark, medium_dir):
         assert sale.p_name == f"Produkts_{sale.product_id}"
         assert D("0.50") <= sale.unit_price <= 500
 
-    single_tables = [
-        synthetic.gen_sales(spark, medium_dir),
-        synthetic.gen_regions(spark, medium_dir, size=5),
-        synthetic.gen_region_stores(spark, medium_dir, size=25),
-        synthetic.gen_priced_products(spark, medium_dir, size=200),
-    ]
-    for table in single_tables:
-        columns = table.columns
-        assert rows_of(table) == sorted({tuple(sale[name] for name in columns) for sale in sales})
-
 
 def test_products_cycle_and_get_random_names(spark, medium_dir):
     products = rows_of(synthetic.gen_product_dim(spark, medium_dir))

@@ -5,16 +5,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import LONG_IDS
-from tests.support import assert_matches_sql, assert_same, data_files, query, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    data_files,
+    plan_of,
+    query,
+    rows_of,
+    write_tables,
+)
 from tillhouse.operators.bitmaps import build_bitmaps, flag_members, intersect, set_sizes
 from tillhouse.plans.layout.copies import (
     LOOK_UP_COLUMNS,
-    compare_layouts,
     layout_partitioned,
     layout_sorted,
     reload_period,
+    star_indexed_report,
     store_sorted,
 )
+from tillhouse.plans.snowflake.reports import period_qty
 from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.tables import FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
@@ -50,7 +59,7 @@ def test_a_look_up_in_a_sorted_copy_decodes_few_rows(spark, medium_dir, out_dir)
 def test_a_period_read_never_opens_the_other_partitions(
     spark, odd_dir, out_dir, monkeypatch, max_listed
 ):
-    monkeypatch.setattr("tillhouse.plans.layout.copies.MAX_LISTED_PARTITIONS", max_listed)
+    monkeypatch.setattr("tillhouse.plans.layout.copies.MAX_LISTED_KEYS", max_listed)
     result = layout_partitioned(spark, odd_dir, out_dir)
     assert_matches_sql(result, layout_partitioned, odd_dir)
     stored = Warehouse(spark, out_dir).read("fact_sales_by_calendar_id")
@@ -79,14 +88,22 @@ def test_a_reload_touches_only_its_months_and_can_empty_one(spark, in_dir, out_d
     assert {path.parent.name for path in before ^ after} == {f"month_start={march}"}
 
 
-def test_layouts_are_compared_by_the_rows_that_a_period_must_read(at_scale, small_dir):
-    costs = {row.layout: row for row in compare_layouts(at_scale, small_dir).collect()}
-    spring = "SELECT 1 FROM snow_sale WHERE sale_date BETWEEN '2019-03-01' AND '2019-04-30'"
-    wanted = len(query(small_dir, spring))
-    assert {row.rows_wanted for row in costs.values()} == {wanted}
-    assert costs["partitioned_by_month"].rows_read == wanted
-    assert wanted <= costs["sorted_by_date"].rows_read < costs["as_delivered"].rows_read
-    assert costs["as_delivered"].rows_read == len(query(small_dir, "FROM snow_sale"))
+def test_a_period_gives_the_same_answer_from_the_copy_by_date(spark, small_dir, out_dir):
+    layout_sorted(spark, small_dir, out_dir)
+    answer = period_qty(spark, small_dir, layout_dir=out_dir)
+    assert "snow_sale_by_sale_date" in plan_of(answer) and "snow_sale.p" not in plan_of(answer)
+    assert_matches_sql(answer, period_qty, small_dir)
+
+
+def test_later_look_ups_push_their_keys_into_the_stored_copy(spark, small_dir, out_dir):
+    first = star_indexed_report(spark, small_dir, out_dir)
+    files = data_files(out_dir, "fact_sales_by_store_id")
+    later = star_indexed_report(
+        spark, small_dir, out_dir, key_columns=["store_id"], look_up_only=True
+    )
+    assert data_files(out_dir, "fact_sales_by_store_id") == files
+    assert "In(store_id, [1,2,3])" in plan_of(later) and "fact_sales.p" not in plan_of(later)
+    assert_same(later, first.where("key_column = 'store_id' AND scope = 'lookup'"))
 
 
 def test_bitmaps_hold_any_64_bit_id_exactly(spark):

@@ -1,14 +1,18 @@
+import re
 from copy import deepcopy
-from shutil import copytree
+from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same, query, rows_of
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, assert_same, plan_of, query, rows_of, write_tables
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START
-from tillhouse.operators.archive import refresh_product_copies
+from tillhouse.operators.archive import price_lists, refresh_product_copies
 from tillhouse.operators.nesting import outline
 from tillhouse.operators.pieces import restore_regions
 from tillhouse.plans.nested import reports as nested
+from tillhouse.plans.nested import upkeep
+from tillhouse.plans.nested.flattening import nested_to_snowflake, sales_at_historic_prices
 from tillhouse.plans.nested.upkeep import (
     nest_sales,
     nested_merge_sales,
@@ -16,7 +20,11 @@ from tillhouse.plans.nested.upkeep import (
     nested_reprice,
     nested_table_io,
 )
+from tillhouse.plans.quality.checks import check_primary_key
+from tillhouse.plans.quality.consistency import reconcile_archive
+from tillhouse.plans.quality.profiles import profile_nested, row_counts
 from tillhouse.plans.snowflake import reports as flat
+from tillhouse.plans.workflows.nested_archive import nested_archive_job
 from tillhouse.sources.readers import read_regions, read_table
 from tillhouse.sources.tables import REGION_OBJECTS, SNOW_PRODUCT
 from tillhouse.sources.warehouse import Warehouse
@@ -67,12 +75,94 @@ def test_reports_on_regions_in_parts_equal_the_flat_ones(spark, odd_dir, parts_d
     assert volumes and all(row.total_qty == row.folded_qty for row in volumes)
 
 
-def test_upkeep_leaves_the_parts_of_a_region_apart(spark, odd_dir, parts_dir):
-    parts = objects_of(read_regions(spark, parts_dir))
-    folder = copytree(parts_dir, f"{parts_dir}-repriced")
-    moved = nested_reprice(spark, odd_dir, folder).collect()
-    assert len(moved) == len(stores_of(parts)) and not any(row.repriced_lines for row in moved)
-    assert objects_of(read_regions(spark, folder)) == parts
+def joined_up(parts):
+    """Turn the rows of a split table into one row per region, in plain Python."""
+    regions = {}
+    for part in parts:
+        stores = regions.setdefault(part["region_id"], (part["region_id"], part["r_name"], []))[2]
+        for store in part["stores"]:
+            if stores and stores[-1]["store_id"] == store["store_id"]:
+                stores[-1]["lines"] += store["lines"]
+            else:
+                stores.append(deepcopy(store))
+    return regions.values()
+
+
+@pytest.fixture(scope="module")
+def split_and_whole(spark, odd_dir, tmp_path_factory):
+    """Two folders with the same archive, in rows of seven lines and in one row per region.
+
+    The archive holds the flat sales at prices that have since changed.
+    """
+    split, whole = (str(tmp_path_factory.mktemp(name)) for name in ("split", "whole"))
+    nested_merge_sales(spark, odd_dir, split, lines_per_row=7)
+    tables = odd_tables()
+    tables["snow_product"] = [(*row[:2], row[2] and row[2] // 2) for row in tables["snow_product"]]
+    write_tables(split, **tables)
+    tables["region_objects"] = joined_up(objects_of(read_regions(spark, split)))
+    return split, write_tables(whole, **tables)
+
+
+@pytest.mark.parametrize(
+    "reader",
+    [
+        *(nested.nested_region_value, nested.nested_region_line_counts, nested.nested_period_qty),
+        *(nested.nested_region_subset_stats, nested.nested_high_volume_regions),
+        *(nested.unnest_sales, nested.store_total_value, nested.region_totals),
+        *(nested_table_io, nested_period_slice, nested_reprice, nested_merge_sales),
+        *(nested_to_snowflake, sales_at_historic_prices),
+        *(row_counts, profile_nested, check_primary_key, reconcile_archive),
+    ],
+)
+def test_no_reader_depends_on_the_split(spark, split_and_whole, reader):
+    split, whole = split_and_whole
+    assert_matches_sql(reader(spark, split), reader, whole)
+
+
+@pytest.mark.parametrize("change", [nested_reprice, partial(nested_period_slice, lines_per_row=7)])
+def test_upkeep_keeps_the_schema_and_the_bound_of_a_split_table(
+    spark, split_and_whole, out_dir, change
+):
+    change(spark, split_and_whole[0], out_dir)
+    stored = read_table(spark, out_dir, REGION_OBJECTS)
+    assert stored.schema == read_table(spark, split_and_whole[0], REGION_OBJECTS).schema
+    assert all(sum(len(s["lines"]) for s in row["stores"]) <= 7 for row in objects_of(stored))
+
+
+def test_a_repeated_part_breaks_the_key(spark, split_and_whole, in_dir):
+    parts = read_regions(spark, split_and_whole[0])
+    repeated = parts.where("part_no = 2")
+    folder = write_tables(in_dir, **dict.fromkeys(odd_tables(), []))
+    Warehouse(spark, folder).write(REGION_OBJECTS.name, parts.union(repeated))
+    expected = [("region_objects", *key, 2, 1) for key in rows_of(repeated.select("region_id"))]
+    assert rows_of(check_primary_key(spark, folder)) == expected != []
+
+
+def test_the_archive_job_bounds_its_rows_and_accepts_its_own_table(spark, odd_dir, out_dir):
+    for _ in range(2):
+        totals = nested_archive_job(spark, odd_dir, out_dir, lines_per_row=9)
+        assert_matches_sql(totals, nested_archive_job, odd_dir)
+    stored = objects_of(read_regions(spark, out_dir))
+    assert all(sum(len(store["lines"]) for store in row["stores"]) <= 9 for row in stored)
+    counts = dict(rows_of(Warehouse(spark, out_dir).read("row_counts")))
+    found = [(1, counts["region_objects.region"]), (2, counts["region_objects.store"])]
+    assert found == rows_of(totals.groupBy("depth").count())
+
+
+def test_the_profile_decodes_each_nested_field_once(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    read = " ".join(re.findall("ReadSchema: .*", plan_of(profile_nested(session, odd_dir))))
+    fields = "r_name store_id s_name sale_id qty sale_date product_id p_name unit_price".split()
+    assert [read.count(f"{field}:") for field in fields] == [1] * len(fields)
+
+
+def test_nesting_joins_the_products_once(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(upkeep, "nest", lambda *given: plans.append(plan_of(given[2])) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        nest_sales(spark, odd_dir)
+    assert "Scan parquet" in plans[0] and "Join" not in plans[0]
 
 
 @pytest.mark.parametrize("piece_size", [1, 100])
@@ -90,10 +180,11 @@ def test_repricing_changes_the_product_copies_and_nothing_else(at_scale, odd_dir
             line["prod"] = current.get(line["prod"]["product_id"], line["prod"])
 
     regions, products = (read_table(at_scale, odd_dir, t) for t in (REGION_OBJECTS, SNOW_PRODUCT))
-    repriced = refresh_product_copies(regions, products, piece_size=8)
+    repriced = refresh_product_copies(regions, price_lists(regions, products))
+    assert "Aggregate" not in plan_of(repriced) and "Generate" not in plan_of(repriced)
     assert objects_of(repriced) == expected != archive
     assert repriced.schema.simpleString() == regions.schema.simpleString()
-    assert objects_of(refresh_product_copies(repriced, products)) == expected
+    assert objects_of(refresh_product_copies(repriced, price_lists(repriced, products))) == expected
 
 
 def test_slicing_keeps_every_parent_and_twice_equals_once(spark, odd_dir, tmp_path, archive):

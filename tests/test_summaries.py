@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
 from tillhouse.operators.dimensional import Star
+from tillhouse.plans.quality.profiles import profile_table
 from tillhouse.plans.summaries.definitions import (
     CATEGORY_REGION,
     SUMMARY_NAMES,
@@ -14,7 +15,11 @@ from tillhouse.plans.summaries.definitions import (
     refresh_summaries,
 )
 from tillhouse.plans.summaries.incremental import IncrementalSummary, summary_incremental_refresh
-from tillhouse.plans.summaries.stored import answer_from_summary
+from tillhouse.plans.summaries.stored import (
+    answer_from_summary,
+    answer_named_grain,
+    refresh_one_summary,
+)
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.joblog import read_job_log
 from tillhouse.sources.readers import read_table
@@ -53,6 +58,43 @@ def test_summaries_stay_stale_until_refreshed(spark, star_dir, out_dir):
     assert rows_of(YEAR_CATEGORY.answer(warehouse, ["year_no"])) == [(2019, 16, 16, 16)]
 
 
+def test_one_summary_is_refreshed_by_name_even_after_a_stop(spark, star_dir, out_dir, monkeypatch):
+    sale, warehouse = (1, 1, 1, 1, 2, D(1), D(0), D(5)), Warehouse(spark, out_dir)
+    refresh_summaries(warehouse, Star.read(spark, write_tables(star_dir, fact_sales=[sale])))
+    write_tables(star_dir, fact_sales=[sale])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tillhouse.sources.warehouse.make_current", lambda *_: 1 / 0)
+        refresh_one_summary(spark, star_dir, out_dir, name="year_category")
+    assert rows_of(warehouse.read(YEAR_CATEGORY.name)) == [(2019, "Category 1", 5, 1, 2)]
+
+    for name in ("year_category", "category_region"):
+        statistics = refresh_one_summary(spark, star_dir, out_dir, name=name)
+    sums = dict(rows_of(statistics.select("column_name", "column_sum")))
+    assert (sums["qty_by_category"], sums["qty_by_region_month"], sums["year_no"]) == (4, 2, None)
+    timed = read_job_log(warehouse).where("job = 'refresh_one_summary' AND seconds > 0")
+    assert rows_of(timed.select("step")) == [(CATEGORY_REGION,), (YEAR_CATEGORY.name,)]
+    profile = profile_table(spark, out_dir, stored=[CATEGORY_REGION]).drop("table_name")
+    assert rows_of(profile) == rows_of(statistics.select(profile.columns))
+    with pytest.raises(ValueError, match="No summary"):
+        refresh_one_summary(spark, star_dir, out_dir, name="weekly")
+
+
+def test_a_named_grain_is_answered_from_a_summary_where_one_fits(spark, star_dir, out_dir):
+    sales = [(1, 1, 1, store, 2, D(1), D(0), D(5)) for store in (1, 2, 99)]
+    requests = ["month_no", "product_name"]
+    both = answer_named_grain(
+        spark, write_tables(star_dir, fact_sales=sales), out_dir, requests=requests
+    )
+    assert rows_of(both) == [
+        ("month_no", 1, None, "region_month", 10, 2, 4),
+        ("product_name", None, "Tea", "facts", 10, 2, 4),
+    ]
+    later = answer_named_grain(spark, "/no/such/folder", out_dir, requests=["year_no"])
+    assert rows_of(later) == [("year_no", 2019, "year_category", 10, 2, 4)]
+    with pytest.raises(ValueError, match="weekday"):
+        answer_named_grain(spark, star_dir, requests=["year_no,weekday"])
+
+
 def test_a_summary_refuses_a_grouping_that_it_lacks(spark):
     with pytest.raises(ValueError, match="cannot answer by .'region_name'."):
         YEAR_CATEGORY.answer(Warehouse(spark), ["year_no", "region_name"])
@@ -73,7 +115,7 @@ def test_overlapping_unordered_and_stopped_updates_equal_a_complete_refresh(
     spark, odd_dir, out_dir, monkeypatch
 ):
     changes = read_table(spark, odd_dir, SALE_CHANGES)
-    summary = IncrementalSummary(Warehouse(spark, out_dir), Star.read(spark, odd_dir))
+    summary = IncrementalSummary(Warehouse(spark, out_dir), odd_dir)
     summary.apply(changes.where(F.col("change_id") >= 100))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(UpsertTable, "add", lambda *_: 1 / 0)

@@ -1,16 +1,24 @@
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of
-from tillhouse.plans.workflows import snowflake_nested, star_warehouse
+from tests.support import assert_matches_sql, query, rows_of
+from tillhouse.plans.nested.upkeep import nest_sales
+from tillhouse.plans.summaries.definitions import SUMMARY_NAMES
+from tillhouse.plans.workflows import snowflake_nested, star_update, star_warehouse
 from tillhouse.plans.workflows.snowflake_nested import snowflake_nested_job
 from tillhouse.plans.workflows.star_warehouse import star_warehouse_job
 from tillhouse.plans.workflows.steps import StepFailed
 from tillhouse.sources.joblog import read_job_log
 from tillhouse.sources.warehouse import Warehouse
 
+STAR_RESULTS = (
+    *("column_statistics", "volume_report", "fact_sales_by_sale_id", "star_reports"),
+    *SUMMARY_NAMES,
+)
+
 
 def fail(*_):
     raise OSError("disk on fire")
@@ -34,7 +42,7 @@ def test_the_star_job_goes_on_after_a_failed_step_and_heals_when_run_again(
 
     assert_matches_sql(star_warehouse_job(spark, small_dir, out_dir), star_warehouse_job, small_dir)
     assert set(dict(last_run(warehouse)).values()) == {"succeeded"}
-    assert all(map(warehouse.has, star_warehouse.DERIVED_TABLES))
+    assert all(map(warehouse.has, STAR_RESULTS))
     for report in ("star_reports", "volume_report"):
         stamp = warehouse.read(report).first()
         assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", stamp.generated_at)
@@ -43,7 +51,7 @@ def test_the_star_job_goes_on_after_a_failed_step_and_heals_when_run_again(
     monkeypatch.setattr(star_warehouse, "load_tables", fail)
     with pytest.raises(LookupError, match="star_reports"):
         star_warehouse_job(spark, small_dir, out_dir)
-    assert not any(map(warehouse.has, star_warehouse.DERIVED_TABLES))
+    assert not any(map(warehouse.has, STAR_RESULTS))
 
 
 def test_the_snowflake_job_stops_at_a_failed_step_and_heals_when_run_again(
@@ -61,11 +69,13 @@ def test_the_snowflake_job_stops_at_a_failed_step_and_heals_when_run_again(
         ("run", "failed"),
     ]
 
+    monkeypatch.setattr(snowflake_nested, "nest_sales", partial(nest_sales, lines_per_row=7))
     result = snowflake_nested_job(spark, small_dir, out_dir)
     assert_matches_sql(result, snowflake_nested_job, small_dir)
     assert last_run(warehouse)[-1] == ("run", "succeeded")
     counts = dict(rows_of(warehouse.read("row_counts")))
-    assert counts["region_objects.line"] == counts["snow_sale"] > 0
+    for level, table in {"region": "region", "store": "store", "line": "sale"}.items():
+        assert counts[f"region_objects.{level}"] == counts[f"snow_{table}"] > 0
 
 
 def test_shapes_that_disagree_fail_the_snowflake_job(spark, small_dir, out_dir, monkeypatch):
@@ -75,3 +85,18 @@ def test_shapes_that_disagree_fail_the_snowflake_job(spark, small_dir, out_dir,
     monkeypatch.setattr(snowflake_nested, "compare_shapes", lambda *_: differing)
     with pytest.raises(StepFailed, match="compare"):
         snowflake_nested_job(spark, small_dir, out_dir)
+
+
+def test_the_update_cycle_heals_and_quarantines_each_refusal_once(
+    spark, odd_dir, out_dir, monkeypatch
+):
+    update = star_update.star_update_job
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="merge_changes"):
+        patch.setattr(star_update, "merge_sound_changes", fail)
+        update(spark, odd_dir, out_dir)
+    assert_matches_sql(update(spark, odd_dir, out_dir), update, odd_dir)
+    handled = "SELECT feed_id FROM sale_feed_rejected UNION ALL FROM sale_feed_booked"
+    delivered = query(odd_dir, "SELECT DISTINCT feed_id FROM sale_feed")
+    assert rows_of(query(out_dir, handled)) == rows_of(delivered)
+    refused = rows_of(query(out_dir, "SELECT change_id, reason FROM sale_changes_rejected"))
+    assert len(dict(refused)) == len(refused) and "unusable" in dict(refused).values()

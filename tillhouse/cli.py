@@ -21,6 +21,8 @@ def _parsing_of(annotation: Any) -> dict[str, Any]:
         return _parsing_of(get_args(annotation)[0])
     if get_origin(annotation) is Sequence:
         return _parsing_of(get_args(annotation)[0]) | {"nargs": "+"}
+    if annotation is bool:
+        return {"action": "store_true"}
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 

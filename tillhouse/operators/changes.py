@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net_amount
-from tillhouse.operators.joins import look_up, measured
+from tillhouse.functions.rules import first_broken_rule
+from tillhouse.operators.constraints import parent_keys
+from tillhouse.operators.joins import flag_known, look_up, measured, union_all
+from tillhouse.operators.ordering import running_totals
+from tillhouse.sources.readers import TableReader
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AMOUNT, FACT_SALES
 
 SALE_VALUES = tuple(name for name in FACT_SALES.columns if name not in ("sale_id", "line_amount"))
@@ -17,6 +24,15 @@ def change_order() -> Column:
     return F.struct("changed_at", "change_id")
 
 
+def is_usable() -> Column:
+    """Whether a change names a sale and is of a known kind."""
+    return F.isnotnull("sale_id") & F.col("change_kind").isin("I", "U", "D")
+
+
+def _amount() -> Column:
+    return net_amount().try_cast(AMOUNT).alias("line_amount")
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Keep each sale's winning change, from a table or a stream.
 
@@ -24,7 +40,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     marked ``deleted``, without values. As an aggregate, this reduces a much-corrected sale to
     one row per task before the shuffle.
     """
-    usable = changes.where(F.col("sale_id").isNotNull() & F.col("change_kind").isin("I", "U", "D"))
+    usable = changes.where(is_usable())
     deleted = F.col("change_kind") == "D"
     values = (F.when(~deleted, F.col(name)).alias(name) for name in SALE_VALUES)
     version = F.struct("changed_at", "change_id", deleted.alias("deleted"), *values)
@@ -34,11 +50,59 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def facts_of(winners: DataFrame) -> DataFrame:
     """The fact rows that winning changes leave. An amount too large for its column is null."""
-    amount = net_amount().try_cast(AMOUNT).alias("line_amount")
-    return winners.where(~F.col("deleted")).select("sale_id", *SALE_VALUES, amount)
+    return winners.where(~F.col("deleted")).select("sale_id", *SALE_VALUES, _amount())
 
 
-def merge_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_winners(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all rows of each changed sale by what its winning change leaves."""
-    winners = measured(latest_changes(changes))
     return look_up(facts, winners.select("sale_id"), "left_anti").unionByName(facts_of(winners))
+
+
+def merge_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply each sale's latest change, without checking any rule."""
+    return apply_winners(facts, measured(latest_changes(changes)))
+
+
+def vet_winners(winners: DataFrame, table: TableReader) -> DataFrame:
+    """Add the ``reason`` for which a load would refuse each winner's row; a deletion has none."""
+    rows, flags = winners.select("*", _amount()), []
+    for field in FACT_SALES.foreign_keys:
+        flags.append(f"known_{field.name}")
+        rows = flag_known(rows, parent_keys(field, table(field.parent)), flags[-1])
+    reason = F.coalesce(first_broken_rule(FACT_SALES), F.when(~F.least(*flags), "foreign_key"))
+    return rows.select(*winners.columns, F.when(~F.col("deleted"), reason).alias("reason"))
+
+
+def sale_versions(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """List every fact row and every insert and update, with the time in which it was valid.
+
+    A version ends with its sale's next change. Changes are numbered and joined to their
+    successors, because a window would sort a much-corrected sale in one task.
+    """
+    distinct = changes.where(is_usable()).distinct()
+    numbered = running_totals(distinct, ["sale_id"], [change_order()], {"version_no": F.lit(1)})
+    numbered = materialize(numbered)
+    starts = F.col("changed_at").alias("valid_from")
+    changed = numbered.where(F.col("change_kind") != "D").select("*", starts, _amount())
+    ends = numbered.select(
+        "sale_id",
+        (F.col("version_no") - 1).alias("version_no"),
+        F.col("changed_at").alias("valid_to"),
+        F.col("change_kind").alias("ended_by"),
+    )
+    versions = union_all(
+        [
+            look_up(facts, ends.where(F.col("version_no") == 0), "left"),
+            changed.join(ends, ["sale_id", "version_no"], "left"),
+        ]
+    )
+    validity = ("change_id", "valid_from", "valid_to", "ended_by")
+    return versions.select("sale_id", *validity, *FACT_SALES.columns[1:])
+
+
+def facts_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """Pick from ``sale_versions`` the facts as they stood at a moment, given without time zone."""
+    at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
+    lasts = F.isnull("valid_to") | (F.col("valid_to") > at)
+    return versions.where(has_begun & lasts).select(*FACT_SALES.columns)

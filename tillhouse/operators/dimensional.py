@@ -18,11 +18,13 @@ class Star:
     """Sale facts and a way to get their dimension tables.
 
     A dimension is joined only when one of its attributes is asked for. Facts whose key is null
-    or unknown in a joined dimension drop out; the other dimensions are not checked.
+    or unknown in a joined dimension drop out; the other dimensions are checked only if the
+    star is ``complete``.
     """
 
     facts: DataFrame
     table: TableReader
+    complete: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Star:
@@ -52,7 +54,7 @@ class Star:
         dimensions = []
         for field in FACT_SALES.foreign_keys:
             wanted = [name for name in field.parent.columns[1:] if name in attributes]
-            if wanted:
+            if wanted or self.complete:
                 dimensions.append(self.table(field.parent).select(field.name, *wanted))
         return dimensions
 

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period, month_starts
-from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
+from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import look_up, named, union_all
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.session import concurrently, on_every_core
-from tillhouse.sources.readers import read_table
+from tillhouse.sources.readers import literal_rows, read_table
 from tillhouse.sources.schema import Table
 from tillhouse.sources.tables import DIM_CALENDAR, FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
 
 LOOK_UP_COLUMNS = ("store_id", "product_id", "sale_date")
+STAR_KEYS = tuple(field.name for field in FACT_SALES.foreign_keys)
 MONTH = "month_start"
-MAX_LISTED_PARTITIONS = 5_000
+MAX_LISTED_KEYS = 5_000
 
 
 def copy_name(table: Table, column: str) -> str:
@@ -39,10 +41,10 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
         return warehouse.write(copy_name(table, column), ordered)
 
 
-def _only_partitions(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows of some partition keys; a short list prunes folders before any is opened."""
-    few = [row[0] for row in keys.take(MAX_LISTED_PARTITIONS + 1)]
-    if len(few) > MAX_LISTED_PARTITIONS:
+def _only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows of some keys; a short list rules out folders and row groups unread."""
+    few = [row[0] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(few) > MAX_LISTED_KEYS:
         return look_up(rows, keys, "left_semi")
     return rows.where(F.col(keys.columns[0]).isin(few))
 
@@ -74,6 +76,51 @@ def layout_sorted(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return union_all(concurrently(spark, copy_by, LOOK_UP_COLUMNS))
 
 
+@job
+def star_indexed_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    key_columns: Sequence[str] = STAR_KEYS,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    product_ids: Sequence[int] = (1, 2, 3),
+    store_ids: Sequence[int] = (1, 2, 3),
+    look_up_only: bool = False,
+) -> DataFrame:
+    """Store the facts sorted by day, by product and by store, and report from each copy.
+
+    Returns sales by year and category for the whole copy (scope ``all``) and for the chosen days,
+    products or stores (``lookup``). With ``look_up_only``, nothing is written, and just the
+    look-ups are answered from the copies that ``output_dir`` has.
+    """
+    if unknown := set(key_columns) - set(STAR_KEYS):
+        raise ValueError(f"The facts can be sorted by {STAR_KEYS}, not by {sorted(unknown)}")
+    warehouse, star = Warehouse(spark, output_dir), Star.read(spark, data_dir)
+    days = star.table(DIM_CALENDAR).where(in_period(F.col("full_date"), start, end))
+    chosen = {
+        "calendar_id": days.select("calendar_id"),
+        "product_id": literal_rows(spark, zip(product_ids), "product_id bigint"),
+        "store_id": literal_rows(spark, zip(store_ids), "store_id bigint"),
+    }
+
+    def reports_by(column: str) -> DataFrame:
+        scopes = {}
+        if not look_up_only:
+            scopes["all"] = store_sorted(warehouse, FACT_SALES, star.facts, column)
+        scopes["lookup"] = _only_keys(warehouse.read(copy_name(FACT_SALES, column)), chosen[column])
+        return union_all(
+            star.over(facts)
+            .totals(["year_no", "category_name"], sales_measures())
+            .select(F.lit(column).alias("key_column"), F.lit(scope).alias("scope"), "*")
+            for scope, facts in scopes.items()
+        )
+
+    with on_every_core(spark):
+        return union_all(concurrently(spark, reports_by, dict.fromkeys(key_columns)))
+
+
 @job
 def layout_partitioned(
     spark: SparkSession,
@@ -96,7 +143,7 @@ def layout_partitioned(
     daily = stored.groupBy("calendar_id").agg(*named(sales_measures()))
     return union_all(
         rows.select(F.lit(scope).alias("scope"), "calendar_id", "cnt_rows", "sum_amount", "sum_qty")
-        for scope, rows in {"all": daily, "period": _only_partitions(daily, days)}.items()
+        for scope, rows in {"all": daily, "period": _only_keys(daily, days)}.items()
     )
 
 
@@ -126,38 +173,3 @@ def reload_period(
         .groupBy(MONTH, "store_id")
         .agg(F.count("*").alias("line_count"), F.sum("qty").alias("total_qty"))
     )
-
-
-@job
-def compare_layouts(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
-) -> DataFrame:
-    """Measure how much of the sales a period report must read under each of three layouts.
-
-    The sales are tried as delivered, sorted by date and partitioned by month, in scratch space. A
-    file must be read when its range of dates overlaps the period; skipping within files is not
-    counted. This shows whether a copy would pay before anyone keeps one.
-    """
-    trial, sales = Warehouse(spark), read_table(spark, data_dir, SNOW_SALE)
-    layouts = {
-        "as_delivered": sales,
-        "sorted_by_date": store_sorted(trial, SNOW_SALE, sales, "sale_date"),
-        "partitioned_by_month": trial.write(copy_name(SNOW_SALE, MONTH), _with_month(sales), MONTH),
-    }
-    day = F.col("sale_date")
-    overlaps = (F.min(day) < F.lit(end)) & (F.max(day) >= F.lit(start))
-
-    def cost_of(layout: str, rows: DataFrame) -> DataFrame:
-        files = rows.groupBy("_metadata.file_path").agg(
-            F.when(overlaps, F.count("*")).alias("read"),
-            F.count_if(in_period(day, start, end)).alias("wanted"),
-        )
-        return files.agg(
-            F.lit(layout).alias("layout"),
-            F.count("*").alias("file_count"),
-            F.count("read").alias("files_read"),
-            or_zero(F.sum("read")).alias("rows_read"),
-            or_zero(F.sum("wanted")).alias("rows_wanted"),
-        )
-
-    return union_all(cost_of(layout, rows) for layout, rows in layouts.items())

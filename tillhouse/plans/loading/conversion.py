@@ -11,7 +11,15 @@ from tillhouse.functions.money import TOTAL
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake, Star
 from tillhouse.operators.screening import with_defaults
-from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES, SNOW_PRODUCT
+from tillhouse.sources.derived import drop_derived
+from tillhouse.sources.tables import (
+    DIM_CALENDAR,
+    DIM_PRODUCT,
+    DIM_STORE,
+    FACT_SALES,
+    SNOW_PRODUCT,
+    STAR_TABLES,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -55,6 +63,7 @@ def snowflake_to_star(
     store name and region name.
     """
     snowflake, warehouse = Snowflake.read(spark, data_dir), Warehouse(spark, output_dir)
+    drop_derived(warehouse, STAR_TABLES)
     facts = warehouse.write(FACT_SALES.name, _facts(snowflake))
     warehouse.write_all(
         {

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.money import net_amount
 from tillhouse.jobs import job
-from tillhouse.operators.changes import merge_changes
-from tillhouse.operators.joins import flag_known, look_up, measured
+from tillhouse.operators.changes import (
+    apply_winners,
+    is_usable,
+    latest_changes,
+    merge_changes,
+    sale_versions,
+    vet_winners,
+)
+from tillhouse.operators.joins import flag_known, look_up, measured, union_all
 from tillhouse.operators.screening import with_defaults
-from tillhouse.sources.readers import literal_rows, read_table
+from tillhouse.plans.loading.extracts import quarantine_name
+from tillhouse.sources.readers import literal_rows, read_table, table_reader
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AMOUNT, DIM_PRODUCT, FACT_SALES, SALE_CHANGES
 from tillhouse.sources.warehouse import Warehouse
 
+SALE_HISTORY = "fact_sales_history"
 NO_PRODUCT_ID = -1
 PRODUCT_NAMES = ("product_name", "category_name", "subcategory_name", "brand_name")
 
@@ -50,6 +59,34 @@ def merge_sale_changes(
     return warehouse.write(FACT_SALES.name, merge_changes(facts, changes))
 
 
+def merge_sound_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply each sale's latest change to the warehouse's star, unless its row breaks a rule.
+
+    Such a change is quarantined with the rule, and no earlier one stands in for it. Changes
+    without a sale or of an unknown kind are quarantined as ``unusable``.
+    """
+    table = table_reader(warehouse.spark, warehouse.folder)
+    winners = materialize(vet_winners(latest_changes(changes), table))
+    broken = look_up(changes, winners.select("change_id", "reason").dropna())
+    unusable = changes.where(~is_usable().eqNullSafe(True)).withColumn("reason", F.lit("unusable"))
+    warehouse.write(quarantine_name(SALE_CHANGES), union_all([broken, unusable]).distinct())
+    sound = winners.where(F.isnull("reason"))
+    warehouse.write(FACT_SALES.name, apply_winners(table(FACT_SALES), sound))
+
+
+@job
+def sale_version_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of every sale with the time in which it was valid.
+
+    The facts are the first versions, and each insert or update makes another. The stored table is
+    read as of any moment with ``operators.changes.facts_as_of``.
+    """
+    facts, changes = (read_table(spark, data_dir, table) for table in (FACT_SALES, SALE_CHANGES))
+    return Warehouse(spark, output_dir).write(SALE_HISTORY, sale_versions(facts, changes))
+
+
 @job
 def add_missing_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -13,8 +13,8 @@ from tillhouse.jobs import job
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.operators.profiling import count_rows
 from tillhouse.operators.screening import EXTRA_COPY, accepted_rows, rejected_rows
-from tillhouse.plans.summaries.definitions import SUMMARY_NAMES
 from tillhouse.session import concurrently
+from tillhouse.sources.derived import drop_derived
 from tillhouse.sources.readers import read_table, read_tables
 from tillhouse.sources.schema import Table
 from tillhouse.sources.tables import SNOWFLAKE_TABLES, STAR_TABLES
@@ -27,11 +27,10 @@ def quarantine_name(table: Table) -> str:
     return f"{table.name}_rejected"
 
 
-def recreate_tables(
-    warehouse: Warehouse, tables: Sequence[Table], derived: Sequence[str] = ()
-) -> None:
+def recreate_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
     """Drop tables and what is derived from them, dependents first, and declare them afresh."""
-    warehouse.drop(*reversed([*(table.name for table in tables), *derived]))
+    drop_derived(warehouse, tables)
+    warehouse.drop(*(table.name for table in reversed(tables)))
     for table in tables:
         warehouse.create(table)
 
@@ -77,12 +76,12 @@ def load_outcomes(warehouse: Warehouse, table: Table) -> DataFrame:
 
 @job
 def star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the star's tables and reload them, dropping the summaries of the old contents.
+    """Create the star's tables and reload them, dropping all that came from the old contents.
 
     Returns the outcome of each distinct input row: ``loaded``, or the rule that it broke.
     """
     warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
-    recreate_tables(warehouse, STAR_TABLES, SUMMARY_NAMES)
+    recreate_tables(warehouse, STAR_TABLES)
     load_tables(warehouse, data_dir, STAR_TABLES)
     return union_all(load_outcomes(warehouse, table) for table in STAR_TABLES)
 

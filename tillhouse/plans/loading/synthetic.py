@@ -14,6 +14,7 @@ from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.plans.loading.extracts import report_row_counts
 from tillhouse.sources import generators, tables
+from tillhouse.sources.derived import drop_derived
 from tillhouse.sources.generators import SNOWFLAKE_SEED, STAR_SEED, START_DATE
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.schema import Table
@@ -37,6 +38,7 @@ def generate_star(
         tables.DIM_STORE.name: generators.store_dim(spark, stores),
         tables.FACT_SALES.name: generators.fact_sales(spark, facts, days, products, stores, seed),
     }
+    drop_derived(warehouse, tables.STAR_TABLES)
     report_row_counts(warehouse.write_all(generated))
 
 
@@ -58,6 +60,7 @@ def generate_snowflake(
         tables.SNOW_PRODUCT.name: generators.priced_products(spark, products, seed),
         tables.SNOW_SALE.name: generators.sales(spark, sales, stores, products, days, start, seed),
     }
+    drop_derived(warehouse, tables.SNOWFLAKE_TABLES)
     report_row_counts(warehouse.write_all(generated))
 
 
@@ -88,47 +91,6 @@ def gen_store_dim(spark: SparkSession, data_dir: str, *, size: int | None = None
     return generators.store_dim(spark, _size_like(spark, data_dir, tables.DIM_STORE, size))
 
 
-@job
-def gen_fact_sales(
-    spark: SparkSession, data_dir: str, *, size: int | None = None, seed: int = STAR_SEED
-) -> DataFrame:
-    """Generate star facts with uniform keys, quantity, price and discount, without storing them."""
-    size = _size_like(spark, data_dir, tables.FACT_SALES, size)
-    return generators.fact_sales(spark, size, seed=seed)
-
-
-@job
-def gen_regions(spark: SparkSession, data_dir: str, *, size: int | None = None) -> DataFrame:
-    """Generate the snowflake's numbered regions."""
-    return generators.regions(spark, _size_like(spark, data_dir, tables.SNOW_REGION, size))
-
-
-@job
-def gen_region_stores(
-    spark: SparkSession, data_dir: str, *, size: int | None = None, per_region: int = 5
-) -> DataFrame:
-    """Generate the snowflake's stores, dealt to regions in consecutive blocks."""
-    size = _size_like(spark, data_dir, tables.SNOW_STORE, size)
-    return generators.region_stores(spark, size, per_region)
-
-
-@job
-def gen_priced_products(
-    spark: SparkSession, data_dir: str, *, size: int | None = None, seed: int = SNOWFLAKE_SEED
-) -> DataFrame:
-    """Generate the snowflake's products with repeatable list prices."""
-    size = _size_like(spark, data_dir, tables.SNOW_PRODUCT, size)
-    return generators.priced_products(spark, size, seed)
-
-
-@job
-def gen_sales(
-    spark: SparkSession, data_dir: str, *, size: int | None = None, seed: int = SNOWFLAKE_SEED
-) -> DataFrame:
-    """Generate snowflake sales with uniform store, product and quantity, without storing them."""
-    return generators.sales(spark, _size_like(spark, data_dir, tables.SNOW_SALE, size), seed=seed)
-
-
 @job
 def gen_star(
     spark: SparkSession,

@@ -19,7 +19,9 @@ from tillhouse.functions.sql import register_functions
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up
-from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_STORE
+from tillhouse.plans.layout.copies import copy_name
+from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_SALE, SNOW_STORE
+from tillhouse.sources.warehouse import Warehouse
 
 # The regions and the unit threshold that reports use unless told otherwise.
 CHOSEN_REGIONS = (1, 2, 3)
@@ -61,10 +63,22 @@ def region_subset_stats(
 
 @job
 def period_qty(
-    spark: SparkSession, data_dir: str, *, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = PERIOD_START,
+    end: date = PERIOD_END,
+    layout_dir: str | None = None,
 ) -> DataFrame:
-    """Total the units sold from ``start`` to before ``end``; null if there are none."""
-    snowflake = Snowflake.read(spark, data_dir).where(in_period(F.col("sale_date"), start, end))
+    """Total the units sold from ``start`` to before ``end``; null if there are none.
+
+    Given the ``layout_dir`` that ``layout_sorted`` wrote, the sales are read from its copy by date.
+    """
+    snowflake = Snowflake.read(spark, data_dir)
+    if layout_dir:
+        by_date = Warehouse(spark, layout_dir).read(copy_name(SNOW_SALE, "sale_date"))
+        snowflake = snowflake.over(by_date)
+    snowflake = snowflake.where(in_period(F.col("sale_date"), start, end))
     return snowflake.totals([], {"total_qty": F.sum("qty")})
 
 

@@ -8,12 +8,14 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.profiling import column_statistics
 from tillhouse.session import concurrently
 from tillhouse.sources.joblog import JobLog
 from tillhouse.sources.warehouse import Warehouse
@@ -50,6 +52,7 @@ class Summary:
         return warehouse.read(self.name).groupBy(*keys).agg(*sums)
 
 
+PREFIX = "summary_"
 YEAR_CATEGORY = Summary("summary_year_category", ("year_no", "category_name"))
 REGION_MONTH = Summary("summary_region_month", ("year_no", "month_no", "region_name"))
 BASE_SUMMARIES = (YEAR_CATEGORY, REGION_MONTH)
@@ -78,30 +81,40 @@ def category_beside_region(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def build_summaries(warehouse: Warehouse, star: Star) -> None:
-    """Store the three summaries, one after the other."""
-    for summary in BASE_SUMMARIES:
-        summary.refresh(warehouse, star)
-    warehouse.write(CATEGORY_REGION, category_beside_region(warehouse))
+def refresh_summary(warehouse: Warehouse, star: Star, name: str, log: JobLog) -> float:
+    """Recompute one of the ``SUMMARY_NAMES`` and return, and log, the seconds that it took.
 
-
-def refresh_summaries(warehouse: Warehouse, star: Star) -> dict[str, float]:
-    """Recompute all three summaries and return, and log, the seconds that each took.
-
-    The two base summaries are independent and run side by side. The joined one follows, from the
-    stored two. Each write replaces a whole table, so a stopped refresh is simply run again.
+    The joined summary is made from the stored two. The write replaces the whole table at once, so
+    a stopped refresh is simply run again.
     """
-    log = JobLog(warehouse, "refresh_summaries")
+    if name not in SUMMARY_NAMES:
+        raise ValueError(f"No summary is called {name}; there are {', '.join(SUMMARY_NAMES)}")
+    started = time.perf_counter()
+    base = {summary.name: summary for summary in BASE_SUMMARIES}.get(name)
+    warehouse.write(name, base.compute(star) if base else category_beside_region(warehouse))
+    seconds = time.perf_counter() - started
+    log.record(name, "succeeded", seconds)
+    return seconds
 
-    def store(name: str, rows: DataFrame) -> float:
-        started = time.perf_counter()
-        warehouse.write(name, rows)
-        seconds = time.perf_counter() - started
-        log.record(name, "succeeded", seconds)
-        return seconds
 
-    seconds = concurrently(
-        warehouse.spark, lambda summary: store(summary.name, summary.compute(star)), BASE_SUMMARIES
-    )
-    seconds.append(store(CATEGORY_REGION, category_beside_region(warehouse)))
-    return dict(zip(SUMMARY_NAMES, seconds, strict=True))
+def refresh_summaries(warehouse: Warehouse, star: Star) -> dict[str, float]:
+    """Refresh the two base summaries side by side, then the joined one; return their seconds."""
+    refresh = partial(refresh_summary, warehouse, star, log=JobLog(warehouse, "refresh_summaries"))
+    seconds = concurrently(warehouse.spark, refresh, [summary.name for summary in BASE_SUMMARIES])
+    return dict(zip(SUMMARY_NAMES, [*seconds, refresh(CATEGORY_REGION)], strict=True))
+
+
+def statistics_name(summary: str) -> str:
+    return f"{summary}_statistics"
+
+
+def renew_statistics(warehouse: Warehouse, name: str) -> DataFrame:
+    """Replace a stored summary's column statistics, which include the sum of each measure."""
+    rows = warehouse.read(name)
+    keys = {key for summary in BASE_SUMMARIES for key in summary.keys}
+    sums = rows.agg(*(total(column).alias(column) for column in rows.columns if column not in keys))
+    sums = F.broadcast(sums.unpivot([], None, "column_name", "column_sum"))
+    statistics = column_statistics({name.removeprefix(PREFIX): rows})
+    summed = statistics.join(sums, "column_name", "left").select(*statistics.columns, "column_sum")
+    renamed = summed.withColumnRenamed("table_name", "summary_name")
+    return warehouse.write(statistics_name(name), renamed)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +16,18 @@ from tillhouse.plans.star.reports import sales_measures
 from tillhouse.plans.summaries.definitions import (
     BASE_SUMMARIES,
     CATEGORY_REGION,
+    PREFIX,
     REGION_MONTH,
     YEAR_CATEGORY,
+    Summary,
     refresh_summaries,
+    refresh_summary,
+    renew_statistics,
+    summary_measures,
 )
 from tillhouse.session import concurrently
+from tillhouse.sources.joblog import JobLog
+from tillhouse.sources.tables import FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
 SALES_CUBE = "sales_cube"
@@ -31,6 +41,28 @@ GRAINS = {
     "region": (REGION_MONTH, ("region_name",)),
 }
 
+# The base summaries over only those facts whose day, product and store all exist. Answers from
+# either of them, and from such facts, have the same grand totals.
+COMPLETE_SUMMARIES = {
+    summary.name.removeprefix(PREFIX): replace(summary, name=f"{summary.name}_complete")
+    for summary in BASE_SUMMARIES
+}
+STANDING_REQUESTS = (
+    "year_no,category_name",
+    "year_no",
+    "month_no,region_name",
+    "category_name,region_name",
+    "quarter_no,country_name",
+)
+
+
+def _store_missing(
+    warehouse: Warehouse, summaries: Iterable[Summary], star: Callable[[], Star]
+) -> None:
+    """Store the summaries that the warehouse lacks. Otherwise the facts are not even listed."""
+    missing = [summary for summary in summaries if not warehouse.has(summary.name)]
+    concurrently(warehouse.spark, lambda summary: summary.refresh(warehouse, star()), missing)
+
 
 @job
 def summary_year_category(
@@ -61,6 +93,57 @@ def summary_category_region(
     return warehouse.read(CATEGORY_REGION)
 
 
+@job
+def refresh_one_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, name: str = "region_month"
+) -> DataFrame:
+    """Refresh ``year_category``, ``region_month`` or ``category_region`` alone, with statistics.
+
+    The other summaries stay as they are stored, and the seconds taken go to the job log. Returns
+    the summary's new column statistics.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    log = JobLog(warehouse, "refresh_one_summary")
+    refresh_summary(warehouse, Star.read(spark, data_dir), PREFIX + name, log)
+    return renew_statistics(warehouse, PREFIX + name)
+
+
+@job
+def answer_named_grain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    requests: Sequence[str] = STANDING_REQUESTS,
+) -> DataFrame:
+    """Total the sales by any dimension columns, each request a list with commas between them.
+
+    The ``source`` of an answer is the first stored summary that has all its columns, or else the
+    facts. Only facts whose day, product and store all exist count. A summary that ``output_dir``
+    lacks is stored first.
+    """
+    known = [name for field in FACT_SALES.foreign_keys for name in field.parent.columns]
+    grains = {request: list(dict.fromkeys(request.split(","))) for request in requests}
+    asked = {key for keys in grains.values() for key in keys}
+    if unknown := asked - set(known):
+        raise ValueError(f"No dimension has the columns {sorted(unknown)}")
+    warehouse = Warehouse(spark, output_dir)
+
+    def star() -> Star:
+        return replace(Star.read(spark, data_dir), complete=True)
+
+    def answer(keys: list[str]) -> DataFrame:
+        for source, summary in COMPLETE_SUMMARIES.items():
+            if set(keys) <= set(summary.keys):
+                return summary.answer(warehouse, keys).withColumn("source", F.lit(source))
+        return star().totals(keys, summary_measures()).withColumn("source", F.lit("facts"))
+
+    _store_missing(warehouse, COMPLETE_SUMMARIES.values(), star)
+    answers = (answer(keys).withColumn("grain", F.lit(grain)) for grain, keys in grains.items())
+    columns = (name for name in known if name in asked)
+    return union_all(answers).select("grain", *columns, "source", *summary_measures())
+
+
 @job
 def answer_from_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -70,9 +153,7 @@ def answer_from_summary(
     A summary that ``output_dir`` lacks is stored first. One that it has is used as it stands.
     """
     warehouse = Warehouse(spark, output_dir)
-    if missing := [summary for summary in BASE_SUMMARIES if not warehouse.has(summary.name)]:
-        star = Star.read(spark, data_dir)
-        concurrently(spark, lambda summary: summary.refresh(warehouse, star), missing)
+    _store_missing(warehouse, BASE_SUMMARIES, lambda: Star.read(spark, data_dir))
     return union_all(
         summary.answer(warehouse, keys)
         .withColumnRenamed(keys[-1], "member")

@@ -13,21 +13,18 @@ from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import named, union_all
 from tillhouse.operators.nesting import line_objects
-from tillhouse.operators.profiling import column_statistics
 from tillhouse.plans.loading.extracts import load_tables, recreate_tables
 from tillhouse.plans.nested.upkeep import nest_sales
-from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, nested_levels
+from tillhouse.plans.quality.profiles import store_nested_statistics
 from tillhouse.plans.snowflake.reports import CHOSEN_REGIONS, HIGH_VOLUME_UNITS, subset_measures
 from tillhouse.plans.workflows.steps import LoggedRun
 from tillhouse.session import concurrently
 from tillhouse.sources.readers import read_region_fields, read_tables
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import REGION_OBJECTS, SNOWFLAKE_TABLES
+from tillhouse.sources.tables import SNOWFLAKE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
-ROW_COUNTS = "row_counts"
 SHAPE_COMPARISON = "shape_comparison"
-DERIVED_TABLES = (REGION_OBJECTS.name, COLUMN_STATISTICS, ROW_COUNTS, SHAPE_COMPARISON)
 
 
 def compare_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +73,8 @@ def _answers(per_region: DataFrame, column: str) -> DataFrame:
 
 
 def _store_statistics(warehouse: Warehouse) -> None:
-    levels = nested_levels(warehouse.spark, warehouse.folder)
-    tables = read_tables(warehouse.spark, warehouse.folder, SNOWFLAKE_TABLES)
-    tables |= {f"{REGION_OBJECTS.name}.{level}": rows for level, rows in levels.items()}
-    statistics = warehouse.write(COLUMN_STATISTICS, column_statistics(tables))
-    warehouse.write(ROW_COUNTS, statistics.select("table_name", "row_count").distinct())
+    flat = read_tables(warehouse.spark, warehouse.folder, SNOWFLAKE_TABLES)
+    store_nested_statistics(warehouse, flat)
 
 
 def _store_comparison(warehouse: Warehouse) -> None:
@@ -101,7 +95,7 @@ def snowflake_nested_job(
     """
     warehouse, tables = Warehouse(spark, output_dir, apart_from=data_dir), SNOWFLAKE_TABLES
     with LoggedRun(warehouse, "snowflake_nested_job", keep_going=False) as run:
-        run.step("create_tables", lambda: recreate_tables(warehouse, tables, DERIVED_TABLES))
+        run.step("create_tables", lambda: recreate_tables(warehouse, tables))
         run.step("load", lambda: load_tables(warehouse, data_dir, tables))
         run.step("nest", lambda: nest_sales(spark, warehouse.folder, warehouse.folder))
         run.step("statistics", lambda: _store_statistics(warehouse))

@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import run_stamp
+from tillhouse.functions.money import rounded_mean
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.profiling import column_statistics
-from tillhouse.plans.layout.copies import copy_name, store_sorted
+from tillhouse.plans.layout.copies import store_sorted
 from tillhouse.plans.loading.extracts import load_tables, recreate_tables
-from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, VOLUME_REPORT, volume_check
-from tillhouse.plans.star.reports import sales_measures, sales_with_mean_price
-from tillhouse.plans.summaries.definitions import SUMMARY_NAMES, build_summaries
+from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, volume_check
+from tillhouse.plans.star.reports import sales_measures
+from tillhouse.plans.summaries.definitions import YEAR_CATEGORY, refresh_summaries
 from tillhouse.plans.workflows.steps import LoggedRun
 from tillhouse.sources.readers import read_tables
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 STAR_REPORTS = "star_reports"
-DERIVED_TABLES = (
-    COLUMN_STATISTICS,
-    VOLUME_REPORT,
-    copy_name(FACT_SALES, FACT_SALES.key),
-    *SUMMARY_NAMES,
-    STAR_REPORTS,
-)
-
-
-def stacked_reports(star: Star) -> DataFrame:
-    """The three standing reports in one table, with their keys as text."""
-    by_year = star.totals(["year_no", "category_name"], sales_measures())
-    by_region = sales_with_mean_price(star, ["region_name"])
-    by_quarter = star.totals(["quarter_no", "store_name"], sales_measures())
+
+
+def stacked_reports(warehouse: Warehouse) -> DataFrame:
+    """The three standing reports of a loaded star in one table, with their keys as text.
+
+    One is the stored summary. Every loaded fact has all its dimensions, so the other two can
+    share one pass over the facts.
+    """
+    by_year = warehouse.read(YEAR_CATEGORY.name).withColumnRenamed("total_amount", "sum_amount")
+    measures = sales_measures() | {"price_sum": F.sum("unit_price")}
+    star = Star.read(warehouse.spark, warehouse.folder)
+    cells = materialize(star.totals(["quarter_no", "store_name", "region_name"], measures))
+    sums = [F.sum(name).alias(name) for name in measures]
+    mean = rounded_mean("price_sum", "cnt_rows", 4).cast("decimal(16,4)")
+    by_region = cells.groupBy("region_name").agg(*sums).withColumn("avg_price", mean)
+    by_quarter = cells.groupBy("quarter_no", "store_name").agg(*sums)
     reports = {
         "year_category": (by_year, F.col("year_no"), F.col("category_name")),
         "region": (by_region, F.col("region_name"), F.lit("")),
@@ -56,8 +60,7 @@ def _store_look_up_copy(warehouse: Warehouse) -> None:
 
 
 def _store_reports(warehouse: Warehouse) -> None:
-    reports = stacked_reports(Star.read(warehouse.spark, warehouse.folder))
-    warehouse.write(STAR_REPORTS, reports.withColumns(run_stamp()))
+    warehouse.write(STAR_REPORTS, stacked_reports(warehouse).withColumns(run_stamp()))
 
 
 @job
@@ -73,15 +76,15 @@ def star_warehouse_job(
     warehouse = Warehouse(spark, output_dir, apart_from=data_dir)
     loaded = warehouse.folder
     with LoggedRun(warehouse, "star_warehouse_job", keep_going=True) as run:
-        run.step("create_tables", lambda: recreate_tables(warehouse, STAR_TABLES, DERIVED_TABLES))
+        run.step("create_tables", lambda: recreate_tables(warehouse, STAR_TABLES))
         run.step("load", lambda: load_tables(warehouse, data_dir, STAR_TABLES))
         run.side_by_side(
             {
                 "statistics": lambda: _store_statistics(warehouse),
                 "volumes": lambda: volume_check(spark, loaded, loaded),
                 "layout": lambda: _store_look_up_copy(warehouse),
-                "summaries": lambda: build_summaries(warehouse, Star.read(spark, loaded)),
-                "reports": lambda: _store_reports(warehouse),
+                "summaries": lambda: refresh_summaries(warehouse, Star.read(spark, loaded)),
             }
         )
+        run.step("reports", lambda: _store_reports(warehouse))
     return warehouse.read(STAR_REPORTS).drop(*run_stamp())

@@ -23,13 +23,13 @@ STAR_SEED = 42
 SNOWFLAKE_SEED = 137
 
 # The values through which generated dimension rows cycle.
-CATEGORIES = ("CATA", "CATB", "CATC", "CATD", "CATE")
 COUNTRIES = ("LV", "LT")
 STORE_TYPES = ("Hyper", "Mini", "Standard")
 
 # What stands before the number in each generated name. The snowflake's names are Latvian.
 PREFIXES = {
     "product_name": "Product_",
+    "category_name": "CAT",
     "subcategory_name": "SUB",
     "brand_name": "Brand_",
     "sku_code": "SKU",
@@ -84,7 +84,7 @@ def product_dim(spark: SparkSession, size: int = 25, seed: int = STAR_SEED) -> D
     return row_series(spark, size).select(
         row.alias("product_id"),
         _numbered("product_name", row, F.lit("_"), suffix),
-        _cycle(CATEGORIES, row - 1).alias("category_name"),
+        _numbered("category_name", F.char(ord("A") + (row - 1) % 5)),
         _numbered("subcategory_name", row % 4),
         _numbered("brand_name", row % 7),
         _numbered("sku_code", F.lpad(row.cast("string"), 6, "0")),
