@@ -30,6 +30,8 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class="post-body">{BODY}<div class="ad">{OTHER}</div>
         </div><div class="sidebar">{OTHER}</div></div><div class="site_footer">{OTHER}</div>""",
     "wrapped in a form": f"<form>{LINKS}<article>{BODY}</article><p>Imprint</p></form>",
+    "misnamed wrapper": f"""<div class="layout sidebar-right"><div class="content">{BODY}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
     "nameless": f"""<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
         <div>© 2024 Someone</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Someone | <a href=/>Contact</a></table>",
@@ -54,7 +56,8 @@ def test_held_out_pages_give_exactly_their_articles(spark, medium_dir, labeller)
         lines = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
         text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
-    assert rows_of(extract_main_text(read_corpus(spark, medium_dir, "pages"), labeller)) == sorted(expected)
+    pages = read_corpus(spark, medium_dir, "pages")
+    assert rows_of(extract_main_text(pages, labeller)) == sorted(expected)
 
 
 def test_unseen_layouts_give_the_article(spark, labeller):
@@ -64,10 +67,10 @@ def test_unseen_layouts_give_the_article(spark, labeller):
 
 def test_held_out_accuracy_on_random_layouts(spark, labeller):
     random, filler = Random(7), prose(0, 3_000).split()
-    articles = [
-        [prose(n, 7), *(prose(50 * n + k, random.randint(2, 120)) + "." for k in range(1, 2 + n % 9))]
-        for n in range(1, 201)
-    ]
+    articles = []
+    for n in range(1, 201):
+        paragraphs = (prose(50 * n + k, random.randint(2, 120)) + "." for k in range(1, 2 + n % 9))
+        articles.append([prose(n, 7), *paragraphs])
     texts = texts_of(spark, labeller, (Layout(random, filler).page(own) for own in articles))
     right = sum(len(b) for own, text in zip(articles, texts) for b in text.split("\n") if b in own)
     assert right > 0.95 * sum(len(block) for own in articles for block in own)
@@ -108,8 +111,11 @@ def test_training_needs_no_usable_page(spark, rows):
         ("<p hidden>a<p>b<svg><title>c</title><text>d</text></svg>", ["b"]),
         ("<![odd[ x ]]>a&#" + "9" * 5_000 + ";&#0000000065;", ["a�A"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ('<p>a &amp b<a href="/cut', ["a & b"]),
+        ("<p>a<!-- <p>cut", ["a"]),
+        ("<p>a" + "<a " * 100_000, ["a"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_blocks_of_malformed_markup(page, blocks):
     assert [block.text for block in split_blocks(page)] == blocks

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -55,6 +55,7 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as has-sidebar or tag-social describes an element and does not name it.
 MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TAG_START = re.compile("<[A-Za-z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -70,6 +71,8 @@ class Element:
     block_level: int = 0
     # Numbers of the innermost block element and of the two around it.
     lineage: tuple[int, int, int] = (0, 0, 0)
+    # Number of the element at which the zone began.
+    zone_root: int = 0
 
 
 @dataclass(slots=True)
@@ -82,12 +85,26 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """Return the visible text of a page, decoded and with white space collapsed, block by block."""
-    reader = _BlockReader()
+    # A page may be cut off inside a tag or a comment, which the parser would then take for text.
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
+    html = html[: unfinished.start() if unfinished else None] + "<!-- -->"
     # Python refuses to convert a number of thousands of digits; eight are out of range already.
-    reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    html = OVERLONG_REFERENCE.sub(r"&#\1", html)
+    blocks = _BlockReader().read(html)
+    wrapper = _misnamed_wrapper(blocks)
+    return _BlockReader(wrapper).read(html) if wrapper else blocks
+
+
+def _misnamed_wrapper(blocks: list[Block]) -> int | None:
+    """Find furniture that holds most of a page without a marked article, and so must wrap it."""
+    if any(block.element.zone in (MAIN, ARTICLE) for block in blocks):
+        return None
+    sizes, counts = Counter(), Counter()
+    for block in blocks:
+        sizes[block.element.zone_root] += len(block.text) * (1 - block.link_share)
+        counts[block.element.zone_root] += block.element.zone == FURNITURE
+    most = 0.7 * sizes.total()
+    return next((root for root in sizes if sizes[root] > most and counts[root] > 2), None)
 
 
 def _zone(outer: int, tag: str, words: set[str]) -> int:
@@ -106,9 +123,12 @@ def _zone(outer: int, tag: str, words: set[str]) -> int:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    """Reads one page, ignoring the names of the element numbered ``wrapper``."""
+
+    def __init__(self, wrapper: int | None = None) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self._wrapper = wrapper
+        self._blocks: list[Block] = []
         self._open = [Element("")]
         self._levels: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
@@ -116,10 +136,16 @@ class _BlockReader(HTMLParser):
         self._elements = 0
         self._title = ""
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
         if is_block and not (self._open[-1].unseen and any(map(self._levels.get, UNSEEN_TAGS))):
-            self.end_block()
+            self._end_block()
             for ended in ("p", *ENDED_BY.get(tag, ())):
                 if self._innermost_block().tag == ended:
                     self._close(self._open[-1].block_level)
@@ -133,11 +159,11 @@ class _BlockReader(HTMLParser):
         if self._levels[tag]:
             level = self._levels[tag][-1]
             if tag in BLOCK_TAGS and not self._open[level].unseen:
-                self.end_block()
+                self._end_block()
             if tag in BLOCK_TAGS or tag in UNSEEN_TAGS or level > self._open[-1].block_level:
                 self._close(level)
         elif tag == "p":
-            self.end_block()
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -151,10 +177,10 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...>`` as browsers do. The inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(i)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             links = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, self._innermost_block(), links, text in self._title))
+            self._blocks.append(Block(text, self._innermost_block(), links, text in self._title))
         self._pieces, self._link_chars = [], 0
 
     def _innermost_block(self) -> Element:
@@ -176,12 +202,14 @@ class _BlockReader(HTMLParser):
         for word in words:
             path |= 1 << zlib.crc32(word.encode()) % PATH_BITS
         self._elements += 1
+        zone = outer.zone if self._elements == self._wrapper else _zone(outer.zone, tag, words)
         return Element(
             tag,
             path,
-            _zone(outer.zone, tag, words),
+            zone,
             unseen,
             outer.in_link or tag == "a" and "href" in attributes,
             len(self._open) if is_block else outer.block_level,
             (self._elements, *outer.lineage[:2]) if is_block else outer.lineage,
+            outer.zone_root if zone == outer.zone else self._elements,
         )
