@@ -7,7 +7,13 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, stored_rows, with_clashing_columns
 from tests.support import in_order
-from tillhouse.llm.packing import Limits, dot_product_packing, pack_documents, pack_examples
+from tillhouse.llm.packing import (
+    Limits,
+    dot_product_packing,
+    pack_conversations,
+    pack_documents,
+    pack_examples,
+)
 from tillhouse.llm.queries import packed_pieces
 from tillhouse.sources.readers import literal_rows
 
@@ -57,6 +63,27 @@ def test_odd_and_empty_tables_make_the_round_trip(at_scale, vocabulary, ids_of,
     assert in_order(restored) == in_order((row[0], ids_of(row[1])) for row in rows)
 
 
+def test_conversations_make_the_round_trip_with_their_loss_masks(
+    at_scale, small_dir, vocabulary, ids_of
+):
+    turns = stored_rows(small_dir, "conversations", ["conv_id", "turn", "role", "text"])
+    # Made-up turns without an id, a role or a text, one of them repeated.
+    turns += [(None, 1, None, "Hello"), *[(None, 2, "assistant", None)] * 2]
+    expected = defaultdict(list)
+    for conv_id, _, role, text in in_order(turns):
+        expected[conv_id] += [(token, role == "assistant") for token in ids_of(text)]
+
+    limits = Limits(tokens=600, segments=4, loss_tokens=300)
+    table = literal_rows(at_scale, turns, "conv_id bigint, turn bigint, role string, text string")
+    examples = pack_conversations(table, vocabulary, limits).collect()
+    assert_within(limits, examples)
+    assert all(example.loss_tokens == sum(example.loss_mask) for example in examples)
+    assert expected == {
+        own[0].conv_id: [p for e in own for p in zip(np.frombuffer(e.ids, "<u4"), e.loss_mask)]
+        for own in gapless(examples, "conv_id", "start")
+    }
+
+
 def test_all_three_limits_hold_near_the_lower_bound(spark):
     random, limits = np.random.default_rng(0), Limits(tokens=1_000, segments=6, loss_tokens=450)
     lengths = random.integers(10, 350, 1_500)

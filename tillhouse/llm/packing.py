@@ -12,12 +12,16 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import unpack_row, whole_row
 from tillhouse.llm.tokens import Vocabulary, count_pools, pool_of_piece, token_pieces
+from tillhouse.operators.ordering import running_totals
+from tillhouse.sources.scratch import materialize
+
+ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,49 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Lim
     return pack_examples(examples, count_pools(docs), limits)
 
 
+def pack_conversations(
+    turns: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), learner: str = "assistant"
+) -> DataFrame:
+    """Pack instruction data (``conv_id``, ``turn``, ``role``, ``text``).
+
+    A conversation is its turns in order, each closed by the end id, and is cut only where it
+    could exceed a limit. Each example has its ``ids`` and a ``loss_mask`` of one byte per token,
+    which is 1 in the turns of the ``learner``. A null id is one conversation and a null turn comes
+    first. Tied turns follow each other by role, and repeated rows all stay.
+    """
+    capacity = min(limits.tokens, limits.loss_tokens)
+    texts = turns.select(F.struct("conv_id", "turn", "role").alias("turn"), "text")
+    pieces = materialize(token_pieces(texts, vocabulary, capacity, key="turn"))
+    order, length = ["turn", "row_no", "start"], F.col("length")
+    placed = running_totals(pieces.select("*", "turn.conv_id"), ["conv_id"], order, {"end": length})
+
+    # A piece of a turn is no longer than an example, so it falls into at most two of them.
+    begin, end, start = F.col("end") - length, F.col("end"), F.col("start")
+    first, last = F.greatest(begin, start), F.least(end, start + capacity)
+    size, bears_loss = (last - first).cast("int"), F.col("turn.role").eqNullSafe(learner)
+    part = F.struct(
+        "end",
+        F.substring("ids", (first - begin) * ID_BYTES + 1, size * ID_BYTES).alias("ids"),
+        F.unhex(F.repeat(F.when(bears_loss, "01").otherwise("00"), size)).alias("loss_mask"),
+    )
+    parts = F.sort_array(F.collect_list(part))
+    starts = F.sequence(begin - begin % capacity, end - 1, F.lit(capacity))
+    examples = (
+        placed.withColumn("start", F.explode(starts))
+        .groupBy("conv_id", F.xxhash64("conv_id").alias("row_no"), "start")
+        .agg(
+            F.sum(size).alias("length"),
+            F.sum(size * bears_loss.cast("int")).alias("loss_tokens"),
+            *(_joined(parts[name]).alias(name) for name in ("ids", "loss_mask")),
+        )
+    )
+    return pack_examples(examples, count_pools(turns), limits).drop("row_no")
+
+
+def _joined(strings: Column) -> Column:
+    return F.aggregate(strings, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+
+
 def dot_product_packing(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack items, one per column; return each one's bin, and its offset in the first dimension."""
     if (demands > limits[:, None]).any() or (demands < 0).any():

@@ -48,7 +48,8 @@ def write_token_matrices(
         columns = _matrices(pieces, counts, np.full((len(counts), capacity), pad_id, id_type))
         return pa.table({"sequence_id": sequences} | columns)
 
-    pieces = token_pieces(docs, vocabulary, capacity, id_type)
+    texts = docs.select(docs["doc_id"].cast("long"), "text")
+    pieces = token_pieces(texts, vocabulary, capacity, id_type)
     pooled = pieces.withColumn("pool", pool_of_piece(pools)).groupBy("pool")
     writer = pooled.applyInArrow(pack, SEQUENCES).write.option("compression", "zstd")
     # Readers hold a row group at a time, and these rows are long.

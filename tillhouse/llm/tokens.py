@@ -101,7 +101,7 @@ def _byte_level_engine(definition: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut_evenly(totals: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cut_evenly(totals: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut rows of the given lengths every ``capacity`` ids; return rows, starts and lengths."""
     counts = -(-totals // capacity)
     rows, starts = np.repeat(np.arange(len(totals)), counts), ranges(0, counts) * capacity
@@ -109,11 +109,15 @@ def cut_evenly(totals: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
 
 
 def token_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int, id_type: str = "<u4"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int,
+    id_type: str = "<u4",
+    key: str = "doc_id",
 ) -> DataFrame:
     """Tokenize each whole text, add the end id, and cut the result every ``capacity`` ids.
 
-    A piece has ``doc_id``, ``row_no``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as
+    A piece has the ``key``, ``row_no``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as
     bytes. Every input row has a ``row_no`` of its own, which tells repeated rows and ids apart. A
     null or empty text is the end id alone.
     """
@@ -123,11 +127,11 @@ def token_pieces(
         for batch in small_batches(batches, "text", BATCH_BYTES):
             ids = [np.append(encode(text), end) for text in batch["text"].to_pylist()]
             totals = np.array([len(each) for each in ids])
-            rows, starts, lengths = cut_evenly(totals, capacity)
+            rows, starts, lengths = _cut_evenly(totals, capacity)
             flat = np.concatenate(ids).astype(id_type)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(rows),
+                    key: batch[key].take(rows),
                     "row_no": batch["row_no"].take(rows),
                     "start": starts,
                     "length": lengths,
@@ -136,12 +140,12 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
+    texts = docs.select(key, or_empty().alias("text"))
     # Sorted first, so that a retried task numbers its rows as the lost one did.
-    in_order = texts.sortWithinPartitions("doc_id", "text")
-    numbers = "doc_id bigint, row_no bigint, start bigint, length bigint, doc_tokens bigint"
+    in_order = texts.sortWithinPartitions(key, "text")
+    numbers = "row_no bigint, start bigint, length bigint, doc_tokens bigint"
     numbered = in_order.withColumn("row_no", F.monotonically_increasing_id())
-    return numbered.mapInArrow(tokenize, f"{numbers}, ids binary")
+    return numbered.mapInArrow(tokenize, f"{key} {texts.dtypes[0][1]}, {numbers}, ids binary")
 
 
 def count_pools(docs: DataFrame) -> int:
