@@ -115,25 +115,17 @@ class _Cutter:
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "content", BATCH_BYTES):
             owners = batch.select(["rank", "text_hash"])
+            is_repeat = owners.to_pandas().duplicated().to_numpy()
             data, offsets = byte_view(batch["content"])
-            begins = range(0, len(data) - self.window + 1, SLICE_BYTES)
-            if not begins:
-                continue
-            cuts = np.hstack([self._cut_slice(data, offsets, begin) for begin in begins])
-            repeated_row = owners.to_pandas().duplicated().to_numpy()
-            rows, starts, sizes, anchors = cuts[:, ~repeated_row[cuts[0]]]
-            owners = owners.take(rows)
-            fragments = binary_array(data[ranges(starts, sizes)], sizes)
-            spans = (starts - offsets[rows]) << 32 | sizes
-            # A fragment that an earlier document of this batch has too is removed for certain.
-            # It travels without its bytes, and to any task.
-            ranks = owners["rank"].to_numpy()
-            _, codes, earliest = _distinct(fragments, ranks)
-            settled = ranks > earliest[codes]
-            anchors[settled] = scramble((ranks ^ spans)[settled].view(np.uint64)).view(np.int64)
-            fragments = pc.if_else(settled, None, fragments)
-            columns = [*owners.columns, spans, anchors.astype(np.int32), fragments]
-            yield pa.record_batch(columns, ["rank", "text_hash", "span", "anchor", "fragment"])
+            begins = np.arange(0, len(data) - self.window + 1, SLICE_BYTES)
+            # Only a very long text makes more than one lot.
+            for first, count in zip(*runs(begins // (2 * BATCH_BYTES))):
+                lot = begins[first : first + count]
+                cuts = np.hstack([self._cut_slice(data, offsets, begin) for begin in lot])
+                rows, starts, sizes, anchors = cuts[:, ~is_repeat[cuts[0]]]
+                spans = (starts - offsets[rows]) << 32 | sizes
+                fragments = binary_array(data[ranges(starts, sizes)], sizes)
+                yield _settle_copies(owners.take(rows), spans, anchors, fragments)
 
     def _cut_slice(self, data: np.ndarray, offsets: np.ndarray, begin: int) -> np.ndarray:
         """Return row, start, size and anchor of the fragments whose windows start in a slice."""
@@ -160,6 +152,19 @@ class _Cutter:
         return np.stack([rows[run], starts, sizes, anchors])
 
 
+def _settle_copies(
+    owners: pa.RecordBatch, spans: np.ndarray, anchors: np.ndarray, fragments: pa.Array
+) -> pa.RecordBatch:
+    """Send on without its bytes, and to any task, a fragment that an earlier text here has too."""
+    ranks = owners["rank"].to_numpy()
+    _, codes, earliest = _distinct(fragments, ranks)
+    settled = ranks > earliest[codes]
+    anywhere = scramble((ranks ^ spans).view(np.uint64)).view(np.int64)
+    anchors = np.where(settled, anywhere, anchors).astype(np.int32)
+    columns = [*owners.columns, spans, anchors, pc.if_else(settled, None, fragments)]
+    return pa.record_batch(columns, ["rank", "text_hash", "span", "anchor", "fragment"])
+
+
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
     """For each window, the least hash of ``ANCHOR_BYTES`` consecutive bytes inside it."""
     golden_ratio = np.uint64(0x9E3779B97F4A7C15)
