@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -77,3 +79,21 @@ def write_documents(folder: Path, rows: Iterable[Sequence]) -> str:
 def stored_rows(folder: str, table: str = "documents", columns: Sequence[str] = ()) -> list[tuple]:
     content = pq.read_table(f"{folder}/{table}.parquet")
     return list(zip(*content.select(columns or ["doc_id", "text", "source"]).to_pydict().values()))
+
+
+def reshared_targets(rows: list[tuple]) -> tuple[dict, dict]:
+    """Each source's size and its target in a mix, found by capping and sharing out in turn."""
+    sizes = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len(words_in(text))
+    weights = {name: weight for (name,), weight in zip(in_order(zip(sizes)), cycle([5, 2, 1]))}
+    full = {}
+    while True:
+        left = sum(sizes.values()) - sum(full.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        over = [name for name in shares if shares[name] > 3 * sizes[name]]
+        if not over:
+            return sizes, full | shares
+        for name in over:
+            full[name] = 3 * sizes[name]
+            del weights[name]

@@ -32,7 +32,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
             for member in (merged := classes[one] | classes[other]):
                 classes[member] = merged
     ids = (in_order(rows[member][:1] for member in members)[0][0] for members in classes)
-    return in_order((row[0], class_id, links[n]) for n, (row, class_id) in enumerate(zip(rows, ids)))
+    return in_order((rows[n][0], class_id, links[n]) for n, class_id in enumerate(ids))
 
 
 def family(seed: int, count: int) -> list[tuple]:
@@ -52,8 +52,8 @@ def test_the_query_equals_brute_force(spark, medium_dir):
 
 def test_the_threshold_is_inclusive_and_classes_are_chains(spark):
     words = prose(1, 200).split()
-    rows = [(doc_id, " ".join(words[: ngrams + 4])) for doc_id, ngrams in enumerate([100, 80, 64, 51])]
-    assert rows_of(jaccard_join(documents(spark, rows))) == [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)]
+    docs = documents(spark, enumerate(" ".join(words[: size + 4]) for size in (100, 80, 64, 51)))
+    assert rows_of(jaccard_join(docs)) == [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)]
 
 
 def test_a_large_family_is_verified_in_bounded_cells_and_loses_no_link(at_scale, monkeypatch):
@@ -103,6 +103,7 @@ def test_equal_ngrams_hash_alike_wherever_they_stand():
 def test_banding_reaches_its_recall_at_the_threshold(recall):
     banding, pairs = Banding.for_recall(0.8, recall), 4_000
     pool = np.random.default_rng(0).integers(0, 2**64, (pairs, 100), np.uint64)
-    one, other = (banding.buckets(s.ravel(), np.full(pairs, 90)) for s in (pool[:, :90], pool[:, 10:]))
+    sides = pool[:, :90], pool[:, 10:]
+    one, other = (banding.buckets(sets.ravel(), np.full(pairs, 90)) for sets in sides)
     assert banding.recall(0.8) >= recall
     assert (one == other).any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.015)

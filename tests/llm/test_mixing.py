@@ -1,5 +1,4 @@
-from collections import Counter, defaultdict
-from itertools import cycle
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +7,7 @@ from tests.llm.support import (
     CLASHING,
     documents,
     odd_rows,
+    reshared_targets,
     stored_rows,
     with_clashing_columns,
     words_in,
@@ -17,23 +17,6 @@ from tillhouse.llm.mixing import LANDING_UNITS, apply_mix, fly, land, plan_mix
 from tillhouse.llm.queries import source_mix
 
 
-def reshared_targets(rows: list[tuple]) -> tuple[dict, dict]:
-    sizes = defaultdict(int)
-    for _, text, source in rows:
-        sizes[source] += len(words_in(text))
-    weights = {name: weight for (name,), weight in zip(in_order(zip(sizes)), cycle([5, 2, 1]))}
-    full = {}
-    while True:
-        left = sum(sizes.values()) - sum(full.values())
-        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
-        over = [name for name in shares if shares[name] > 3 * sizes[name]]
-        if not over:
-            return sizes, full | shares
-        for name in over:
-            full[name] = 3 * sizes[name]
-            del weights[name]
-
-
 def skewed_corpus() -> list[tuple]:
     """A hot source, two that reach their caps one after the other, one without words, and null."""
     counts = {"B": 8, "a": 900, "b": 200, "c": 120, "é": 150, None: 100}

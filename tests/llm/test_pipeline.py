@@ -8,8 +8,8 @@ from tests.llm.support import (
     documents,
     odd_rows,
     prose,
+    reshared_targets,
     with_clashing_columns,
-    words_in,
     write_documents,
 )
 from tillhouse.sources.scratch import materialize
@@ -17,9 +17,10 @@ from tillhouse.sources.scratch import materialize
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, ids_of):
     clean = {100 + n: prose(100 + n, 100 + n) for n in range(60)}
-    rows = [(doc_id, f"{text}\nShare this page", "xyz"[doc_id % 3]) for doc_id, text in clean.items()]
+    rows = [(n, f"{text}\nShare this page", "xyz"[n % 3]) for n, text in clean.items()]
     rows += [(200, clean[100], "x"), (201, clean[101] + " and more", "x"), (202, "spam " * 99, "y")]
-    docs = with_clashing_columns(documents(spark, rows + odd_rows())).selectExpr("*", "0L AS n_chars")
+    docs = with_clashing_columns(documents(spark, rows + odd_rows()))
+    docs = docs.selectExpr("*", "0L AS n_chars")
     columns, outputs = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -36,10 +37,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, ids_of):
     assert ids(judged) - ids(distinct) == Counter([100, 5, None])
     assert ids(distinct) - ids(unlike) == Counter([201])
 
-    # One text outweighs all others, so that every other source is taken as often as it may be.
-    others = [row for row in unlike if row.source != "a"]
-    assert Counter(row for row in mixed if row.source != "a") == Counter(others * 3)
-    assert sum(len(words_in(row.text)) for row in others) * 3 < 30_000
+    _, targets = reshared_targets([row[:3] for row in unlike])
+    taken, _ = reshared_targets([row[:3] for row in mixed])
+    # Source a is nearly all one text, which is taken whole or not at all.
+    assert taken.pop("a") == pytest.approx(targets.pop("a"), abs=15_100)
+    assert taken == pytest.approx(targets, rel=0.02)
+    assert set(mixed) <= set(unlike)
 
     packed = Counter()
     for piece in pieces:

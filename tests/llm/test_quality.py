@@ -19,7 +19,8 @@ BOILERPLATE = prose(99, 60)
 def site() -> list[tuple]:
     """A host whose pages share a footer in several spellings, and another host that quotes it."""
     footers = ("Page {} of our  SITE", "\tpage {} of our site ")
-    pages = [(n, f"{prose(n)}\n\n{footers[n % 2].format(n)}\n{BOILERPLATE}", "a") for n in range(11)]
+    texts = (f"{prose(n)}\n\n{footers[n % 2].format(n)}\n{BOILERPLATE}" for n in range(11))
+    pages = [(n, text, "a") for n, text in enumerate(texts)]
     return [*pages, (20, f"hello\n{BOILERPLATE}", "a"), (21, f"hello\n{BOILERPLATE}", "b")]
 
 
@@ -39,7 +40,8 @@ def test_odd_and_empty_tables_match_the_sql(at_scale, in_dir, rows):
 
 def test_statistics_of_hand_worked_texts(spark):
     texts = ["a b c d\n \na b c d\n \n<é> x y", "a a a a", "a b a", None]
-    assert rows_of(judge_quality(documents(spark, enumerate(texts))).select("doc_id", *STATISTICS)) == [
+    judged = judge_quality(documents(spark, enumerate(texts)))
+    assert rows_of(judged.select("doc_id", *STATISTICS)) == [
         (0, 10, 14, 2, 1, 8),
         (1, 4, 4, 0, 0, 4),
         (2, 3, 3, 0, 0, 0),

@@ -26,7 +26,8 @@ SECRETS = [
     "token=secret: abcdefghij PASSWD' :  'a+b/c_d.e=f-g",
     f"AKIA{'A1' * 6} AKIA{'B' * 11} akia{'C' * 16} {HEX[1:]} x{HEX}{HEX}",
     f"ghp_{'a' * 36} xoxb-1234567890-z sk_live_{'Z' * 16} AIza{'x' * 35}",
-    f"-----BEGIN RSA PRIVATE KEY-----\nBearer eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 9} db://me:madeup@host",
+    "-----BEGIN RSA PRIVATE KEY-----\nnot a key\n",
+    f"Bearer eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 9} db://me:madeup@host",
     "password=notarealone " * 3_000,
 ]
 
@@ -68,7 +69,8 @@ def test_an_empty_table_has_no_secrets(spark, in_dir):
 def test_spans_count_code_points_and_a_stored_index_finds_the_same(spark):
     docs = with_clashing_columns(documents(spark, enumerate(SECRETS[:2])))
     for index in (None, trigram_index(docs)):
-        assert rows_of(find_secrets(docs, index=index).select("key.doc_id", "kind", "start", "end")) == [
+        found = find_secrets(docs, index=index)
+        assert rows_of(found.select("key.doc_id", "kind", "start", "end")) == [
             (0, "assign", 2, 43),
             (0, "assign", 49, 65),
             (0, "hex", 11, 43),
@@ -77,7 +79,7 @@ def test_spans_count_code_points_and_a_stored_index_finds_the_same(spark):
 
 
 def test_only_candidates_are_verified(spark, monkeypatch):
-    monkeypatch.setattr(secret_scan, "_verify", lambda suspects, _: suspects.select("doc_id", "kind"))
+    monkeypatch.setattr(secret_scan, "_verify", lambda rows, _: rows.select("doc_id", "kind"))
     docs = documents(spark, enumerate(["taking", "taking a kia", "a token", HEX]))
     assert rows_of(find_secrets(docs)) == [(1, "access"), (2, "assign"), (3, "hex")]
 

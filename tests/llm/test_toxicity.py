@@ -69,7 +69,7 @@ def test_held_out_accuracy_and_that_those_labels_are_not_seen(spark, medium_dir,
     assert all(row.held_out == is_held_out(row.doc_id) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     for label, least in ((1, 0.85), (0, 0.95)):
-        guesses = [row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        guesses = [r.predicted for r in scores if r.held_out and labels.get(r.doc_id) == label]
         assert guesses.count(label) >= least * len(guesses)
 
 

@@ -150,12 +150,14 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     """Decide all but ``LANDING_UNITS`` chances, keeping both totals and every expectation.
 
     Two constraints leave three units one direction to move in. Many such triples move at once,
-    each until one of its units is decided.
+    each until one of its units is decided. That tends to leave the largest and the smallest units,
+    so the first few sit the flight out and give the landing some ordinary sizes to work with.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero(chances % 1)) > LANDING_UNITS:
-        moves = min(len(undecided) // 3, len(undecided) - LANDING_UNITS)
-        triples = random.permutation(undecided)[: 3 * moves].reshape(3, -1)
+        movable = undecided[LANDING_UNITS // 2 :]
+        moves = min(len(movable) // 3, len(undecided) - LANDING_UNITS)
+        triples = random.permutation(movable)[: 3 * moves].reshape(3, -1)
         start, size = chances[triples], sizes[triples]
         direction = np.roll(size, 1, axis=0) - np.roll(size, -1, axis=0)
         direction[:, ~direction.any(axis=0)] = [[1], [-1], [0]]
