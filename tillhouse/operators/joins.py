@@ -90,9 +90,10 @@ def totals_by(
     """
     rows, aggregates = facts, named(measures)
     for position, dimension in enumerate(dimensions):
-        if not fits_broadcast(dimension):
+        is_small = fits_broadcast(dimension)
+        if not is_small:
             needed = {*keys, *(pending.columns[0] for pending in dimensions[position:])}
             rows = rows.groupBy(*(name for name in rows.columns if name in needed)).agg(*aggregates)
             aggregates = [F.sum(name).alias(name) for name in measures]
-        rows = look_up(rows, dimension)
+        rows = rows.join(F.broadcast(dimension) if is_small else dimension, dimension.columns[0])
     return rows.groupBy(*keys).agg(*aggregates)

@@ -217,11 +217,14 @@ class Warehouse:
 
 
 def _write_files(rows: DataFrame, path: str, partition_by: str | None) -> None:
+    # The version's note marks a write as finished, so Spark's own marker file is saved.
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    if any(isinstance(field.dataType, ArrayType) for field in rows.schema):
+        options |= NESTED_OPTIONS
     if partition_by:
         # Rebalancing gives a small partition one file and shares a hot one between many tasks.
         with on_every_core(rows.sparkSession):
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    elif any(isinstance(field.dataType, ArrayType) for field in rows.schema):
-        rows.write.options(**NESTED_OPTIONS).parquet(path)
+            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            writer.options(**options).parquet(path)
     else:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
