@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -43,18 +43,19 @@ def _describe(command: argparse.ArgumentParser, function: Job) -> None:
     command.set_defaults(function=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillhouse", description="Sales warehouse jobs for PySpark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """Offer the given jobs as commands, by default all those of the warehouse."""
+    parser = argparse.ArgumentParser("tillhouse", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, function in (all_jobs() | {"sql": run_sql}).items():
+    for name, function in (jobs or all_jobs() | {"sql": run_sql}).items():
         text = inspect.getdoc(function)
         _describe(commands.add_parser(name, help=text.splitlines()[0], description=text), function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. A failure ends the process with a traceback and a non-zero status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     function, cores, show, save = map(options.pop, ("function", "local_cores", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
