@@ -96,7 +96,7 @@ def test_odd_pages(spark, labeller):
 @pytest.mark.parametrize("rows", [[], [(None, None, None), (1, "u", "")]], ids=["empty", "blank"])
 def test_training_needs_no_usable_page(spark, rows):
     pages = literal_rows(spark, rows, PAGES)
-    texts = extract_main_text(pages, fit_labeller(pages, layouts=30, steps=3))
+    texts = extract_main_text(pages, fit_labeller(pages))
     assert [row.text for row in texts.collect()] == [""] * len(rows)
 
 

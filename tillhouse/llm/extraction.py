@@ -10,7 +10,7 @@ articles are also set in made-up layouts. Applying it is one pass without a shuf
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import cycle, islice
 from random import Random
@@ -31,27 +31,28 @@ from tillhouse.llm.page_layouts import NOTICES, Layout
 Page = Sequence[Block]
 
 WORD_BUCKETS = 32
-WIDTH = 24
+SHAPE_FEATURES = 20
+WIDTH = 32
 BATCH_PAGES = 24
 BATCH_BYTES = 1 << 20
 LEAF_KINDS = dict.fromkeys(HEADINGS, 1) | {"h1": 2, "p": 3, "div": 4, "li": 5}
 
 
-def fit_labeller(
-    pages: DataFrame,
-    max_pages: int = 300,
-    max_page_bytes: int = 300_000,
-    layouts: int = 1_200,
-    steps: int = 400,
-    seed: int = 0,
+def fit_labeller(pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 300_000) -> BiLstm:
+    """Train on a sample of at most ``max_pages`` pages, without those over ``max_page_bytes``."""
+    sample = bounded_sample(pages.select("page_id", "url", "html"), max_pages, "page_id", "url")
+    htmls = sample.where(F.octet_length("html") <= max_page_bytes).toArrow()["html"].to_pylist()
+    return train_labeller(sorted(htmls))
+
+
+def train_labeller(
+    htmls: Sequence[str], layouts: int = 2_500, steps: int = 600, seed: int = 0
 ) -> BiLstm:
-    """Train on at most ``max_pages`` pages of at most ``max_page_bytes``, and on ``layouts``.
+    """Train on some pages, and on their articles in a number of made-up ``layouts``.
 
-    Where no sampled page has a paragraph, as in an empty table, the layouts hold stock phrases.
+    Where no page has a paragraph, as in an empty table, the layouts hold stock phrases.
     """
-    sample = bounded_sample(pages.select("page_id", "url", "html"), max_pages, "page_id", "url")
-    htmls = sample.where(F.octet_length("html") <= max_page_bytes).toArrow()["html"].to_pylist()
-    real = [split_blocks(html) for html in sorted(htmls)]
+    real = [split_blocks(html) for html in htmls]
     examples = [(page, _labels_from_markup(page)) for page in real]
     examples += islice(_made_up_examples(examples.copy(), Random(seed)), layouts)
 
@@ -111,20 +112,25 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
         words / counts[:, None],
         2 * np.eye(len(ZONES))[[block.element.zone for block in blocks]],
         np.eye(6)[[LEAF_KINDS.get(block.element.tag, 0) for block in blocks]],
-        np.array([shape for page in pages for shape in _shapes(page)]).reshape(-1, 12),
+        np.array([shape for page in pages for shape in _shapes(page)]).reshape(-1, SHAPE_FEATURES),
     ]
     return np.hstack(parts, dtype=np.float32)
 
 
 def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
     """Describe each block's size, its links, and where in the tree it hangs."""
-    prose = Counter()
+    prose, lookalikes = Counter(), defaultdict(set)
     for block in page:
-        for holder in {0, *block.element.lineage[1:]}:
+        _, parent, grandparent = block.element.lineage
+        lookalikes[grandparent, block.element.path].add(parent)
+        for holder in {0, parent, grandparent}:
             prose[holder] += len(block.text) * (1 - block.link_share) + 1
     siblings = Counter(block.element.lineage[1] for block in page)
-    for before, block in zip([*page[:1], *page], page):
+    headlined = {block.element.lineage[1] for block in page if block.element.tag == "h1"}
+    seen, level_before = set(), 0
+    for block in page:
         _, parent, grandparent = block.element.lineage
+        closed, opened = (n - block.common_level for n in (level_before, block.element.block_level))
         yield (
             1.0,
             math.log(len(block.text)) / 2 - 2,
@@ -132,13 +138,15 @@ def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
             block.in_title,
             block.text[-1] in ".!?",
             "©" in block.text,
-            parent == before.element.lineage[1],
-            grandparent == before.element.lineage[2],
-            math.tanh((block.element.block_level - before.element.block_level) / 2),
+            *(levels > least for levels in (closed, opened) for least in (0, 1, 2)),
+            *(holder in known for holder in (parent, grandparent) for known in (seen, headlined)),
             1 / siblings[parent],
+            1 / len(lookalikes[grandparent, block.element.path]),
             prose[parent] / prose[0],
             prose[grandparent] / prose[0],
         )
+        seen.add(parent)
+        level_before = block.element.block_level
 
 
 def _labels_from_markup(page: Page) -> list[float]:
@@ -163,6 +171,6 @@ def _made_up_examples(
     articles = list(filter(None, marked)) or list(filter(None, paragraphs)) or [list(NOTICES)]
     filler = [word for article in articles for word in " ".join(article).split()[:200]]
     for article in cycle(articles):
-        excerpt = article[: random.randint(2, 24)]
+        excerpt = article[random.random() < 0.3 : random.randint(2, 24)] or article
         page = split_blocks(Layout(random, filler).page(excerpt))
         yield page, [float(block.text in excerpt) for block in page]

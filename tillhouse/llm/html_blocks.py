@@ -77,10 +77,13 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
+    """A run of text. ``common_level`` is how deep its path agrees with that of the block before."""
+
     text: str
     element: Element
     link_share: float
     in_title: bool
+    common_level: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -133,6 +136,7 @@ class _BlockReader(HTMLParser):
         self._levels: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._common_level = 0
         self._elements = 0
         self._title = ""
 
@@ -179,8 +183,9 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            links = min(1.0, self._link_chars / len(text))
-            self._blocks.append(Block(text, self._innermost_block(), links, text in self._title))
+            holder, links = self._innermost_block(), min(1.0, self._link_chars / len(text))
+            self._blocks.append(Block(text, holder, links, text in self._title, self._common_level))
+            self._common_level = holder.block_level
         self._pieces, self._link_chars = [], 0
 
     def _innermost_block(self) -> Element:
@@ -189,6 +194,7 @@ class _BlockReader(HTMLParser):
     def _close(self, level: int) -> None:
         while len(self._open) > level:
             self._levels[self._open.pop().tag].pop()
+        self._common_level = min(self._common_level, level - 1)
 
     def _describe(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> Element:
         outer, words = self._open[-1], {tag}

@@ -40,8 +40,10 @@ class Layout:
         columns = [before, middle, after]
         if self._chance(0.15):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        elif self._chance(0.4):
+            columns = [self._part("", "page", "".join(columns))]
         bottom = self._some([self._footer], 0.9) + self._some([self._notice], 0.2)
-        title = escape(article[0]) if self._chance(0.7) else self._words(2, 6)
+        title = escape(article[0][:100]) if self._chance(0.7) else self._words(2, 6)
         return f"<html><title>{title}</title><body>{top}{''.join(columns)}{bottom}</body></html>"
 
     def _chance(self, share: float) -> bool:
@@ -77,7 +79,7 @@ class Layout:
     def _article(self, texts: Sequence[str]) -> str:
         blocks = [self._block(text, place == 0) for place, text in enumerate(texts)]
         for intruder in (self._advert, self._related, self._form):
-            if self._named_share == 1 and self._chance(0.3):
+            if self._chance(0.3 if self._named_share == 1 else 0.12):
                 blocks.insert(self._random.randint(1, len(blocks)), intruder())
         if self._named_share == 1 and self._chance(0.2):
             blocks.append(self._comments())
@@ -124,18 +126,19 @@ class Layout:
         return self._part("aside", "sidebar", self._heading() + "".join(parts))
 
     def _comments(self) -> str:
-        signed, answerable = self._chance(0.7), self._chance(0.4)
-        thread = self._heading()
-        for _ in range(self._random.randint(1, 5)):
-            author = f"<div>{self._words(1, 4)}</div>" * signed
-            reply = '<a href="/">Reply</a>' * answerable
+        signature = self._random.choice(["", "", "<div>{}</div>", "<b>{}</b>", "<h4>{}</h4>"])
+        thread, reply = self._heading(), '<a href="/">Reply</a>' * self._chance(0.3)
+        for _ in range(self._random.randint(1, 6)):
+            author = signature.format(self._words(1, 4))
             thread += self._part("", "comment", author + self._sentences(3, 80) + reply)
         return self._part("", "comments", thread)
 
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 3)}</label><input>"
-        return self._part("form", "signup", self._sentences(4, 14) * self._chance(0.5) + fields)
+        form = f"<form>{self._sentences(4, 14) * self._chance(0.5)}{fields}</form>"
+        return self._part("", "signup", self._heading() + form) if self._chance(0.5) else form
 
     def _footer(self) -> str:
         text = "© " * self._chance(0.6) + self._words(3, 25)
-        return self._part("footer", "footer", self._links(3) * self._chance(0.5) + f"<p>{text}</p>")
+        parts = self._random.sample([self._links(3) * self._chance(0.5), f"<p>{text}</p>"], 2)
+        return self._part("footer", "footer", "".join(parts))
