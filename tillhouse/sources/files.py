@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +36,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Go through the matching paths from the last, fetching each only when it is asked for."""
+    file_system, location = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

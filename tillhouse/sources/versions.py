@@ -64,9 +64,8 @@ class Contents:
 
 def new_version(spark: SparkSession, root: str) -> str:
     """Give the path for a version later than any under ``root``, finished or not."""
-    taken = files.matching(spark, f"{root}/{VERSION_PREFIX}*")
-    last = max((int(path.rpartition("=")[2]) for path in taken), default=0)
-    return f"{root}/{VERSION_PREFIX}{last + 1:08d}"
+    newest = next(files.last_first(spark, f"{root}/{VERSION_PREFIX}*"), "0")
+    return f"{root}/{VERSION_PREFIX}{int(newest.rpartition('=')[2]) + 1:08d}"
 
 
 def make_current(spark: SparkSession, version_path: str, contents: Contents | None) -> None:
@@ -84,8 +83,9 @@ def current_contents(
     spark: SparkSession, root: str, if_never_stored: Contents | None = None
 ) -> Contents | None:
     """Return what the newest finished version under ``root`` holds; None if it is dropped."""
-    for path in reversed(files.matching(spark, f"{root}/{VERSION_PREFIX}*/{NOTE_FILE}")):
-        if text := files.read_text(spark, path):
+    for version in files.last_first(spark, f"{root}/{VERSION_PREFIX}*"):
+        path = f"{version}/{NOTE_FILE}"
+        if files.exists(spark, path) and (text := files.read_text(spark, path)):
             note = json.loads(text)
             return note and Contents(root, **note | {"schema": StructType.fromJson(note["schema"])})
     return if_never_stored
