@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,3 +92,18 @@ def test_crowded_anchors_and_tiny_blocks_change_nothing(spark, monkeypatch):
     rows = patchwork(150)
     result = remove_repeats(documents(session, rows), window=23, passes=2, crowded_fragments=4)
     assert found(result) == brute_force(rows, 23)
+
+
+def test_copies_of_a_hot_fragment_are_passed_on_and_not_gathered():
+    produced = []
+
+    def batches():
+        for lot in range(10):
+            assert lot < 2 or sum(map(len, produced)) >= (lot - 1) * 10_000 - 1
+            ranks = np.arange(10_000) - 10_000 * lot
+            same = {"text_hash": 0, "span": 50, "anchor": 7, "fragment": b"x" * 50}
+            yield pa.record_batch({"rank": ranks} | {k: [v] * 10_000 for k, v in same.items()})
+
+    for spans in substring_dedup._search_blocks(batches(), 50):
+        produced.append(spans["rank"].to_numpy())
+    assert sorted(np.concatenate(produced)) == list(range(-89_999, 10_000))

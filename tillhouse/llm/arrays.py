@@ -61,16 +61,3 @@ def small_batches(
         starts, _ = runs(byte_view(batch[column])[1][:-1] // max_bytes)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Gather batches sorted by ``key`` into tables of about ``rows`` rows, splitting no key."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_group = runs(batch[key].to_numpy())[0][-1]
-        if last_group and sum(map(len, held)) + last_group >= rows:
-            yield pa.Table.from_batches([*held, batch[:last_group]])
-            held, batch = [], batch[last_group:]
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)

@@ -5,15 +5,16 @@ routed by its anchor: the least hash of any 16 bytes inside its window (a minimi
 suffixes mostly share an anchor and travel together as one fragment, which keeps the shuffle under
 four times the text. Each task sorts the suffixes of one bounded block of anchors after another.
 
-Two things keep anchors from running hot. Copies of a fragment are settled before the shuffle,
-and an anchor that a sample shows in very many different fragments is replaced by the hash of
-each whole window. Neither changes the result.
+Two things keep anchors from running hot. Copies of a fragment are settled as soon as they meet,
+before the shuffle and after it, and an anchor that a sample shows in very many different
+fragments is replaced by the hash of each whole window. Neither changes the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ from tillhouse.llm.arrays import (
     runs,
     scramble,
     small_batches,
-    whole_groups,
 )
 from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.suffix_array import TERMINATOR, suffix_array
@@ -50,6 +50,7 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A span is one number: its first byte in the high half and its size in the low half.
 SPANS = "rank bigint, text_hash int, span bigint"
+SPAN_COLUMNS = ["rank", "text_hash", "span"]
 FRAGMENTS = f"{SPANS}, anchor int, fragment binary"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -76,11 +77,7 @@ def remove_repeats(
         or_empty().cast("binary").alias("content"),
     )
     crowded = _crowded_anchors(texts, window, crowded_fragments)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "anchor", BLOCK_FRAGMENTS):
-            yield from _repeated_spans(block, window).to_batches()
-
+    search = partial(_search_blocks, window=window)
     found = []
     with default_setting(docs.sparkSession, FREE_SHUFFLES, "true"):
         for pass_no in range(passes):
@@ -162,7 +159,7 @@ def _settle_copies(
     anywhere = scramble((ranks ^ spans).view(np.uint64)).view(np.int64)
     anchors = np.where(settled, anywhere, anchors).astype(np.int32)
     columns = [*owners.columns, spans, anchors, pc.if_else(settled, None, fragments)]
-    return pa.record_batch(columns, ["rank", "text_hash", "span", "anchor", "fragment"])
+    return pa.record_batch(columns, [*SPAN_COLUMNS, "anchor", "fragment"])
 
 
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
@@ -194,22 +191,45 @@ def _distinct(fragments: pa.Array, ranks: np.ndarray) -> tuple[pa.Array, np.ndar
     return encoded.dictionary, codes, earliest
 
 
+def _search_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Turn fragments, sorted by anchor, into the spans to remove."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) < BLOCK_FRAGMENTS:
+            continue
+        # The last anchor may go on. It waits for the next block, but without its later copies.
+        block = pa.Table.from_batches(held)
+        last_anchor = runs(block["anchor"].to_numpy())[0][-1]
+        settled, waiting = _split_off_copies(block[last_anchor:])
+        yield from settled.to_batches() + _repeated_spans(block[:last_anchor], window).to_batches()
+        held = waiting.to_batches()
+    if held:
+        yield from _repeated_spans(pa.Table.from_batches(held), window).to_batches()
+
+
+def _split_off_copies(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Return the spans of the fragments that an earlier text has too, and the other rows."""
+    settled = block.select(SPAN_COLUMNS).filter(block["fragment"].is_null())
+    block = block.drop_null()
+    ranks = block["rank"].to_numpy()
+    _, codes, earliest = _distinct(block["fragment"].combine_chunks(), ranks)
+    later = ranks > earliest[codes]
+    copies = block.select(SPAN_COLUMNS).filter(later)
+    return pa.concat_tables([settled, copies]), block.filter(~later)
+
+
 def _repeated_spans(block: pa.Table, window: int) -> pa.Table:
     """Find the spans to remove among all the fragments of some anchors."""
-    columns = ["rank", "text_hash", "span"]
-    settled = block.select(columns).filter(block["fragment"].is_null())
-    block = block.drop_null()
+    settled, block = _split_off_copies(block)
     ranks = block["rank"].to_numpy()
     fragments, codes, earliest = _distinct(block["fragment"].combine_chunks(), ranks)
-    later_copy = ranks > earliest[codes]
-
     counts, spans = _search_fragments(fragments, earliest, window)
-    shares = counts[codes] * ~later_copy
-    partly = block.select(columns).take(np.repeat(np.arange(len(block)), shares))
+    # A text may have one fragment in several places, and each place loses the same spans.
+    partly = block.select(SPAN_COLUMNS).take(np.repeat(np.arange(len(block)), counts[codes]))
     origins = partly["span"].to_numpy() >> 32 << 32
-    spans = origins + spans[ranges(offsets_of(counts)[codes], shares)]
-    partly = partly.set_column(2, partly.field(2), [spans])
-    return pa.concat_tables([settled, block.select(columns).filter(later_copy), partly])
+    spans = origins + spans[ranges(offsets_of(counts)[codes], counts[codes])]
+    return pa.concat_tables([settled, partly.set_column(2, partly.field(2), [spans])])
 
 
 def _search_fragments(
