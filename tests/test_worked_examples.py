@@ -85,6 +85,15 @@ def test_a_rejected_region_takes_its_stores_and_their_sales_along(spark, tables)
     ]
 
 
+def test_copies_conflicts_and_a_single_null_break_a_key(spark, star):
+    write_tables(star, snow_region=[(1, "a"), (1, "A"), (1, "a"), (_, "b"), (2, _)])
+    assert rows_of(checks.check_primary_key(spark, star)) == [
+        ("fact_sales", 1, 2, 1),
+        ("snow_region", 1, 3, 2),
+        ("snow_region", _, 1, 1),
+    ]
+
+
 def test_nulls_are_counted_in_required_columns_only(spark, star):
     counted = rows_of(checks.check_not_null(spark, star))
     assert len(counted) == 36 and ("snow_sale", "qty", 0, 0) in counted
