@@ -15,11 +15,12 @@ from tests.llm.support import (
     with_clashing_columns,
     words_in,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 from tillhouse.llm import jaccard_join as module
 from tillhouse.llm.jaccard_join import Similarity, drop_near_copies, jaccard_join
 from tillhouse.llm.minhash import Banding, ngram_hashes
 from tillhouse.llm.queries import near_copies
+from tillhouse.sources.scratch import materialize
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -60,14 +61,15 @@ def test_a_large_family_is_verified_in_bounded_cells_and_loses_no_link(at_scale,
     cell_sizes, verify = [], module._verify
 
     def watched(cells, similarity):
-        cell_sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
+        cell_sizes.extend(row[-1] for row in cells.groupBy("component", "cell").count().collect())
+        assert plan_of(verify(materialize(cells), similarity)).count(") Exchange") == 1
         return verify(cells, similarity)
 
     monkeypatch.setattr(module, "_verify", watched)
     rows = odd_rows() + family(1, 300) + family(2, 5)
-    result = jaccard_join(documents(at_scale, rows), Similarity(tile_ngrams=4_000))
+    result = jaccard_join(documents(at_scale, rows), Similarity(tile_ngrams=600))
     assert rows_of(result) == brute_force(rows)
-    assert max(cell_sizes) < 100
+    assert max(cell_sizes) < 30
 
 
 def test_one_unchanged_row_of_each_class_stays(spark):

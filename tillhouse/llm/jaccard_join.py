@@ -25,11 +25,12 @@ from tillhouse.llm.arrays import runs, small_batches
 from tillhouse.llm.corpus import or_empty, unpack_row, whole_row
 from tillhouse.llm.minhash import Banding, ngram_hashes
 from tillhouse.llm.skew import join_salted, sift, store_salted
+from tillhouse.operators.bitmaps import WORD_BITS, build_bitmaps
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import materialize
 
 BATCH_BYTES = 1 << 19
-TILE_NODES = 1_000
+TILE_NODES = 200
 PRODUCT_COLUMNS = 2_048
 
 
@@ -131,17 +132,21 @@ def _cells(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     tile = F.pmod(F.xxhash64("digest"), F.col("tiles"))
     tiled = materialize(join_salted(related, tiles, ["component"]).withColumn("tile", tile))
 
+    # Sets of tiles are bitmaps, so that a large bucket gives each node one row per 64 tiles.
     split = entries.join(tiled.where(F.col("tiles") > 1).select("node", "tile"), "node")
-    present = split.select("bucket", F.col("tile").alias("other")).distinct()
-    abroad = join_salted(split, present, ["bucket"]).select("node", "other")
-    visits = abroad.union(tiled.select("node", "tile")).distinct()
+    abroad = join_salted(split, build_bitmaps(split, ["bucket"], "tile"), ["bucket"])
+    visits = build_bitmaps(tiled, ["node"], "tile").union(abroad.select("node", "word_no", "bits"))
+    visits = visits.groupBy("node", "word_no").agg(F.bit_or("bits").alias("bits"))
+    bits = F.filter(F.lit(list(range(WORD_BITS))), lambda bit: F.getbit("bits", bit) == 1)
+    others = F.explode(F.transform(bits, lambda bit: F.col("word_no") * WORD_BITS + bit))
 
     likely, _ = sift(rows.select("*", _holder("doc_id")), tiled.select(_holder("first_id")))
-    texts = likely.select("digest", "text").distinct().join(tiled, "digest")
-    cell = F.struct("component", F.least("tile", "other"), F.greatest("tile", "other"))
-    at_home = (F.col("tile") == F.col("other")).alias("at_home")
-    return texts.join(visits, "node").select(
-        cell.alias("cell"), "node", "tile", at_home, "copies", "text"
+    texts = likely.select("digest", "text").distinct().join(tiled.join(visits, "node"), "digest")
+    low, high = F.least("tile", "other"), F.greatest("tile", "other")
+    return texts.withColumn("other", others).select(
+        *("component", "node", "tile", "copies", "text"),
+        (F.shiftright(high * (high + 1), 1) + low).alias("cell"),
+        (low == high).alias("at_home"),
     )
 
 
@@ -161,7 +166,12 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
         columns = {"node": nodes, "links": links, "leader": nodes[_leaders(linked)]}
         return pa.table(columns).filter(found)
 
-    return cells.groupBy("cell").applyInArrow(report, "node bigint, links bigint, leader bigint")
+    # A family's cells are dealt out in turn, because hashing would put several in one task.
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.hash("component") + F.col("cell"), F.lit(partitions)).cast("int")
+    dealt = cells.withColumn("slot", slot).repartitionById(partitions, "slot")
+    by_cell = dealt.groupBy("slot", "component", "cell")
+    return by_cell.applyInArrow(report, "node bigint, links bigint, leader bigint")
 
 
 def _overlaps(cell: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
