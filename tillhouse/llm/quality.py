@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, bind, document_key, or_empty, unpack_row, whole_row, words_of
-from tillhouse.llm.skew import join_salted, store_salted
-from tillhouse.operators.joins import look_up
+from tillhouse.llm.skew import join_salted, sift, store_salted
+from tillhouse.operators.joins import look_up, union_all
 from tillhouse.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -56,18 +56,23 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Keep the rows that ``judge_quality`` accepts, with all their columns and cleaned texts."""
-    return unpack_row(_judged(docs, rules).where("kept"), text=F.col("text"))
+    return unpack_row(_judged(docs, rules, spare_texts=True).where("kept"), text=F.col("text"))
 
 
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _judged(docs: DataFrame, rules: QualityRules, spare_texts: bool = False) -> DataFrame:
+    """With ``spare_texts``, one more scan keeps the texts that lose no line out of the join."""
     text = F.col("text")
     rows = docs.select(
         whole_row().withField("text", F.lit("")).alias("doc"),
         document_key().withField("host", F.xxhash64(rules.host)).alias("key"),
         or_empty().alias("text"),
     )
-    measured = rows.select("*", F.length(text).alias("length"), _statistics(text))
-    joined = look_up(measured, materialize(_frequent_lines(rows, rules)), "left")
+    to_remove = materialize(_frequent_lines(rows, rules))
+    parts = sift(rows, to_remove.select("key")) if spare_texts else [rows]
+    touched, *untouched = (
+        part.select("*", F.length(text).alias("length"), _statistics(text)) for part in parts
+    )
+    joined = union_all([look_up(touched, to_remove, "left"), *untouched])
 
     removed = F.coalesce("removed", F.array())
     removed_size = F.aggregate(removed, F.lit(0), lambda total, line: total + line["size"])
