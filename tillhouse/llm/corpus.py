@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import scratch_path, short_lived_scratch
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,3 +58,12 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     # Thinned out first, so that not every task has ``size`` rows to offer.
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
     return thinned.orderBy(draw).limit(size)
+
+
+def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with short_lived_scratch(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

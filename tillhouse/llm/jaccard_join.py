@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import runs, small_batches
-from tillhouse.llm.corpus import or_empty, unpack_row, whole_row
+from tillhouse.llm.corpus import or_empty, store_result_only, unpack_row, whole_row
 from tillhouse.llm.minhash import Banding, ngram_hashes
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.bitmaps import WORD_BITS, build_bitmaps
@@ -61,12 +61,18 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one unchanged row of each class of ``jaccard_join``: one with the least id."""
-    members, texts = _classify(docs, similarity)
-    linked = materialize(texts.where(F.col("n_links") > 0))
+
+    def linked_rows() -> DataFrame:
+        members, texts = _classify(docs, similarity)
+        found = join_salted(members, materialize(texts.where(F.col("n_links") > 0)), ["digest"])
+        return found.select(_holder("doc_id"), "digest", "leads")
+
+    linked = store_result_only(docs.sparkSession, linked_rows)
     rows = docs.select(whole_row(), _holder("doc_id"), _digest())
-    doubtful, alone = sift(rows, join_salted(members, linked, ["digest"]).select(_holder("doc_id")))
+    doubtful, alone = sift(rows, linked.select("holder"))
     judged = doubtful.groupBy("digest").agg(F.min_by("doc", _seniority("holder.id")).alias("doc"))
-    winners = judged.join(linked.where(~F.col("leads")), "digest", "left_anti")
+    losers = linked.where(~F.col("leads")).select("digest").distinct()
+    winners = judged.join(losers, "digest", "left_anti")
     return unpack_row(alone.select("doc").union(winners.select("doc")))
 
 

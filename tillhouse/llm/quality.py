@@ -12,7 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, bind, document_key, or_empty, unpack_row, whole_row, words_of
+from tillhouse.llm.corpus import (
+    WORD,
+    bind,
+    document_key,
+    or_empty,
+    store_result_only,
+    unpack_row,
+    whole_row,
+    words_of,
+)
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.sources.scratch import materialize
@@ -67,7 +76,7 @@ def _judged(docs: DataFrame, rules: QualityRules, spare_texts: bool = False) ->
         document_key().withField("host", F.xxhash64(rules.host)).alias("key"),
         or_empty().alias("text"),
     )
-    to_remove = materialize(_frequent_lines(rows, rules))
+    to_remove = store_result_only(docs.sparkSession, lambda: _frequent_lines(rows, rules))
     parts = sift(rows, to_remove.select("key")) if spare_texts else [rows]
     touched, *untouched = (
         part.select("*", F.length(text).alias("length"), _statistics(text)) for part in parts
