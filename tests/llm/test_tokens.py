@@ -1,5 +1,7 @@
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,27 +14,40 @@ AWKWARD = st.sampled_from([" ", "  ", "\n", "\t", " ", "\x1c", "'s", "'LL", "<|
 
 @pytest.fixture(scope="module")
 def encode(vocabulary):
-    return vocabulary.encoder()
+    """Encode texts as one batch, and give each text's ids with the end id."""
+    encoder = vocabulary.encoder()
+
+    def by_text(texts):
+        ids, counts = encoder(pa.array(texts, pa.string()))
+        return [[*own.tolist(), 1] for own in np.split(ids, np.cumsum(counts)[:-1])]
+
+    return by_text
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(AWKWARD | st.text(max_size=6), max_size=12).map("".join))
-def test_the_fast_engine_gives_the_ids_of_tokenizers(encode, ids_of, text):
-    assert [*encode(text), 1] == ids_of(text)
+@given(st.lists(st.lists(AWKWARD | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
+def test_the_fast_engine_gives_the_ids_of_tokenizers(encode, ids_of, texts):
+    assert encode(texts) == list(map(ids_of, texts))
 
 
 def test_both_engines_agree_on_every_token_of_the_vocabulary(vocabulary, encode, ids_of):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     texts = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
-    assert [text for text in texts if [*encode(text), 1] != ids_of(text)] == []
+    assert encode(texts) == list(map(ids_of, texts))
+
+
+def test_both_engines_agree_around_every_kind_of_white_space(encode, ids_of):
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    texts = [f"a{one} {other}b{other}{one} " for one in spaces for other in [*spaces, "", "é"]]
+    assert encode(texts) == list(map(ids_of, texts))
 
 
 @pytest.mark.parametrize("run", [" ", "a", "ab1-"])
 def test_endless_runs_are_tokenized(encode, ids_of, run):
-    assert [*encode(run * 100_000 + "x"), 1] == ids_of(run * 100_000 + "x")
+    assert encode([f"x {run * 100_000}x"]) == [ids_of(f"x {run * 100_000}x")]
 
 
 def test_other_kinds_of_tokenizer_are_run_as_they_are():
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Tokenizer.from_str(vocabulary.definition).encode("A  Cat", add_special_tokens=False)
-    assert list(vocabulary.encoder()("A  Cat")) == expected.ids
+    assert list(vocabulary.encoder()(pa.array(["A  Cat"]))[0]) == expected.ids

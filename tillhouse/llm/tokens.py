@@ -8,7 +8,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -18,19 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binary_array, ranges, small_batches
+from tillhouse.llm.arrays import binary_array, byte_view, offsets_of, ranges, small_batches
 from tillhouse.llm.corpus import or_empty
 
-Encoder = Callable[[str], np.ndarray]
+# From texts to all their ids, end to end, and the number that each text has.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
 POOL_BYTES = 1 << 22
 POOL_ROWS = 4_096
 
 # How byte-level BPE splits a text before it merges.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENDLESS_RUN = re.compile(r"(?<!\S)\S{4000}|(?<!\s)\s{4000}")
+MAX_WORD_BYTES = 1_000
+# The bytes with which no white space begins in UTF-8.
+OPENS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class Vocabulary:
         return "<u2" if largest < 1 << 16 else "<u4"
 
     def encoder(self) -> Encoder:
-        """Make a function from a text to its ids. Names of special tokens are ordinary text.
+        """Make the function from texts to ids. Names of special tokens are ordinary text.
 
         A plain byte-level BPE is run by ``tiktoken``, which gives the ids of ``tokenizers`` in
         a quarter of the time, except on endless runs of one kind of character, which stall it.
@@ -73,7 +77,49 @@ class Vocabulary:
                 return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
             return fast.encode_to_numpy(text, disallowed_special=())
 
-        return encode
+        if fast is None:
+            return lambda texts: _one_by_one(encode, texts)
+        tokens = fast.token_byte_values()
+        token_sizes = np.zeros(fast.n_vocab, np.int32)
+        token_sizes[list(map(fast.encode_single_token, tokens))] = list(map(len, tokens))
+        return partial(_word_by_word, encode, fast, token_sizes)
+
+
+def _one_by_one(
+    encode: Callable[[str], np.ndarray], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    ids = [encode(text) for text in texts.cast(pa.large_string()).to_pylist()]
+    return np.concatenate([np.empty(0, np.uint32), *ids]), np.array(list(map(len, ids)), np.int64)
+
+
+def _word_by_word(
+    encode: Callable[[str], np.ndarray],
+    engine: tiktoken.Encoding,
+    token_sizes: np.ndarray,
+    texts: pa.Array,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode each different word once. No token reaches back over the space that opens a word."""
+    data, offsets = byte_view(texts)
+    opens = np.append(OPENS_WORD[data], False)
+    opens[offsets] = False
+    bounds = np.sort(np.append(np.flatnonzero((data == 32) & opens[1:]), offsets), kind="stable")
+    words = binary_array(data, np.diff(bounds)).dictionary_encode()
+
+    # Words that open with their space can be strung together and encoded in one call.
+    spelled, firsts = byte_view(words.dictionary)
+    sizes, padded = np.diff(firsts), np.pad(spelled, (0, 2))
+    spaced = (padded[firsts[:-1]] == 32) & OPENS_WORD[padded[firsts[:-1] + 1]]
+    strung = spaced & (sizes > 1) & (sizes <= MAX_WORD_BYTES)
+    string = spelled[np.repeat(strung, sizes)].tobytes().decode()
+    ids = engine.encode_to_numpy(string, disallowed_special=())
+    counts = np.diff(np.searchsorted(offsets_of(token_sizes[ids]), offsets_of(sizes[strung])))
+    other_ids, other_counts = _one_by_one(encode, words.dictionary.filter(~strung))
+    ids, counts = np.append(ids, other_ids), np.append(counts, other_counts)
+
+    places = np.where(strung, np.cumsum(strung), strung.sum() + np.cumsum(~strung)) - 1
+    uses = places[words.indices.to_numpy()]
+    totals = np.diff(offsets_of(counts[uses])[np.searchsorted(bounds, offsets)])
+    return ids[ranges(offsets_of(counts)[uses], counts[uses])], totals
 
 
 def _byte_level_engine(definition: dict) -> tiktoken.Encoding | None:
@@ -123,19 +169,18 @@ def token_pieces(
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = vocabulary.encoder(), np.uint32(vocabulary.end_id)
+        encode = vocabulary.encoder()
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            ids = [np.append(encode(text), end) for text in batch["text"].to_pylist()]
-            totals = np.array([len(each) for each in ids])
-            rows, starts, lengths = _cut_evenly(totals, capacity)
-            flat = np.concatenate(ids).astype(id_type)
+            ids, counts = encode(batch["text"])
+            flat = np.insert(ids, np.cumsum(counts), vocabulary.end_id).astype(id_type)
+            rows, starts, lengths = _cut_evenly(counts + 1, capacity)
             yield pa.record_batch(
                 {
                     key: batch[key].take(rows),
                     "row_no": batch["row_no"].take(rows),
                     "start": starts,
                     "length": lengths,
-                    "doc_tokens": totals[rows],
+                    "doc_tokens": counts[rows] + 1,
                     "ids": binary_array(flat, lengths * flat.itemsize),
                 }
             )
