@@ -85,6 +85,13 @@ def refresh_product_copies(regions: DataFrame, lists: DataFrame, field: str = "p
     return repriced.select(regions.columns)
 
 
+def regions_to_merge(archive: DataFrame, incoming: DataFrame, incoming_ids: DataFrame) -> DataFrame:
+    """List the ids of the regions that gain or lose a line in ``merge_lines``."""
+    archived = line_objects(archive).select("region_id", "line.sale_id")
+    losing = flag_members(archived, "sale_id", incoming_ids, "is_replaced").where("is_replaced")
+    return materialize(losing.select("region_id").union(incoming.select("region_id")).distinct())
+
+
 def merge_lines(
     archive: DataFrame,
     incoming: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import net_amount
 from tillhouse.functions.rules import first_broken_rule
 from tillhouse.operators.constraints import parent_keys
-from tillhouse.operators.joins import flag_known, look_up, measured, union_all
+from tillhouse.operators.joins import flag_known, look_up, union_all
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.readers import TableReader
 from tillhouse.sources.scratch import materialize
@@ -58,11 +58,6 @@ def apply_winners(facts: DataFrame, winners: DataFrame) -> DataFrame:
     return look_up(facts, winners.select("sale_id"), "left_anti").unionByName(facts_of(winners))
 
 
-def merge_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply each sale's latest change, without checking any rule."""
-    return apply_winners(facts, measured(latest_changes(changes)))
-
-
 def vet_winners(winners: DataFrame, table: TableReader) -> DataFrame:
     """Add the ``reason`` for which a load would refuse each winner's row; a deletion has none."""
     rows, flags = winners.select("*", _amount()), []

@@ -14,7 +14,7 @@ from tillhouse.jobs import job
 from tillhouse.operators import archive
 from tillhouse.operators.bitmaps import build_bitmaps, flag_members
 from tillhouse.operators.dimensional import Snowflake
-from tillhouse.operators.joins import measured, named, union_all
+from tillhouse.operators.joins import look_up, measured, named, union_all
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
     each_region,
@@ -159,20 +159,31 @@ def merge_flat_sales(
 ) -> DataFrame:
     """Store the warehouse's archive, at first the input's, merged with the input's flat sales.
 
-    Returns the bitmap of the sale ids that came in.
+    Once the warehouse has nested the archive, and unless all of it is repriced, only the regions
+    that gain or lose a line are nested anew, and only their files are rewritten. Returns the
+    bitmap of the sale ids that came in.
     """
-    snowflake = Snowflake.read(warehouse.spark, data_dir)
+    spark, name = warehouse.spark, REGION_OBJECTS.name
+    snowflake = Snowflake.read(spark, data_dir)
     sales = materialize(snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name"))
     incoming_ids = measured(build_bitmaps(sales, [], "sale_id"))
-    merged = archive.merge_lines(
-        read_regions(warehouse.spark, warehouse.home_of(REGION_OBJECTS.name, at_first=data_dir)),
-        sales.select("region_id", "store_id", objects.line_object()),
-        incoming_ids,
-        snowflake.stores(),
-        lines_per_row,
-        snowflake.table(SNOW_PRODUCT) if reprice else None,
-    )
-    warehouse.write(REGION_OBJECTS.name, merged)
+    incoming = sales.select("region_id", "store_id", objects.line_object())
+    stores, products = snowflake.stores(), snowflake.table(SNOW_PRODUCT) if reprice else None
+
+    def merged(regions: DataFrame) -> DataFrame:
+        return archive.merge_lines(regions, incoming, incoming_ids, stores, lines_per_row, products)
+
+    def partly_merged(regions: DataFrame) -> DataFrame:
+        changing, bystanders = (look_up(regions, touched, how) for how in ("semi", "anti"))
+        return merged(changing).unionByName(bystanders)
+
+    whole = read_regions(spark, warehouse.home_of(name, at_first=data_dir))
+    if warehouse.has(name) and is_split(whole) and not reprice:
+        archived_ids = read_region_fields(spark, warehouse.folder, "sale_id")
+        touched = archive.regions_to_merge(archived_ids, incoming, incoming_ids)
+        warehouse.rewrite(name, touched, partly_merged)
+    else:
+        warehouse.write(name, merged(whole))
     return incoming_ids
 
 

@@ -25,9 +25,9 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class Contents:
     """A table's schema and the ``parts``, files or folders under ``root``, that hold its rows.
 
-    There is one part, unless rows were appended, or some partitions were replaced and the others
-    lie in older versions. Contents with a ``basis`` are no table but the state of an incremental
-    job, and the basis says what that state was computed from.
+    There is one part, unless rows were appended, or some partitions or files were replaced and
+    the others lie in older versions. Contents with a ``basis`` are no table but the state of an
+    incremental job, and the basis says what that state was computed from.
     """
 
     root: str
@@ -52,6 +52,15 @@ class Contents:
         newest, *older = self.paths
         return files.matching(spark, f"{newest}/{self.partition_by}=*") + older
 
+    def parts_without(self, spark: SparkSession, dropped: set[str]) -> list[str]:
+        """List the parts that are left when some files go. A folder that loses none stays whole."""
+        opened = {file.partition("/")[0] for file in dropped}.intersection(self.parts)
+        left = [part for part in self.parts if part not in opened]
+        for folder in sorted(opened):
+            paths = files.matching(spark, f"{self.root}/{folder}/*.parquet")
+            left += [path.removeprefix(f"{self.root}/") for path in paths]
+        return [part for part in left if part not in dropped]
+
     def scan(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(self.schema)
         if not self.partition_by:

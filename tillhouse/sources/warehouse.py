@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.session import concurrently, on_every_core
@@ -97,14 +98,29 @@ class Warehouse:
         The rows become one more part of the table, all at once, when the new version's note is
         written. No file is moved, and an append that is stopped has not happened.
         """
-        old = self._existing(name)
-        if old.partition_by:
-            raise ValueError(f"Table {name} is partitioned; replace its partitions instead")
+        old = self._unpartitioned(name)
         path = new_version(self.spark, old.root)
         _write_files(rows.to(old.schema), path, partition_by=None)
         parts = [*old.parts, path.removeprefix(f"{old.root}/")]
         return self._commit(name, path, replace(old, parts=parts))
 
+    def rewrite(
+        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the files that hold any of ``keys``, all at once, and return the whole table.
+
+        ``change`` gets every row of those files and returns what takes their place. Of the other
+        files only the key columns are read, and they stay part of the table where they lie.
+        """
+        old = self._unpartitioned(name)
+        table = old.scan(self.spark)
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        holders = table.select(*keys.columns, file).join(keys, keys.columns, "left_semi")
+        touched = {row.file for row in holders.select("file").distinct().collect()}
+        rows = change(replace(old, parts=sorted(touched)).scan(self.spark))
+        kept = old.parts_without(self.spark, touched)
+        return self._add_version(name, rows.to(old.schema), None, kept)
+
     def state(self, name: str) -> str:
         """Return the folder in which an incremental job keeps its state."""
         return self._existing(name).paths[0]
@@ -134,8 +150,8 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Declare an empty, typed and commented table in the session catalog, for users of SQL.
 
-        From its next write on, the catalog entry follows the table. An append makes it a view of
-        all the parts, which SQL can read but not insert into.
+        From its next write on, the catalog entry follows the table. While that has several parts
+        the entry is a view of them all, which SQL can read but not insert into.
         """
         empty = new_version(self.spark, f"{self.folder}/{table.name}")
         files.make_folder(self.spark, empty)
@@ -195,6 +211,12 @@ class Warehouse:
             return contents
         raise LookupError(f"No table {name} in {self.folder}")
 
+    def _unpartitioned(self, name: str) -> Contents:
+        contents = self._existing(name)
+        if contents.partition_by:
+            raise ValueError(f"Table {name} is partitioned; replace its partitions instead")
+        return contents
+
     def _in_catalog(self, name: str) -> bool:
         return self._may_be_in_catalog and self.spark.catalog.tableExists(f"{self.database}.{name}")
 
