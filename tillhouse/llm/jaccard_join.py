@@ -147,7 +147,9 @@ def _cells(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     others = F.explode(F.transform(bits, lambda bit: F.col("word_no") * WORD_BITS + bit))
 
     likely, _ = sift(rows.select("*", _holder("doc_id")), tiled.select(_holder("first_id")))
-    texts = likely.select("digest", "text").distinct().join(tiled.join(visits, "node"), "digest")
+    # Made unique by digest alone, so that the join needs no second shuffle of the texts.
+    unique = likely.select("digest", "text").dropDuplicates(["digest"])
+    texts = unique.join(tiled.join(visits, "node"), "digest")
     low, high = F.least("tile", "other"), F.greatest("tile", "other")
     return texts.withColumn("other", others).select(
         *("component", "node", "tile", "copies", "text"),
