@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 
 from tests.llm.support import (
@@ -10,6 +12,7 @@ from tests.llm.support import (
     write_documents,
 )
 from tests.support import assert_matches_sql, plan_of, rows_of
+from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.quality import STATISTICS, QualityRules, judge_quality, keep_quality
 from tillhouse.llm.queries import quality_verdicts
 
@@ -24,6 +27,14 @@ def site() -> list[tuple]:
     return [*pages, (20, f"hello\n{BOILERPLATE}", "a"), (21, f"hello\n{BOILERPLATE}", "b")]
 
 
+def near_copy(seed: int, edits: int) -> str:
+    """One made-up text of ten lines of twenty words, with some of the words replaced."""
+    words = prose(10**6, 200).split()
+    for place, word in zip(Random(seed).sample(range(200), edits), prose(seed, edits).split()):
+        words[place] = word
+    return "\n".join(" ".join(words[start : start + 20]) for start in range(0, 200, 20))
+
+
 def test_the_query_matches_its_sql_and_shuffles_no_text(at_scale, medium_dir):
     result = quality_verdicts(at_scale, medium_dir)
     plan = plan_of(result)
@@ -61,6 +72,37 @@ def test_copies_do_not_wipe_each_other_out(spark):
     assert keep_quality(documents(spark, [(n, BOILERPLATE) for n in range(30)])).count() == 30
 
 
-def test_a_line_must_also_exceed_its_share_of_the_host(spark):
-    judged = judge_quality(documents(spark, site()), QualityRules(max_line_share=0.95))
+def test_a_line_must_exceed_the_limit(spark):
+    judged = judge_quality(documents(spark, site()), QualityRules(max_line_documents=11))
     assert rows_of(judged.where("doc_id = 0").select("n_removed_lines")) == [(1,)]
+
+
+@pytest.mark.parametrize("host_size", [500, 50_000])
+def test_a_line_of_fifty_unrelated_documents_goes_on_a_host_of_any_size(spark, in_dir, host_size):
+    texts = [f"hello\n{BOILERPLATE}", *(f"{prose(n)}\n{BOILERPLATE}" for n in range(49))]
+    texts += [prose(100 + n, 5) for n in range(host_size - 50)]
+    folder = write_documents(in_dir, [(n, text, "a") for n, text in enumerate(texts)])
+    touched = quality_verdicts(spark, folder).where("n_removed_lines > 0")
+    assert rows_of(touched.select("doc_id", "depleted")) == [(n, n == 0) for n in range(50)]
+
+
+@pytest.mark.parametrize("size, edits", [(30, 1), (3_000, 4)])
+def test_a_family_of_near_copies_loses_only_its_hosts_boilerplate(at_scale, in_dir, size, edits):
+    texts = [*(near_copy(n, edits) for n in range(size)), *(prose(n) for n in range(10))]
+    rows = [(n, f"{text}\nShare this page", "a") for n, text in enumerate(texts)]
+    kept = keep_quality(read_corpus(at_scale, write_documents(in_dir, rows)))
+    assert rows_of(kept.select("doc_id", "text")) == list(enumerate(texts))
+
+
+def test_a_family_counts_exactly_once_also_in_the_sql(spark, in_dir):
+    texts = [*(near_copy(n, 4) for n in range(200)), *(prose(n) for n in range(9))]
+    rows = [(n, f"{text}\nShare this page", None) for n, text in enumerate(texts)]
+    folder = write_documents(in_dir, rows)
+    result = quality_verdicts(spark, folder)
+    assert result.where("n_removed_lines > 0").isEmpty()
+    assert_matches_sql(result, quality_verdicts, folder)
+
+
+def test_pages_that_are_two_thirds_boilerplate_are_no_family(spark):
+    pages = [(n, f"{prose(n, 30)}\n{BOILERPLATE}") for n in range(50)]
+    assert judge_quality(documents(spark, pages)).where("depleted").count() == 50

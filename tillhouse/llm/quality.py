@@ -1,8 +1,8 @@
 """Quality rules: per-document statistics and cross-document line frequency.
 
-A line that many documents of one host have in common is that host's boilerplate. Such lines are
-removed, and a document that consists mostly of them is rejected. Only line hashes are shuffled to
-find them.
+A line that many unrelated documents of one host have in common is that host's boilerplate. Such
+lines are removed, and a document that consists mostly of them is rejected. Only hashes are shuffled
+to find them.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tillhouse.llm.corpus import (
     whole_row,
     words_of,
 )
+from tillhouse.llm.families import find_families, folded
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.sources.scratch import materialize
@@ -34,16 +35,14 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 class QualityRules:
     """The limits that a document and its lines must keep.
 
-    A line is removed if more than ``max_line_documents`` documents of its host, and more than
-    ``max_line_share`` of them, hold it. The share keeps a family of near copies on a large host
-    from passing for boilerplate; the count protects small hosts.
+    A line is removed if more than ``max_line_documents`` documents of its host hold it, however
+    large the host is. A family of near copies counts as one document.
     """
 
     host: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.01
     max_removed_share: float = 0.5
 
 
@@ -54,10 +53,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     repetitive), ``kept``, ``n_removed_lines``, ``depleted`` and ``text``.
 
     Lines are compared in lower case, with white space collapsed and every number made 0; blank
-    lines are never removed. Documents with identical texts, repeated rows among them, count once,
-    so that copies do not wipe each other out. A null host is a host of its own. A null or empty
-    text has no words and is rejected. Ids may be null or repeat, other columns are ignored, and an
-    empty table gives an empty one.
+    lines are never removed. Identical texts, repeated rows among them, count once, and so does a
+    family of near copies, so that copies do not wipe each other out. A null host is a host of its
+    own. A null or empty text has no words and is rejected. Ids may be null or repeat, other columns
+    are ignored, and an empty table gives an empty one.
     """
     verdict = ("base_failed", "kept", "n_removed_lines", "depleted", "text")
     return _judged(docs, rules).select("key.doc_id", *STATISTICS, *verdict)
@@ -98,8 +97,7 @@ def _judged(docs: DataFrame, rules: QualityRules, spare_texts: bool = False) ->
 
 def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """List the numbers and sizes of the lines to remove, for each document that has any."""
-    spaced = F.regexp_replace(F.lower("content"), r"\s{2,}|[\x09-\x0D]", " ")
-    normalised = F.regexp_replace(F.trim(spaced), "[0-9]+", "0")
+    normalised = F.trim(F.regexp_replace(folded(F.col("content")), r"\s{2,}|[\x09-\x0D]", " "))
     split = rows.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     lines = store_salted(
         split.where(F.col("content").rlike(WORD)).select(
@@ -110,14 +108,21 @@ def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
             (F.length("content") + 1).alias("size"),
         )
     )
-    documents = F.count_distinct("key.text_hash")
-    hosts = lines.groupBy("host").agg(documents.alias("host_documents"))
-    counts = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    common = store_salted(counts.where(F.col("documents") > rules.max_line_documents))
-    frequent = join_salted(common, hosts, ["host"]).where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
-    )
-    found = join_salted(lines, materialize(frequent.select("host", "line")), ["host", "line"])
+
+    def over_limit(holders: DataFrame, unit: Column) -> DataFrame:
+        counts = holders.groupBy("host", "line").agg(F.count_distinct(unit).alias("documents"))
+        exceeding = counts.where(F.col("documents") > rules.max_line_documents)
+        return materialize(exceeding.select("host", "line"))
+
+    # Families can only lower a count, so they are sought among the holders of common lines.
+    common = over_limit(lines, F.col("key.text_hash"))
+    held = store_salted(join_salted(lines, common, ["host", "line"]))
+    node = F.xxhash64("key.host", "key.text_hash").alias("node")
+    holders = materialize(held.select("host", "line", node).distinct())
+    nodes = materialize(holders.select("node").distinct())
+    families = find_families(rows.select(node, "key.host", "text"), nodes)
+    frequent = over_limit(look_up(holders, families, "left"), F.coalesce("family", "node"))
+    found = join_salted(held, frequent, ["host", "line"])
     return found.groupBy("key").agg(F.collect_set(F.struct("line_no", "size")).alias("removed"))
 
 

@@ -1,18 +1,54 @@
-WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, source, coalesce(text, '') AS text,
+WITH RECURSIVE docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
+           dense_rank() OVER (ORDER BY source) AS host,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), lines AS (
-    SELECT row_no, source, md5(text) AS version, line,
+    SELECT row_no, host, md5(text) AS version, line,
            regexp_replace(trim(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), ' '),
                           '[0-9]+', '0', 'g') AS normalised
-    FROM (SELECT row_no, source, text, unnest(string_split(text, chr(10))) AS line FROM docs)
+    FROM (SELECT row_no, host, text, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+), holders AS MATERIALIZED (
+    SELECT * FROM (SELECT DISTINCT host, version, normalised FROM lines)
+    QUALIFY count(*) OVER (PARTITION BY host, normalised) > 10
+), texts AS (
+    SELECT host, version, regexp_extract_all(regexp_replace(lower(text), '[0-9]+', '0', 'g'),
+                                             '[^\x20\x09-\x0D]+') AS words
+    FROM (SELECT DISTINCT host, md5(text) AS version, text FROM docs)
+    SEMI JOIN holders USING (host, version)
+), ngram_sets AS MATERIALIZED (
+    SELECT host, version,
+           list_sort(list_distinct([md5(array_to_string(words[place:place + 4], ' '))
+                     FOR place IN generate_series(1, greatest(len(words) - 4, 1))])) AS ngrams
+    FROM texts
+), candidates AS (
+    SELECT DISTINCT host, version, min(version) OVER (PARTITION BY host, anchor) AS hub
+    FROM (SELECT host, version,
+                 unnest([ngrams[place:place + 1]
+                         FOR place IN generate_series(1, least(len(ngrams), 16))]) AS anchor
+          FROM ngram_sets)
+), parents AS MATERIALIZED (
+    SELECT c.host, c.version,
+           coalesce(min(c.hub) FILTER (len(list_intersect(a.ngrams, b.ngrams))
+                    >= 0.6 * len(list_distinct(a.ngrams || b.ngrams))), c.version) AS parent
+    FROM candidates c
+    JOIN ngram_sets a ON a.host = c.host AND a.version = c.version
+    JOIN ngram_sets b ON b.host = c.host AND b.version = c.hub
+    GROUP BY c.host, c.version
+), families AS (
+    SELECT host, version, version AS root FROM parents WHERE parent = version
+    UNION ALL
+    SELECT p.host, p.version, f.root
+    FROM parents p JOIN families f ON f.host = p.host AND f.version = p.parent
+    WHERE p.parent <> p.version
+), line_counts AS (
+    SELECT host, normalised, count(DISTINCT root) AS n_families
+    FROM holders JOIN families USING (host, version)
+    GROUP BY host, normalised
 ), judged_lines AS (
-    SELECT row_no, line,
-           count(DISTINCT version) OVER (PARTITION BY source, normalised)
-               > greatest(10, 0.01 * count(DISTINCT version) OVER (PARTITION BY source)) AS frequent
-    FROM lines
+    SELECT row_no, line, coalesce(n_families, 0) > 10 AS frequent
+    FROM lines LEFT JOIN line_counts USING (host, normalised)
 ), line_totals AS (
     SELECT row_no, count(*) - count(DISTINCT line) AS n_dup_lines,
            count(*) FILTER (frequent) AS n_removed_lines,
