@@ -23,7 +23,8 @@ PYTHON_STEPS = ("Python", "Pandas", "Arrow")
 
 # Names that the operators use for their own working columns and results.
 CLASHING = """doc key salt digest size length word word_no line host holder node copies rank spans
-    row_no start kind tokens count content stratum""".split()
+    row_no start kind tokens count content stratum words lines n_words score terms end query_no
+    vector cell slack ngrams""".split()
 
 
 def prose(seed: int, words: int = 80) -> str:
@@ -69,14 +70,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING})
 
 
-def write_documents(folder: Path, rows: Iterable[Sequence]) -> str:
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+def write_table(folder: Path, name: str, rows: Iterable[Sequence], **types: pa.DataType) -> str:
     folder.mkdir(exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, folder / "documents.parquet")
+    table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_documents(folder: Path, rows: Iterable[Sequence]) -> str:
+    types = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
+    return write_table(folder, "documents", rows, **types)
+
+
 def stored_rows(folder: str, table: str = "documents", columns: Sequence[str] = ()) -> list[tuple]:
     content = pq.read_table(f"{folder}/{table}.parquet")
     return list(zip(*content.select(columns or ["doc_id", "text", "source"]).to_pydict().values()))

@@ -6,11 +6,14 @@ from tillhouse.llm import queries
 QUERIES = (
     queries.main_texts,
     queries.quality_verdicts,
+    queries.quality_scores,
     queries.toxicity_scores,
     queries.secret_spans,
     queries.exact_copies,
     queries.near_copies,
     queries.repeated_passages,
+    queries.benchmark_matches,
+    queries.whitened_embeddings,
     queries.source_mix,
     queries.packed_pieces,
     queries.token_matrices,

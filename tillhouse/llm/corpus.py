@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import scratch_path, short_lived_scratch
+from tillhouse.sources.scratch import materialize, scratch_path, short_lived_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``documents``, ``pages``, ``labels`` or ``conversations`` from a folder."""
+    """Read one of a corpus folder's tables, such as ``pages``, ``labels`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -60,6 +60,19 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return thinned.orderBy(draw).limit(size)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
+    """Store ``doc_id``, a true or false ``label`` and ``text`` for at most ``size`` labelled ids.
+
+    Labels with a null are skipped. An id with several labels gets the highest, and one with several
+    texts the greatest.
+    """
+    known = labels.dropna(subset=["doc_id", label]).groupBy("doc_id")
+    known = known.agg(F.max(F.col(label).cast("int") > 0).alias(label))
+    chosen = F.broadcast(bounded_sample(known, size, "doc_id"))
+    labelled = docs.select("doc_id", or_empty().alias("text")).join(chosen, "doc_id")
+    return materialize(labelled.groupBy("doc_id", label).agg(F.max("text").alias("text")))
+
+
 def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +10,23 @@ from tillhouse.llm.corpus import document_key, or_empty, read_corpus
 from tillhouse.llm.exact_dedup import VERDICT, mark_exact_copies
 from tillhouse.llm.extraction import extract_main_text, fit_labeller
 from tillhouse.llm.jaccard_join import jaccard_join
+from tillhouse.llm.lexical_search import search
 from tillhouse.llm.mixing import plan_mix
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.quality_classifier import fit_quality, score_quality
 from tillhouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.token_matrices import write_token_matrices
 from tillhouse.llm.tokens import Vocabulary
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tillhouse.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from tillhouse.operators.joins import look_up, measured
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path
+
+# Embeddings are reported on in fixed point: so many steps to the unit, around this origin.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +78,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float, detail: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, detail)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document, learning from the labels of all but a ``held_out`` quarter."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    held_out = fold.eqNullSafe(2)
     docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    held_out = _in_fold(2, 4)
     scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
+    return _predictions(scores, held_out, threshold, "n_clauses")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every document by rules learnt from the labels of all but a ``held_out`` third."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    held_out = _in_fold(1, 3)
+    scores = score_quality(docs, fit_quality(docs, labels.where(~held_out)))
+    return _predictions(scores, held_out, threshold, "objection")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +138,56 @@ def token_matrices(
     """Write all documents as packed matrices of token ids, and return the stored sequences."""
     docs, path = read_corpus(spark, data_dir), output_dir or scratch_path(spark)
     return write_token_matrices(docs, Vocabulary.load(tokenizer), path)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to show where an item may have leaked."""
+    return search(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), size)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Put all usable embeddings on a grid and whiten them; one row for each vector and component.
+
+    ``deviation`` is ``n`` squared times a vector's squared distance from the mean, exact, or null
+    if it exceeds 64 bits. ``identity_error`` is measured on the result. An entry too large for the
+    grid counts as infinite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(steps) < 2**52, F.floor(steps) + GRID_ORIGIN)
+
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    gridded = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    vectors = materialize(usable_vectors(gridded))
+    model = fit_whitening(vectors, components)
+    whitened = whiten(vectors, model)
+    deviation = _deviation(vectors, model.count).alias("deviation")
+    entries = whitened.select("vec_id", deviation, "whitened").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """Sum ``(n * x - S) ** 2`` over a vector's entries ``x``, where ``S`` sums each dimension."""
+    entries = vectors.select(F.posexplode("embedding").alias("place", "entry"))
+    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(20,0)"))).collect()
+    # As whole means and remainders, which fit 64 bits even where the sums do not.
+    means = np.array([divmod(int(total), n) for _, total in sorted(sums)], np.int64).reshape(-1, 2)
+
+    def squared(distance: Column, remainder: Column) -> Column:
+        scaled = F.try_subtract(F.try_multiply(distance, F.lit(n)), remainder)
+        return F.try_multiply(scaled, scaled)
+
+    distances = F.zip_with("embedding", F.lit(means[:, 0]), lambda entry, mean: entry - mean)
+    squares = F.zip_with(distances, F.lit(means[:, 1]), squared)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, more: F.try_add(total, more))
