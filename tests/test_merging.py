@@ -1,18 +1,18 @@
-"""Merges into a stored table rewrite only the files that they change."""
+"""Merges into a table that an earlier job has stored."""
 
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same, data_files, query, rows_of, write_tables
+from tests.support import assert_same, data_files, rows_of, write_tables
+from tillhouse.operators import archive
 from tillhouse.operators.nesting import outline
 from tillhouse.plans.loading.corrections import merge_sale_changes
 from tillhouse.plans.nested.upkeep import nest_sales, nested_merge_sales
 from tillhouse.session import default_setting
 from tillhouse.sources.readers import literal_rows, locate_table, read_regions, stream_contents
-from tillhouse.sources.tables import FACT_SALES, REGION_OBJECTS
+from tillhouse.sources.tables import FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
@@ -44,32 +44,26 @@ def store_two_to_a_file(spark, folder, sale_ids):
     return warehouse
 
 
-def test_files_without_a_changed_sale_are_carried_over(session, tmp_path, out_dir):
+def test_merges_follow_each_other_and_leave_a_plain_table(session, tmp_path, out_dir):
     warehouse = store_two_to_a_file(session, out_dir, [1, 2, 3, None, 3, 4, 5, 6])
-    first, *_, last = original = data_files(out_dir, FACT_SALES.name)
-    assert len(original) == 4
-
     monday = changes(tmp_path / "monday", ("U", sale(3, 30)), ("I", sale(7)))
     merged = merge_sale_changes(session, monday, out_dir)
     assert rows_of(merged) == [sale(1), sale(2), sale(3, 30), *map(sale, [4, 5, 6, 7, None])]
-    assert set(original) & set(data_files(out_dir, FACT_SALES.name)) == {first, last}
     assert_same(session.table(f"{warehouse.database}.fact_sales"), merged)
 
     tuesday = changes(tmp_path / "tuesday", ("D", sale(1)), ("D", sale(7)))
     merged = merge_sale_changes(session, tuesday, out_dir)
     assert rows_of(merged) == [sale(2), sale(3, 30), *map(sale, [4, 5, 6, None])]
-    assert set(original) & set(data_files(out_dir, FACT_SALES.name)) == {last}
-    assert last.parent.name not in [Path(path).name for path in warehouse.superseded()]
+    assert len({path.parent for path in data_files(out_dir, FACT_SALES.name)}) == 1
+    assert session.catalog.getTable(f"{warehouse.database}.fact_sales").tableType == "EXTERNAL"
 
 
 @pytest.mark.parametrize("new_ids", [[], [9]], ids=["no changes", "only an insert"])
-def test_a_merge_that_meets_no_stored_sale_rewrites_nothing(spark, in_dir, out_dir, new_ids):
+def test_a_merge_that_meets_no_stored_sale_keeps_them_all(spark, in_dir, out_dir, new_ids):
     store_two_to_a_file(spark, out_dir, [1, 2, 3])
-    original = data_files(out_dir, FACT_SALES.name)
     inserts = changes(in_dir, *(("I", sale(sale_id)) for sale_id in new_ids))
     merged = merge_sale_changes(spark, inserts, out_dir)
     assert rows_of(merged) == list(map(sale, [1, 2, 3, *new_ids]))
-    assert set(original) <= set(data_files(out_dir, FACT_SALES.name))
 
 
 def test_a_stream_skips_the_files_that_a_merge_replaced(spark, tmp_path, in_dir, out_dir):
@@ -82,7 +76,9 @@ def test_a_stream_skips_the_files_that_a_merge_replaced(spark, tmp_path, in_dir,
     assert_same(spark.table("merged_facts"), merged)
 
 
-def test_only_regions_that_gain_or_lose_a_line_are_nested_anew(session, tmp_path, out_dir):
+def test_only_regions_that_gain_or_lose_a_line_are_nested_anew(
+    session, tmp_path, out_dir, monkeypatch
+):
     def extracts(name, *sales_and_stores):
         return write_tables(
             tmp_path / name,
@@ -93,14 +89,16 @@ def test_only_regions_that_gain_or_lose_a_line_are_nested_anew(session, tmp_path
         )
 
     nest_sales(session, extracts("history", *((10 * n, n) for n in range(1, 7))), out_dir)
-    in_order = read_regions(session, out_dir).coalesce(1).sortWithinPartitions("region_id")
-    with default_setting(session, ROWS_PER_FILE, "2"):
-        Warehouse(session, out_dir).write(REGION_OBJECTS.name, in_order)
-    _, middle, _ = original = data_files(out_dir, REGION_OBJECTS.name)
+    renested, merge_lines = [], archive.merge_lines
+
+    def watched(regions, *others):
+        renested.extend(rows_of(regions.select("region_id")))
+        return merge_lines(regions, *others)
 
+    monkeypatch.setattr(archive, "merge_lines", watched)
     # Sale 10 moves from region 1 to region 6.
     nested_merge_sales(session, extracts("today", (10, 6), (61, 6)), out_dir)
     lines = outline(read_regions(session, out_dir)).select("region_id", "line_pos", "sale_id")
     unchanged = [(n, 1, 10 * n) for n in range(2, 6)]
     assert rows_of(lines) == [(1, None, None), *unchanged, (6, 1, 10), (6, 2, 60), (6, 3, 61)]
-    assert set(original) & set(data_files(out_dir, REGION_OBJECTS.name)) == {middle}
+    assert renested == [(1,), (6,)]

@@ -49,23 +49,16 @@ def merge_sale_changes(
 ) -> DataFrame:
     """Merge inserts, corrections and deletions into the facts, each sale's latest change winning.
 
-    The first merge copies the input's facts to ``output_dir``. Later ones rewrite only the files
-    that hold a changed sale. The old facts stay current until the merge is complete, so a stopped
-    one has lost nothing. No rules are checked.
+    The facts are those in ``output_dir`` or, the first time, the input's. They are written anew in
+    one pass, without a shuffle while the changed ids can be broadcast. The old facts stay current
+    until the merge is complete, so a stopped one has lost nothing. No rules are checked.
     """
     warehouse = Warehouse(spark, output_dir)
     winners = measured(latest_changes(read_table(spark, data_dir, SALE_CHANGES)))
-    if warehouse.has(FACT_SALES.name):
-        return _merge_into_stored(warehouse, winners)
-    facts = read_table(spark, data_dir, FACT_SALES)
+    facts = warehouse.tables(at_first=data_dir)(FACT_SALES)
     return warehouse.write(FACT_SALES.name, apply_winners(facts, winners))
 
 
-def _merge_into_stored(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
-    changed = winners.select("sale_id")
-    return warehouse.rewrite(FACT_SALES.name, changed, lambda facts: apply_winners(facts, winners))
-
-
 def merge_sound_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Apply each sale's latest change to the warehouse's star, unless its row breaks a rule.
 
@@ -77,7 +70,8 @@ def merge_sound_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     broken = look_up(changes, winners.select("change_id", "reason").dropna())
     unusable = changes.where(~is_usable().eqNullSafe(True)).withColumn("reason", F.lit("unusable"))
     warehouse.write(quarantine_name(SALE_CHANGES), union_all([broken, unusable]).distinct())
-    _merge_into_stored(warehouse, winners.where(F.isnull("reason")))
+    sound = winners.where(F.isnull("reason"))
+    warehouse.write(FACT_SALES.name, apply_winners(table(FACT_SALES), sound))
 
 
 @job

@@ -160,8 +160,8 @@ def merge_flat_sales(
     """Store the warehouse's archive, at first the input's, merged with the input's flat sales.
 
     Once the warehouse has nested the archive, and unless all of it is repriced, only the regions
-    that gain or lose a line are nested anew, and only their files are rewritten. Returns the
-    bitmap of the sale ids that came in.
+    that gain or lose a line are nested anew, and the others are copied. Returns the bitmap of the
+    sale ids that came in.
     """
     spark, name = warehouse.spark, REGION_OBJECTS.name
     snowflake = Snowflake.read(spark, data_dir)
@@ -173,15 +173,12 @@ def merge_flat_sales(
     def merged(regions: DataFrame) -> DataFrame:
         return archive.merge_lines(regions, incoming, incoming_ids, stores, lines_per_row, products)
 
-    def partly_merged(regions: DataFrame) -> DataFrame:
-        changing, bystanders = (look_up(regions, touched, how) for how in ("semi", "anti"))
-        return merged(changing).unionByName(bystanders)
-
     whole = read_regions(spark, warehouse.home_of(name, at_first=data_dir))
     if warehouse.has(name) and is_split(whole) and not reprice:
         archived_ids = read_region_fields(spark, warehouse.folder, "sale_id")
         touched = archive.regions_to_merge(archived_ids, incoming, incoming_ids)
-        warehouse.rewrite(name, touched, partly_merged)
+        changing, bystanders = (look_up(whole, touched, how) for how in ("semi", "anti"))
+        warehouse.write(name, merged(changing).unionByName(bystanders))
     else:
         warehouse.write(name, merged(whole))
     return incoming_ids
