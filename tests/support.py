@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.jobs import Job, equivalent_sql
@@ -82,3 +83,16 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def decoded_rows(found: DataFrame) -> int:
+    """Run a filtered scan, and count the rows of the row groups that it could not skip."""
+    found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_per_task(result: DataFrame) -> list[int]:
+    """Count the rows of each task that has any in a result's last stage."""
+    counts = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [count for _, count in counts.collect()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import product_object
 from tillhouse.operators.bitmaps import flag_members
+from tillhouse.operators.hot_keys import join_dimension
 from tillhouse.operators.joins import look_up, measured
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
@@ -114,7 +115,8 @@ def merge_lines(
     kept = marked.where(~F.col("is_replaced")).select(*store_key, "line")
     if products is not None:
         current = products.select("product_id", product_object().alias("current"))
-        matched = look_up(kept.select("*", "line.prod.product_id"), current, "left")
+        copies = archived.select("line.prod.product_id")
+        matched = join_dimension(kept.select("*", "line.prod.product_id"), current, "left", copies)
         repriced = F.col("line").withField("prod", F.coalesce("current", "line.prod"))
         kept = matched.select(*store_key, repriced.alias("line"))
 

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.operators.joins import look_up, totals_by
+from tillhouse.operators.hot_keys import join_dimension
+from tillhouse.operators.joins import measured, totals_by
 from tillhouse.sources.readers import TableReader, read_table, table_reader
+from tillhouse.sources.schema import Table
 from tillhouse.sources.tables import FACT_SALES, SNOW_PRODUCT, SNOW_REGION, SNOW_SALE, SNOW_STORE
 
 
+def dimension_columns(names: Collection[str]) -> list[str]:
+    """Put columns of the star's dimensions in their declared order, and refuse any others."""
+    known = [name for field in FACT_SALES.foreign_keys for name in field.parent.columns]
+    if unknown := set(names) - set(known):
+        raise ValueError(f"No dimension has the columns {sorted(unknown)}")
+    return [name for name in known if name in names]
+
+
 @dataclass(frozen=True)
 class Star:
     """Sale facts and a way to get their dimension tables.
@@ -35,6 +45,14 @@ class Star:
         """The dimensions in ``folder`` around facts from anywhere."""
         return cls(facts, table_reader(facts.sparkSession, folder))
 
+    @classmethod
+    def of(cls, table: TableReader, complete: bool = False) -> Star:
+        return cls(table(FACT_SALES), table, complete)
+
+    def any_table(self, table: Table) -> DataFrame:
+        """Open a dimension or these facts: the converse of ``of``."""
+        return self.facts if table is FACT_SALES else self.table(table)
+
     def over(self, facts: DataFrame) -> Star:
         """The same dimensions around other facts."""
         return replace(self, facts=facts)
@@ -44,7 +62,8 @@ class Star:
 
     def rows_with(self, *attributes: str) -> DataFrame:
         """The fact rows, each with the named dimension attributes."""
-        return reduce(look_up, self._dimensions(attributes), self.facts)
+        join = partial(join_dimension, like=self.facts)
+        return reduce(join, self._dimensions(attributes), self.facts)
 
     def totals(self, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
         """Sums and counts of the facts by dimension attributes or fact columns."""
@@ -78,6 +97,10 @@ class Snowflake:
         """The products, stores and regions in ``folder`` around sales from anywhere."""
         return cls(sales, table_reader(sales.sparkSession, folder))
 
+    @classmethod
+    def of(cls, table: TableReader) -> Snowflake:
+        return cls(table(SNOW_SALE), table)
+
     def over(self, sales: DataFrame) -> Snowflake:
         """The same products, stores and regions around other sales."""
         return replace(self, sales=sales)
@@ -87,16 +110,16 @@ class Snowflake:
 
     def stores(self) -> DataFrame:
         """The stores whose region exists, with its name."""
-        return look_up(self.table(SNOW_STORE), self.table(SNOW_REGION))
+        return join_dimension(self.table(SNOW_STORE), self.table(SNOW_REGION))
 
     def priced_sales(self) -> DataFrame:
         """The sales whose product exists, with its name and price."""
-        return self.sales.join(self.table(SNOW_PRODUCT), "product_id")
+        return join_dimension(self.sales, self.table(SNOW_PRODUCT))
 
     def lines(self) -> DataFrame:
         """The lines, with the columns of all four tables."""
-        in_stores = self.priced_sales().join(self.table(SNOW_STORE), "store_id")
-        return in_stores.join(self.table(SNOW_REGION), "region_id")
+        stores = self.stores().select(*SNOW_STORE.columns, "r_name")
+        return join_dimension(self.priced_sales(), measured(stores), like=self.sales)
 
     def totals(
         self,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, line_value
 from tillhouse.jobs import job
+from tillhouse.operators.hot_keys import join_dimension
 from tillhouse.operators.joins import look_up, measured, union_all
 from tillhouse.operators.nesting import each_region, each_store, line_objects
 from tillhouse.session import concurrently
@@ -106,7 +107,8 @@ def sales_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     history = measured(_prices_as_of(points, sales.select(day)))
     products = read_table(spark, data_dir, SNOW_PRODUCT)
     list_prices = products.select("product_id", F.col("unit_price").alias("list_price"))
-    priced = look_up(sales.select("sale_id", *day, "qty").distinct(), list_prices, "left")
+    distinct = sales.select("sale_id", *day, "qty").distinct()
+    priced = join_dimension(distinct, list_prices, "left", like=sales)
     price = F.coalesce("historic_price", "list_price")
     return priced.join(history, day, "left").select(
         *("sale_id", *day, "qty", "price_date", "historic_price", "list_price"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_mean, total
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.hot_keys import split_join
 from tillhouse.operators.ordering import sort_evenly
+from tillhouse.sources.tables import DIM_PRODUCT, FACT_SALES
 
 
 def sales_measures() -> dict[str, Column]:
@@ -79,3 +81,16 @@ def star_spot_check(spark: SparkSession, data_dir: str, *, last_sale_id: int = 5
         "line_amount",
     )
     return sort_evenly(listed, ["sale_id"])
+
+
+@job
+def sales_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every fact row with its product's whole listing, or as not ``is_listed`` without one.
+
+    Whole listings are taken to be too wide to broadcast. Only those of the best sellers are, so
+    that no task gets all the sales of one product.
+    """
+    star = Star.read(spark, data_dir)
+    listings = star.table(DIM_PRODUCT).withColumn("is_listed", F.lit(True))
+    joined = split_join(star.facts, listings, "left").fillna(False, "is_listed")
+    return joined.select(*FACT_SALES.columns, *listings.columns[1:])
