@@ -2,16 +2,20 @@
 
 The odd tables run in the session that broadcasts nothing, which takes the paths for huge input.
 Jobs without SQL only have to run here; their results are tested in the other modules.
+Whatever a job stores must be declared, or a reload would leave it behind.
 """
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import TABLES, assert_matches_sql
 from tillhouse.jobs import all_jobs, equivalent_sql
+from tillhouse.sources.derived import declared_tables
+from tillhouse.sources.warehouse import Warehouse
 
 JOBS = all_jobs()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -25,7 +29,10 @@ SORTED_BY = {
 
 
 def check(function, session, folder):
-    result = function(session, folder)
+    warehouse = Warehouse(session)
+    stores = "output_dir" in inspect.signature(function).parameters
+    result = function(session, folder, *[warehouse.folder] * stores)
+    assert set(warehouse.entries()) <= {*TABLES, *declared_tables()}
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     table = result.toArrow()

@@ -9,6 +9,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     data_files,
+    decoded_rows,
     plan_of,
     query,
     rows_of,
@@ -44,15 +45,11 @@ def test_sorted_copies_hold_every_row_in_files_that_do_not_overlap(at_scale, odd
 
 
 def test_a_look_up_in_a_sorted_copy_decodes_few_rows(spark, medium_dir, out_dir):
-    def decoded_rows(sales):
-        found = sales.where("sale_date = DATE '2019-03-07'")
-        assert found.collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
     sales = read_table(spark, medium_dir, SNOW_SALE)
     by_date = store_sorted(Warehouse(spark, out_dir), SNOW_SALE, sales, "sale_date")
-    assert decoded_rows(by_date) < decoded_rows(sales) / 3
+    one_day = "sale_date = DATE '2019-03-07'"
+    assert by_date.where(one_day).collect()
+    assert decoded_rows(by_date.where(one_day)) < decoded_rows(sales.where(one_day)) / 3
 
 
 @pytest.mark.parametrize("max_listed", [1, 5_000])
@@ -62,12 +59,12 @@ def test_a_period_read_never_opens_the_other_partitions(
     monkeypatch.setattr("tillhouse.plans.layout.copies.MAX_LISTED_KEYS", max_listed)
     result = layout_partitioned(spark, odd_dir, out_dir)
     assert_matches_sql(result, layout_partitioned, odd_dir)
-    stored = Warehouse(spark, out_dir).read("fact_sales_by_calendar_id")
+    stored = Warehouse(spark, out_dir).read("fact_sales_per_day")
     assert_same(stored, read_table(spark, odd_dir, FACT_SALES))
 
     period = rows_of(result.where("scope = 'period'"))
     wanted = {f"calendar_id={row[1]}" for row in period}
-    files = data_files(out_dir, "fact_sales_by_calendar_id")
+    files = data_files(out_dir, "fact_sales_per_day")
     others = [path for path in files if path.parent.name not in wanted]
     assert period and others
     for path in others:
@@ -75,6 +72,20 @@ def test_a_period_read_never_opens_the_other_partitions(
     assert rows_of(result.where("scope = 'period'")) == period
 
 
+def test_the_copy_per_day_skips_by_bloom_filters_and_outlasts_the_sorted_one(
+    spark, in_dir, out_dir
+):
+    # Every day spans all products, so that minima and maxima can rule nothing out.
+    sold = [(day, product) for day in range(20) for product in (0, 100 + day, 999)]
+    facts = [(n, day, product, 1, 1, None, None, None) for n, (day, product) in enumerate(sold)]
+    folder = write_tables(in_dir, fact_sales=facts, dim_calendar=[], dim_product=[])
+    layout_partitioned(spark, folder, out_dir)
+    star_indexed_report(spark, folder, out_dir, key_columns=["calendar_id"])
+    assert len({path.parent for path in data_files(out_dir, "fact_sales_per_day")}) == 20
+    stored = Warehouse(spark, out_dir).read("fact_sales_per_day")
+    assert decoded_rows(stored.where("product_id = 107")) == 3
+
+
 def test_a_reload_touches_only_its_months_and_can_empty_one(spark, in_dir, out_dir):
     february, march, april = (date(2019, month, 1) for month in (2, 3, 4))
     sales = [(1, 1, 1, -1, february), (2, 1, 1, 5, march), (3, 1, 1, 0, april), (4, 1, 1, 7, None)]

@@ -46,7 +46,7 @@ def test_summaries_stay_stale_until_refreshed(spark, star_dir, out_dir):
     assert tuple(seconds) == SUMMARY_NAMES
     assert dict(rows_of(read_job_log(warehouse).select("step", "seconds"))) == seconds
 
-    side_by_side = rows_of(warehouse.read(CATEGORY_REGION))
+    side_by_side = rows_of(warehouse.read(CATEGORY_REGION.name))
     assert (len(side_by_side), len(set(side_by_side))) == (8, 4)
 
     write_tables(star_dir, fact_sales=every_combination)
@@ -72,8 +72,8 @@ def test_one_summary_is_refreshed_by_name_even_after_a_stop(spark, star_dir, out
     sums = dict(rows_of(statistics.select("column_name", "column_sum")))
     assert (sums["qty_by_category"], sums["qty_by_region_month"], sums["year_no"]) == (4, 2, None)
     timed = read_job_log(warehouse).where("job = 'refresh_one_summary' AND seconds > 0")
-    assert rows_of(timed.select("step")) == [(CATEGORY_REGION,), (YEAR_CATEGORY.name,)]
-    profile = profile_table(spark, out_dir, stored=[CATEGORY_REGION]).drop("table_name")
+    assert rows_of(timed.select("step")) == [(CATEGORY_REGION.name,), (YEAR_CATEGORY.name,)]
+    profile = profile_table(spark, out_dir, stored=[CATEGORY_REGION.name]).drop("table_name")
     assert rows_of(profile) == rows_of(statistics.select(profile.columns))
     with pytest.raises(ValueError, match="No summary"):
         refresh_one_summary(spark, star_dir, out_dir, name="weekly")

@@ -41,3 +41,9 @@ def register_functions(spark: SparkSession, *names: str) -> None:
     """
     for name in names or DEFINITIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{DEFINITIONS[name]}")
+
+
+def store_functions(spark: SparkSession, database: str) -> None:
+    """Keep ``line_value`` and ``region_label`` in a database, where any session finds them."""
+    for name in ("line_value", "region_label"):
+        spark.sql(f"CREATE OR REPLACE FUNCTION {database}.{name}{DEFINITIONS[name]}")

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -28,11 +29,17 @@ def job(function: SomeJob) -> SomeJob:
     return function
 
 
-def all_jobs() -> dict[str, Job]:
-    """Return every job by name, grouped by module."""
+@cache
+def import_jobs() -> None:
+    """Import every module that defines jobs, and with them the tables that they declare."""
     for name in JOB_PACKAGES:
         for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
             importlib.import_module(module.name)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Return every job by name, grouped by module."""
+    import_jobs()
     return dict(sorted(_jobs.items(), key=lambda item: item[1].__module__))
 
 

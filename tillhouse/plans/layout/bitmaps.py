@@ -11,24 +11,46 @@ from tillhouse.jobs import job
 from tillhouse.operators.bitmaps import build_bitmaps, intersect, set_sizes
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.readers import read_table
-from tillhouse.sources.tables import FACT_SALES
+from tillhouse.session import concurrently
+from tillhouse.sources.derived import Derived, Kind
+from tillhouse.sources.readers import TableReader, table_reader
+from tillhouse.sources.schema import Table
+from tillhouse.sources.tables import DIM_CALENDAR, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
-KEY_BITMAPS = "sale_bitmaps_by_key"
 
-
-@job
-def bitmap_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the set of sale ids under each day, product and store key, and count each set."""
-    facts = read_table(spark, data_dir, FACT_SALES)
-    bitmaps = union_all(
+def _by_key(read: TableReader) -> DataFrame:
+    facts = read(FACT_SALES)
+    return union_all(
         build_bitmaps(facts.withColumnRenamed(field.name, "key_value"), ["key_value"], "sale_id")
         .sortWithinPartitions("key_value")
         .select(F.lit(field.name).alias("key_column"), "*")
         for field in FACT_SALES.foreign_keys
     )
-    return set_sizes(Warehouse(spark, output_dir).write(KEY_BITMAPS, bitmaps), "sale_count")
+
+
+def _declare_by_attribute(dimension: Table, attribute: str) -> Derived:
+    def bitmaps(read: TableReader) -> DataFrame:
+        rows = Star.of(read).rows_with(attribute).dropna(subset=attribute)
+        return build_bitmaps(rows, [attribute], "sale_id")
+
+    return Derived(f"sale_bitmaps_by_{attribute}", Kind.INDEX, [FACT_SALES, dimension], bitmaps)
+
+
+KEY_BITMAPS = Derived("sale_bitmaps_by_key", Kind.INDEX, [FACT_SALES], _by_key)
+# The families with the fewest sets come first, which keeps the first intersection small.
+ATTRIBUTE_BITMAPS = (
+    _declare_by_attribute(DIM_CALENDAR, "year_no"),
+    _declare_by_attribute(DIM_STORE, "country_name"),
+    _declare_by_attribute(DIM_PRODUCT, "category_name"),
+)
+
+
+@job
+def bitmap_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the set of sale ids under each day, product and store key, and count each set."""
+    stored = KEY_BITMAPS.store(Warehouse(spark, output_dir), table_reader(spark, data_dir))
+    return set_sizes(stored, "sale_count")
 
 
 @job
@@ -40,15 +62,7 @@ def bitmap_intersection(
     An id is in every set that any of its rows puts it in, so conflicting rows under one id can
     make a combination that no single row has.
     """
-    star = Star.read(spark, data_dir)
-    # The families with the fewest sets come first, which keeps the first intersection small.
-    families = Warehouse(spark, output_dir).write_all(
-        {
-            f"sale_bitmaps_by_{attribute}": build_bitmaps(
-                star.rows_with(attribute).dropna(subset=attribute), [attribute], "sale_id"
-            )
-            for attribute in ("year_no", "country_name", "category_name")
-        }
-    )
-    counts = set_sizes(reduce(intersect, families.values()), "sale_count")
+    warehouse, read = Warehouse(spark, output_dir), table_reader(spark, data_dir)
+    families = concurrently(spark, lambda family: family.store(warehouse, read), ATTRIBUTE_BITMAPS)
+    counts = set_sizes(reduce(intersect, families), "sale_count")
     return counts.select("year_no", "category_name", "country_name", "sale_count")

@@ -15,7 +15,9 @@ from tillhouse.operators.joins import look_up, named, union_all
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.session import concurrently, on_every_core
-from tillhouse.sources.readers import literal_rows, read_table
+from tillhouse.sources.bloom import bloom_filters
+from tillhouse.sources.derived import Derived, Kind
+from tillhouse.sources.readers import TableReader, literal_rows, read_table, table_reader
 from tillhouse.sources.schema import Table
 from tillhouse.sources.tables import DIM_CALENDAR, FACT_SALES, SNOW_SALE
 from tillhouse.sources.warehouse import Warehouse
@@ -26,8 +28,32 @@ MONTH = "month_start"
 MAX_LISTED_KEYS = 5_000
 
 
-def copy_name(table: Table, column: str) -> str:
-    return f"{table.name}_by_{column}"
+def _declare_sorted(table: Table, column: str) -> Derived:
+    def ordered(read: TableReader) -> DataFrame:
+        return sort_evenly(read(table), [F.asc_nulls_last(column), table.key])
+
+    return Derived(f"{table.name}_by_{column}", Kind.COPY, [table], ordered)
+
+
+_SORTED_COPIES = {
+    (table.name, column): _declare_sorted(table, column)
+    for table in (FACT_SALES, SNOW_SALE)
+    for column in table.columns
+}
+FACTS_PER_DAY = Derived(
+    "fact_sales_per_day",
+    Kind.COPY,
+    [FACT_SALES],
+    lambda read: read(FACT_SALES),
+    partition_by="calendar_id",
+    options=bloom_filters(["product_id", "store_id"]),
+)
+# Its reloaded months differ from the sales, so it cannot be made from them again.
+SALES_PER_MONTH = Derived(f"snow_sale_by_{MONTH}", Kind.RECORD, [SNOW_SALE], partition_by=MONTH)
+
+
+def sorted_copy(table: Table, column: str) -> Derived:
+    return _SORTED_COPIES[table.name, column]
 
 
 def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, column: str) -> DataFrame:
@@ -36,9 +62,8 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, column: st
     Files cover ranges that touch at most at their ends, so Parquet's minima and maxima rule out
     all but a few row groups. A hot value spans as many files as it needs.
     """
-    ordered = sort_evenly(rows, [F.asc_nulls_last(column), table.key])
     with on_every_core(warehouse.spark):
-        return warehouse.write(copy_name(table, column), ordered)
+        return sorted_copy(table, column).store(warehouse, lambda _: rows)
 
 
 def _only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -109,7 +134,8 @@ def star_indexed_report(
         scopes = {}
         if not look_up_only:
             scopes["all"] = store_sorted(warehouse, FACT_SALES, star.facts, column)
-        scopes["lookup"] = _only_keys(warehouse.read(copy_name(FACT_SALES, column)), chosen[column])
+        stored = warehouse.read(sorted_copy(FACT_SALES, column).name)
+        scopes["lookup"] = _only_keys(stored, chosen[column])
         return union_all(
             star.over(facts)
             .totals(["year_no", "category_name"], sales_measures())
@@ -132,12 +158,10 @@ def layout_partitioned(
 ) -> DataFrame:
     """Store the facts partitioned by day, so that a calendar filter reads only its days.
 
-    Returns daily totals of the whole copy (scope ``all``) and of one ``period``.
+    Products and stores are too many to partition by, and get Bloom filters instead. Returns daily
+    totals of the whole copy (scope ``all``) and of one ``period``.
     """
-    facts = read_table(spark, data_dir, FACT_SALES)
-    name = copy_name(FACT_SALES, "calendar_id")
-    stored = Warehouse(spark, output_dir).write(name, facts, partition_by="calendar_id")
-
+    stored = FACTS_PER_DAY.store(Warehouse(spark, output_dir), table_reader(spark, data_dir))
     calendar = read_table(spark, data_dir, DIM_CALENDAR)
     days = calendar.where(in_period(F.col("full_date"), start, end)).select("calendar_id")
     daily = stored.groupBy("calendar_id").agg(*named(sales_measures()))
@@ -163,9 +187,9 @@ def reload_period(
     month is rewritten. Returns the lines and units per month and store of the whole table.
     """
     months, sales = month_starts(start, end), _with_month(read_table(spark, data_dir, SNOW_SALE))
-    warehouse, name = Warehouse(spark, output_dir), copy_name(SNOW_SALE, MONTH)
+    warehouse, name = Warehouse(spark, output_dir), SALES_PER_MONTH.name
     if not warehouse.has(name):
-        warehouse.write(name, sales, partition_by=MONTH)
+        SALES_PER_MONTH.write(warehouse, sales)
 
     cleaned = sales.where(in_period(F.col("sale_date"), start, end) & (F.col("qty") > 0)).distinct()
     return (

@@ -18,12 +18,13 @@ from tillhouse.operators.changes import (
 from tillhouse.operators.joins import flag_known, look_up, measured, union_all
 from tillhouse.operators.screening import with_defaults
 from tillhouse.plans.loading.extracts import quarantine_name
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import literal_rows, read_table, table_reader
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AMOUNT, DIM_PRODUCT, FACT_SALES, SALE_CHANGES
 from tillhouse.sources.warehouse import Warehouse
 
-SALE_HISTORY = "fact_sales_history"
+SALE_HISTORY = Derived("fact_sales_history", Kind.RECORD, [FACT_SALES])
 NO_PRODUCT_ID = -1
 PRODUCT_NAMES = ("product_name", "category_name", "subcategory_name", "brand_name")
 
@@ -84,7 +85,7 @@ def sale_version_history(
     read as of any moment with ``operators.changes.facts_as_of``.
     """
     facts, changes = (read_table(spark, data_dir, table) for table in (FACT_SALES, SALE_CHANGES))
-    return Warehouse(spark, output_dir).write(SALE_HISTORY, sale_versions(facts, changes))
+    return SALE_HISTORY.write(Warehouse(spark, output_dir), sale_versions(facts, changes))
 
 
 @job

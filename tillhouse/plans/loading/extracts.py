@@ -9,30 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.sql import store_functions
 from tillhouse.jobs import job
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.operators.profiling import count_rows
 from tillhouse.operators.screening import EXTRA_COPY, accepted_rows, rejected_rows
 from tillhouse.session import concurrently
-from tillhouse.sources.derived import drop_derived
+from tillhouse.sources.derived import Derived, Kind, drop_with_dependents
 from tillhouse.sources.readers import read_table, read_tables
 from tillhouse.sources.schema import Table
-from tillhouse.sources.tables import SNOWFLAKE_TABLES, STAR_TABLES
+from tillhouse.sources.tables import (
+    FACT_SALES,
+    FLAT_TABLES,
+    SALE_CHANGES,
+    SALE_FEED,
+    SNOWFLAKE_TABLES,
+    STAR_TABLES,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Rejected rows belong with the table that they did not get into.
+QUARANTINES = {
+    table.name: Derived(f"{table.name}_rejected", Kind.RECORD, [target])
+    for table, target in [
+        *zip(FLAT_TABLES, FLAT_TABLES),
+        (SALE_FEED, FACT_SALES),
+        (SALE_CHANGES, FACT_SALES),
+    ]
+}
+
 
 def quarantine_name(table: Table) -> str:
-    return f"{table.name}_rejected"
+    return QUARANTINES[table.name].name
 
 
 def recreate_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    """Drop tables and what is derived from them, dependents first, and declare them afresh."""
-    drop_derived(warehouse, tables)
-    warehouse.drop(*(table.name for table in reversed(tables)))
+    """Drop tables and what is derived from them, dependents first, and declare them afresh.
+
+    The business functions are stored beside them in the warehouse's database.
+    """
+    drop_with_dependents(warehouse, [table.name for table in reversed(tables)])
     for table in tables:
         warehouse.create(table)
+    store_functions(warehouse.spark, warehouse.database)
 
 
 def load_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table]) -> None:

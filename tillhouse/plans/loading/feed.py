@@ -9,12 +9,13 @@ from tillhouse.jobs import job
 from tillhouse.operators.joins import flag_known, keys_to_probe, look_up
 from tillhouse.operators.messages import parse_messages, vet_messages
 from tillhouse.plans.loading.extracts import quarantine_name
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import TableReader, read_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, SALE_FEED
 from tillhouse.sources.warehouse import Warehouse
 
-BOOKED_MESSAGES = "sale_feed_booked"
+BOOKED_MESSAGES = Derived("sale_feed_booked", Kind.RECORD, [FACT_SALES])
 
 
 def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReader) -> DataFrame:
@@ -35,7 +36,7 @@ def append_messages(warehouse: Warehouse, messages: DataFrame, table: TableReade
 
     accepted, refused = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
     # Noted before the append, so that no stop can leave a booked message unnoted.
-    ever_booked = _add_once(warehouse, BOOKED_MESSAGES, accepted.select("feed_id"))
+    ever_booked = _add_once(warehouse, BOOKED_MESSAGES.name, accepted.select("feed_id"))
     refused = look_up(refused, ever_booked, "left_anti").select(*SALE_FEED.columns, "reason")
     _add_once(warehouse, quarantine_name(SALE_FEED), refused)
     warehouse.append(FACT_SALES.name, accepted.select(*FACT_SALES.columns))

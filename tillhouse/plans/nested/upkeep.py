@@ -25,14 +25,28 @@ from tillhouse.operators.nesting import (
     store_objects,
 )
 from tillhouse.operators.pieces import cut_into_pieces
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import read_region_fields, read_regions, read_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import REGION_OBJECTS, SNOW_PRODUCT, SNOW_REGION, SNOW_STORE
+from tillhouse.sources.tables import (
+    REGION_OBJECTS,
+    SNOW_PRODUCT,
+    SNOW_REGION,
+    SNOW_STORE,
+    SNOWFLAKE_TABLES,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-REGION_PIECES = "region_pieces"
+# An archive keeps sales and prices that the flat tables have lost, so it is never nested afresh.
+ARCHIVE = Derived(REGION_OBJECTS.name, Kind.RECORD, SNOWFLAKE_TABLES)
+REGION_PIECES = Derived(
+    "region_pieces",
+    Kind.COPY,
+    [REGION_OBJECTS],
+    lambda read, piece_size: cut_into_pieces(read(REGION_OBJECTS), piece_size),
+)
 STORE_KEY = ("region_id", "store_pos", "store.store_id")
 
 
@@ -52,7 +66,7 @@ def nest_sales(
     warehouse, snowflake = Warehouse(spark, output_dir), Snowflake.read(spark, data_dir)
     lines = materialize(snowflake.priced_sales().select("store_id", objects.line_object()))
     nested = nest(snowflake.table(SNOW_REGION), snowflake.table(SNOW_STORE), lines, lines_per_row)
-    stored = warehouse.write(REGION_OBJECTS.name, nested)
+    stored = ARCHIVE.write(warehouse, nested)
     logger.info("Stored %d regions", each_region(stored).count())
     return outline(stored)
 
@@ -65,8 +79,8 @@ def nested_table_io(
 
     ``operators.pieces.restore_regions`` turns the stored table back into the exact input.
     """
-    regions = read_regions(spark, data_dir)
-    pieces = Warehouse(spark, output_dir).write(REGION_PIECES, cut_into_pieces(regions, piece_size))
+    warehouse, regions = Warehouse(spark, output_dir), read_regions(spark, data_dir)
+    pieces = REGION_PIECES.store(warehouse, lambda _: regions, piece_size=piece_size)
     lines = F.col("lines")
     return pieces.select(
         "region_id",

@@ -12,26 +12,46 @@ from tillhouse.jobs import job
 from tillhouse.operators import profiling
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.nesting import each_region, each_store, line_objects
-from tillhouse.sources.readers import read_region_fields, read_table, read_tables
+from tillhouse.sources.derived import Derived, Kind
+from tillhouse.sources.readers import (
+    TableReader,
+    read_region_fields,
+    read_table,
+    read_tables,
+    table_reader,
+)
 from tillhouse.sources.tables import (
     AMOUNT,
     FACT_SALES,
     FLAT_TABLES,
     REGION_OBJECTS,
     SNOW_SALE,
+    SNOWFLAKE_TABLES,
     STAR_TABLES,
 )
 from tillhouse.sources.warehouse import Warehouse
 
-COLUMN_STATISTICS = "column_statistics"
-ROW_COUNTS = "row_counts"
-VOLUME_REPORT = "volume_report"
-
 # The volumes below which a star is not accepted.
 MINIMUM_FACT_ROWS = 100_000
 MINIMUM_DIMENSION_ROWS = 20
 
 
+def _volumes(read: TableReader, fact_rows: int, dimension_rows: int) -> DataFrame:
+    minimum = F.when(F.col("table_name") == FACT_SALES.name, fact_rows).otherwise(dimension_rows)
+    verdict = {
+        "minimum_rows": minimum.cast("bigint"),
+        "status": F.when(F.col("row_count") >= minimum, "met").otherwise("short"),
+    }
+    counts = profiling.count_rows({table.name: read(table) for table in STAR_TABLES})
+    return counts.withColumns(verdict | run_stamp())
+
+
+VOLUME_REPORT = Derived("volume_report", Kind.REPORT, STAR_TABLES, _volumes)
+# Several jobs store these two, each for tables of its own, so they have no one recipe.
+COLUMN_STATISTICS = Derived("column_statistics", Kind.REPORT, [*FLAT_TABLES, REGION_OBJECTS])
+ROW_COUNTS = Derived("row_counts", Kind.REPORT, [*SNOWFLAKE_TABLES, REGION_OBJECTS])
+
+
 def nested_levels(spark: SparkSession, data_dir: str) -> dict[str, list[DataFrame]]:
     """The regions, stores and lines of the nested table, each as narrow reads of one data type."""
 
@@ -55,8 +75,8 @@ def store_nested_statistics(warehouse: Warehouse, flat: Mapping[str, DataFrame])
     """Store statistics and row counts of the warehouse's nested table and of some flat ones."""
     levels = nested_levels(warehouse.spark, warehouse.folder)
     tables = {**flat, **{f"{REGION_OBJECTS.name}.{name}": rows for name, rows in levels.items()}}
-    statistics = warehouse.write(COLUMN_STATISTICS, profiling.column_statistics(tables))
-    warehouse.write(ROW_COUNTS, statistics.select("table_name", "row_count").distinct())
+    statistics = COLUMN_STATISTICS.write(warehouse, profiling.column_statistics(tables))
+    ROW_COUNTS.write(warehouse, statistics.select("table_name", "row_count").distinct())
 
 
 def _nested_collections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -86,15 +106,9 @@ def volume_check(
     dimension_rows: int = MINIMUM_DIMENSION_ROWS,
 ) -> DataFrame:
     """Write a stamped acceptance report on whether each star table holds its minimum volume."""
-    minimum = F.when(F.col("table_name") == FACT_SALES.name, fact_rows).otherwise(dimension_rows)
-    report = profiling.count_rows(read_tables(spark, data_dir, STAR_TABLES)).withColumns(
-        {
-            "minimum_rows": minimum.cast("bigint"),
-            "status": F.when(F.col("row_count") >= minimum, "met").otherwise("short"),
-        }
-    )
-    stored = Warehouse(spark, output_dir).write(VOLUME_REPORT, report.withColumns(run_stamp()))
-    return stored.select(*report.columns).orderBy("table_name")
+    warehouse, read = Warehouse(spark, output_dir), table_reader(spark, data_dir)
+    minimums = {"fact_rows": fact_rows, "dimension_rows": dimension_rows}
+    return VOLUME_REPORT.store(warehouse, read, **minimums).drop(*run_stamp()).orderBy("table_name")
 
 
 @job
@@ -107,7 +121,7 @@ def profile_table(
     """
     tables = {name: Warehouse(spark, data_dir).read(name) for name in stored}
     statistics = profiling.column_statistics(tables or read_tables(spark, data_dir, FLAT_TABLES))
-    return Warehouse(spark, output_dir).write(COLUMN_STATISTICS, statistics)
+    return COLUMN_STATISTICS.write(Warehouse(spark, output_dir), statistics)
 
 
 @job

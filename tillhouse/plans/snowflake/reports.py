@@ -2,6 +2,9 @@
 
 They count *lines*: sales whose product, store and store's region all exist, repeats and
 negative values included. ``plans.nested.reports`` answers the same questions from region objects.
+
+Given the name under which ``snowflake_publish_job`` has ``published`` the tables, a report reads
+those instead of the folder's, and never shuffles the sales to reach their products.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from tillhouse.functions.sql import register_functions
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up
-from tillhouse.plans.layout.copies import copy_name
+from tillhouse.plans.layout.copies import sorted_copy
+from tillhouse.sources.catalog import Publication
 from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_SALE, SNOW_STORE
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,27 +42,40 @@ def subset_stats(sums: DataFrame) -> DataFrame:
     return sums.select(F.try_divide("qty_sum", "qty_count").alias("avg_qty"), "sum_price")
 
 
+def _snowflake(spark: SparkSession, data_dir: str, published: str | None) -> Snowflake:
+    if published:
+        return Snowflake.of(Publication(spark, published).reader())
+    return Snowflake.read(spark, data_dir)
+
+
 @job
-def region_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_value(spark: SparkSession, data_dir: str, *, published: str | None = None) -> DataFrame:
     """Total the list value of sales by region; a null price or quantity counts as zero."""
     measures = {"total_value": total(line_value("unit_price", "qty"))}
-    return Snowflake.read(spark, data_dir).totals(["region_id"], measures)
+    return _snowflake(spark, data_dir, published).totals(["region_id"], measures)
 
 
 @job
-def region_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_line_counts(
+    spark: SparkSession, data_dir: str, *, published: str | None = None
+) -> DataFrame:
     """Count sale lines by region, under its label. Regions that share a label stay apart."""
-    counts = Snowflake.read(spark, data_dir).totals(["region_id"], {"line_count": F.count("*")})
+    snowflake = _snowflake(spark, data_dir, published)
+    counts = snowflake.totals(["region_id"], {"line_count": F.count("*")})
     return counts.select(region_label("region_id").alias("region_label"), "line_count")
 
 
 @job
 def region_subset_stats(
-    spark: SparkSession, data_dir: str, *, region_ids: Sequence[int] = CHOSEN_REGIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    region_ids: Sequence[int] = CHOSEN_REGIONS,
+    published: str | None = None,
 ) -> DataFrame:
     """Give the mean quantity and the sum of list prices, one per line, for chosen regions."""
     measures = subset_measures("qty", "unit_price")
-    return subset_stats(Snowflake.read(spark, data_dir).totals([], measures, region_ids))
+    return subset_stats(_snowflake(spark, data_dir, published).totals([], measures, region_ids))
 
 
 @job
@@ -69,14 +86,15 @@ def period_qty(
     start: date = PERIOD_START,
     end: date = PERIOD_END,
     layout_dir: str | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Total the units sold from ``start`` to before ``end``; null if there are none.
 
     Given the ``layout_dir`` that ``layout_sorted`` wrote, the sales are read from its copy by date.
     """
-    snowflake = Snowflake.read(spark, data_dir)
+    snowflake = _snowflake(spark, data_dir, published)
     if layout_dir:
-        by_date = Warehouse(spark, layout_dir).read(copy_name(SNOW_SALE, "sale_date"))
+        by_date = Warehouse(spark, layout_dir).read(sorted_copy(SNOW_SALE, "sale_date").name)
         snowflake = snowflake.over(by_date)
     snowflake = snowflake.where(in_period(F.col("sale_date"), start, end))
     return snowflake.totals([], {"total_qty": F.sum("qty")})
@@ -84,10 +102,15 @@ def period_qty(
 
 @job
 def high_volume_regions(
-    spark: SparkSession, data_dir: str, *, threshold: int = HIGH_VOLUME_UNITS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = HIGH_VOLUME_UNITS,
+    published: str | None = None,
 ) -> DataFrame:
     """List the regions that sold strictly more than ``threshold`` units."""
-    units = Snowflake.read(spark, data_dir).totals(["region_id"], {"total_qty": F.sum("qty")})
+    snowflake = _snowflake(spark, data_dir, published)
+    units = snowflake.totals(["region_id"], {"total_qty": F.sum("qty")})
     return units.where(F.col("total_qty") > threshold)
 
 

@@ -1,13 +1,12 @@
-"""The three standing summaries and their complete refresh.
+"""The three standing summaries, and the complete refresh of all that are stored.
 
 A summary is an ordinary table. It goes stale as facts arrive and is recomputed on demand.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.profiling import column_statistics
-from tillhouse.session import concurrently
+from tillhouse.sources.derived import Derived, Kind, declared_tables, refresh_tables, stored_among
 from tillhouse.sources.joblog import JobLog
+from tillhouse.sources.readers import TableReader
+from tillhouse.sources.tables import FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -30,46 +31,65 @@ def summary_measures() -> dict[str, Column]:
     }
 
 
-@dataclass(frozen=True)
-class Summary:
-    """Sales totalled by some attributes, over the facts whose dimensions for those exist."""
+def coarsened(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total the ``summary_measures`` of a summary by some of its keys."""
+    return summary.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summary_measures()))
 
-    name: str
-    keys: tuple[str, ...]
+
+class Summary(Derived):
+    """Sales totalled by some attributes, over the facts whose dimensions for those exist.
+
+    A ``complete`` summary counts only the facts whose day, product and store all exist.
+    """
+
+    def __init__(self, name: str, keys: Sequence[str], complete: bool = False) -> None:
+        dimensions = (field.parent for field in FACT_SALES.foreign_keys)
+        needed = (table for table in dimensions if complete or set(keys) & set(table.columns[1:]))
+        inputs = [FACT_SALES, *needed]
+        super().__init__(name, Kind.SUMMARY, inputs, lambda read: self.compute(Star.of(read)))
+        self.keys, self._complete = tuple(keys), complete
+        self.incremental_state = Derived(f"{name}_incremental", Kind.RECORD, inputs)
+        _declare_statistics(self, self.keys)
 
     def compute(self, star: Star) -> DataFrame:
-        return star.totals(self.keys, summary_measures())
+        return replace(star, complete=self._complete).totals(self.keys, summary_measures())
 
     def refresh(self, warehouse: Warehouse, star: Star) -> DataFrame:
         """Replace the stored summary and return it as read back."""
-        return warehouse.write(self.name, self.compute(star))
+        return self.store(warehouse, star.any_table)
 
     def answer(self, warehouse: Warehouse, keys: Sequence[str]) -> DataFrame:
         """Total the stored summary by some of its keys, without reading any facts."""
         if unknown := [key for key in keys if key not in self.keys]:
             raise ValueError(f"{self.name} holds {list(self.keys)} and cannot answer by {unknown}")
-        sums = (F.sum(name).alias(name) for name in summary_measures())
-        return warehouse.read(self.name).groupBy(*keys).agg(*sums)
+        return coarsened(warehouse.read(self.name), keys)
 
 
-PREFIX = "summary_"
-YEAR_CATEGORY = Summary("summary_year_category", ("year_no", "category_name"))
-REGION_MONTH = Summary("summary_region_month", ("year_no", "month_no", "region_name"))
-BASE_SUMMARIES = (YEAR_CATEGORY, REGION_MONTH)
-CATEGORY_REGION = "summary_category_region"
+def statistics_name(summary: str) -> str:
+    return f"{summary}_statistics"
+
+
+def _declare_statistics(summary: Derived, keys: Sequence[str]) -> None:
+    recipe = partial(_statistics, summary, keys)
+    Derived(statistics_name(summary.name), Kind.REPORT, [summary], recipe)
 
-# Each summary comes after those that it is built from.
-SUMMARY_NAMES = (YEAR_CATEGORY.name, REGION_MONTH.name, CATEGORY_REGION)
+
+def _statistics(summary: Derived, keys: Sequence[str], read: TableReader) -> DataFrame:
+    rows = read(summary)
+    sums = rows.agg(*(total(column).alias(column) for column in rows.columns if column not in keys))
+    sums = F.broadcast(sums.unpivot([], None, "column_name", "column_sum"))
+    statistics = column_statistics({summary.name.removeprefix(PREFIX): rows})
+    summed = statistics.join(sums, "column_name", "left").select(*statistics.columns, "column_sum")
+    return summed.withColumnRenamed("table_name", "summary_name")
 
 
-def category_beside_region(warehouse: Warehouse) -> DataFrame:
+def _category_beside_region(read: TableReader) -> DataFrame:
     """Set each category's year beside each region's months of that year, from stored summaries.
 
     This is a comparison sheet. Every figure appears on many rows and none is a category's sales
     in a region, so it must not be summed; ``sales_cube`` holds the true figures.
     """
-    categories = warehouse.read(YEAR_CATEGORY.name).alias("category")
-    regions = warehouse.read(REGION_MONTH.name).alias("region")
+    categories, regions = read(YEAR_CATEGORY).alias("category"), read(REGION_MONTH).alias("region")
     return categories.join(regions, "year_no").select(
         "year_no",
         "category_name",
@@ -81,40 +101,40 @@ def category_beside_region(warehouse: Warehouse) -> DataFrame:
     )
 
 
+PREFIX = "summary_"
+YEAR_CATEGORY = Summary("summary_year_category", ("year_no", "category_name"))
+REGION_MONTH = Summary("summary_region_month", ("year_no", "month_no", "region_name"))
+BASE_SUMMARIES = (YEAR_CATEGORY, REGION_MONTH)
+CATEGORY_REGION = Derived(
+    "summary_category_region", Kind.SUMMARY, BASE_SUMMARIES, _category_beside_region
+)
+_declare_statistics(CATEGORY_REGION, YEAR_CATEGORY.keys + REGION_MONTH.keys)
+
+# In the order in which they are refreshed.
+SUMMARY_NAMES = (REGION_MONTH.name, YEAR_CATEGORY.name, CATEGORY_REGION.name)
+
+
 def refresh_summary(warehouse: Warehouse, star: Star, name: str, log: JobLog) -> float:
-    """Recompute one of the ``SUMMARY_NAMES`` and return, and log, the seconds that it took.
+    """Recompute one ``Summary``, or the joined one, and return and log the seconds that it took.
 
-    The joined summary is made from the stored two. The write replaces the whole table at once, so
-    a stopped refresh is simply run again.
+    The joined summary is made from the stored two.
     """
-    if name not in SUMMARY_NAMES:
-        raise ValueError(f"No summary is called {name}; there are {', '.join(SUMMARY_NAMES)}")
-    started = time.perf_counter()
-    base = {summary.name: summary for summary in BASE_SUMMARIES}.get(name)
-    warehouse.write(name, base.compute(star) if base else category_beside_region(warehouse))
-    seconds = time.perf_counter() - started
-    log.record(name, "succeeded", seconds)
-    return seconds
+    tables = declared_tables()
+    known = [other for other in tables if statistics_name(other) in tables]
+    if name not in known:
+        raise ValueError(f"No summary is called {name}; there are {', '.join(known)}")
+    return refresh_tables(warehouse, [tables[name]], star.any_table, log)[name]
 
 
 def refresh_summaries(warehouse: Warehouse, star: Star) -> dict[str, float]:
-    """Refresh the two base summaries side by side, then the joined one; return their seconds."""
-    refresh = partial(refresh_summary, warehouse, star, log=JobLog(warehouse, "refresh_summaries"))
-    seconds = concurrently(warehouse.spark, refresh, [summary.name for summary in BASE_SUMMARIES])
-    return dict(zip(SUMMARY_NAMES, [*seconds, refresh(CATEGORY_REGION)], strict=True))
-
-
-def statistics_name(summary: str) -> str:
-    return f"{summary}_statistics"
+    """Refresh the standing summaries and every other that is stored; return their seconds."""
+    summaries = [table for table in declared_tables().values() if table.kind == Kind.SUMMARY]
+    others = stored_among(warehouse, [s for s in summaries if s.name not in SUMMARY_NAMES])
+    due, log = [*BASE_SUMMARIES, CATEGORY_REGION, *others], JobLog(warehouse, "refresh_summaries")
+    return refresh_tables(warehouse, due, star.any_table, log)
 
 
 def renew_statistics(warehouse: Warehouse, name: str) -> DataFrame:
     """Replace a stored summary's column statistics, which include the sum of each measure."""
-    rows = warehouse.read(name)
-    keys = {key for summary in BASE_SUMMARIES for key in summary.keys}
-    sums = rows.agg(*(total(column).alias(column) for column in rows.columns if column not in keys))
-    sums = F.broadcast(sums.unpivot([], None, "column_name", "column_sum"))
-    statistics = column_statistics({name.removeprefix(PREFIX): rows})
-    summed = statistics.join(sums, "column_name", "left").select(*statistics.columns, "column_sum")
-    renamed = summed.withColumnRenamed("table_name", "summary_name")
-    return warehouse.write(statistics_name(name), renamed)
+    statistics = declared_tables()[statistics_name(name)]
+    return statistics.store(warehouse, warehouse.tables(at_first=warehouse.folder))

@@ -53,7 +53,7 @@ class IncrementalSummary:
             for table in STAR_TABLES
         ]
         self._star, self._keys = star, summary.keys
-        self._folder = warehouse.state_from(f"{summary.name}_incremental", basis)
+        self._folder = warehouse.state_from(summary.incremental_state.name, basis)
         base = star.totals(self._keys, _signed_measures(F.lit(1)))
         self._totals = self._table("totals", base, self._keys)
         if self._totals.next_batch() == 0:

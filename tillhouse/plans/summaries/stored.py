@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
-from tillhouse.operators.dimensional import Star
+from tillhouse.operators.dimensional import Star, dimension_columns
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.lattice import columns_of
 from tillhouse.operators.profiling import distinct_sketch
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.plans.summaries.definitions import (
@@ -26,12 +27,15 @@ from tillhouse.plans.summaries.definitions import (
     summary_measures,
 )
 from tillhouse.session import concurrently
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.joblog import JobLog
-from tillhouse.sources.tables import FACT_SALES
+from tillhouse.sources.readers import TableReader, table_reader
+from tillhouse.sources.tables import DIM_CALENDAR, DIM_STORE, FACT_SALES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
-SALES_CUBE = "sales_cube"
-PRODUCT_SKETCHES = "summary_product_sketches"
+FACTS = "facts"
+CUBE_KEYS = ["year_no", "category_name", "region_name"]
+SKETCH_KEYS = ["region_name", "year_no", "month_no"]
 
 # The summary that answers each grain, and the keys of the grain, of which the last is its member.
 GRAINS = {
@@ -44,7 +48,7 @@ GRAINS = {
 # The base summaries over only those facts whose day, product and store all exist. Answers from
 # either of them, and from such facts, have the same grand totals.
 COMPLETE_SUMMARIES = {
-    summary.name.removeprefix(PREFIX): replace(summary, name=f"{summary.name}_complete")
+    summary.name.removeprefix(PREFIX): Summary(f"{summary.name}_complete", summary.keys, True)
     for summary in BASE_SUMMARIES
 }
 STANDING_REQUESTS = (
@@ -56,6 +60,30 @@ STANDING_REQUESTS = (
 )
 
 
+def _cube(read: TableReader) -> DataFrame:
+    measures = sales_measures()
+    cells = Star.of(read).totals(CUBE_KEYS, measures)
+    sums = (F.sum(name).alias(name) for name in measures)
+    cube = cells.cube(*CUBE_KEYS).agg(*sums, F.grouping_id().cast("int").alias("rolled_up"))
+    return cube.select("rolled_up", *CUBE_KEYS, *measures)
+
+
+def _product_sketches(read: TableReader) -> DataFrame:
+    lines = Star.of(read).where(F.col("product_id").isNotNull()).rows_with(*SKETCH_KEYS)
+    return lines.groupBy(*SKETCH_KEYS).agg(
+        F.count("*").alias("cnt_rows"), distinct_sketch(F.col("product_id")).alias("products")
+    )
+
+
+SALES_CUBE = Derived("sales_cube", Kind.SUMMARY, STAR_TABLES, _cube)
+PRODUCT_SKETCHES = Derived(
+    "summary_product_sketches",
+    Kind.SUMMARY,
+    [FACT_SALES, DIM_CALENDAR, DIM_STORE],
+    _product_sketches,
+)
+
+
 def _store_missing(
     warehouse: Warehouse, summaries: Iterable[Summary], star: Callable[[], Star]
 ) -> None:
@@ -84,20 +112,20 @@ def summary_region_month(
 def summary_category_region(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh all three summaries and return the one that sets categories beside regions.
+    """Refresh all summaries and return the one that sets categories beside regions.
 
     A year, category and region appear once per month. The figures must not be summed.
     """
     warehouse = Warehouse(spark, output_dir)
     refresh_summaries(warehouse, Star.read(spark, data_dir))
-    return warehouse.read(CATEGORY_REGION)
+    return warehouse.read(CATEGORY_REGION.name)
 
 
 @job
 def refresh_one_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, name: str = "region_month"
 ) -> DataFrame:
-    """Refresh ``year_category``, ``region_month`` or ``category_region`` alone, with statistics.
+    """Refresh one summary, such as ``year_category`` or ``category_region``, with statistics.
 
     The other summaries stay as they are stored, and the seconds taken go to the job log. Returns
     the summary's new column statistics.
@@ -120,13 +148,10 @@ def answer_named_grain(
 
     The ``source`` of an answer is the first stored summary that has all its columns, or else the
     facts. Only facts whose day, product and store all exist count. A summary that ``output_dir``
-    lacks is stored first.
+    lacks is stored first, and is from then on refreshed with all the others.
     """
-    known = [name for field in FACT_SALES.foreign_keys for name in field.parent.columns]
-    grains = {request: list(dict.fromkeys(request.split(","))) for request in requests}
-    asked = {key for keys in grains.values() for key in keys}
-    if unknown := asked - set(known):
-        raise ValueError(f"No dimension has the columns {sorted(unknown)}")
+    grains = {request: columns_of(request) for request in requests}
+    columns = dimension_columns(columns_of(*requests))
     warehouse = Warehouse(spark, output_dir)
 
     def star() -> Star:
@@ -136,11 +161,10 @@ def answer_named_grain(
         for source, summary in COMPLETE_SUMMARIES.items():
             if set(keys) <= set(summary.keys):
                 return summary.answer(warehouse, keys).withColumn("source", F.lit(source))
-        return star().totals(keys, summary_measures()).withColumn("source", F.lit("facts"))
+        return star().totals(keys, summary_measures()).withColumn("source", F.lit(FACTS))
 
     _store_missing(warehouse, COMPLETE_SUMMARIES.values(), star)
     answers = (answer(keys).withColumn("grain", F.lit(grain)) for grain, keys in grains.items())
-    columns = (name for name in known if name in asked)
     return union_all(answers).select("grain", *columns, "source", *summary_measures())
 
 
@@ -168,13 +192,7 @@ def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     ``rolled_up`` adds 4 when the year is left out, 2 for the category and 1 for the region.
     """
-    keys = ["year_no", "category_name", "region_name"]
-    measures = sales_measures()
-    cells = Star.read(spark, data_dir).totals(keys, measures)
-    sums = (F.sum(name).alias(name) for name in measures)
-    cube = cells.cube(*keys).agg(*sums, F.grouping_id().cast("int").alias("rolled_up"))
-    warehouse = Warehouse(spark, output_dir)
-    return warehouse.write(SALES_CUBE, cube.select("rolled_up", *keys, *measures))
+    return SALES_CUBE.store(Warehouse(spark, output_dir), table_reader(spark, data_dir))
 
 
 @job
@@ -186,12 +204,8 @@ def distinct_products_summary(
     Distinct counts do not add up, so the stored summary holds a sketch of bounded size per
     region and month, and all depths are answered by merging those.
     """
-    keys = ["region_name", "year_no", "month_no"]
-    lines = Star.read(spark, data_dir).where(F.col("product_id").isNotNull()).rows_with(*keys)
-    monthly = lines.groupBy(*keys).agg(
-        F.count("*").alias("cnt_rows"), distinct_sketch(F.col("product_id")).alias("products")
-    )
-    stored = Warehouse(spark, output_dir).write(PRODUCT_SKETCHES, monthly)
+    keys = SKETCH_KEYS
+    stored = PRODUCT_SKETCHES.store(Warehouse(spark, output_dir), table_reader(spark, data_dir))
     answers = stored.groupingSets([keys[:1], keys[:2], keys], *keys).agg(
         (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("cnt_rows").alias("cnt_rows"),

@@ -19,12 +19,13 @@ from tillhouse.plans.quality.profiles import store_nested_statistics
 from tillhouse.plans.snowflake.reports import CHOSEN_REGIONS, HIGH_VOLUME_UNITS, subset_measures
 from tillhouse.plans.workflows.steps import LoggedRun
 from tillhouse.session import concurrently
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import read_region_fields, read_tables
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import SNOWFLAKE_TABLES
+from tillhouse.sources.tables import REGION_OBJECTS, SNOWFLAKE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
-SHAPE_COMPARISON = "shape_comparison"
+SHAPE_COMPARISON = Derived("shape_comparison", Kind.REPORT, [*SNOWFLAKE_TABLES, REGION_OBJECTS])
 
 
 def compare_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,7 @@ def _store_statistics(warehouse: Warehouse) -> None:
 
 
 def _store_comparison(warehouse: Warehouse) -> None:
-    answers = warehouse.write(SHAPE_COMPARISON, compare_shapes(warehouse.spark, warehouse.folder))
+    answers = SHAPE_COMPARISON.write(warehouse, compare_shapes(warehouse.spark, warehouse.folder))
     if mismatch := answers.where(~F.col("flat_value").eqNullSafe(F.col("nested_value"))).first():
         raise ValueError(f"The flat and the nested tables disagree: {mismatch}")
 
@@ -100,4 +101,4 @@ def snowflake_nested_job(
         run.step("nest", lambda: nest_sales(spark, warehouse.folder, warehouse.folder))
         run.step("statistics", lambda: _store_statistics(warehouse))
         run.step("compare", lambda: _store_comparison(warehouse))
-    return warehouse.read(SHAPE_COMPARISON)
+    return warehouse.read(SHAPE_COMPARISON.name)

@@ -17,24 +17,22 @@ from tillhouse.plans.quality.profiles import COLUMN_STATISTICS, volume_check
 from tillhouse.plans.star.reports import sales_measures
 from tillhouse.plans.summaries.definitions import YEAR_CATEGORY, refresh_summaries
 from tillhouse.plans.workflows.steps import LoggedRun
-from tillhouse.sources.readers import read_tables
+from tillhouse.sources.derived import Derived, Kind
+from tillhouse.sources.readers import TableReader, read_tables, table_reader
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FACT_SALES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
-STAR_REPORTS = "star_reports"
 
-
-def stacked_reports(warehouse: Warehouse) -> DataFrame:
-    """The three standing reports of a loaded star in one table, with their keys as text.
+def stacked_reports(read: TableReader) -> DataFrame:
+    """The three standing reports of a loaded star in one stamped table, with their keys as text.
 
     One is the stored summary. Every loaded fact has all its dimensions, so the other two can
     share one pass over the facts.
     """
-    by_year = warehouse.read(YEAR_CATEGORY.name).withColumnRenamed("total_amount", "sum_amount")
+    by_year = read(YEAR_CATEGORY).withColumnRenamed("total_amount", "sum_amount")
     measures = sales_measures() | {"price_sum": F.sum("unit_price")}
-    star = Star.read(warehouse.spark, warehouse.folder)
-    cells = materialize(star.totals(["quarter_no", "store_name", "region_name"], measures))
+    cells = materialize(Star.of(read).totals(["quarter_no", "store_name", "region_name"], measures))
     sums = [F.sum(name).alias(name) for name in measures]
     mean = rounded_mean("price_sum", "cnt_rows", 4).cast("decimal(16,4)")
     by_region = cells.groupBy("region_name").agg(*sums).withColumn("avg_price", mean)
@@ -44,25 +42,25 @@ def stacked_reports(warehouse: Warehouse) -> DataFrame:
         "region": (by_region, F.col("region_name"), F.lit("")),
         "quarter_store": (by_quarter, F.col("quarter_no"), F.col("store_name")),
     }
-    return union_all(
+    stacked = union_all(
         totals.withColumns({"report": F.lit(name), "key1": first.cast("string"), "key2": second})
         for name, (totals, first, second) in reports.items()
     ).select("report", "key1", "key2", "cnt_rows", "sum_amount", "sum_qty", "avg_price")
+    return stacked.withColumns(run_stamp())
+
+
+STAR_REPORTS = Derived("star_reports", Kind.REPORT, [*STAR_TABLES, YEAR_CATEGORY], stacked_reports)
 
 
 def _store_statistics(warehouse: Warehouse) -> None:
     tables = read_tables(warehouse.spark, warehouse.folder, STAR_TABLES)
-    warehouse.write(COLUMN_STATISTICS, column_statistics(tables))
+    COLUMN_STATISTICS.write(warehouse, column_statistics(tables))
 
 
 def _store_look_up_copy(warehouse: Warehouse) -> None:
     store_sorted(warehouse, FACT_SALES, warehouse.read(FACT_SALES.name), FACT_SALES.key)
 
 
-def _store_reports(warehouse: Warehouse) -> None:
-    warehouse.write(STAR_REPORTS, stacked_reports(warehouse).withColumns(run_stamp()))
-
-
 @job
 def star_warehouse_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -86,5 +84,5 @@ def star_warehouse_job(
                 "summaries": lambda: refresh_summaries(warehouse, Star.read(spark, loaded)),
             }
         )
-        run.step("reports", lambda: _store_reports(warehouse))
-    return warehouse.read(STAR_REPORTS).drop(*run_stamp())
+        run.step("reports", lambda: STAR_REPORTS.store(warehouse, table_reader(spark, loaded)))
+    return warehouse.read(STAR_REPORTS.name).drop(*run_stamp())

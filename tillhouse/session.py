@@ -51,6 +51,14 @@ def build_session(
     return SparkSession.builder.appName("tillhouse").config(map=chosen).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """Start a session with the same settings, but no temporary views or functions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a SQL setting a value for the length of a block, unless the user has chosen one."""

@@ -1,48 +1,167 @@
-"""What jobs derive from each model, and so becomes wrong when the model is replaced.
+"""The graph of stored tables: what each derived table is computed from.
 
-The entries are shell patterns of table names. Each comes before those that it is built from.
+A derived table is declared once, beside the job that stores it, with its inputs and its recipe.
+What a change makes stale, what a drop takes along, and the order of both follow from that alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from fnmatch import fnmatchcase
+import json
+import time
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from enum import StrEnum, auto
+from graphlib import TopologicalSorter
+from typing import Any
 
+from pyspark.sql import DataFrame
+
+from tillhouse.jobs import import_jobs
+from tillhouse.session import concurrently
+from tillhouse.sources.joblog import JobLog
+from tillhouse.sources.readers import TableReader
 from tillhouse.sources.schema import Table
-from tillhouse.sources.tables import FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
-FROM_STAR = (
-    "star_reports",
-    "volume_report",
-    "column_statistics",
-    "summary_category_region*",
-    "summary_*",
-    "sales_cube",
-    "sale_bitmaps_by_key",
-    "stream_region_month_summary",
-    "stream_feed_ingest",
-    "sale_feed_*",
-    "sale_changes_*",
-    "fact_sales_*",
-    "dim_*_rejected",
-)
-FROM_SNOWFLAKE = (
-    "shape_comparison",
-    "row_counts",
-    "column_statistics",
-    "high_volume_regions",
-    "stream_high_volume_regions",
-    "stream_daily_store_units",
-    "region_pieces",
-    "region_objects",
-    "snow_sale_by_*",
-    "snow_*_rejected",
-)
-
-
-def drop_derived(warehouse: Warehouse, model: Sequence[Table]) -> None:
-    """Drop everything that was derived from the star's or the snowflake's tables."""
-    stored = warehouse.entries()
-    patterns = FROM_STAR if FACT_SALES in model else FROM_SNOWFLAKE
-    warehouse.drop(*(name for pattern in patterns for name in stored if fnmatchcase(name, pattern)))
+_declared: dict[str, Derived] = {}
+
+
+class Kind(StrEnum):
+    """What a derived table is. A record, like a quarantine or a stream's state, is never stale."""
+
+    SUMMARY = auto()
+    COPY = auto()
+    INDEX = auto()
+    REPORT = auto()
+    RECORD = auto()
+
+
+class Derived:
+    """A table that is stored from others. Making one adds it to the graph.
+
+    The ``recipe`` gets a function that opens the declared ``inputs``, and no other table, followed
+    by any settings as keywords. It returns the rows. Settings are kept with the stored table, so a
+    refresh builds it as its job last did.
+    """
+
+    def __init__(
+        self,
+        name: str,
+        kind: Kind,
+        inputs: Iterable[Table | Derived],
+        recipe: Callable[..., DataFrame] | None = None,
+        partition_by: str | None = None,
+        options: Mapping[str, object] | None = None,
+    ) -> None:
+        self.name, self.kind, self.recipe = name, kind, recipe
+        self.inputs = tuple(source.name for source in inputs)
+        self._partition_by, self._options = partition_by, options
+        if _declared.setdefault(name, self) is not self:
+            raise ValueError(f"Table {name} is declared twice")
+
+    def store(self, warehouse: Warehouse, read: TableReader, **settings: Any) -> DataFrame:
+        """Replace the table by its recipe's rows. Derived inputs are taken as they are stored."""
+
+        def read_input(source: Table | Derived) -> DataFrame:
+            if source.name not in self.inputs:
+                raise LookupError(f"{source.name} is not a declared input of {self.name}")
+            return warehouse.read(source.name) if isinstance(source, Derived) else read(source)
+
+        return self.write(warehouse, self.recipe(read_input, **settings), **settings)
+
+    def write(self, warehouse: Warehouse, rows: DataFrame, **settings: Any) -> DataFrame:
+        """Replace the table by rows that are at hand, and return them as read back."""
+        if settings:
+            rows = rows.withMetadata(rows.columns[0], {self.name: json.dumps(settings)})
+        return warehouse.write(self.name, rows, self._partition_by, self._options)
+
+    def settings(self, warehouse: Warehouse) -> dict[str, Any]:
+        """Return the settings with which the table is stored; none if it is not."""
+        metadata = warehouse.schema(self.name)[0].metadata if warehouse.has(self.name) else {}
+        return json.loads(metadata.get(self.name, "{}"))
+
+
+def declared_tables() -> dict[str, Derived]:
+    """Return every derived table by name: those of the library's jobs, and the caller's own."""
+    import_jobs()
+    return dict(_declared)
+
+
+def dependents_of(names: Collection[str]) -> list[Derived]:
+    """List what is derived from any of some tables, directly or not, each after its inputs."""
+    found: dict[str, Derived] = {}
+    for layer in _layers():
+        affected = {*names, *found}
+        found |= {table.name: table for table in layer if affected.intersection(table.inputs)}
+    return list(found.values())
+
+
+def stored_among(warehouse: Warehouse, tables: Iterable[Derived]) -> list[Derived]:
+    ever_stored = set(warehouse.entries())
+    return [table for table in tables if table.name in ever_stored and warehouse.has(table.name)]
+
+
+def refresh_tables(
+    warehouse: Warehouse, tables: Collection[Derived], read: TableReader, log: JobLog
+) -> dict[str, float]:
+    """Recompute tables, inputs first and the independent ones side by side.
+
+    Returns and logs the seconds that each took. Every write replaces a whole table at once, so a
+    refresh that is stopped is simply run again.
+    """
+
+    def refresh(table: Derived) -> tuple[str, float]:
+        started = time.perf_counter()
+        table.store(warehouse, read, **table.settings(warehouse))
+        seconds = time.perf_counter() - started
+        log.record(table.name, "succeeded", seconds)
+        return table.name, seconds
+
+    seconds = {}
+    for layer in _layers():
+        seconds.update(concurrently(warehouse.spark, refresh, filter(tables.__contains__, layer)))
+    return seconds
+
+
+def refresh_dependents(
+    warehouse: Warehouse, changed: Collection[str], read: TableReader
+) -> dict[str, float | None]:
+    """Bring exactly the stored tables that depend on the ``changed`` ones up to date.
+
+    Returns the seconds of each, in order. A stale table without a recipe is dropped, and has None.
+    """
+    dependents = stored_among(warehouse, dependents_of(changed))
+    stale = [table for table in dependents if table.kind != Kind.RECORD]
+    dropped = drop_with_dependents(warehouse, [table.name for table in stale if not table.recipe])
+    renewable = [table for table in stale if table.name not in dropped]
+    log = JobLog(warehouse, "refresh_dependents")
+    return dict.fromkeys(dropped) | refresh_tables(warehouse, renewable, read, log)
+
+
+def drop_derived(warehouse: Warehouse, sources: Iterable[Table]) -> list[str]:
+    """Drop what is derived from tables that are about to get other contents, but not those."""
+    return _drop_dependents(warehouse, [table.name for table in sources])
+
+
+def drop_with_dependents(warehouse: Warehouse, names: Collection[str]) -> list[str]:
+    """Drop tables and all that is derived from them; return what went, in order.
+
+    Dependents go first, so a drop that is stopped leaves no table without its inputs, and can be
+    run again. Missing tables are ignored.
+    """
+    return _drop_dependents(warehouse, names) + warehouse.drop(*names)
+
+
+def _drop_dependents(warehouse: Warehouse, names: Collection[str]) -> list[str]:
+    ever_stored = set(warehouse.entries())
+    doomed = (table.name for table in reversed(dependents_of(names)))
+    return warehouse.drop(*filter(ever_stored.__contains__, doomed))
+
+
+def _layers() -> Iterator[list[Derived]]:
+    """Sort the whole graph into layers, of which each has its inputs in those before it."""
+    tables = declared_tables()
+    sorter = TopologicalSorter({name: table.inputs for name, table in tables.items()})
+    sorter.prepare()
+    while ready := sorter.get_ready():
+        yield [tables[name] for name in sorted(ready) if name in tables]
+        sorter.done(*ready)

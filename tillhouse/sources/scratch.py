@@ -59,13 +59,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return it, read with any other ``schema``.
 
     Like a checkpoint this cuts the lineage. Unlike one, it lets later reads skip columns and
-    tells Spark the true size of the result, on which the choice of join depends.
+    tells Spark the true size of the result, on which the choice of join depends. ``options`` go
+    to Parquet.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property
 
@@ -70,6 +71,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._existing(name).scan(self.spark)
 
+    def schema(self, name: str) -> StructType:
+        return self._existing(name).schema
+
     def home_of(self, name: str, at_first: str) -> str:
         """Say where to read a table that is kept up here: ``at_first``, until it is stored."""
         return self.folder if self.has(name) else at_first
@@ -78,9 +82,23 @@ class Warehouse:
         """Return a function that reads each table from its ``home_of``."""
         return lambda table: read_table(self.spark, self.home_of(table.name, at_first), table)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table's contents and return them as read back."""
-        return self._add_version(name, rows, partition_by, kept=[])
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        options: Mapping[str, object] | None = None,
+    ) -> DataFrame:
+        """Replace a table's contents and return them as read back. ``options`` go to Parquet."""
+        return self._add_version(name, rows, partition_by, kept=[], options=options)
+
+    @contextmanager
+    def replacing(self, name: str, schema: StructType) -> Iterator[str]:
+        """Give a new folder, and replace a table by the Parquet files that the block puts there."""
+        root = f"{self.folder}/{name}"
+        path = new_version(self.spark, root)
+        yield path
+        self._commit(name, path, Contents(root, [path.rpartition("/")[2]], schema.toNullable()))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -149,13 +167,16 @@ class Warehouse:
             {"comment": table.comment, "path": empty},
         )
 
-    def drop(self, *names: str) -> None:
-        """Drop tables in the given order, ignoring missing ones."""
+    def drop(self, *names: str) -> list[str]:
+        """Drop tables in the given order, ignoring missing ones; return those that went."""
+        dropped = []
         for name in names:
             if self._in_catalog(name):
                 self._drop_from_catalog(name)
             if contents := self._contents(name):
                 make_current(self.spark, new_version(self.spark, contents.root), None)
+                dropped.append(name)
+        return dropped
 
     def superseded(self) -> list[str]:
         """List the version folders that no table uses, which may be cleared while no job runs."""
@@ -167,11 +188,16 @@ class Warehouse:
         return [path for path in self._version_paths() if path not in in_use]
 
     def _add_version(
-        self, name: str, rows: DataFrame, partition_by: str | None, kept: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        kept: Sequence[str],
+        options: Mapping[str, object] | None = None,
     ) -> DataFrame:
         root = f"{self.folder}/{name}"
         path = new_version(self.spark, root)
-        _write_files(rows, path, partition_by)
+        _write_files(rows, path, partition_by, **options or {})
         parts = [part.removeprefix(f"{root}/") for part in (path, *kept)]
         contents = Contents(root, parts, rows.schema.toNullable(), partition_by)
         return self._commit(name, path, contents)
@@ -220,9 +246,9 @@ class Warehouse:
         self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table}")
 
 
-def _write_files(rows: DataFrame, path: str, partition_by: str | None) -> None:
+def _write_files(rows: DataFrame, path: str, partition_by: str | None, **options: object) -> None:
     # The version's note marks a write as finished, so Spark's own marker file is saved.
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    options |= {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     if any(isinstance(field.dataType, ArrayType) for field in rows.schema):
         options |= NESTED_OPTIONS
     if partition_by:

@@ -10,14 +10,15 @@ from tillhouse.operators.changes import SALE_VALUES, latest_changes
 from tillhouse.operators.messages import vet_messages
 from tillhouse.session import default_setting
 from tillhouse.sources.batches import AppendTable, UpsertTable
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import table_reader
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import FACT_SALES, SALE_CHANGES, SALE_FEED
+from tillhouse.sources.tables import FACT_SALES, SALE_CHANGES, SALE_FEED, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import FILES_PER_BATCH, Source, first_arrivals, run_stream
 
-FEED_STATE = "stream_feed_ingest"
-CHANGES_STATE = "stream_apply_changes"
+FEED_STATE = Derived("stream_feed_ingest", Kind.RECORD, [SALE_FEED, *STAR_TABLES])
+CHANGES_STATE = Derived("stream_apply_changes", Kind.RECORD, [SALE_CHANGES])
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,19 +33,19 @@ def accepted_messages(warehouse: Warehouse) -> AppendTable:
         f"feed_id bigint, {_sale_columns('sale_id', *SALE_VALUES)}, "
         f"category_name string, region_name string, {_sale_columns('line_amount')}"
     )
-    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE)}/accepted", columns)
+    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE.name)}/accepted", columns)
 
 
 def refused_messages(warehouse: Warehouse) -> AppendTable:
     """The messages that ``stream_feed_ingest`` has quarantined."""
     columns = SALE_FEED.schema.add("reason", "string")
-    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE)}/refused", columns)
+    return AppendTable(warehouse.spark, f"{warehouse.state(FEED_STATE.name)}/refused", columns)
 
 
 def current_sales(warehouse: Warehouse) -> UpsertTable:
     """The table that ``stream_apply_changes`` keeps."""
     columns = f"sale_id bigint, change_id bigint, deleted boolean, {_sale_columns(*SALE_VALUES)}"
-    folder = f"{warehouse.state(CHANGES_STATE)}/current"
+    folder = f"{warehouse.state(CHANGES_STATE.name)}/current"
     return UpsertTable(warehouse.spark, folder, columns, ["sale_id"])
 
 
@@ -65,12 +66,13 @@ def stream_feed_ingest(
     warehouse = Warehouse(spark, output_dir)
 
     def land(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, batch_no, "feed_id", warehouse.state(FEED_STATE))
+        new = first_arrivals(batch, batch_no, "feed_id", warehouse.state(FEED_STATE.name))
         vetted = materialize(vet_messages(new, table_reader(spark, data_dir)))
         accepted_messages(warehouse).append(vetted.where(F.isnull("reason")), batch_no)
         refused_messages(warehouse).append(vetted.where(F.isnotnull("reason")), batch_no)
 
-    run_stream(warehouse, FEED_STATE, Source(data_dir, SALE_FEED, files_per_batch, every), land)
+    source = Source(data_dir, SALE_FEED, files_per_batch, every)
+    run_stream(warehouse, FEED_STATE.name, source, land)
     return accepted_messages(warehouse).read()
 
 
@@ -95,5 +97,5 @@ def stream_apply_changes(
         current_sales(warehouse).upsert(winners, batch_no)
 
     with default_setting(spark, STATE_STORE, ON_DISK_STATE):
-        run_stream(warehouse, CHANGES_STATE, source, upsert, latest_changes)
+        run_stream(warehouse, CHANGES_STATE.name, source, upsert, latest_changes)
     return current_sales(warehouse).read()

@@ -12,15 +12,25 @@ from tillhouse.operators.joins import look_up
 from tillhouse.plans.snowflake.reports import HIGH_VOLUME_UNITS
 from tillhouse.plans.summaries.definitions import REGION_MONTH
 from tillhouse.sources.batches import UpsertTable
+from tillhouse.sources.derived import Derived, Kind
 from tillhouse.sources.readers import read_table
-from tillhouse.sources.tables import FACT_SALES, SNOW_PRODUCT, SNOW_SALE
+from tillhouse.sources.tables import (
+    DIM_CALENDAR,
+    DIM_STORE,
+    FACT_SALES,
+    SNOW_PRODUCT,
+    SNOW_SALE,
+    SNOWFLAKE_TABLES,
+)
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import FILES_PER_BATCH, Source, first_arrivals, run_stream
 
-REGION_MONTH_STATE = "stream_region_month_summary"
-STORE_DAY_STATE = "stream_daily_store_units"
-REGION_DAY_STATE = "stream_high_volume_regions"
-HIGH_VOLUME_LIST = "high_volume_regions"
+REGION_MONTH_STATE = Derived(
+    "stream_region_month_summary", Kind.RECORD, [FACT_SALES, DIM_CALENDAR, DIM_STORE]
+)
+STORE_DAY_STATE = Derived("stream_daily_store_units", Kind.RECORD, [SNOW_SALE, SNOW_PRODUCT])
+REGION_DAY_STATE = Derived("stream_high_volume_regions", Kind.RECORD, SNOWFLAKE_TABLES)
+HIGH_VOLUME_LIST = Derived("high_volume_regions", Kind.RECORD, [REGION_DAY_STATE])
 
 
 def region_month_totals(warehouse: Warehouse) -> UpsertTable:
@@ -29,7 +39,7 @@ def region_month_totals(warehouse: Warehouse) -> UpsertTable:
         "year_no int, month_no int, region_name string, "
         "total_amount decimal(38,2), cnt_rows bigint, sum_qty bigint"
     )
-    folder = f"{warehouse.state(REGION_MONTH_STATE)}/totals"
+    folder = f"{warehouse.state(REGION_MONTH_STATE.name)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, REGION_MONTH.keys)
 
 
@@ -39,14 +49,14 @@ def store_day_totals(warehouse: Warehouse) -> UpsertTable:
         "store_id bigint, sale_date date, "
         "line_count bigint, total_qty bigint, total_value decimal(38,2)"
     )
-    folder = f"{warehouse.state(STORE_DAY_STATE)}/totals"
+    folder = f"{warehouse.state(STORE_DAY_STATE.name)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, ["store_id", "sale_date"])
 
 
 def region_day_units(warehouse: Warehouse) -> UpsertTable:
     """The table from which ``stream_high_volume_regions`` draws its list."""
     columns = "region_id bigint, sale_date date, qty bigint"
-    folder = f"{warehouse.state(REGION_DAY_STATE)}/totals"
+    folder = f"{warehouse.state(REGION_DAY_STATE.name)}/totals"
     return UpsertTable(warehouse.spark, folder, columns, ["region_id", "sale_date"])
 
 
@@ -71,7 +81,7 @@ def stream_region_month_summary(
         region_month_totals(warehouse).add(increments, batch_no)
 
     source = Source(data_dir, FACT_SALES, files_per_batch, every)
-    run_stream(warehouse, REGION_MONTH_STATE, source, add, needed)
+    run_stream(warehouse, REGION_MONTH_STATE.name, source, add, needed)
     return region_month_totals(warehouse).read()
 
 
@@ -95,7 +105,7 @@ def stream_daily_store_units(
         return sales.dropna(subset=["store_id", "sale_date"])
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        new = first_arrivals(batch, batch_no, "sale_id", warehouse.state(STORE_DAY_STATE))
+        new = first_arrivals(batch, batch_no, "sale_id", warehouse.state(STORE_DAY_STATE.name))
         prices = read_table(spark, data_dir, SNOW_PRODUCT).select("product_id", "unit_price")
         priced, totals = look_up(new, prices, "left"), store_day_totals(warehouse)
         increments = priced.groupBy(*totals.keys).agg(
@@ -106,7 +116,7 @@ def stream_daily_store_units(
         totals.add(increments, batch_no)
 
     source = Source(data_dir, SNOW_SALE, files_per_batch, every)
-    run_stream(warehouse, STORE_DAY_STATE, source, add, placed)
+    run_stream(warehouse, STORE_DAY_STATE.name, source, add, placed)
     return store_day_totals(warehouse).read()
 
 
@@ -146,9 +156,9 @@ def stream_high_volume_regions(
         daily = region_day_units(warehouse)
         units = Snowflake.around(batch, data_dir).totals(daily.keys, {"qty": F.sum("qty")})
         daily.add(units, batch_no)
-        warehouse.write(HIGH_VOLUME_LIST, regions_above(daily.read(), threshold))
+        warehouse.write(HIGH_VOLUME_LIST.name, regions_above(daily.read(), threshold))
 
     source = Source(data_dir, SNOW_SALE, files_per_batch, every)
-    run_stream(warehouse, REGION_DAY_STATE, source, add, needed)
+    run_stream(warehouse, REGION_DAY_STATE.name, source, add, needed)
     listed = regions_above(region_day_units(warehouse).read(), threshold)
-    return warehouse.read_or_start(HIGH_VOLUME_LIST, listed)
+    return warehouse.read_or_start(HIGH_VOLUME_LIST.name, listed)
