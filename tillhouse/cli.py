@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -21,6 +22,8 @@ def _parsing_of(annotation: Any) -> dict[str, Any]:
         return _parsing_of(get_args(annotation)[0])
     if get_origin(annotation) is Sequence:
         return _parsing_of(get_args(annotation)[0]) | {"nargs": "+"}
+    if get_origin(annotation) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": date.fromisoformat if annotation is date else annotation}

@@ -17,13 +17,16 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
 
-def spread_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-partition rows into even slices, cutting through long runs of equal values.
+def spread_in_order(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
+    """Range-partition rows into even ``slices``, cutting through long runs of equal values.
 
     Ties are told apart by the partition they come from, which is the same if a task is retried.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    number = [slices] if slices else []
+    return tagged.repartitionByRange(*number, *order, "_origin").drop("_origin")
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
