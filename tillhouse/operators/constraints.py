@@ -15,21 +15,21 @@ def _place(table: Table, field: Field) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.lit(field.name).alias("column_name")]
 
 
-def null_counts(table: Table, rows: DataFrame) -> DataFrame:
-    """Count the rows and the nulls of each required column, in one pass."""
-    counts = [
+def null_findings(table: Table) -> Column:
+    """Aggregate into a list the rows and the nulls of each required column."""
+    findings = (
         F.struct(
             *_place(table, field),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(field.name)).alias("null_count"),
         )
         for field in table.required_fields
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return F.array(*findings)
 
 
-def range_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """Count the values outside each declared range and give their extremes, in one pass."""
+def range_findings(table: Table) -> Column:
+    """Aggregate into a list the number and the extremes of the values outside each range."""
     findings = []
     for field in table.ranged_fields:
         bad = F.when(is_out_of_range(field), F.col(field.name))
@@ -41,7 +41,17 @@ def range_violations(table: Table, rows: DataFrame) -> DataFrame:
                 F.max(bad).cast(AMOUNT).alias("highest_bad"),
             )
         )
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return F.array(*findings)
+
+
+def null_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """Give the ``null_findings`` as rows, in one pass."""
+    return rows.agg(null_findings(table).alias("findings")).select(F.inline("findings"))
+
+
+def range_violations(table: Table, rows: DataFrame) -> DataFrame:
+    """Give the ``range_findings`` as rows, in one pass."""
+    return rows.agg(range_findings(table).alias("findings")).select(F.inline("findings"))
 
 
 def width_violations(table: Table, rows: DataFrame) -> DataFrame:
