@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_same, query, rows_of, write_tables
-from tillhouse.plans.layout.bitmaps import bitmap_summary
-from tillhouse.plans.layout.copies import layout_sorted, reload_period, star_indexed_report
+from tests.test_dependents import REFRESHED_JOBS
+from tillhouse.plans.layout.copies import layout_sorted, reload_period
 from tillhouse.plans.loading.corrections import merge_sale_changes, sale_version_history
 from tillhouse.plans.loading.extracts import snowflake_load, star_load
 from tillhouse.plans.loading.feed import feed_append_load
@@ -19,9 +19,8 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import totals
 
 FROM_THE_STAR = [
-    *(stored.sales_cube, stored.distinct_products_summary, stored.answer_named_grain),
-    *(stored.refresh_one_summary, summary_incremental_refresh, totals.stream_region_month_summary),
-    *(bitmap_summary, star_indexed_report, sale_version_history),
+    *REFRESHED_JOBS,
+    *(summary_incremental_refresh, totals.stream_region_month_summary, sale_version_history),
 ]
 FROM_THE_SNOWFLAKE = [
     *(layout_sorted, reload_period, nested_table_io),
