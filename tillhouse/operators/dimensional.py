@@ -97,10 +97,6 @@ class Snowflake:
         """The products, stores and regions in ``folder`` around sales from anywhere."""
         return cls(sales, table_reader(sales.sparkSession, folder))
 
-    @classmethod
-    def of(cls, table: TableReader) -> Snowflake:
-        return cls(table(SNOW_SALE), table)
-
     def over(self, sales: DataFrame) -> Snowflake:
         """The same products, stores and regions around other sales."""
         return replace(self, sales=sales)
@@ -113,7 +109,9 @@ class Snowflake:
         return join_dimension(self.table(SNOW_STORE), self.table(SNOW_REGION))
 
     def priced_sales(self) -> DataFrame:
-        """The sales whose product exists, with its name and price."""
+        """The sales whose product exists, with its name and price, unless they have those."""
+        if set(SNOW_PRODUCT.columns) <= set(self.sales.columns):
+            return self.sales
         return join_dimension(self.sales, self.table(SNOW_PRODUCT))
 
     def lines(self) -> DataFrame:

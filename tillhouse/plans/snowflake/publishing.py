@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import store_functions
 from tillhouse.jobs import job
+from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.hot_keys import hot_keys
 from tillhouse.operators.joins import estimated_bytes
 from tillhouse.session import fresh_session
 from tillhouse.sources.catalog import Buckets, Publication
 from tillhouse.sources.derived import refresh_dependents
-from tillhouse.sources.readers import TableReader, table_reader
+from tillhouse.sources.readers import TableReader, locate_table, table_reader
 from tillhouse.sources.tables import SNOW_SALE, SNOWFLAKE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
+PRICED_SALES = "priced_sales"
 BYTES_PER_BUCKET = 256 * 2**20
 # Spark's own limit, unless it is configured otherwise.
 MAX_BUCKETS = 100_000
@@ -55,22 +57,35 @@ def publish_snowflake(
     store_functions(spark, publication.name)
 
     hot = [key for key in hot_keys(sales, layout.column, layout.number) if key is not None]
-    join = _priced_sales(publication.name, hot)
-    spark.sql(f"CREATE OR REPLACE VIEW {publication.name}.priced_sales AS {join}")
+    folder = locate_table(spark, warehouse.folder, SNOW_SALE).pattern
+    join = _priced_sales(publication.name, folder, hot)
+    spark.sql(f"CREATE OR REPLACE VIEW {publication.name}.{PRICED_SALES} AS {join}")
     changed = [table.name for table in SNOWFLAKE_TABLES]
     refresh_dependents(warehouse, changed, table_reader(spark, warehouse.folder))
 
 
-def _priced_sales(database: str, hot_products: Sequence[int]) -> str:
-    """Join sales to products bucket by bucket, but by broadcast for those that would crowd one."""
-    join = f"FROM {database}.snow_sale JOIN {database}.snow_product product USING (product_id)"
+def published_snowflake(spark: SparkSession, name: str) -> Snowflake:
+    """Open a published snowflake, whose sales come with their products already."""
+    publication = Publication(spark, name)
+    publication.forget_cached(SNOWFLAKE_TABLES)
+    return Snowflake(publication.read(PRICED_SALES), lambda table: publication.read(table.name))
+
+
+def _priced_sales(database: str, sales_folder: str, hot_products: Sequence[int]) -> str:
+    """Join sales to products bucket by bucket, but by broadcast for those that would crowd one.
+
+    Their sales are read from the same files without the buckets, since a bucket gets one task.
+    """
+    products = f"JOIN {database}.snow_product product USING (product_id)"
+    in_buckets = f"SELECT * FROM {database}.snow_sale {products}"
     if not hot_products:
-        return f"SELECT * {join}"
+        return in_buckets
     listed = ", ".join(map(str, hot_products))
     return f"""
-        SELECT * {join} WHERE product_id NOT IN ({listed})
+        {in_buckets} WHERE product_id NOT IN ({listed})
         UNION ALL
-        SELECT /*+ BROADCAST(product) */ * {join} WHERE product.product_id IN ({listed})
+        SELECT /*+ BROADCAST(product) */ * FROM parquet.`{sales_folder}` {products}
+        WHERE product.product_id IN ({listed})
     """
 
 

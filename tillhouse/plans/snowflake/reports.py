@@ -23,7 +23,7 @@ from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up
 from tillhouse.plans.layout.copies import sorted_copy
-from tillhouse.sources.catalog import Publication
+from tillhouse.plans.snowflake.publishing import published_snowflake
 from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_SALE, SNOW_STORE
 from tillhouse.sources.warehouse import Warehouse
 
@@ -43,9 +43,7 @@ def subset_stats(sums: DataFrame) -> DataFrame:
 
 
 def _snowflake(spark: SparkSession, data_dir: str, published: str | None) -> Snowflake:
-    if published:
-        return Snowflake.of(Publication(spark, published).reader())
-    return Snowflake.read(spark, data_dir)
+    return published_snowflake(spark, published) if published else Snowflake.read(spark, data_dir)
 
 
 @job

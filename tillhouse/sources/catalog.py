@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import concurrently
-from tillhouse.sources.readers import TableReader
 from tillhouse.sources.schema import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,14 +35,13 @@ class Publication:
             raise ValueError(f"{name!r} is no plain name for a database")
         self.spark, self.name = spark, name
 
-    def reader(self) -> TableReader:
-        """Return a function that opens each table as last published, by whichever session."""
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{name}")
 
-        def read(table: Table) -> DataFrame:
+    def forget_cached(self, tables: Iterable[Table]) -> None:
+        """Make this session see tables as last published, by whichever session."""
+        for table in tables:
             self.spark.catalog.refreshTable(f"{self.name}.{table.name}")
-            return self.spark.table(f"{self.name}.{table.name}")
-
-        return read
 
     def replace(
         self, warehouse: Warehouse, tables: Mapping[Table, DataFrame], buckets: Buckets
