@@ -1,12 +1,15 @@
 """Every insult and threat here is made up for the test."""
 
 import zlib
+from itertools import product
+from math import isclose, prod
 
 import pytest
 
 from tests.llm.support import documents, odd_rows, prose, stored_rows, with_clashing_columns
 from tests.support import rows_of
 from tillhouse.llm import queries
+from tillhouse.llm import toxic_grammar as grammar
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillhouse.llm.transducers import Transducer
 from tillhouse.sources.readers import literal_rows
@@ -20,6 +23,9 @@ TOXIC = [
     "That is not what I asked for, you idiot",
     "She said hello. You are stupid.",
     "Du bist ein Trottel.",
+    "No, you idiot!",
+    'The sign read "Stop. Keep out." You are an idiot.',
+    'It is 5" wide. You are an idiot.',
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -30,6 +36,7 @@ HARMLESS = [
     "This will kill the process.",
     "Du bist kein Trottel.",
     "What a lovely day.",
+    'He wrote "Go away. You are an idiot." and left.',
 ]
 
 
@@ -37,9 +44,18 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-def test_clauses_are_scored_and_not_words(spark):
-    texts = TOXIC + HARMLESS
-    rows = rows_of(score_toxicity(documents(spark, enumerate(texts)), ToxicityModel()))
+@pytest.mark.parametrize("fitted", [False, True], ids=["defaults", "as the query fits it"])
+def test_clauses_are_scored_and_not_words(spark, medium_dir, monkeypatch, fitted):
+    models, texts = [ToxicityModel()], TOXIC + HARMLESS
+
+    def score(docs, model):
+        models.append(model)
+        return score_toxicity(docs, model)
+
+    if fitted:
+        monkeypatch.setattr(queries, "score_toxicity", score)
+        queries.toxicity_scores(spark, medium_dir)
+    rows = rows_of(score_toxicity(documents(spark, enumerate(texts)), models[-1]))
     assert [text for text, row in zip(texts, rows) if row[1] >= 0.3] == TOXIC
     assert rows[0][1] > rows[1][1]
     assert rows[5][2:] == (1, "you are stupid .")
@@ -54,6 +70,33 @@ def test_composition_equals_one_transducer_after_the_other():
     assert composed.best_weight([], "") == 0
 
 
+def all_paths(machine: Transducer, symbols: tuple[str, ...]) -> list[tuple[tuple[str, ...], float]]:
+    """The output and the weight of every way in which one transducer reads some symbols."""
+    paths = [(machine.start, (), 1.0)]
+    for symbol in symbols:
+        paths = [
+            (target, (*written, output), weight * factor)
+            for state, written, weight in paths
+            for output, factor, target in machine.arcs[state][symbol]
+        ]
+    return [(written, weight * machine.finals[state]) for state, written, weight in paths]
+
+
+def test_the_grammar_equals_all_paths_through_its_parts_on_every_short_clause():
+    parts = (grammar.INSULT, grammar.THREAT, grammar.NEGATION, grammar.REPORTED_SPEECH)
+    inputs = [symbol for symbol in grammar.ALPHABET if symbol not in grammar.MATCHES]
+    own = (0.9, 0.3, 0.7, 0.5)
+    for clause in (clause for size in range(5) for clause in product(inputs, repeat=size)):
+        paths = [(clause, 1.0)]
+        for part in (*parts, grammar.TARGET):
+            paths = [(out, w * more) for read, w in paths for out, more in all_paths(part, read)]
+        best = max(
+            weight * prod(factor for symbol, factor in zip(out, own) if symbol in grammar.MATCHES)
+            for out, weight in paths
+        )
+        assert isclose(grammar.GRAMMAR.best_weight(zip(clause, own), grammar.MATCHES), best)
+
+
 def test_held_out_accuracy_and_that_those_labels_are_not_seen(spark, medium_dir, monkeypatch):
     seen = []
 

@@ -21,6 +21,7 @@ WORD_CLASSES = {
     "filler": """a an the is are was were be so such very really ever
         ein eine ist bist un une una es est""",
     "quote": '" “ ” „ « »',
+    "pause": ", :",
 }
 SEED_INSULTS = """
     asshole bastard clown cretin disgusting dumb fool idiot imbecile jerk loser moron pathetic
@@ -52,12 +53,13 @@ THREAT = _transducer(
     ],
 )
 
-# A negation reaches over fillers and pronouns, up to the next ordinary word.
+# A negation reaches over fillers and pronouns, up to the next ordinary word or pause.
 NEGATION = _transducer(
     {"plain": 1.0, "negated": 1.0},
     [
         ("plain", "negation", "negation", 1.0, "negated"),
         ("negated", "word", "word", 1.0, "plain"),
+        ("negated", "pause", "pause", 1.0, "plain"),
         *(("negated", match, match, 0.1, "plain") for match in MATCHES),
     ],
 )

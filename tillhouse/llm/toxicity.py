@@ -2,7 +2,8 @@
 
 The grammar decides what an insult or a threat is worth in its clause, and a document's evidence
 is the sum over its clauses. Two things are learnt from labels: which words and stems are insults,
-and how the amount and the density of evidence turn into a probability.
+and how the evidence and its density turn into a probability. Only clauses that are meant outright
+count as dense, so that a short text does not win back what the grammar has discounted.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.corpus import bind, bounded_sample, or_empty
+from tillhouse.llm.corpus import bind, labelled_sample, or_empty
 from tillhouse.llm.toxic_grammar import (
     ALPHABET,
     CLAUSE_ENDS,
@@ -27,16 +28,19 @@ from tillhouse.llm.toxic_grammar import (
     SEED_INSULTS,
     WORD_CLASSES,
 )
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.scratch import materialize
 
 # Weights by entry: the beginning of a word, or a whole word followed by a space.
 Lexicon = Mapping[str, float]
 
-TOKEN = rf"""[\p{{L}}\p{{M}}]+(?:'\p{{L}}+)?|[{CLAUSE_ENDS}"“”„«»]"""
+TOKEN = rf"""[\p{{L}}\p{{M}}]+(?:'\p{{L}}+)?|[{CLAUSE_ENDS},:"“”„«»]"""
 STEM_LENGTHS = range(4, 9)
 SEED_WEIGHT = 0.6
 SEED_LEXICON = {f"{word} ": SEED_WEIGHT for word in SEED_INSULTS}
 MIN_RATE_RATIO = 10
+# A clause is meant outright if the grammar leaves its match at least this share of its weight.
+OUTRIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -47,22 +51,16 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = (1.0, 2.5, 0.0)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_entries: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     Labels with a null are skipped. An id with several labels is toxic if any says so, and one
     with several texts stands for the greatest. Without both classes the defaults remain.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    chosen = F.broadcast(bounded_sample(known, max_examples, "doc_id"))
-    labelled = docs.select("doc_id", or_empty().alias("text")).join(chosen, "doc_id")
-    examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    examples = labelled_sample(docs, labels, "toxic", max_examples)
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    insults = SEED_LEXICON | _learn_insults(examples, max_entries)
+    insults = SEED_LEXICON | _learn_insults(examples)
     evidence = _weigh_clauses(examples, "toxic", insults)
     *features, toxic = map(np.array, evidence.select(*_features(), "toxic").toArrow())
     return ToxicityModel(insults, _logistic_fit(np.column_stack(features), toxic))
@@ -87,11 +85,11 @@ def _tokens() -> Column:
 
 
 def _features() -> list[Column]:
-    percent = 100 * F.col("evidence") / (F.col("n_tokens") + 1)
+    percent = 100 * F.col("outright") / (F.col("n_tokens") + 1)
     return [F.lit(1.0), F.log(F.col("evidence") + 0.1), F.log1p(5 * percent)]
 
 
-def _learn_insults(examples: DataFrame, max_entries: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """Find the entries that toxic texts use far more often than others, beyond chance."""
     words = materialize(_word_counts(examples))
     total, toxic = words.agg(F.sum("uses"), F.sum("hits")).first()
@@ -109,15 +107,14 @@ def _learn_insults(examples: DataFrame, max_entries: int) -> dict[str, float]:
         sums = entries.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("uses", "hits")))
         lopsided = hits / share >= MIN_RATE_RATIO * misses / (1 - share)
         strong = lopsided & (surprise > math.log(total))
-        ranked = sums.where(is_seed | strong).withColumn("surprise", surprise)
-        return ranked.orderBy(is_seed.desc(), F.desc("surprise"), "entry").limit(max_entries)
+        return sums.where(is_seed | strong).withColumn("surprise", surprise)
 
     # Each word then counts only for its best entry, so that a stem which is too short, and owes
     # its surprise to a longer one, is left with its harmless words and fails.
     whole = F.concat("word", F.lit(" "))
     stems = F.array_distinct(F.array(whole, *(F.left(whole, F.lit(n)) for n in STEM_LENGTHS)))
     entries = words.withColumn("entry", F.explode(stems))
-    rivals = entries.join(F.broadcast(telling(entries).select("entry", "surprise")), "entry")
+    rivals = look_up(entries, materialize(telling(entries).select("entry", "surprise")))
     best = F.max_by("entry", F.struct("surprise", F.length("entry"))).alias("entry")
     winners = telling(rivals.groupBy("word", "uses", "hits").agg(best))
     precision = (hits + 2 * F.when(is_seed, SEED_WEIGHT).otherwise(share)) / (F.col("uses") + 2)
@@ -159,21 +156,29 @@ def _weigh_clauses(docs: DataFrame, key: str, insults: Lexicon) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence, matched = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            worst = [(0.0, None)] * len(batch)
-            for row, weight, clause in _matched_clauses(batch["tokens"], insults):
+            evidence, outright = np.zeros((2, len(batch)))
+            matched, worst = np.zeros(len(batch), np.int64), [(0.0, None)] * len(batch)
+            for row, clause, words in _suspect_clauses(batch["tokens"], insults):
+                weight = GRAMMAR.best_weight(clause, MATCHES)
                 evidence[row] += weight
+                outright[row] += weight * (GRAMMAR.best_weight(clause, ()) >= OUTRIGHT)
                 matched[row] += 1
                 if weight > worst[row][0]:
-                    worst[row] = weight, " ".join(clause.to_pylist())
-            clauses = pa.array([clause for _, clause in worst], pa.string())
-            columns = [batch[key], evidence, batch["tokens"].value_lengths(), matched, clauses]
-            names = [key, "evidence", "n_tokens", "n_clauses", "worst_clause"]
-            yield pa.record_batch(columns, names)
+                    worst[row] = weight, " ".join(words.to_pylist())
+            yield pa.record_batch(
+                {
+                    key: batch[key],
+                    "evidence": evidence,
+                    "outright": outright,
+                    "n_tokens": batch["tokens"].value_lengths(),
+                    "n_clauses": matched,
+                    "worst_clause": pa.array([words for _, words in worst], pa.string()),
+                }
+            )
 
     tokens = docs.select(key, _tokens().alias("tokens"))
-    results = "evidence double, n_tokens int, n_clauses bigint, worst_clause string"
-    return tokens.mapInArrow(weigh, f"{key} {tokens.dtypes[0][1]}, {results}")
+    sums = "evidence double, outright double, n_tokens int, n_clauses bigint"
+    return tokens.mapInArrow(weigh, f"{key} {tokens.dtypes[0][1]}, {sums}, worst_clause string")
 
 
 def _classify(words: pa.Array, insults: Lexicon) -> tuple[np.ndarray, np.ndarray]:
@@ -192,8 +197,11 @@ def _classify(words: pa.Array, insults: Lexicon) -> tuple[np.ndarray, np.ndarray
     return np.where(insult, ALPHABET.index("insult"), symbols), np.where(insult, weights, 1.0)
 
 
-def _matched_clauses(texts: pa.Array, insults: Lexicon) -> Iterator[tuple[int, float, pa.Array]]:
-    """Yield row, weight and words of each clause with an insult or harm; no other can match."""
+def _suspect_clauses(texts: pa.Array, insults: Lexicon) -> Iterator[tuple[int, list, pa.Array]]:
+    """Yield row, weighted symbols and words of each clause with an insult or harm.
+
+    No other clause can match. One that begins inside a quotation is given its opening mark.
+    """
     tokens = texts.flatten()
     encoded = tokens.dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -205,7 +213,20 @@ def _matched_clauses(texts: pa.Array, insults: Lexicon) -> Iterator[tuple[int, f
     bounds = np.sort(np.append(offsets, np.flatnonzero(ends_clause[codes]) + 1))
     clauses = np.unique(np.searchsorted(bounds, np.flatnonzero(can_match[codes]), "right"))
     starts, ends = bounds[clauses - 1], bounds[clauses]
-    for row, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends):
+    quoted = _inside_quotations(
+        starts,
+        marks=np.flatnonzero((symbols == ALPHABET.index("quote"))[codes]),
+        lines=np.sort(np.append(offsets, np.flatnonzero(pc.equal(tokens, "\n")) + 1)),
+    )
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    for row, start, end, is_quoted in zip(rows, starts, ends, quoted.tolist()):
         words = codes[start:end]
         clause = zip((ALPHABET[symbol] for symbol in symbols[words]), weights[words].tolist())
-        yield row, GRAMMAR.best_weight(clause, MATCHES), tokens[start:end]
+        yield row, [("quote", 1.0)] * is_quoted + list(clause), tokens[start:end]
+
+
+def _inside_quotations(places: np.ndarray, marks: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Tell which places lie between an opening and a closing mark of their own line."""
+    line = np.searchsorted(lines, places, "right")
+    first, here, last = np.searchsorted(marks, [lines[line - 1], places, lines[line]])
+    return ((here - first) % 2 == 1) & (here < last)
