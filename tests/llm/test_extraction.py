@@ -7,13 +7,15 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests.llm import held_out_pages
 from tests.llm.support import prose, stored_rows, with_clashing_columns
 from tests.support import in_order, rows_of
 from tillhouse.llm.corpus import read_corpus
-from tillhouse.llm.extraction import extract_main_text, fit_labeller
-from tillhouse.llm.html_blocks import split_blocks
+from tillhouse.llm.extraction import NAMING_FEATURES, block_vectors, extract_main_text, fit_labeller
+from tillhouse.llm.html_blocks import ARTICLE, split_blocks
 from tillhouse.llm.lstm import BiLstm
 from tillhouse.llm.page_layouts import Layout
+from tillhouse.llm.queries import main_texts
 from tillhouse.sources.readers import literal_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -36,6 +38,13 @@ LAYOUTS = {
         <div>© 2024 Someone</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Someone | <a href=/>Contact</a></table>",
     "bare": BODY,
+    "state in a class": f'<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article>',
+    "state on a wrapper": f"""<div class="site nav-closed"><nav>{LINKS}</nav>
+        <article>{BODY}</article><footer>{OTHER}</footer></div>""",
+    "anchored sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</p>
+        <section id="side-effects"><p>{PARAGRAPHS[1]}</p></section>
+        <section id="related-work"><p>{PARAGRAPHS[2]}</p></section>
+        <div class="related-posts">{OTHER}</div><div class="share-x7">{LINKS}</div></article>""",
 }
 
 
@@ -58,13 +67,41 @@ def test_held_out_pages_give_exactly_their_articles(spark, medium_dir, labeller)
         expected.append((page_id, url, text, len(text)))
     pages = read_corpus(spark, medium_dir, "pages")
     assert rows_of(extract_main_text(pages, labeller)) == sorted(expected)
+    assert rows_of(main_texts(spark, medium_dir)) == sorted(expected)
 
 
-def test_unseen_layouts_give_the_article(spark, labeller):
+def test_headings_of_sections_and_short_cells_stay(spark, labeller):
+    section = f'<section id="side-effects"><h2>Side effects</h2><p>{PARAGRAPHS[0]}</p></section>'
+    table = "<table><tr><td>Dose</td><td>20 mg</td></tr></table>"
+    pages = [f"<nav>{LINKS}</nav><article>{BODY}{end}</article>" for end in (section, table)]
+    assert texts_of(spark, labeller, pages) == [
+        "\n".join([*STORY, "Side effects", PARAGRAPHS[0]]),
+        "\n".join([*STORY, "Dose", "20 mg"]),
+    ]
+
+
+def test_context_alone_finds_most_of_the_article(medium_dir, labeller):
+    pages = [split_blocks(page) for (page,) in stored_rows(medium_dir, "pages", ["html"])]
+    vectors = block_vectors(pages)
+    vectors[:, :NAMING_FEATURES] = 0
+    is_main = labeller.chances(vectors, np.array(list(map(len, pages)))) > 0.5
+    in_article = [block.element.zone == ARTICLE for page in pages for block in page]
+    assert (is_main == in_article).mean() > 0.98
+
+
+def test_hand_written_layouts_give_the_article(spark, labeller):
     found = dict(zip(LAYOUTS, texts_of(spark, labeller, LAYOUTS.values())))
     assert found == dict.fromkeys(LAYOUTS, "\n".join(STORY))
 
 
+def test_accuracy_on_styles_of_site_that_played_no_part_in_tuning(spark, labeller):
+    texts = texts_of(spark, labeller, held_out_pages.PAGES.values())
+    found = [block for text in texts for block in text.split("\n")]
+    right = sum(len(block) for block in found if block in held_out_pages.ARTICLE)
+    assert right > 0.95 * len(texts) * sum(map(len, held_out_pages.ARTICLE))
+    assert right > 0.95 * sum(map(len, found))
+
+
 def test_held_out_accuracy_on_random_layouts(spark, labeller):
     random, filler = Random(7), prose(0, 3_000).split()
     articles = []

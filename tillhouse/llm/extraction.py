@@ -31,30 +31,38 @@ from tillhouse.llm.page_layouts import NOTICES, Layout
 Page = Sequence[Block]
 
 WORD_BUCKETS = 32
-SHAPE_FEATURES = 20
+SHAPE_FEATURES = 24
+# The path, the zone and the hint, which are all that a block shows of how its page names things.
+NAMING_FEATURES = PATH_BITS + 2 * len(ZONES)
+UNNAMED_SHARE = 0.2
 WIDTH = 32
 BATCH_PAGES = 24
 BATCH_BYTES = 1 << 20
-LEAF_KINDS = dict.fromkeys(HEADINGS, 1) | {"h1": 2, "p": 3, "div": 4, "li": 5}
+LEAF_KINDS = dict.fromkeys(HEADINGS, 1) | {"h1": 2, "p": 3, "div": 4, "li": 5, "td": 6, "th": 6}
 
 
 def fit_labeller(pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 300_000) -> BiLstm:
-    """Train on a sample of at most ``max_pages`` pages, without those over ``max_page_bytes``."""
-    sample = bounded_sample(pages.select("page_id", "url", "html"), max_pages, "page_id", "url")
-    htmls = sample.where(F.octet_length("html") <= max_page_bytes).toArrow()["html"].to_pylist()
-    return train_labeller(sorted(htmls))
+    """Train on a sample of at most ``max_pages`` of the pages of at most ``max_page_bytes``."""
+    usable = pages.where(F.octet_length("html") <= max_page_bytes).select("page_id", "url", "html")
+    sample = bounded_sample(usable, max_pages, "page_id", "url")
+    return train_labeller(sorted(sample.toArrow()["html"].to_pylist()))
 
 
 def train_labeller(
-    htmls: Sequence[str], layouts: int = 2_500, steps: int = 600, seed: int = 0
+    htmls: Sequence[str],
+    layouts: int = 2_500,
+    layout_blocks: int = 24,
+    steps: int = 800,
+    seed: int = 0,
 ) -> BiLstm:
-    """Train on some pages, and on their articles in a number of made-up ``layouts``.
+    """Train on some whole pages, and on made-up ``layouts`` around stretches of their articles.
 
-    Where no page has a paragraph, as in an empty table, the layouts hold stock phrases.
+    A stretch has up to ``layout_blocks`` blocks, from anywhere in its article. Where no page has a
+    paragraph, as in an empty table, the layouts hold stock phrases.
     """
     real = [split_blocks(html) for html in htmls]
     examples = [(page, _labels_from_markup(page)) for page in real]
-    examples += islice(_made_up_examples(examples.copy(), Random(seed)), layouts)
+    examples += islice(_made_up_examples(examples.copy(), layout_blocks, Random(seed)), layouts)
 
     chunks = (examples[at : at + BATCH_PAGES] for at in range(0, len(examples), BATCH_PAGES))
     features = np.vstack([block_vectors([page for page, _ in chunk]) for chunk in chunks])
@@ -67,8 +75,11 @@ def train_labeller(
             chosen = random.choice(len(lengths), BATCH_PAGES)
             rows = ranges(starts[chosen], lengths[chosen])
             vectors = features[rows]
-            # Hashed names and words differ from site to site, so they must not be relied on.
-            shown = random.random((BATCH_PAGES, PATH_BITS + WORD_BUCKETS)) < 0.8
+            # Names and words differ from site to site, so they must not be relied on. Each page
+            # hides some of its hashes, and some pages all their naming.
+            shown = random.random((BATCH_PAGES, NAMING_FEATURES + WORD_BUCKETS)) < 0.8
+            shown[:, PATH_BITS:NAMING_FEATURES] = True
+            shown[random.random(BATCH_PAGES) < UNNAMED_SHARE, :NAMING_FEATURES] = False
             vectors[:, : shown.shape[1]] *= np.repeat(shown, lengths[chosen], axis=0)
             yield vectors, lengths[chosen], labels[rows]
 
@@ -99,7 +110,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
-    """One row per block: hashed tag path, hashed words, zone, kind of leaf, and shape."""
+    """One row per block: hashed tag path, zone, hint, hashed words, kind of leaf, and shape."""
     blocks = [block for page in pages for block in page]
     paths = np.array([block.element.path for block in blocks], "<u8")
     texts = pc.utf8_lower(pa.array([block.text for block in blocks], pa.string()))
@@ -109,9 +120,10 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     parts = [
         0.25 * np.unpackbits(paths.view(np.uint8)).reshape(-1, PATH_BITS),
-        words / counts[:, None],
         2 * np.eye(len(ZONES))[[block.element.zone for block in blocks]],
-        np.eye(6)[[LEAF_KINDS.get(block.element.tag, 0) for block in blocks]],
+        np.eye(len(ZONES))[[block.element.hint.zone for block in blocks]],
+        words / counts[:, None],
+        np.eye(7)[[LEAF_KINDS.get(block.element.tag, 0) for block in blocks]],
         np.array([shape for page in pages for shape in _shapes(page)]).reshape(-1, SHAPE_FEATURES),
     ]
     return np.hstack(parts, dtype=np.float32)
@@ -119,12 +131,14 @@ def block_vectors(pages: Sequence[Page]) -> np.ndarray:
 
 def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
     """Describe each block's size, its links, and where in the tree it hangs."""
-    prose, lookalikes = Counter(), defaultdict(set)
+    prose, hinted, lookalikes = Counter(), Counter(), defaultdict(set)
     for block in page:
         _, parent, grandparent = block.element.lineage
         lookalikes[grandparent, block.element.path].add(parent)
+        size = len(block.text) * (1 - block.link_share) + 1
+        hinted[block.element.hint.root] += size * bool(block.element.hint.root)
         for holder in {0, parent, grandparent}:
-            prose[holder] += len(block.text) * (1 - block.link_share) + 1
+            prose[holder] += size
     siblings = Counter(block.element.lineage[1] for block in page)
     headlined = {block.element.lineage[1] for block in page if block.element.tag == "h1"}
     seen, level_before = set(), 0
@@ -144,6 +158,10 @@ def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
             1 / len(lookalikes[grandparent, block.element.path]),
             prose[parent] / prose[0],
             prose[grandparent] / prose[0],
+            hinted[block.element.hint.root] / prose[0],
+            math.log1p(hinted[block.element.hint.root]) / 6,
+            2.0 * block.element.hint.is_anchor,
+            any(map(str.isdigit, block.text[-2:])),
         )
         seen.add(parent)
         level_before = block.element.block_level
@@ -163,14 +181,18 @@ def _labels_from_markup(page: Page) -> list[float]:
 
 
 def _made_up_examples(
-    labelled: Sequence[tuple[Page, list[float]]], random: Random
+    labelled: Sequence[tuple[Page, list[float]]], most_blocks: int, random: Random
 ) -> Iterator[tuple[Page, list[float]]]:
     """Set the labelled articles, or failing those any paragraphs, in one layout after another."""
     marked = ([b.text for b, label in zip(*example) if label == 1] for example in labelled)
     paragraphs = ([b.text for b in page if b.element.tag in ("h1", "p")] for page, _ in labelled)
     articles = list(filter(None, marked)) or list(filter(None, paragraphs)) or [list(NOTICES)]
-    filler = [word for article in articles for word in " ".join(article).split()[:200]]
-    for article in cycle(articles):
-        excerpt = article[random.random() < 0.3 : random.randint(2, 24)] or article
-        page = split_blocks(Layout(random, filler).page(excerpt))
-        yield page, [float(block.text in excerpt) for block in page]
+    blocks = [text for article in articles for text in article]
+    for headline, *body in cycle(articles):
+        size = random.randrange(1, most_blocks)
+        start = random.randrange(max(len(body) - size, 0) + 1)
+        stretch = [headline] * (random.random() < 0.7) + body[start : start + size] or [headline]
+        layout = Layout(random, " ".join(random.choices(blocks, k=20)).split())
+        article = layout.with_short_blocks(stretch)
+        page = split_blocks(layout.page(article))
+        yield page, [float(block.text in article) for block in page]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 PATH_BITS = 64
 
@@ -49,6 +50,13 @@ FURNITURE_WORDS = set(
 )
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 MAIN_WORDS = {"content", "main", "primary"}
+# Words that say only where a part is or what shape it has.
+LAYOUT_WORDS = set(
+    """area articles bar block body bottom box buttons col column container global header inner item
+    items left link links list outer page panel posts right section site slot stories text thread
+    title top unit wrap wrapper""".split()
+)
+NAMING_WORDS = ASIDE_WORDS | FURNITURE_WORDS | ARTICLE_WORDS | MAIN_WORDS | LAYOUT_WORDS
 
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -59,13 +67,27 @@ TAG_START = re.compile("<[A-Za-z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
+class Hint(NamedTuple):
+    """The zone that a doubtful name suggests, and the number of the element that has the name."""
+
+    zone: int = UNMARKED
+    root: int = 0
+    # The id of a section is usually made from its heading, and says nothing of its role.
+    is_anchor: bool = False
+
+
 @dataclass(slots=True)
 class Element:
-    """An element. ``path`` has a bit set for each tag and name from the root down to it."""
+    """An element. ``path`` has a bit set for each tag and name from the root down to it.
+
+    Only tags, and names made wholly of ``NAMING_WORDS``, set the ``zone``. A name with other words
+    may be furniture (promo-summer) or not (side-effects), and gives no more than a ``hint``.
+    """
 
     tag: str
     path: int = 0
     zone: int = UNMARKED
+    hint: Hint = Hint()
     unseen: bool = False
     in_link: bool = False
     block_level: int = 0
@@ -197,22 +219,28 @@ class _BlockReader(HTMLParser):
         self._common_level = min(self._common_level, level - 1)
 
     def _describe(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> Element:
-        outer, words = self._open[-1], {tag}
+        outer, words, doubtful = self._open[-1], {tag}, set()
         unseen = outer.unseen or tag in UNSEEN_TAGS
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in NAMING_ATTRIBUTES)
-            words.update(map(str.lower, NAME_WORD.findall(MODIFIER.sub("", names))))
+            for name in MODIFIER.sub("", names).split():
+                parts = set(map(str.lower, NAME_WORD.findall(name)))
+                (words if parts <= NAMING_WORDS else doubtful).update(parts)
             hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
             unseen = unseen or bool(hidden) and tag not in ("html", "body")
         path = outer.path
-        for word in words:
+        for word in words | doubtful:
             path |= 1 << zlib.crc32(word.encode()) % PATH_BITS
         self._elements += 1
         zone = outer.zone if self._elements == self._wrapper else _zone(outer.zone, tag, words)
+        hint = outer.hint if zone == outer.zone else Hint()
+        if doubtful and zone == outer.zone and (suggested := _zone(zone, tag, doubtful)) != zone:
+            hint = Hint(suggested, self._elements, "section" in words and "id" in attributes)
         return Element(
             tag,
             path,
             zone,
+            hint,
             unseen,
             outer.in_link or tag == "a" and "href" in attributes,
             len(self._open) if is_block else outer.block_level,

@@ -1,15 +1,21 @@
 """Made-up page layouts around a known article, as training data for the block labeller.
 
 A crawl's own markup labels only the pages that name their parts. These layouts name them with
-landmarks, with classes or not at all, so that the labeller also learns to go by context.
+landmarks, with classes, misleadingly or not at all, so that the labeller learns to go by context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from html import escape
+from itertools import count, groupby
 from random import Random
 
+from tillhouse.llm.html_blocks import ASIDE_WORDS, FURNITURE_WORDS
+
+MISLEADING_WORDS = sorted(ASIDE_WORDS | FURNITURE_WORDS)
+CELL_WORDS = 3
+
 # Stock phrases of page furniture.
 NOTICES = (
     "We use cookies to improve your experience. By using this site you accept our privacy policy.",
@@ -31,10 +37,13 @@ class Layout:
 
     def page(self, article: Sequence[str]) -> str:
         """Return HTML whose main text is ``article``. A short first block is its headline."""
+        if self._chance(0.05):
+            return self._article(article)
         top = self._some([self._notice, self._header, self._menu, self._advert], 0.6)
         before, after = self._random.sample(["", self._some([self._sidebar], 0.7)], 2)
         below = self._some([self._advert, self._related, self._comments, self._form], 0.45)
-        middle = self._article(article) + below
+        names = [("article", "post"), ("article", "story"), ("main", "content")]
+        middle = self._part(*self._random.choice(names), self._article(article)) + below
         if self._chance(0.5):
             middle = self._part("main", "content", middle)
         columns = [before, middle, after]
@@ -44,7 +53,29 @@ class Layout:
             columns = [self._part("", "page", "".join(columns))]
         bottom = self._some([self._footer], 0.9) + self._some([self._notice], 0.2)
         title = escape(article[0][:100]) if self._chance(0.7) else self._words(2, 6)
-        return f"<html><title>{title}</title><body>{top}{''.join(columns)}{bottom}</body></html>"
+        body = top + "".join(columns) + bottom
+        if self._chance(0.15):
+            body = f'<div class="{self._misleading_name()}">{body}</div>'
+        return f"<html><title>{title}</title><body>{body}</body></html>"
+
+    def with_short_blocks(self, article: Sequence[str]) -> list[str]:
+        """Add what plain prose lacks: single short blocks for headings, and runs for tables."""
+        blocks = list(article)
+        for _ in range(self._random.choice([0, 0, 1, 2, 3])):
+            cells = self._random.choice([1, 1, 2, 4, 6])
+            place = self._random.randint(1, max(len(blocks) - (cells == 1), 1))
+            blocks[place:place] = (self._cell() for _ in range(cells))
+        return blocks
+
+    def _cell(self) -> str:
+        words = self._random.choices(self._filler, k=self._random.randint(1, CELL_WORDS))
+        return str(self._random.randrange(999)) if self._chance(0.25) else " ".join(words)
+
+    def _nonsense(self, least: int) -> str:
+        return "".join(self._random.choices("bcdfghjklmnpqrstv", k=self._random.randint(least, 4)))
+
+    def _misleading_name(self) -> str:
+        return f"{self._random.choice(MISLEADING_WORDS)}-{self._nonsense(2)}"
 
     def _chance(self, share: float) -> bool:
         return self._random.random() < share
@@ -62,14 +93,16 @@ class Layout:
 
     def _part(self, landmark: str, name: str, content: str) -> str:
         if not self._chance(self._named_share):
-            name = "".join(self._random.choices("bcdfghjklmnpqrstv", k=self._random.randrange(5)))
+            name = self._nonsense(0)
         elif landmark and self._chance(self._landmark_share):
             return f"<{landmark}>{content}</{landmark}>"
+        elif self._chance(0.25):
+            name += f"-{self._nonsense(2)}"
         return f'<div class="{name}">{content}</div>'
 
     def _links(self, longest: int) -> str:
-        count = self._random.randint(2, 6)
-        links = [f'<a href="/">{self._words(1, longest)}</a>' for _ in range(count)]
+        number = self._random.randint(2, 6)
+        links = [f'<a href="/">{self._words(1, longest)}</a>' for _ in range(number)]
         return " | ".join(links) if self._chance(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _heading(self) -> str:
@@ -77,7 +110,14 @@ class Layout:
         return f"<{tag}>{self._words(1, 3)}</{tag}>" * self._chance(0.6)
 
     def _article(self, texts: Sequence[str]) -> str:
-        blocks = [self._block(text, place == 0) for place, text in enumerate(texts)]
+        blocks = [self._block(texts[0], first=True)]
+        for is_short, run in groupby(texts[1:], lambda text: text.count(" ") < CELL_WORDS):
+            run = list(run)
+            blocks += [self._table(run)] if is_short and run[1:] else map(self._block, run)
+        for _ in range(self._random.choice([0, 0, 1, 3]) if blocks[1:] else 0):
+            start = self._random.randrange(1, len(blocks))
+            part = slice(start, start + self._random.randint(1, 4))
+            blocks[part] = [self._section("".join(blocks[part]))]
         for intruder in (self._advert, self._related, self._form):
             if self._chance(0.3 if self._named_share == 1 else 0.12):
                 blocks.insert(self._random.randint(1, len(blocks)), intruder())
@@ -85,13 +125,26 @@ class Layout:
             blocks.append(self._comments())
         if self._chance(0.3):
             blocks = [blocks[0], "<div>", *blocks[1:], "</div>"]
-        names = [("article", "post"), ("article", "story"), ("main", "content")]
-        return self._part(*self._random.choice(names), "".join(blocks))
+        return "".join(blocks)
 
-    def _block(self, text: str, first: bool) -> str:
+    def _table(self, texts: Sequence[str]) -> str:
+        if self._chance(0.3):
+            return f"<ul><li>{'<li>'.join(map(escape, texts))}</ul>"
+        width, head = self._random.randint(2, 3), self._random.choice(["<td>", "<th>"])
+        tags = ("<tr>" * (n % width == 0) + (head if n < width else "<td>") for n in count())
+        rows = "".join(tag + escape(text) for tag, text in zip(tags, texts))
+        return f"<table>{'<tbody>' * self._chance(0.5)}{rows}</table>"
+
+    def _section(self, content: str) -> str:
+        name = self._misleading_name() if self._chance(0.6) else self._nonsense(1)
+        shapes = ['<section id="{}">{}</section>', '<div class="section" id="{}">{}</div>']
+        shapes += ['<div id="{}">{}</div>'] * (len(content) > 300)
+        return self._random.choice(shapes).format(name, content)
+
+    def _block(self, text: str, first: bool = False) -> str:
         words = escape(text).split(" ")
         tag = self._paragraph
-        if len(words) < 16 and (first or self._chance(0.25)):
+        if len(words) < 16 and (first or self._chance(0.25 if words[CELL_WORDS:] else 0.7)):
             tag = self._random.choice(["h1", "h1", "h1", "h2", tag] if first else ["h2", "h3"])
         elif self._chance(0.2):
             place = self._random.randrange(len(words))
@@ -118,7 +171,9 @@ class Layout:
         return self._part("", "ad", f'<a href="/">{text}</a>' if self._chance(0.4) else text)
 
     def _related(self) -> str:
-        return self._part("aside", "related", self._heading() + self._links(9))
+        as_prose = self._named_share == 1 and self._chance(0.3)
+        teasers = self._sentences(10, 40) if as_prose else self._links(9)
+        return self._part("aside", "related", self._heading() + teasers)
 
     def _sidebar(self) -> str:
         about = self._sentences(8, 50) * self._chance(0.5)
