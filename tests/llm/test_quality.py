@@ -1,3 +1,6 @@
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -8,13 +11,18 @@ from tests.llm.support import (
     documents,
     odd_rows,
     prose,
+    stored_rows,
     with_clashing_columns,
+    words_in,
     write_documents,
 )
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, in_order, plan_of, rows_of
 from tillhouse.llm.corpus import read_corpus
+from tillhouse.llm.families import anchors_for_recall, find_families
+from tillhouse.llm.jaccard_join import Similarity, drop_near_copies
 from tillhouse.llm.quality import STATISTICS, QualityRules, judge_quality, keep_quality
 from tillhouse.llm.queries import quality_verdicts
+from tillhouse.sources.readers import literal_rows
 
 BOILERPLATE = prose(99, 60)
 
@@ -35,6 +43,96 @@ def near_copy(seed: int, edits: int) -> str:
     return "\n".join(" ".join(words[start : start + 20]) for start in range(0, 200, 20))
 
 
+def family(size: int, edits: int) -> list[str]:
+    """An original and its near copies, which four edits leave just above the threshold."""
+    return [near_copy(n, edits if n else 0) for n in range(size)]
+
+
+def all_links(texts: list[str]) -> list[tuple[str, str]]:
+    split = {text: words_in(text) for text in texts}
+    sets = {t: {tuple(w[n : n + 5]) for n in range(max(len(w) - 4, 1))} for t, w in split.items()}
+    pairs = combinations(sets.items(), 2)
+    return [(one, two) for (one, a), (two, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    """Each row's id and whether it is kept, with families from all pairs."""
+
+    def spelled(line: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(words_in(line.lower())))
+
+    by_host, holders = defaultdict(dict), defaultdict(set)
+    for _, text, host in rows:
+        by_host[host][text or ""] = frozenset([text or ""])
+    for host, families in by_host.items():
+        for one, two in all_links(list(families)):
+            merged = families[one] | families[two]
+            families.update(dict.fromkeys(merged, merged))
+        for text, members in families.items():
+            for line in filter(words_in, text.split("\n")):
+                holders[host, spelled(line)].add(members)
+
+    def is_kept(text: str, host: str | None) -> bool:
+        words = words_in(text)
+        windows = list(zip(words, words[1:], words[2:]))
+        uses = Counter(windows)
+        repeated = {n + step for n, own in enumerate(windows) if uses[own] > 1 for step in range(3)}
+        frequent = (line for line in text.split("\n") if len(holders[host, spelled(line)]) > 10)
+        lost = sum(len(line) + 1 for line in frequent)
+        return len(words) >= max(50, 2 * len(repeated)) and 2 * lost <= len(text) + 1
+
+    return in_order((doc_id, is_kept(text or "", host)) for doc_id, text, host in rows)
+
+
+def templated_hosts() -> list[tuple]:
+    """Hosts of 200 pages each, named for the percentage of a page that is their template."""
+    rows = []
+    for host, own_words in ((67, 120), (83, 50), (95, 12)):
+        template = "\n".join(prose(host + line / 10, 30) for line in range(8))
+        ids = range(1_000_000 * host, 1_000_000 * host + 200)
+        rows += [(n, f"{prose(n, own_words)}\n{template}", str(host)) for n in ids]
+    return rows
+
+
+def test_verdicts_equal_plain_python(spark, medium_dir, in_dir):
+    rows = stored_rows(medium_dir) + odd_rows() + site() + templated_hosts()
+    rows += [(-n, text, "a") for n, text in enumerate(family(40, 4))]
+    verdicts = quality_verdicts(spark, write_documents(in_dir, rows))
+    assert rows_of(verdicts.select("doc_id", "kept")) == plain_verdicts(rows)
+
+
+def test_at_most_one_page_keeps_its_template_after_near_copies_go(spark, in_dir):
+    kept = keep_quality(read_corpus(spark, write_documents(in_dir, templated_hosts())))
+    assert rows_of(drop_near_copies(kept).select("source")) == [("95",)]
+
+
+def test_families_hold_nine_in_ten_of_the_links_among_all_pairs(spark):
+    # Copies whose original is gone, close pairs among pages of a template, and a chain.
+    texts = [near_copy(n, 1 + n % 5) for n in range(150)]
+    texts += [f"{prose(n // 2, 40)} {n % 2}\n{prose(7, 150)}" for n in range(200)]
+    texts += [" ".join(prose(8, 999).split()[7 * n :][:100]) for n in range(60)]
+    uses = Counter(line for text in texts for line in text.split("\n"))
+    sizes = (sum(len(line) + 1 for line in text.split("\n") if uses[line] > 10) for text in texts)
+    columns = "node bigint, text string, common_size bigint"
+    rows = literal_rows(spark, zip(range(len(texts)), texts, sizes), columns)
+    found = find_families(rows.selectExpr("node", "0 AS host", "text"), rows.drop("text"))
+    families = {texts[node]: family for node, family in found.collect()}
+    held = [families.get(one, one) == families.get(two, two) for one, two in all_links(texts)]
+    assert len(held) > 500 and sum(held) >= 0.9 * len(held)
+
+
+@pytest.mark.parametrize("recall", [0.6, 0.9, 0.99])
+def test_two_texts_at_the_threshold_share_an_anchor_as_often_as_wanted(recall):
+    random, count = Random(0), anchors_for_recall(Similarity(recall=recall))
+
+    def anchors(hashes: list[float]) -> set:
+        least = sorted(hashes)[: count + 1]
+        return set(zip(least, least[1:]))
+
+    unions = ([random.random() for _ in range(100)] for _ in range(2_000))
+    assert sum(bool(anchors(own[:90]) & anchors(own[10:])) for own in unions) >= recall * 2_000
+
+
 def test_the_query_matches_its_sql_and_shuffles_no_text(at_scale, medium_dir):
     result = quality_verdicts(at_scale, medium_dir)
     plan = plan_of(result)
@@ -88,14 +186,14 @@ def test_a_line_of_fifty_unrelated_documents_goes_on_a_host_of_any_size(spark, i
 
 @pytest.mark.parametrize("size, edits", [(30, 1), (3_000, 4)])
 def test_a_family_of_near_copies_loses_only_its_hosts_boilerplate(at_scale, in_dir, size, edits):
-    texts = [*(near_copy(n, edits) for n in range(size)), *(prose(n) for n in range(10))]
+    texts = [*family(size, edits), *(prose(n) for n in range(10))]
     rows = [(n, f"{text}\nShare this page", "a") for n, text in enumerate(texts)]
     kept = keep_quality(read_corpus(at_scale, write_documents(in_dir, rows)))
     assert rows_of(kept.select("doc_id", "text")) == list(enumerate(texts))
 
 
 def test_a_family_counts_exactly_once_also_in_the_sql(spark, in_dir):
-    texts = [*(near_copy(n, 4) for n in range(200)), *(prose(n) for n in range(9))]
+    texts = [*family(200, 4), *(prose(n) for n in range(9))]
     rows = [(n, f"{text}\nShare this page", None) for n, text in enumerate(texts)]
     folder = write_documents(in_dir, rows)
     result = quality_verdicts(spark, folder)

@@ -1,67 +1,73 @@
 """Families of near copies within a host, found with Spark's own functions alone.
 
-1. A text's anchors are the neighbouring pairs among the least hashes of its word n-grams. One
-   MinHash key would not do: the larger a family, the more of its members get a key of their own.
-2. The first text that has an anchor is its hub. A text is compared only with the hubs of its
-   anchors, on all n-grams, so the work is linear in the size of a family.
-3. A text follows the first hub that is similar enough, and belongs to that hub's family.
+Texts are linked as in ``jaccard_join``, on the same n-grams and at the same threshold, so a family
+is something that near-copy removal reduces to one document.
 
-The hashes that decide an order are MD5, so that any SQL engine can find the same families.
+1. A text's anchors are the neighbouring pairs among the least hashes of its word n-grams, as many
+   as it takes for two texts at the threshold to share one with the wanted recall.
+2. The most typical text that has an anchor is its hub. A text is compared with the hubs of its
+   anchors, on all n-grams, so the work is linear in the size of a family.
+3. A text follows the most typical hub that is similar enough, and belongs to that hub's family.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import bind, words_of
+from tillhouse.llm.jaccard_join import Similarity
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.scratch import materialize
 
-NGRAM_WORDS = 5
-ANCHORS = 16
-# Two texts with a Jaccard similarity of 80% to one original have at least 60% with each other.
-SIMILAR_PERCENT = 60
+TIE_BREAK_BITS = 40
 
 
-def folded(text: Column) -> Column:
-    """A text in lower case with every number made 0."""
-    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+def anchors_for_recall(similarity: Similarity) -> int:
+    """Say how many anchors it takes. Pairs that do not overlap are MinHash bands of two rows."""
+    bands = math.ceil(math.log1p(-similarity.recall) / math.log1p(-(similarity.threshold**2)))
+    return 2 * bands - 1
 
 
-def find_families(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def find_families(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Map the ``nodes`` that have near copies among them to a ``family``, one of its nodes.
 
     ``texts`` has ``host``, ``text`` and ``node``, a number that stands for both; its rows may
-    repeat. ``nodes`` is a stored column ``node`` without repeats. Texts are compared ``folded``.
+    repeat. ``nodes`` is a stored table of ``node``, without repeats, and ``common_size``: how many
+    of its characters are in lines that many texts have. The greater their share, the more typical
+    a text is, and no edited copy is more typical than its original.
     """
-    pairs = materialize(_candidates(texts, nodes))
-    paired = materialize(pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
-    sets = store_salted(_describe(texts, paired, _ngram_set(F.xxhash64).alias("ngrams")))
+    pairs = materialize(_candidates(texts, nodes, similarity))
+    ends = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    paired = materialize(nodes.join(ends, "node"))
+    sets = store_salted(_describe(texts, paired, _ngram_set(similarity.n).alias("ngrams")))
     hubs = look_up(sets, materialize(pairs.select(F.col("hub").alias("node")).distinct()))
     hubs = materialize(hubs.select("node", "rank", "ngrams").toDF("hub", "hub_rank", "hub_ngrams"))
 
+    p, q = similarity.ratio.as_integer_ratio()
     shared = F.array_size(F.array_intersect("ngrams", "hub_ngrams")).cast("long")
     sizes = F.array_size("ngrams").cast("long") + F.array_size("hub_ngrams")
-    similar = (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * sizes
-    compared = join_salted(look_up(sets, pairs), hubs, ["hub"])
-    links = materialize(compared.where(similar).select("node", "hub", "hub_rank"))
+    similar = join_salted(look_up(sets, pairs), hubs, ["hub"]).where((p + q) * shared >= p * sizes)
+    links = materialize(similar.select("node", "hub", "hub_rank"))
     choices = links.union(links.select("hub", "hub", "hub_rank"))
     return _roots(choices.groupBy("node").agg(F.min_by("hub", "hub_rank").alias("family")))
 
 
-def _candidates(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each ``node`` with every ``hub`` of its anchors that is close enough in size."""
+    count, (p, q) = anchors_for_recall(similarity), similarity.ratio.as_integer_ratio()
 
     def sketch(hashes: Column) -> Column:
-        places = F.sequence(F.lit(1), F.least(F.array_size(hashes), F.lit(ANCHORS)))
+        places = F.sequence(F.lit(1), F.least(F.array_size(hashes), F.lit(count)))
         anchors = F.transform(places, lambda place: F.xxhash64("host", F.slice(hashes, place, 2)))
         return F.struct(F.array_size(hashes).cast("long").alias("size"), anchors.alias("anchors"))
 
-    sketched = bind(F.sort_array(_ngram_set(F.md5)), sketch).alias("sketch")
+    sketched = bind(F.sort_array(_ngram_set(similarity.n)), sketch).alias("sketch")
     placed = store_salted(_describe(texts, nodes, sketched)).select(
         "node", "rank", "salt", "sketch.size", F.explode("sketch.anchors").alias("anchor")
     )
@@ -71,28 +77,28 @@ def _candidates(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         F.count("*").alias("holders"),
     )
     met = join_salted(placed, materialize(hubs.where(F.col("holders") > 1)), ["anchor"])
-    close = 100 * F.least("size", "hub_size") >= SIMILAR_PERCENT * F.greatest("size", "hub_size")
+    close = q * F.least("size", "hub_size") >= p * F.greatest("size", "hub_size")
     return met.where(close & (F.col("node") != F.col("hub"))).select("node", "hub").distinct()
 
 
 def _describe(texts: DataFrame, nodes: DataFrame, feature: Column) -> DataFrame:
-    """Give each of ``nodes`` its ``rank`` and a feature of its text, without shuffling texts."""
-    rank = F.conv(F.substring(F.md5("text"), 1, 15), 16, 10).cast("long").alias("rank")
-    likely, _ = sift(texts, nodes)
-    return look_up(likely.select("node", rank, feature).dropDuplicates(["node"]), nodes)
+    """Give ``nodes`` a feature of their texts, which are not shuffled, and a ``rank`` from 0 up."""
+    likely, _ = sift(texts, nodes.select("node"))
+    described = likely.select("node", (F.length("text") + 1).alias("length"), feature)
+    own_millionths = F.floor(1e6 * (1 - F.col("common_size") / F.col("length")))
+    rank = F.shiftleft(own_millionths, TIE_BREAK_BITS) + F.pmod("node", F.lit(2**TIE_BREAK_BITS))
+    return look_up(described.dropDuplicates(["node"]), nodes).withColumn("rank", rank)
 
 
-def _ngram_set(hashed: Callable[[Column], Column]) -> Column:
+def _ngram_set(n: int) -> Column:
     """The different hashes of a text's n-grams. A shorter text has one n-gram: all its words."""
 
     def ngrams(words: Column) -> Column:
-        last = F.greatest(F.array_size(words) - NGRAM_WORDS + 1, F.lit(1))
-        return F.transform(
-            F.sequence(F.lit(1), last),
-            lambda start: hashed(F.concat_ws(" ", F.slice(words, start, NGRAM_WORDS))),
-        )
+        starts = F.sequence(F.lit(1), F.greatest(F.array_size(words) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, n)))
 
-    return F.array_distinct(bind(words_of(folded(F.col("text"))), ngrams))
+    hashed_words = F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word))
+    return F.array_distinct(bind(hashed_words, ngrams))
 
 
 def _roots(parents: DataFrame) -> DataFrame:

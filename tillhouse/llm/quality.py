@@ -22,7 +22,8 @@ from tillhouse.llm.corpus import (
     whole_row,
     words_of,
 )
-from tillhouse.llm.families import find_families, folded
+from tillhouse.llm.families import find_families
+from tillhouse.llm.jaccard_join import Similarity
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.joins import look_up, union_all
 from tillhouse.sources.scratch import materialize
@@ -36,7 +37,8 @@ class QualityRules:
     """The limits that a document and its lines must keep.
 
     A line is removed if more than ``max_line_documents`` documents of its host hold it, however
-    large the host is. A family of near copies counts as one document.
+    large the host is. Texts that are near copies by ``similarity`` count as one document, and
+    pages that merely share a template each count.
     """
 
     host: str = "source"
@@ -44,6 +46,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_line_documents: int = 10
     max_removed_share: float = 0.5
+    similarity: Similarity = Similarity()
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -55,8 +58,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Lines are compared in lower case, with white space collapsed and every number made 0; blank
     lines are never removed. Identical texts, repeated rows among them, count once, and so does a
     family of near copies, so that copies do not wipe each other out. A null host is a host of its
-    own. A null or empty text has no words and is rejected. Ids may be null or repeat, other columns
-    are ignored, and an empty table gives an empty one.
+    own. A null or empty text has no words and is rejected, and a very long one is read whole. A
+    value exactly on a limit passes. Ids may be null or repeat, other columns are ignored, and an
+    empty table gives an empty one.
     """
     verdict = ("base_failed", "kept", "n_removed_lines", "depleted", "text")
     return _judged(docs, rules).select("key.doc_id", *STATISTICS, *verdict)
@@ -97,7 +101,8 @@ def _judged(docs: DataFrame, rules: QualityRules, spare_texts: bool = False) ->
 
 def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """List the numbers and sizes of the lines to remove, for each document that has any."""
-    normalised = F.trim(F.regexp_replace(folded(F.col("content")), r"\s{2,}|[\x09-\x0D]", " "))
+    folded = F.regexp_replace(F.lower("content"), "[0-9]+", "0")
+    normalised = F.trim(F.regexp_replace(folded, r"\s{2,}|[\x09-\x0D]", " "))
     split = rows.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     lines = store_salted(
         split.where(F.col("content").rlike(WORD)).select(
@@ -118,9 +123,9 @@ def _frequent_lines(rows: DataFrame, rules: QualityRules) -> DataFrame:
     common = over_limit(lines, F.col("key.text_hash"))
     held = store_salted(join_salted(lines, common, ["host", "line"]))
     node = F.xxhash64("key.host", "key.text_hash").alias("node")
-    holders = materialize(held.select("host", "line", node).distinct())
-    nodes = materialize(holders.select("node").distinct())
-    families = find_families(rows.select(node, "key.host", "text"), nodes)
+    holders = materialize(held.select("host", "line", node, "line_no", "size").distinct())
+    nodes = materialize(holders.groupBy("node").agg(F.sum("size").alias("common_size")))
+    families = find_families(rows.select(node, "key.host", "text"), nodes, rules.similarity)
     frequent = over_limit(look_up(holders, families, "left"), F.coalesce("family", "node"))
     found = join_salted(held, frequent, ["host", "line"])
     return found.groupBy("key").agg(F.collect_set(F.struct("line_no", "size")).alias("removed"))

@@ -13,35 +13,26 @@ WITH RECURSIVE docs AS MATERIALIZED (
     SELECT * FROM (SELECT DISTINCT host, version, normalised FROM lines)
     QUALIFY count(*) OVER (PARTITION BY host, normalised) > 10
 ), texts AS (
-    SELECT host, version, regexp_extract_all(regexp_replace(lower(text), '[0-9]+', '0', 'g'),
-                                             '[^\x20\x09-\x0D]+') AS words
+    SELECT host, version, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
     FROM (SELECT DISTINCT host, md5(text) AS version, text FROM docs)
     SEMI JOIN holders USING (host, version)
-), ngram_sets AS MATERIALIZED (
-    SELECT host, version,
-           list_sort(list_distinct([md5(array_to_string(words[place:place + 4], ' '))
-                     FOR place IN generate_series(1, greatest(len(words) - 4, 1))])) AS ngrams
-    FROM texts
-), candidates AS (
-    SELECT DISTINCT host, version, min(version) OVER (PARTITION BY host, anchor) AS hub
+), ngrams AS MATERIALIZED (
+    SELECT host, version, len(own) AS size, unnest(own) AS ngram
     FROM (SELECT host, version,
-                 unnest([ngrams[place:place + 1]
-                         FOR place IN generate_series(1, least(len(ngrams), 16))]) AS anchor
-          FROM ngram_sets)
-), parents AS MATERIALIZED (
-    SELECT c.host, c.version,
-           coalesce(min(c.hub) FILTER (len(list_intersect(a.ngrams, b.ngrams))
-                    >= 0.6 * len(list_distinct(a.ngrams || b.ngrams))), c.version) AS parent
-    FROM candidates c
-    JOIN ngram_sets a ON a.host = c.host AND a.version = c.version
-    JOIN ngram_sets b ON b.host = c.host AND b.version = c.hub
-    GROUP BY c.host, c.version
+                 list_distinct([array_to_string(words[place:place + 4], ' ')
+                                FOR place IN generate_series(1, greatest(len(words) - 4, 1))]) AS own
+          FROM texts)
+), links AS MATERIALIZED (
+    SELECT host, a.version, b.version AS other
+    FROM ngrams a JOIN ngrams b USING (host, ngram)
+    GROUP BY host, a.version, b.version, a.size, b.size
+    HAVING 9 * count(*) >= 4 * (a.size + b.size)
+), reached AS (
+    SELECT host, version, version AS root FROM texts
+    UNION
+    SELECT host, other, root FROM reached JOIN links USING (host, version)
 ), families AS (
-    SELECT host, version, version AS root FROM parents WHERE parent = version
-    UNION ALL
-    SELECT p.host, p.version, f.root
-    FROM parents p JOIN families f ON f.host = p.host AND f.version = p.parent
-    WHERE p.parent <> p.version
+    SELECT host, version, min(root) AS root FROM reached GROUP BY host, version
 ), line_counts AS (
     SELECT host, normalised, count(DISTINCT root) AS n_families
     FROM holders JOIN families USING (host, version)
