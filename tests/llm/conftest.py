@@ -17,5 +17,4 @@ def vocabulary() -> Vocabulary:
 def ids_of(vocabulary: Vocabulary) -> Callable[[str | None], list[int]]:
     """A document's ids and its end id, straight from ``tokenizers``."""
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]

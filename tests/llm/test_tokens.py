@@ -47,6 +47,14 @@ def test_endless_runs_are_tokenized(encode, ids_of, run):
     assert encode([f"x {run * 100_000}x"]) == [ids_of(f"x {run * 100_000}x")]
 
 
+def test_the_name_of_a_special_token_is_that_token_unless_it_is_to_be_spelled(vocabulary, encode):
+    text = "a <|endoftext|> b"
+    assert encode([text]) == [[64, 220, 50256, 275, 1]]
+    spelled, _ = Vocabulary.load(spell_specials=True).encoder()(pa.array([text]))
+    assert 50256 not in spelled
+    assert Tokenizer.from_str(vocabulary.definition).decode(spelled.tolist()) == text
+
+
 def test_other_kinds_of_tokenizer_are_run_as_they_are():
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Tokenizer.from_str(vocabulary.definition).encode("A  Cat", add_special_tokens=False)

@@ -6,13 +6,14 @@ import json
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +40,23 @@ OPENS_WORD = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2,
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``tokenizers`` file, and the id that ends every document."""
+    """The content of a ``tokenizers`` file, and the id that ends every document.
+
+    The name of a special token in a text becomes that token, as it does in ``tokenizers``. With
+    ``spell_specials`` it is ordinary text, so that no document can smuggle such a token in.
+    """
 
     definition: str
     end_id: int = 1
+    spell_specials: bool = False
 
     @classmethod
-    def load(cls, path: str | None = None, end_id: int = 1) -> Vocabulary:
+    def load(
+        cls, path: str | None = None, end_id: int = 1, spell_specials: bool = False
+    ) -> Vocabulary:
         """Read a file, by default from ``TOKENIZER_DIR``. Executors need no copy of it."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        return cls(file.read_text(encoding="utf-8"), end_id)
+        return cls(file.read_text(encoding="utf-8"), end_id, spell_specials)
 
     def narrowest_type(self) -> str:
         """The little-endian unsigned type that holds every id."""
@@ -56,33 +64,63 @@ class Vocabulary:
         return "<u2" if largest < 1 << 16 else "<u4"
 
     def encoder(self) -> Encoder:
-        """Make the function from texts to ids. Names of special tokens are ordinary text.
+        """Make the function from texts to ids.
 
         A plain byte-level BPE is run by ``tiktoken``, which gives the ids of ``tokenizers`` in
         a quarter of the time, except on endless runs of one kind of character, which stall it.
+        Those, and the texts that hold a special token, are left to ``tokenizers``.
         """
 
         @cache
         def tokenizer() -> Tokenizer:
             loaded = Tokenizer.from_str(self.definition)
-            loaded.encode_special_tokens = True
+            loaded.encode_special_tokens = self.spell_specials
             loaded.no_truncation()
             loaded.no_padding()
             return loaded
 
-        fast = _byte_level_engine(json.loads(self.definition))
+        def encode_slowly(text: str) -> np.ndarray:
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+        definition = json.loads(self.definition)
+        fast, slowly = _byte_level_engine(definition), partial(_one_by_one, encode_slowly)
+        if fast is None:
+            return slowly
 
         def encode(text: str) -> np.ndarray:
-            if fast is None or len(text) > 20_000 and ENDLESS_RUN.search(text):
-                return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+            if len(text) > 20_000 and ENDLESS_RUN.search(text):
+                return encode_slowly(text)
             return fast.encode_to_numpy(text, disallowed_special=())
 
-        if fast is None:
-            return lambda texts: _one_by_one(encode, texts)
         tokens = fast.token_byte_values()
         token_sizes = np.zeros(fast.n_vocab, np.int32)
         token_sizes[list(map(fast.encode_single_token, tokens))] = list(map(len, tokens))
-        return partial(_word_by_word, encode, fast, token_sizes)
+        quickly = partial(_word_by_word, encode, fast, token_sizes)
+        specials = [] if self.spell_specials else definition["added_tokens"]
+        return partial(_by_content, [token["content"] for token in specials], slowly, quickly)
+
+
+def _by_content(
+    names: Sequence[str], with_name: Encoder, without: Encoder, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the texts that hold any of some names to one encoder, and the others to another."""
+    found = np.zeros(len(texts), bool)
+    for name in names:
+        found |= np.array(pc.match_substring_regex(texts, re.escape(name)))
+    if not found.any():
+        return without(texts)
+    parts = with_name(texts.filter(found)), without(texts.filter(~found))
+    return _take(found, *parts, np.arange(len(texts)))
+
+
+def _take(
+    in_first: np.ndarray, first: tuple, second: tuple, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Look up the ids and counts of the ``wanted`` among texts that were encoded in two lots."""
+    ids, counts = map(np.concatenate, zip(first, second))
+    places = np.where(in_first, np.cumsum(in_first), in_first.sum() + np.cumsum(~in_first)) - 1
+    uses = places[wanted]
+    return ids[ranges(offsets_of(counts)[uses], counts[uses])], counts[uses]
 
 
 def _one_by_one(
@@ -113,13 +151,10 @@ def _word_by_word(
     string = spelled[np.repeat(strung, sizes)].tobytes().decode()
     ids = engine.encode_to_numpy(string, disallowed_special=())
     counts = np.diff(np.searchsorted(offsets_of(token_sizes[ids]), offsets_of(sizes[strung])))
-    other_ids, other_counts = _one_by_one(encode, words.dictionary.filter(~strung))
-    ids, counts = np.append(ids, other_ids), np.append(counts, other_counts)
+    others = _one_by_one(encode, words.dictionary.filter(~strung))
 
-    places = np.where(strung, np.cumsum(strung), strung.sum() + np.cumsum(~strung)) - 1
-    uses = places[words.indices.to_numpy()]
-    totals = np.diff(offsets_of(counts[uses])[np.searchsorted(bounds, offsets)])
-    return ids[ranges(offsets_of(counts)[uses], counts[uses])], totals
+    ids, counts = _take(strung, (ids, counts), others, words.indices.to_numpy())
+    return ids, np.diff(offsets_of(counts)[np.searchsorted(bounds, offsets)])
 
 
 def _byte_level_engine(definition: dict) -> tiktoken.Encoding | None:
