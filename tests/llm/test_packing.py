@@ -1,12 +1,13 @@
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_rows, stored_rows, with_clashing_columns
-from tests.support import in_order
+from tests.support import in_order, plan_of
+from tillhouse.llm import packing
 from tillhouse.llm.packing import (
     Limits,
     dot_product_packing,
@@ -14,9 +15,11 @@ from tillhouse.llm.packing import (
     pack_documents,
     pack_examples,
 )
-from tillhouse.llm.queries import packed_pieces
+from tillhouse.llm.queries import packed_conversations, packed_pieces
 from tillhouse.sources.readers import literal_rows
 
+TURNS = "conv_id bigint, turn bigint, role string, text string"
+
 
 def gapless(pieces: list, key: str, position: str) -> list[list]:
     """Group pieces by a key, and assert that their positions follow each other from 0."""
@@ -40,7 +43,9 @@ def assert_within(limits: Limits, pieces: list) -> int:
 
 def test_the_query_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
     ids = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text, _ in stored_rows(medium_dir)}
-    pieces = packed_pieces(spark, medium_dir).collect()
+    result = packed_pieces(spark, medium_dir)
+    assert "binary" not in plan_of(result)
+    pieces = result.collect()
     for piece in pieces:
         assert piece.doc_tokens == len(ids[piece.doc_id])
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
@@ -50,7 +55,7 @@ def test_the_query_places_every_id_once_with_little_padding(spark, medium_dir, i
     assert max(filled) == 2_048 and np.mean(filled) > 0.99 * 2_048
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), (9, "a <|endoftext|> b")], []], ids=["odd", "none"])
 def test_odd_and_empty_tables_make_the_round_trip(at_scale, vocabulary, ids_of, rows):
     limits = Limits(tokens=512, segments=3, loss_tokens=500)
     docs = with_clashing_columns(documents(at_scale, rows))
@@ -64,8 +69,9 @@ def test_odd_and_empty_tables_make_the_round_trip(at_scale, vocabulary, ids_of,
 
 
 def test_conversations_make_the_round_trip_with_their_loss_masks(
-    at_scale, small_dir, vocabulary, ids_of
+    at_scale, small_dir, vocabulary, ids_of, monkeypatch
 ):
+    monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 1)
     turns = stored_rows(small_dir, "conversations", ["conv_id", "turn", "role", "text"])
     # Made-up turns without an id, a role or a text, one of them repeated.
     turns += [(None, 1, None, "Hello"), *[(None, 2, "assistant", None)] * 2]
@@ -74,7 +80,7 @@ def test_conversations_make_the_round_trip_with_their_loss_masks(
         expected[conv_id] += [(token, role == "assistant") for token in ids_of(text)]
 
     limits = Limits(tokens=600, segments=4, loss_tokens=300)
-    table = literal_rows(at_scale, turns, "conv_id bigint, turn bigint, role string, text string")
+    table = with_clashing_columns(literal_rows(at_scale, turns, TURNS))
     examples = pack_conversations(table, vocabulary, limits).collect()
     assert_within(limits, examples)
     assert all(example.loss_tokens == sum(example.loss_mask) for example in examples)
@@ -84,6 +90,56 @@ def test_conversations_make_the_round_trip_with_their_loss_masks(
     }
 
 
+def test_conversations_are_cut_only_at_a_limit_and_the_loss_limit_binds(spark, medium_dir):
+    examples = packed_conversations(spark, medium_dir).collect()
+    assert_within(Limits(loss_tokens=1_024), examples)
+    cuts = [pair for own in gapless(examples, "conv_id", "start") for pair in pairwise(own)]
+    assert all(a.length == 2_048 or a.loss_tokens == 1_024 and b.loss_mask[0] for a, b in cuts)
+    sequences = gapless(examples, "sequence_id", "offset")
+    assert np.median([sum(example.loss_tokens for example in own) for own in sequences]) > 1_000
+
+
+def test_a_long_prompt_is_not_cut_at_the_loss_limit(spark, vocabulary):
+    # Made-up turns of 70, 15, 15 and 100 tokens.
+    sizes = {0: ("user", 70), 1: ("assistant", 15), 2: ("assistant", 15), 3: ("user", 100)}
+    turns = [(1, turn, role, " a" * (size - 1)) for turn, (role, size) in sizes.items()]
+    examples = pack_conversations(literal_rows(spark, turns, TURNS), vocabulary, Limits(100, 9, 20))
+    cuts = in_order(examples.select("start", "length", "loss_tokens").collect())
+    assert cuts == [(0, 90, 20), (90, 100, 10), (190, 10, 0)]
+
+
+def test_no_turns_give_no_examples(spark, vocabulary):
+    assert pack_conversations(literal_rows(spark, [], TURNS), vocabulary).collect() == []
+
+
+def plain_packing(items: list[list[int]], limits: list[int], damping: float) -> list[list[int]]:
+    def score(item: int) -> float:
+        shares = [demand / limit for demand, limit in zip(items[item], limits)]
+        product = sum(share * free / limit for share, free, limit in zip(shares, room, limits))
+        return product / sum(share**2 for share in shares) ** (damping / 2)
+
+    waiting, bins = list(range(len(items))), []
+    while waiting:
+        room = limits
+        bins.append([])
+        while fitting := [n for n in waiting if all(map(int.__le__, items[n], room))]:
+            bins[-1].append(best := max(fitting, key=score))
+            waiting.remove(best)
+            room = [free - demand for free, demand in zip(room, items[best])]
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_packer_equals_a_plain_one(seed):
+    random, limits = np.random.default_rng(seed), [10_007, 7, 4_999]
+    lengths = random.integers(100, 4_000, 120).tolist()
+    items = [[length, 1, int(length * random.random())] for length in lengths]
+    bins, offsets = dot_product_packing(np.array(items).T, np.array(limits))
+    found = [sorted(np.flatnonzero(bins == n), key=offsets.item) for n in range(bins.max() + 1)]
+    plain = (plain_packing(items, limits, damping) for damping in (0, 0.75, 1))
+    assert found == min(plain, key=len)
+
+
 def test_all_three_limits_hold_near_the_lower_bound(spark):
     random, limits = np.random.default_rng(0), Limits(tokens=1_000, segments=6, loss_tokens=450)
     lengths = random.integers(10, 350, 1_500)
@@ -91,7 +147,7 @@ def test_all_three_limits_hold_near_the_lower_bound(spark):
     rows = [(n, 0, *sizes, "kept") for n, sizes in enumerate(zip(lengths, losses))]
     columns = "row_no bigint, start int, length int, loss_tokens int, pool string"
     examples = literal_rows(spark, [*rows, (None, None, 5, None, "kept")], columns)
-    pieces = pack_examples(examples, 2, limits).collect()
+    pieces = pack_examples(examples, limits, pool_examples=800).collect()
     assert [piece.pool for piece in pieces] == ["kept"] * 1_501
     least = max(lengths.sum() / 1_000, 1_500 / 6, losses.sum() / 450)
     assert assert_within(limits, pieces) < 1.15 * least

@@ -16,6 +16,7 @@ QUERIES = (
     queries.whitened_embeddings,
     queries.source_mix,
     queries.packed_pieces,
+    queries.packed_conversations,
     queries.token_matrices,
 )
 

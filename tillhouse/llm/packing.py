@@ -3,25 +3,29 @@
 A sequence is a bin with three dimensions: tokens, segments and tokens that bear loss. It is
 filled by the dot-product heuristic (Panigrahy and others, "Heuristics for vector bin packing",
 2011): next comes the example whose demands point most along the room that is left. Examples are
-dealt into bounded pools, each packed by one task.
+dealt into bounded pools, each packed by one task, which sees nothing of them but their sizes.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import unpack_row, whole_row
-from tillhouse.llm.tokens import Vocabulary, count_pools, pool_of_piece, token_pieces
+from tillhouse.llm.tokens import Vocabulary, in_pools, token_pieces
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.scratch import materialize
 
 ID_BYTES = 4
+POOL_EXAMPLES = 2_048
+# At most about so many sequences of one conversation are ever gathered.
+STRETCH_SEQUENCES = 64
 
 
 @dataclass(frozen=True)
@@ -33,39 +37,47 @@ class Limits:
     loss_tokens: int = 2_048
 
 
-def pack_examples(examples: DataFrame, pools: int, limits: Limits = Limits()) -> DataFrame:
+def pack_examples(
+    examples: DataFrame, limits: Limits = Limits(), pool_examples: int = POOL_EXAMPLES
+) -> DataFrame:
     """Give each example a ``sequence_id`` and an ``offset`` in it, gapless from 0.
 
     An example is named by ``row_no`` and ``start``, and has ``length`` tokens, of which
-    ``loss_tokens`` bear loss; a null counts as 0. Other columns pass through, unless they are
-    named like a result. Of equally good examples the first by name is placed first. An example
-    that exceeds a limit on its own is an error, and no examples give no rows.
+    ``loss_tokens`` bear loss; a null counts as 0. Other columns are joined back afterwards, unless
+    they are named like a result. Of equally good examples the first by name is placed first. An
+    example that exceeds a limit on its own is an error, and no examples give no rows.
     """
+    sizes = (F.zeroifnull(name).cast("long").alias(name) for name in ("length", "loss_tokens"))
+    number = F.monotonically_increasing_id().alias("example_no")
+    numbered = examples.select(whole_row(), number, "row_no", "start", *sizes)
+    stored = materialize(numbered, compression="zstd")
+    pools = max(math.ceil(stored.count() / pool_examples), 1)
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("row_no", "ascending"), ("start", "ascending")])
+        pool = pool.sort_by([(name, "ascending") for name in ("row_no", "start", "example_no")])
         demands = np.stack([pool["length"], np.ones(len(pool), np.int64), pool["loss_tokens"]])
         bins, offsets = dot_product_packing(demands, np.array(astuple(limits)))
-        sequences = bins * pools + pool["pool"][0].as_py()
-        return pa.table({"doc": pool["doc"], "sequence_id": sequences, "offset": offsets})
+        places = {"sequence_id": bins * pools + pool["pool"][0].as_py(), "offset": offsets}
+        return pa.table({"example_no": pool["example_no"]} | places)
 
-    sizes = (F.zeroifnull(name).cast("long").alias(name) for name in ("length", "loss_tokens"))
-    pool = pool_of_piece(pools).alias("pool")
-    rows = examples.select(whole_row(), "row_no", "start", *sizes, pool)
-    schema = StructType([rows.schema["doc"]]).add("sequence_id", "long").add("offset", "long")
-    packed = rows.groupBy("pool").applyInArrow(pack, schema)
+    columns = "example_no bigint, sequence_id bigint, offset bigint"
+    places = materialize(in_pools(stored.drop("doc"), pools).applyInArrow(pack, columns))
+    packed = look_up(stored.select("example_no", "doc"), places)
     return unpack_row(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), keep_ids: bool = True
+) -> DataFrame:
     """Pack the ``token_pieces`` of plain documents, in which every token bears loss.
 
+    Each piece also gets ``ids_crc32``. Without ``keep_ids``, that is all that is left of its ids.
     A null or empty text is one token, a long text takes several sequences, and repeated rows are
     packed separately. Ids may be null, other columns are ignored, and no rows give no rows.
     """
     pieces = token_pieces(docs, vocabulary, min(limits.tokens, limits.loss_tokens))
-    examples = pieces.withColumn("loss_tokens", F.col("length"))
-    return pack_examples(examples, count_pools(docs), limits)
+    examples = pieces.withColumns({"loss_tokens": F.col("length"), "ids_crc32": F.crc32("ids")})
+    return pack_examples(examples if keep_ids else examples.drop("ids"), limits)
 
 
 def pack_conversations(
@@ -73,42 +85,68 @@ def pack_conversations(
 ) -> DataFrame:
     """Pack instruction data (``conv_id``, ``turn``, ``role``, ``text``).
 
-    A conversation is its turns in order, each closed by the end id, and is cut only where it
-    could exceed a limit. Each example has its ``ids`` and a ``loss_mask`` of one byte per token,
-    which is 1 in the turns of the ``learner``. A null id is one conversation and a null turn comes
-    first. Tied turns follow each other by role, and repeated rows all stay.
+    A conversation is its turns in order, each closed by the end id. It is cut only before a token
+    that would exceed a limit, and once in ``STRETCH_SEQUENCES`` if it is that long. Each example
+    has its ``ids`` and a ``loss_mask`` of one byte per token, 1 in the turns of the ``learner``.
+
+    A null id is one conversation, a null turn comes first and a null text is empty. Tied turns
+    follow each other by role, and repeated rows all stay. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     capacity = min(limits.tokens, limits.loss_tokens)
     texts = turns.select(F.struct("conv_id", "turn", "role").alias("turn"), "text")
-    pieces = materialize(token_pieces(texts, vocabulary, capacity, key="turn"))
+    pieces = materialize(token_pieces(texts, vocabulary, capacity, key="turn"), compression="zstd")
     order, length = ["turn", "row_no", "start"], F.col("length")
     placed = running_totals(pieces.select("*", "turn.conv_id"), ["conv_id"], order, {"end": length})
 
-    # A piece of a turn is no longer than an example, so it falls into at most two of them.
-    begin, end, start = F.col("end") - length, F.col("end"), F.col("start")
-    first, last = F.greatest(begin, start), F.least(end, start + capacity)
-    size, bears_loss = (last - first).cast("int"), F.col("turn.role").eqNullSafe(learner)
+    begin, bears_loss = F.col("end") - length, F.col("turn.role").eqNullSafe(learner)
     part = F.struct(
-        "end",
-        F.substring("ids", (first - begin) * ID_BYTES + 1, size * ID_BYTES).alias("ids"),
-        F.unhex(F.repeat(F.when(bears_loss, "01").otherwise("00"), size)).alias("loss_mask"),
+        begin.alias("start"),
+        "length",
+        bears_loss.cast("long").alias("bears_loss"),
+        "ids",
+        F.unhex(F.repeat(F.when(bears_loss, "01").otherwise("00"), length)).alias("loss_mask"),
+    )
+    stretches = placed.groupBy("conv_id", F.floor(begin / (STRETCH_SEQUENCES * limits.tokens)))
+    gathered = stretches.agg(F.sort_array(F.collect_list(part)).alias("parts")).select(
+        "conv_id",
+        F.col("parts")[0]["start"].alias("begin"),
+        _cuts(F.col("parts"), limits).alias("cuts"),
+        *(_joined(F.col(f"parts.{name}")).alias(name) for name in ("ids", "loss_mask")),
     )
-    parts = F.sort_array(F.collect_list(part))
-    starts = F.sequence(begin - begin % capacity, end - 1, F.lit(capacity))
-    examples = (
-        placed.withColumn("start", F.explode(starts))
-        .groupBy("conv_id", F.xxhash64("conv_id").alias("row_no"), "start")
-        .agg(
-            F.sum(size).alias("length"),
-            F.sum(size * bears_loss.cast("int")).alias("loss_tokens"),
-            *(_joined(parts[name]).alias(name) for name in ("ids", "loss_mask")),
-        )
+    skipped = F.col("start") - F.col("begin")
+    examples = gathered.select("*", F.inline("cuts")).select(
+        *("conv_id", F.xxhash64("conv_id").alias("row_no"), "start", "length", "loss_tokens"),
+        F.substring("ids", skipped * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
+        F.substring("loss_mask", skipped + 1, length).alias("loss_mask"),
     )
-    return pack_examples(examples, count_pools(turns), limits).drop("row_no")
+    return pack_examples(examples, limits).drop("row_no")
+
+
+def _cuts(parts: Column, limits: Limits) -> Column:
+    """Fold parts into examples that are as long as the limits allow. No part exceeds a limit."""
+
+    def example(*sizes: Column) -> Column:
+        names = ("start", "length", "loss_tokens")
+        return F.struct(*(size.cast("long").alias(name) for size, name in zip(sizes, names)))
+
+    def add(examples: Column, part: Column) -> Column:
+        last, bears_loss = F.element_at(examples, -1), part["bears_loss"]
+        room_for_loss = F.when(bears_loss == 1, limits.loss_tokens - last["loss_tokens"])
+        fits = F.least(part["length"], limits.tokens - last["length"], room_for_loss)
+        rest = part["length"] - fits
+        loss_tokens = last["loss_tokens"] + fits * bears_loss
+        grown = example(last["start"], last["length"] + fits, loss_tokens)
+        opened = example(part["start"] + fits, rest, rest * bears_loss)
+        newest = F.when(rest > 0, F.array(grown, opened)).otherwise(F.array(grown))
+        return F.concat(F.slice(examples, 1, F.array_size(examples) - 1), newest)
+
+    return F.aggregate(parts, F.array(example(parts[0]["start"], F.lit(0), F.lit(0))), add)
 
 
 def _joined(strings: Column) -> Column:
-    return F.aggregate(strings, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    """Concatenate binary strings by way of hex, since Spark joins only texts in linear time."""
+    return F.unhex(F.array_join(F.transform(strings, lambda string: F.hex(string)), ""))
 
 
 def dot_product_packing(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

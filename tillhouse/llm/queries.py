@@ -12,7 +12,7 @@ from tillhouse.llm.extraction import extract_main_text, fit_labeller
 from tillhouse.llm.jaccard_join import jaccard_join
 from tillhouse.llm.lexical_search import search
 from tillhouse.llm.mixing import plan_mix
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import Limits, pack_conversations, pack_documents
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.quality_classifier import fit_quality, score_quality
 from tillhouse.llm.secret_scan import BASE_RULES, RULES, find_secrets
@@ -24,6 +24,8 @@ from tillhouse.llm.whitening import fit_whitening, identity_error, usable_vector
 from tillhouse.operators.joins import look_up, measured
 from tillhouse.sources.scratch import materialize, scratch_path
 
+# Where a packed piece comes from and where it goes.
+PIECE_REPORT = "doc_id start length ids_crc32 doc_tokens sequence_id offset row_no".split()
 # Embeddings are reported on in fixed point: so many steps to the unit, around this origin.
 GRID_STEPS = 64
 GRID_ORIGIN = 1_000_000
@@ -115,16 +117,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus(spark, data_dir)).drop("key")
 
 
-def piece_report() -> list[Column | str]:
-    """Where a packed piece comes from and where it goes, with a checksum in place of its ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return ["doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no"]
-
-
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Place the tokens of all documents in sequences of at most 2,048."""
-    packed = pack_documents(read_corpus(spark, data_dir), Vocabulary.load(tokenizer))
-    return packed.select(*piece_report())
+    docs, vocabulary = read_corpus(spark, data_dir), Vocabulary.load(tokenizer)
+    return pack_documents(docs, vocabulary, keep_ids=False).select(*PIECE_REPORT)
+
+
+def packed_conversations(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, loss_tokens: int = 1_024
+) -> DataFrame:
+    """Pack all conversations into sequences of 2,048 tokens, of which only so many bear loss."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return pack_conversations(turns, Vocabulary.load(tokenizer), Limits(loss_tokens=loss_tokens))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,6 +29,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 22
 POOL_BYTES = 1 << 22
 POOL_ROWS = 4_096
+POOLS_PER_TASK = 32
 
 # How byte-level BPE splits a text before it merges.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -234,6 +235,13 @@ def count_pools(docs: DataFrame) -> int:
     return math.ceil((docs.agg(F.sum(load)).first()[0] or 1) / POOL_BYTES)
 
 
-def pool_of_piece(pools: int) -> Column:
-    """Deal pieces out at random, so that no source, copy or long document crowds a pool."""
-    return F.pmod(F.xxhash64("row_no", "start"), F.lit(pools))
+def in_pools(pieces: DataFrame, pools: int) -> GroupedData:
+    """Give each piece a ``pool`` at random, so that no source, copy or long document crowds one.
+
+    Pools are dealt to tasks in turn, at most ``POOLS_PER_TASK`` to each.
+    """
+    partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(pools, max(partitions, math.ceil(pools / POOLS_PER_TASK)))
+    pool = F.pmod(F.xxhash64("row_no", "start"), F.lit(pools))
+    dealt = pieces.withColumns({"pool": pool, "task": (pool % tasks).cast("int")})
+    return dealt.repartitionById(tasks, "task").groupBy("task", "pool")
