@@ -2,8 +2,11 @@
 
 Every stage takes all that the stage before it kept, and all but the last return the columns of
 the documents. ``run`` stores each result on shared storage, so a lost executor repeats at most
-part of one stage. Null, empty, long and repeated texts fare as each operator defines, and an
-empty table gives an empty result.
+part of one stage.
+
+In every stage a null text counts as empty, a very long text is worked on whole, ids and sources
+may be null or repeat, and an empty table gives an empty one. Columns beyond ``doc_id``, ``text``
+and ``source`` pass through the first four stages under any name, and the last ignores them.
 """
 
 from __future__ import annotations
@@ -17,13 +20,18 @@ from tillhouse.llm.jaccard_join import drop_near_copies
 from tillhouse.llm.mixing import apply_mix, plan_mix
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import keep_quality
-from tillhouse.llm.queries import piece_report
+from tillhouse.llm.queries import PIECE_REPORT
 from tillhouse.llm.tokens import Vocabulary
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.files import TemporaryFolder
+from tillhouse.sources.scratch import scratch_path, shared_folder, short_lived_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules reject, and the frequent lines of the others."""
+    """Drop the documents that the rules reject, and the frequent lines of the others.
+
+    Empty texts go, and repeated rows share a verdict. A column ``n_chars`` is taken to be the
+    length of the text, and is brought up to date.
+    """
     kept = keep_quality(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -31,23 +39,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id."""
+    """Keep one row of each text, the one with the largest id; of tied rows, any one."""
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of similar texts, the one with the least id."""
+    """Keep one row of each class of similar texts, that with the least id; of tied rows, any."""
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until each source has its share. A repeat keeps its ``doc_id``."""
+    """Drop and repeat rows until each source has its share. A repeat keeps its ``doc_id``.
+
+    A null source is a source, and rows that come twice are drawn separately.
+    """
     return apply_mix(docs, plan_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece with its place and its ``ids``. ``row_no`` tells repeats apart."""
-    return pack_documents(docs, Vocabulary.load()).select(*piece_report(), "ids")
+    """Return each piece with its place and its ``ids``. ``row_no`` tells repeats apart.
+
+    An empty text is the end id alone, and a long one takes several sequences.
+    """
+    return pack_documents(docs, Vocabulary.load()).select(*PIECE_REPORT, "ids")
 
 
 STAGES = [
@@ -59,9 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder, and return the pieces as stored.
+
+    They go to the new folder ``output_dir``, or to scratch space that lasts as long as the
+    application. What a stage has stored is freed as soon as the next one has stored its result.
+    """
+    target = output_dir or scratch_path(spark)
+    docs, spent = read_corpus(spark, sf_dir), None
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = TemporaryFolder(spark, shared_folder(spark)) if number < len(STAGES) else None
+        path = f"{folder.path}/{name}" if folder else target
+        with short_lived_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        if spent:
+            spent.remove()
+        docs, spent = spark.read.schema(result.schema).parquet(path), folder
     return docs
