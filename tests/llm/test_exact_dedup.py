@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from tests.llm.support import (
@@ -6,10 +8,11 @@ from tests.llm.support import (
     documents,
     odd_rows,
     prose,
+    stored_rows,
     with_clashing_columns,
     write_documents,
 )
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, in_order, plan_of, rows_of
 from tillhouse.llm import exact_dedup, skew
 from tillhouse.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tillhouse.llm.queries import exact_copies
@@ -27,6 +30,16 @@ def test_odd_and_empty_tables_match_the_sql(at_scale, in_dir, rows):
     assert_matches_sql(exact_copies(at_scale, folder), exact_copies, folder)
 
 
+def test_the_query_equals_brute_force(at_scale, medium_dir, in_dir):
+    rows, expected = stored_rows(medium_dir) + odd_rows(), []
+    for doc_id, text, _ in rows:
+        equal = [other for other, own, _ in rows if (own or "") == (text or "")]
+        keep_id = max((other for other in equal if other is not None), default=None)
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected.append((doc_id, keep_id, len(equal), doc_id == keep_id, digest))
+    assert rows_of(exact_copies(at_scale, write_documents(in_dir, rows))) == in_order(expected)
+
+
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
     hashed = []
 

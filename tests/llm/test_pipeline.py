@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -51,6 +52,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, ids_of):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(1), None)]], ids=["empty", "single"])
-def test_the_whole_run(spark, in_dir, ids_of, rows):
-    pieces = corpus_pipeline.run(spark, write_documents(in_dir, rows)).collect()
+def test_the_whole_run_leaves_only_its_result(spark, in_dir, out_dir, ids_of, rows):
+    session, shared = spark.newSession(), f"{out_dir}-shared"
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", shared)
+    pieces = corpus_pipeline.run(session, write_documents(in_dir, rows), out_dir).collect()
     assert [(p.doc_id, p.length) for p in pieces] == [(r[0], len(ids_of(r[1]))) for r in rows]
+    assert spark.read.parquet(out_dir).collect() == pieces
+    assert list(Path(shared).iterdir()) == []

@@ -26,8 +26,9 @@ def mark_exact_copies(
 
     Texts are equal when they are identical byte for byte, and null equals empty. Of equal texts
     the largest ``doc_id`` stays; a null id stays only if the group has no other. Repeated rows
-    each count towards ``group_size`` and share a verdict. Input columns named like the three
-    results are replaced, and an empty table gives an empty one.
+    each count towards ``group_size`` and share a verdict. Very long texts are compared to their
+    last byte. Input columns named like the three results are replaced, and an empty table gives an
+    empty one.
     """
     singles, grouped = _refine(docs, columns, prefix_bytes)
     rows = singles.unionByName(grouped.select(singles.columns))

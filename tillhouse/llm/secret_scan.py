@@ -73,7 +73,8 @@ def find_secrets(
     same documents; without one, the postings of the rules' trigrams are built on the way.
 
     Null and empty texts, like an empty table, give no rows. Repeated rows report their secrets
-    once. Ids may be null or shared by different texts, and other columns are ignored.
+    once, and a very long text is scanned whole. Ids may be null or shared by different texts, and
+    other columns are ignored.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     if len(queries) < len(rules):

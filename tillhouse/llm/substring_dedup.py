@@ -65,8 +65,9 @@ def remove_repeats(
     anchors are worked off in ``passes``, each of which frees its shuffle files for the next.
 
     A null text is empty, and one shorter than the window stays whole. A null id ranks last. Rows
-    with one id, repeated or not, take nothing from each other, and each gets its own result.
-    Other columns are ignored, and an empty table gives an empty one.
+    with one id, repeated or not, take nothing from each other, and each gets its own result. A
+    very long text is searched whole, a few megabytes at a time. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     if window < ANCHOR_BYTES:
         raise ValueError(f"The window must have at least {ANCHOR_BYTES} bytes")
