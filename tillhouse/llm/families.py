@@ -5,8 +5,9 @@ is something that near-copy removal reduces to one document.
 
 1. A text's anchors are the neighbouring pairs among the least hashes of its word n-grams, as many
    as it takes for two texts at the threshold to share one with the wanted recall.
-2. The most typical text that has an anchor is its hub. A text is compared with the hubs of its
-   anchors, on all n-grams, so the work is linear in the size of a family.
+2. The most typical text that has an anchor is its hub: the one whose anchors most others share,
+   which among edited copies is their original. A text is compared with the hubs of its anchors,
+   on all n-grams, so the work is linear in the size of a family.
 3. A text follows the most typical hub that is similar enough, and belongs to that hub's family.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import bind, words_of
@@ -23,8 +24,6 @@ from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.scratch import materialize
 
-TIE_BREAK_BITS = 40
-
 
 def anchors_for_recall(similarity: Similarity) -> int:
     """Say how many anchors it takes. Pairs that do not overlap are MinHash bands of two rows."""
@@ -39,15 +38,14 @@ def find_families(
 
     ``texts`` has ``host``, ``text`` and ``node``, a number that stands for both; its rows may
     repeat. ``nodes`` is a stored table of ``node``, without repeats, and ``common_size``: how many
-    of its characters are in lines that many texts have. The greater their share, the more typical
-    a text is, and no edited copy is more typical than its original.
+    of its characters are in lines that many texts have. Of texts whose anchors are equally typical,
+    the one with the greater share of those goes first.
     """
     pairs = materialize(_candidates(texts, nodes, similarity))
-    ends = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    paired = materialize(nodes.join(ends, "node"))
+    paired = materialize(pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
     sets = store_salted(_describe(texts, paired, _ngram_set(similarity.n).alias("ngrams")))
     hubs = look_up(sets, materialize(pairs.select(F.col("hub").alias("node")).distinct()))
-    hubs = materialize(hubs.select("node", "rank", "ngrams").toDF("hub", "hub_rank", "hub_ngrams"))
+    hubs = materialize(hubs.select("node", "ngrams").toDF("hub", "hub_ngrams"))
 
     p, q = similarity.ratio.as_integer_ratio()
     shared = F.array_size(F.array_intersect("ngrams", "hub_ngrams")).cast("long")
@@ -68,26 +66,28 @@ def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         return F.struct(F.array_size(hashes).cast("long").alias("size"), anchors.alias("anchors"))
 
     sketched = bind(F.sort_array(_ngram_set(similarity.n)), sketch).alias("sketch")
-    placed = store_salted(_describe(texts, nodes, sketched)).select(
-        "node", "rank", "salt", "sketch.size", F.explode("sketch.anchors").alias("anchor")
-    )
-    hubs = placed.groupBy("anchor").agg(
-        F.min_by("node", "rank").alias("hub"),
-        F.min_by("size", "rank").alias("hub_size"),
-        F.count("*").alias("holders"),
+    length = (F.length("text") + 1).alias("length")
+    placed = store_salted(_describe(texts, nodes, sketched, length)).select(
+        *("node", "salt", "sketch.size"),
+        (1 - F.col("common_size") / F.col("length")).alias("own_share"),
+        F.explode("sketch.anchors").alias("anchor"),
     )
-    met = join_salted(placed, materialize(hubs.where(F.col("holders") > 1)), ["anchor"])
-    close = q * F.least("size", "hub_size") >= p * F.greatest("size", "hub_size")
-    return met.where(close & (F.col("node") != F.col("hub"))).select("node", "hub").distinct()
+    shared = placed.groupBy("anchor").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    oddness = -F.sum("others").over(Window.partitionBy("node"))
+    rank = F.struct(oddness.alias("oddness"), "own_share", "node", "size").alias("rank")
+    met = store_salted(join_salted(placed, materialize(shared), ["anchor"]).select("anchor", rank))
+
+    hubs = materialize(met.groupBy("anchor").agg(F.min("rank").alias("hub_rank")))
+    sizes = F.col("rank.size"), F.col("hub_rank.size")
+    close = join_salted(met, hubs, ["anchor"]).where(q * F.least(*sizes) >= p * F.greatest(*sizes))
+    pairs = close.select("rank.node", F.col("hub_rank.node").alias("hub"), "hub_rank")
+    return pairs.where(F.col("node") != F.col("hub")).distinct()
 
 
-def _describe(texts: DataFrame, nodes: DataFrame, feature: Column) -> DataFrame:
-    """Give ``nodes`` a feature of their texts, which are not shuffled, and a ``rank`` from 0 up."""
+def _describe(texts: DataFrame, nodes: DataFrame, *features: Column) -> DataFrame:
+    """Give each of ``nodes`` some features of its text, without shuffling texts."""
     likely, _ = sift(texts, nodes.select("node"))
-    described = likely.select("node", (F.length("text") + 1).alias("length"), feature)
-    own_millionths = F.floor(1e6 * (1 - F.col("common_size") / F.col("length")))
-    rank = F.shiftleft(own_millionths, TIE_BREAK_BITS) + F.pmod("node", F.lit(2**TIE_BREAK_BITS))
-    return look_up(described.dropDuplicates(["node"]), nodes).withColumn("rank", rank)
+    return look_up(likely.select("node", *features).dropDuplicates(["node"]), nodes)
 
 
 def _ngram_set(n: int) -> Column:
