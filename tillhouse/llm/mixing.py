@@ -81,10 +81,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     per_key = draws.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     repeated_keys = per_key.where(F.col("rows") > 1).select("key")
     repeated, unique = sift(docs.select(whole_row(), _key()), repeated_keys)
+    likely_taken, _ = sift(unique, draws.where(F.col("copies") > 0).select("key"))
     taken = union_all(
         part.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         for part in (
-            unique.join(per_key, "key"),
+            likely_taken.join(per_key, "key"),
             join_salted(draws, repeated.dropDuplicates(["key"]), ["key"]),
         )
     )
