@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import binary_array, byte_view, offsets_of, ranges
-from tillhouse.llm.tokens import Vocabulary, count_pools, pool_of_piece, token_pieces
+from tillhouse.llm.tokens import Vocabulary, count_pools, in_pools, token_pieces
 
 SEQUENCES = """
     sequence_id bigint, n_tokens int, id_bytes int, input_ids binary, position_ids binary,
@@ -50,8 +50,8 @@ def write_token_matrices(
 
     texts = docs.select(docs["doc_id"].cast("long"), "text")
     pieces = token_pieces(texts, vocabulary, capacity, id_type)
-    pooled = pieces.withColumn("pool", pool_of_piece(pools)).groupBy("pool")
-    writer = pooled.applyInArrow(pack, SEQUENCES).write.option("compression", "zstd")
+    sequences = in_pools(pieces, pools).applyInArrow(pack, SEQUENCES)
+    writer = sequences.write.option("compression", "zstd")
     # Readers hold a row group at a time, and these rows are long.
     writer.option("parquet.block.size", 1 << 24).parquet(path)
     return docs.sparkSession.read.schema(SEQUENCES).parquet(path)
