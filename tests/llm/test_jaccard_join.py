@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     CLASHING,
@@ -14,9 +15,11 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
     words_in,
+    write_documents,
 )
 from tests.support import in_order, plan_of, rows_of
 from tillhouse.llm import jaccard_join as module
+from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.jaccard_join import Similarity, drop_near_copies, jaccard_join
 from tillhouse.llm.minhash import Banding, ngram_hashes
 from tillhouse.llm.queries import near_copies
@@ -47,6 +50,24 @@ def family(seed: int, count: int) -> list[tuple]:
     return rows
 
 
+def edited(seed: int, edits: int) -> str:
+    words = prose(1, 150).split()
+    for place in Random(seed).sample(range(150), edits):
+        words[place] = f"edit{seed}"
+    return " ".join(words)
+
+
+def templated(count: int) -> list[tuple]:
+    """Pages of one template, of which those with little text of their own are linked."""
+    return [(10_000 + n, f"{prose(7, 150)} {prose(100 + n, 5 + n % 40)}") for n in range(count)]
+
+
+def chain(count: int) -> list[tuple]:
+    """Overlapping windows of one long text: a family that has no centre."""
+    words = prose(8, 100 + 7 * count).split()
+    return [(20_000 + n, " ".join(words[7 * n :][:100])) for n in range(count)]
+
+
 def test_the_query_equals_brute_force(spark, medium_dir):
     assert rows_of(near_copies(spark, medium_dir)) == brute_force(stored_rows(medium_dir))
 
@@ -57,19 +78,49 @@ def test_the_threshold_is_inclusive_and_classes_are_chains(spark):
     assert rows_of(jaccard_join(docs)) == [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)]
 
 
-def test_a_large_family_is_verified_in_bounded_cells_and_loses_no_link(at_scale, monkeypatch):
-    cell_sizes, verify = [], module._verify
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """Collects the nodes and the n-grams of every cell that is verified."""
+    sizes, verify = [], module._verify
 
     def watched(cells, similarity):
-        cell_sizes.extend(row[-1] for row in cells.groupBy("component", "cell").count().collect())
-        assert plan_of(verify(materialize(cells), similarity)).count(") Exchange") == 1
+        cells = materialize(cells)
+        loads = cells.groupBy("component", "cell").agg(F.count("*"), F.sum(F.array_size("ngrams")))
+        sizes.extend(row[2:] for row in loads.collect())
+        assert plan_of(verify(cells, similarity)).count(") Exchange") == 1
         return verify(cells, similarity)
 
     monkeypatch.setattr(module, "_verify", watched)
-    rows = odd_rows() + family(1, 300) + family(2, 5)
+    return sizes
+
+
+def test_large_families_are_verified_in_bounded_cells_and_lose_no_link(at_scale, cell_sizes):
+    rows = odd_rows() + family(1, 300) + family(2, 5) + templated(60) + chain(40)
     result = jaccard_join(documents(at_scale, rows), Similarity(tile_ngrams=600))
     assert rows_of(result) == brute_force(rows)
-    assert max(cell_sizes) < 30
+    assert max(ngrams for _, ngrams in cell_sizes) < 5 * 600
+
+
+def test_dropping_gives_the_classes_of_brute_force_from_fewer_comparisons(spark):
+    rows = family(1, 300) + templated(60) + chain(40)
+    kept = drop_near_copies(documents(spark, rows), Similarity(tile_ngrams=600))
+    assert rows_of(kept.select("doc_id")) == in_order({row[1:2] for row in brute_force(rows)})
+
+
+def test_four_times_the_family_shuffles_at_most_five_times_the_bytes(spark, in_dir):
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = metrics.head().metricRegistry().counter("shuffleBytesWritten")
+
+    def shuffled(size: int) -> int:
+        # Close copies, a few of them edited up to and beyond the threshold, and a template.
+        copies = [(n, edited(n, 3 + n % 2 if n % 25 == 0 else 1)) for n in range(size)]
+        folder = write_documents(in_dir, [(-1, edited(0, 0)), *copies, *templated(size)])
+        before = written.getCount()
+        kept = drop_near_copies(read_corpus(spark, folder))
+        assert sum(row.doc_id < size for row in kept.collect()) < size / 25
+        return written.getCount() - before
+
+    assert 0 < shuffled(4_000) <= 5 * shuffled(1_000)
 
 
 def test_one_unchanged_row_of_each_class_stays(spark):

@@ -1,13 +1,14 @@
 """A self-join on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Identical texts become one node, and the nodes are shuffled on their band hashes.
-2. Nodes that a chain of shared buckets connects form a family. Most families fit one tile; a
-   large one is split into tiles of bounded size.
-3. Each node goes to its own tile, and to the pairing of that with each tile it shares a bucket
-   with. Such a cell compares the full n-gram sets of its nodes in one matrix product.
+2. Nodes that a chain of shared buckets connects form a family. Most families fit one cell, which
+   compares the full n-gram sets of its nodes in one matrix product.
+3. In a larger family, ``family_centres`` decides most pairs at once. The nodes left in doubt are
+   split into tiles of bounded size, and each takes just its difference from the centre to the
+   pairing of its own tile with each tile that it shares a bucket with.
 4. A cell reports one row per node: a count of links and one node that it is connected with.
 
-So no pair ever becomes a row, a text is not shipped once per band, and nothing is capped.
+So no pair ever becomes a row, a text is shuffled once, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import runs, small_batches
+from tillhouse.llm.arrays import offsets_of, runs, small_batches
 from tillhouse.llm.corpus import or_empty, store_result_only, unpack_row, whole_row
+from tillhouse.llm.family_centres import against_centres, overlap_worth, slack, with_proven_links
 from tillhouse.llm.minhash import Banding, ngram_hashes
 from tillhouse.llm.skew import join_salted, sift, store_salted
 from tillhouse.operators.bitmaps import WORD_BITS, build_bitmaps
@@ -32,6 +34,7 @@ from tillhouse.sources.scratch import materialize
 BATCH_BYTES = 1 << 19
 TILE_NODES = 200
 PRODUCT_COLUMNS = 2_048
+EVEN_BITS = 0x5555_5555_5555_5555
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,10 @@ class Similarity:
     recall: float = 0.999
     tile_ngrams: int = 200_000
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give every row its ``class_id`` and its number of links, ``n_links``.
@@ -53,9 +60,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     Null, empty and blank texts form one class. A text shorter than ``n`` words is linked only with
     texts of the same words. Repeated rows are linked with each other. A null id names a class only
-    if it has no other. Other columns are ignored, and an empty table gives an empty one.
+    if it has no other. A very long text is compared whole, and has to fit one task. Other columns
+    are ignored, and an empty table gives an empty one.
     """
-    members, texts = _classify(docs, similarity)
+    members, texts = _classify(docs, similarity, count_all=True)
     return join_salted(members, texts, ["digest"]).select("doc_id", "class_id", "n_links")
 
 
@@ -63,7 +71,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """Keep one unchanged row of each class of ``jaccard_join``: one with the least id."""
 
     def linked_rows() -> DataFrame:
-        members, texts = _classify(docs, similarity)
+        members, texts = _classify(docs, similarity, count_all=False)
         found = join_salted(members, materialize(texts.where(F.col("n_links") > 0)), ["digest"])
         return found.select(_holder("doc_id"), "digest", "leads")
 
@@ -88,8 +96,13 @@ def _seniority(doc_id: str, *tie_breaks: str) -> Column:
     return F.struct(F.isnull(doc_id), F.col(doc_id).alias("id"), *tie_breaks)
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Return each row's digest, and each digest's class, links and whether it leads its class."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, count_all: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Return each row's digest, and each digest's class, links and whether it leads its class.
+
+    Without ``count_all``, links that cannot change a class may go uncounted.
+    """
     banding = Banding.for_recall(similarity.threshold, similarity.recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +122,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     in_order = distinct.sortWithinPartitions("digest")
     nodes = store_salted(in_order.withColumn("node", F.monotonically_increasing_id()))
 
-    reports = materialize(_verify(_cells(rows, nodes, similarity), similarity))
+    reports = materialize(_link_reports(rows, nodes, similarity, count_all))
     links = reports.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(reports.select("node", "leader").toDF("src", "dst"))
     linked = store_salted(nodes.select("node", "first_id", "digest").join(classes, "node"))
@@ -124,8 +137,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return members.select("doc_id", "digest", "salt"), texts
 
 
-def _cells(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each node that shares a bucket, with its text, to the cells where its partners are."""
+def _link_reports(
+    rows: DataFrame, nodes: DataFrame, similarity: Similarity, count_all: bool
+) -> DataFrame:
+    """List each linked ``node`` with parts of its count of ``links``, each with a ``leader``."""
     placed = nodes.select("node", "salt", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
@@ -133,40 +148,87 @@ def _cells(rows: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     families = connected_components(entries.select("node", "hub").toDF("src", "dst").distinct())
 
     related = store_salted(nodes.drop("buckets").join(families, "node"))
-    load = F.greatest(F.col("size") / similarity.tile_ngrams, F.lit(1 / TILE_NODES))
-    tiles = related.groupBy("component").agg(F.ceil(F.sum(load)).alias("tiles"))
-    tile = F.pmod(F.xxhash64("digest"), F.col("tiles"))
-    tiled = materialize(join_salted(related, tiles, ["component"]).withColumn("tile", tile))
+    is_large = (_tiles(F.col("size"), similarity) > 1).alias("is_large")
+    sizes = related.groupBy("component").agg(F.count("*").alias("members"), is_large)
+    sets = _ngram_sets(rows, materialize(join_salted(related, sizes, ["component"])), similarity.n)
+
+    # A small family needs no centre, so each of its nodes differs from that by all it has.
+    size = F.array_size("ngrams")
+    small = sets.where(~F.col("is_large")).select("*", slack(size, size, similarity.ratio))
+    cells = _into_cells(small.withColumns({"tile": F.lit(0), "other": F.lit(0)}))
+    large = sets.where("is_large")
+    if large.isEmpty():
+        return _verify(cells, similarity)
+
+    judged = with_proven_links(against_centres(large, similarity.ratio), similarity.ratio)
+    # Two settled nodes have a proven link or, if only classes matter, one each with their leader.
+    settled = F.col("slack") >= 0 if count_all else F.col("links") > 0
+    judged = store_salted(judged.withColumn("settled", settled))
+    cells = cells.union(_into_cells(_visits(judged.where("in_doubt"), entries, similarity)))
+    proven = judged.where(F.col("links") > 0).select("node", "links", "leader")
+    return _verify(cells, similarity).union(proven)
+
+
+def _tiles(ngrams: Column, similarity: Similarity) -> Column:
+    """Aggregate nodes with so many n-grams each into the number of tiles that they fill."""
+    return F.ceil(F.sum(F.greatest(ngrams / similarity.tile_ngrams, F.lit(1 / TILE_NODES))))
+
+
+def _ngram_sets(rows: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """Store some nodes with the different ``ngrams`` of their texts."""
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            hashes, counts = ngram_hashes(batch["text"], n)
+            ordered = map(np.sort, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
+            sets = [own[np.append(True, own[1:] != own[:-1])] for own in ordered]
+            lists = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
+            yield batch.drop_columns("text").append_column("ngrams", lists)
+
+    likely, _ = sift(rows.select("*", _holder("doc_id")), nodes.select(_holder("first_id")))
+    # Made unique by digest alone, so that the join needs no second shuffle of the texts.
+    texts = likely.select("digest", "text").dropDuplicates(["digest"]).join(nodes, "digest")
+    texts = texts.select("component", "members", "is_large", "node", "copies", "text")
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, ngrams array<bigint>"
+    return store_salted(texts.mapInArrow(hash_texts, schema))
+
+
+def _visits(nodes: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each node a ``tile``, and repeat it for each ``other`` tile that has a partner for it.
+
+    Settled nodes get the odd tiles and visit only the even ones.
+    """
+    kind = ["component", "settled"]
+    tiles = nodes.groupBy(kind).agg(_tiles(F.array_size("ngrams"), similarity).alias("tiles"))
+    tile = 2 * F.pmod(F.xxhash64("node"), F.col("tiles")) + F.col("settled").cast("int")
+    tiled = materialize(join_salted(nodes, tiles, kind).withColumn("tile", tile))
 
     # Sets of tiles are bitmaps, so that a large bucket gives each node one row per 64 tiles.
-    split = entries.join(tiled.where(F.col("tiles") > 1).select("node", "tile"), "node")
-    abroad = join_salted(split, build_bitmaps(split, ["bucket"], "tile"), ["bucket"])
-    visits = build_bitmaps(tiled, ["node"], "tile").union(abroad.select("node", "word_no", "bits"))
-    visits = visits.groupBy("node", "word_no").agg(F.bit_or("bits").alias("bits"))
-    bits = F.filter(F.lit(list(range(WORD_BITS))), lambda bit: F.getbit("bits", bit) == 1)
+    placed = entries.join(tiled.select("node", "tile"), "node")
+    words = join_salted(placed, build_bitmaps(placed, ["bucket"], "tile"), ["bucket"])
+    words = words.groupBy("node", "word_no").agg(F.bit_or("bits").alias("bits"))
+    wanted = F.col("bits").bitwiseAND(F.when(F.col("settled"), EVEN_BITS).otherwise(-1))
+    bits = F.filter(F.lit(list(range(WORD_BITS))), lambda bit: F.getbit(wanted, bit) == 1)
     others = F.explode(F.transform(bits, lambda bit: F.col("word_no") * WORD_BITS + bit))
+    return tiled.join(words, "node").withColumn("other", others)
 
-    likely, _ = sift(rows.select("*", _holder("doc_id")), tiled.select(_holder("first_id")))
-    # Made unique by digest alone, so that the join needs no second shuffle of the texts.
-    unique = likely.select("digest", "text").dropDuplicates(["digest"])
-    texts = unique.join(tiled.join(visits, "node"), "digest")
+
+def _into_cells(visits: DataFrame) -> DataFrame:
     low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    return texts.withColumn("other", others).select(
-        *("component", "node", "tile", "copies", "text"),
+    return visits.select(
+        *("component", "node", "tile", "copies", "slack", "ngrams"),
         (F.shiftright(high * (high + 1), 1) + low).alias("cell"),
         (low == high).alias("at_home"),
     )
 
 
 def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """Count each node's linked rows in each cell. A pair of nodes belongs to exactly one cell."""
-    threshold = Fraction(str(similarity.threshold))
+    """Count in each cell the links that slacks do not prove. A pair belongs to just one cell."""
+    worth = overlap_worth(similarity.ratio)
 
     def report(cell: pa.Table) -> pa.Table:
-        shared, sizes = _overlaps(cell, similarity.n)
-        # shared / (a + b - shared) >= p / q, in whole numbers.
-        scale = threshold.numerator + threshold.denominator
-        similar = shared * scale >= np.add.outer(sizes, sizes) * threshold.numerator
+        slacks = np.add.outer(*[cell["slack"].to_numpy()] * 2)
+        similar = (slacks < 0) & (slacks + worth * _overlaps(cell["ngrams"].combine_chunks()) >= 0)
         side = cell["node" if cell["at_home"][0].as_py() else "tile"].to_numpy()
         linked = similar & np.not_equal.outer(side, side)
         nodes, found = cell["node"].to_numpy(), linked.any(axis=1)
@@ -182,26 +244,22 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
     return by_cell.applyInArrow(report, "node bigint, links bigint, leader bigint")
 
 
-def _overlaps(cell: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count the n-grams that each two texts share, and the different n-grams of each."""
-    batches = small_batches(cell.to_batches(), "text", BATCH_BYTES)
-    hashes, counts = map(np.concatenate, zip(*(ngram_hashes(b["text"], n) for b in batches)))
-    _, ngrams = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(ngrams * len(cell) + np.repeat(np.arange(len(cell)), counts))
-    ngrams, holders = np.divmod(pairs[runs(pairs)[0]], len(cell))
-    sizes = np.bincount(holders)
-
-    frequencies = runs(ngrams)[1]
+def _overlaps(sets: pa.ListArray) -> np.ndarray:
+    """Count the n-grams that each two of some sets share."""
+    ngrams = sets.flatten().to_numpy()
+    order = np.argsort(ngrams)
+    holders = np.repeat(np.arange(len(sets)), sets.value_lengths())[order]
+    frequencies = runs(ngrams[order])[1]
     holders = holders[np.repeat(frequencies > 1, frequencies)]
     frequencies = frequencies[frequencies > 1]
     columns = np.repeat(np.arange(len(frequencies)), frequencies)
-    shared = np.zeros((len(cell), len(cell)), np.int64)
+    shared = np.zeros((len(sets), len(sets)), np.int64)
     for first in range(0, len(frequencies), PRODUCT_COLUMNS):
         part = slice(*np.searchsorted(columns, [first, first + PRODUCT_COLUMNS]))
-        block = np.zeros((len(cell), min(PRODUCT_COLUMNS, len(frequencies) - first)), np.float32)
+        block = np.zeros((len(sets), min(PRODUCT_COLUMNS, len(frequencies) - first)), np.float32)
         block[holders[part], columns[part] - first] = 1
         np.add(shared, block @ block.T, out=shared, casting="unsafe")
-    return shared, sizes
+    return shared
 
 
 def _leaders(linked: np.ndarray) -> np.ndarray:
