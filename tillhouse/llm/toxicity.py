@@ -39,6 +39,7 @@ STEM_LENGTHS = range(4, 9)
 SEED_WEIGHT = 0.6
 SEED_LEXICON = {f"{word} ": SEED_WEIGHT for word in SEED_INSULTS}
 MIN_RATE_RATIO = 10
+SLICE_ROWS = 1_000
 # A clause is meant outright if the grammar leaves its match at least this share of its weight.
 OUTRIGHT = 0.5
 
@@ -155,7 +156,8 @@ def _weigh_clauses(docs: DataFrame, key: str, insults: Lexicon) -> DataFrame:
     """Run the grammar over each text, and report its matches beside the row's ``key`` column."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (b[at : at + SLICE_ROWS] for b in batches for at in range(0, len(b), SLICE_ROWS))
+        for batch in slices:
             evidence, outright = np.zeros((2, len(batch)))
             matched, worst = np.zeros(len(batch), np.int64), [(0.0, None)] * len(batch)
             for row, clause, words in _suspect_clauses(batch["tokens"], insults):
