@@ -82,8 +82,8 @@ def search(
 
     A term is a run of ASCII letters, digits and any characters beyond ASCII, with A to Z lowered.
     A term that an item repeats counts each time. Only scores above 0 are listed, and equal ones go
-    by ascending ``doc_id``, null last. The driver holds ``block_bytes`` of items at a time, or one
-    item if that is longer.
+    by ascending ``doc_id``, null last. Items are collected ``block_bytes`` at a time, plus the rest
+    of the last one.
 
     Texts are read whole, however long. A null or empty text has no terms: such a document is not
     counted and such an item has no rows. Repeated documents each count and are each listed.

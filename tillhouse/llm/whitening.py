@@ -2,7 +2,7 @@
 
 The covariance matrix is never formed. Jacobi-Davidson asks for its products with a few vectors at
 a time, and each product is one pass: tasks centre their rows before they multiply, and Spark adds
-up what they return. Tasks and driver hold a small multiple of dimensions times components.
+up what they return. Each process holds a small multiple of dimensions times components.
 """
 
 from __future__ import annotations
