@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, plan_of, rows_per_task
 from tillhouse.operators import hot_keys as module
-from tillhouse.operators.dimensional import Snowflake
-from tillhouse.operators.hot_keys import hot_keys, join_dimension, split_join
+from tillhouse.operators.dimensional import Snowflake, Star
+from tillhouse.operators.hot_keys import hot_keys, join_dimension, salted_join, split_join
+from tillhouse.operators.selection import select_facts
+from tillhouse.plans.star.reports import star_spot_check
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import DIM_STORE
 
 
 def sales(spark, *hot):
@@ -31,9 +35,56 @@ def test_no_task_gets_over_three_times_the_median_without_adaptive_execution(una
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", [(7, None), (-1,)], ids=["known and null", "unknown"])
-def test_a_split_join_equals_a_plain_one(unaided, how, hot):
+def test_a_split_and_a_salted_join_equal_a_plain_one(unaided, how, hot):
     rows, dimension = sales(unaided, *hot).where("id < 3000"), products(unaided)
-    assert_same(split_join(rows, dimension, how), rows.join(dimension, "product_id", how))
+    plain = rows.join(dimension, "product_id", how).toArrow()
+    assert_same(split_join(rows, dimension, how), plain)
+    assert_same(salted_join(rows, dimension, ["product_id"], how), plain)
+
+
+def test_a_salted_join_spreads_exact_copies_under_a_key_of_two_columns_and_other_types(unaided):
+    keys = ["shelf", "place"]
+    rows = sales(unaided, 7).selectExpr("product_id div 100 AS shelf", "product_id % 100 AS place")
+    dimension = products(unaided).selectExpr(
+        "int(product_id div 100) AS shelf", "smallint(product_id % 100) AS place", "unit_price"
+    )
+    salted = rows_per_task(salted_join(rows, dimension, keys))
+    assert max(salted) < 3 * median(salted) and sum(salted) == rows.join(dimension, keys).count()
+
+
+def skewed_star(spark, keep=lambda facts: facts):
+    """A star in which one product has a third of the sales, and one store half of them."""
+    store = F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 6_001)
+    facts = keep(sales(spark, 7).withColumn("store_id", store))
+    names = {DIM_STORE.name: ("store_id", "store_name")}
+
+    def dimension(table):
+        rows = spark.range(6_001).select("id", F.col("id").cast("string").alias("name"))
+        return rows.toDF(*names.get(table.name, ("product_id", "product_name")))
+
+    return Star(facts, dimension)
+
+
+def test_a_chain_of_joins_stays_even_and_reads_the_facts_only_twice(unaided):
+    rows = skewed_star(unaided).rows_with("product_name", "store_name")
+    assert plan_of(rows).count("Range (0, 30000") == 2
+    tasks = rows_per_task(rows.where("product_name = product_id AND store_name = store_id"))
+    assert max(tasks) < 3 * median(tasks) and sum(tasks) == 30_000
+
+
+def test_a_selection_filters_the_scan_even_if_two_of_its_conditions_are_joined(unaided):
+    star = skewed_star(unaided, materialize)
+    wide = [{"dim_product": "product_id > 7"}, {"dim_store": "store_id < 5900"}]
+    either = [{"all": [{"fact_sales": "id < 900"}, *wide]}, {"fact_sales": "id > 29990"}]
+    found = select_facts(star, {"any": either})
+    assert plan_of(found).count("Or(LessThan(id,900),GreaterThan(id,29990))") == 2
+    wanted = "id < 900 AND product_id > 7 AND store_id < 5900 OR id > 29990"
+    assert_same(found, star.facts.where(wanted))
+
+
+def test_the_spot_check_filters_every_scan_when_no_dimension_is_broadcast(unaided, small_dir):
+    plan = plan_of(star_spot_check(unaided, small_dir))
+    assert 1 <= plan.count("fact_sales.parquet") == plan.count("LessThanOrEqual(sale_id,5)") <= 2
 
 
 def test_only_keys_that_fill_a_task_are_hot_and_their_list_is_bounded(unaided, monkeypatch):
@@ -53,3 +104,5 @@ def test_a_join_is_split_only_where_that_helps(spark, unaided):
 def test_a_join_that_keeps_unmatched_dimension_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         split_join(sales(spark), products(spark), "full")
+    with pytest.raises(ValueError, match="right"):
+        salted_join(sales(spark), products(spark), ["product_id"], "right")

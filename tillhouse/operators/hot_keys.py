@@ -2,11 +2,14 @@
 
 A shuffle sends all rows of a key to one task. Adaptive execution can split such a task, but not
 under an aggregate that reuses the partitioning, not in a bucketed table and not where it is off.
-Here the rows of hot keys are not shuffled at all: their few dimension rows are broadcast to them.
+A split join does not shuffle the rows of hot keys at all, but reads its input twice, which suits a
+stored table. A salted join reads it once and spreads those rows, which suits a computed one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,7 @@ def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> list:
     By default there is a task per shuffle partition. Only a sample of the key column is counted,
     and only the ``MAX_HOT_KEYS`` heaviest are listed. The list steers a plan, never a result.
     """
-    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = max(rows.count() / tasks, 1)
+    even_share = max(rows.count() / (tasks or _shuffle_tasks(rows)), 1)
     fraction = min(DRAWS_PER_HOT_KEY / even_share, 1.0)
     counts = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     # A quarter below the expected count, so that chance hardly ever hides a hot key.
@@ -32,19 +34,15 @@ def hot_keys(rows: DataFrame, key: str, tasks: int | None = None) -> list:
     return [row.key for row in hot.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)]
 
 
-def split_join(
-    rows: DataFrame, dimension: DataFrame, how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
+def split_join(rows: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
     """Join on the dimension's first column, by broadcast for hot keys and by shuffle for the rest.
 
     That column must be a key, which bounds the broadcast by ``MAX_HOT_KEYS`` rows. ``how`` is an
-    inner or a left join of any kind. ``rows`` are read once for each part. If they are costly to
-    compute, give as ``like`` a stored table with the same keys, in which to seek the hot ones.
+    inner or a left join of any kind. ``rows`` are read once for each part.
     """
-    if not how.startswith(("inner", "left")):
-        raise ValueError(f"A {how} join cannot be split")
+    _require_one_sided(how)
     key = dimension.columns[0]
-    hot = hot_keys(rows if like is None else like, key)
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.join(dimension, key, how)
     is_hot = F.col(key).isin([value for value in hot if value is not None]) | F.isnull(key)
@@ -52,10 +50,51 @@ def split_join(
     return in_place.union(rows.where(~is_hot).join(dimension, key, how))
 
 
+def salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join in one pass over ``rows``, with those of a hot key spread over all tasks.
+
+    A dimension too large to broadcast has its rows of hot keys repeated once for each salt. A row's
+    salt is the task that it comes from, so that even exact copies are spread, and a retried task
+    sends its rows the same way. Filters on the result do not reach ``rows``; apply them first. Hot
+    keys are sought in ``like``, a stored table with the same keys, or else in ``rows``.
+    """
+    _require_one_sided(how)
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    # Equal numbers of different types have different hashes.
+    digest = F.xxhash64(*(F.col(key).try_cast(dimension.schema[key].dataType) for key in keys))
+    hot = hot_keys((rows if like is None else like).select(digest.alias("digest")), "digest")
+    if not hot:
+        return rows.join(dimension, list(keys), how)
+    salts = F.when(digest.isin(hot), _shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Broadcast a whole dimension if its size allows, and otherwise make a ``split_join``."""
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), dimension.columns[0], how)
-    return split_join(rows, dimension, how, like)
+    """Join on the dimension's first column, by broadcast if its size allows.
+
+    Otherwise stored rows get a ``split_join``. Rows that are computed from the stored table
+    ``like`` get a ``salted_join``, so a chain of joins reads that table at most twice.
+    """
+    if fits_broadcast(dimension) or (like is not None and like is not rows):
+        return salted_join(rows, dimension, dimension.columns[:1], how, like)
+    return split_join(rows, dimension, how)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _require_one_sided(how: str) -> None:
+    if not how.startswith(("inner", "left")):
+        raise ValueError(f"The hot keys of a {how} join cannot be shared between tasks")

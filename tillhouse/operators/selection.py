@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,33 +27,47 @@ DIMENSIONS = {field.parent.name: field.parent for field in FACT_SALES.foreign_ke
 CONNECTIVES = {"all": (operator.and_, True), "any": (operator.or_, False)}
 
 
+class _Condition(NamedTuple):
+    """What a fact row must meet as far as its own columns tell, and in full."""
+
+    before_joins: Column
+    after_joins: Column
+
+    @classmethod
+    def on_facts(cls, test: Column) -> _Condition:
+        return cls(test, test)
+
+
 def select_facts(star: Star, selection: Selection) -> DataFrame:
     """Return the fact rows that meet a selection, each as often as the facts hold it.
 
     A null or a missing dimension row fails only the condition that needs it. The whole selection
     becomes one filter on the facts' own keys, which reaches the scan and its indexes. A condition
-    that over ``MAX_LISTED_KEYS`` keys meet would rule out little, and is joined instead.
+    that over ``MAX_LISTED_KEYS`` keys meet would rule out little, and is joined instead, to the
+    rows that the other conditions leave possible.
     """
     flags: list[DataFrame] = []
 
-    def condition(part: Selection) -> Column:
+    def condition(part: Selection) -> _Condition:
         known = [*CONNECTIVES, FACT_SALES.name, *DIMENSIONS]
         if len(part) != 1 or next(iter(part)) not in known:
             raise ValueError(f"A selection has exactly one of the keys {known}, unlike {part}")
         ((name, body),) = part.items()
         if name in CONNECTIVES:
             connect, if_none = CONNECTIVES[name]
-            return reduce(connect, map(condition, body), F.lit(if_none))
+            parts = [_Condition.on_facts(F.lit(if_none)), *map(condition, body)]
+            return _Condition(*(reduce(connect, alike) for alike in zip(*parts)))
         if name == FACT_SALES.name:
-            return F.expr(body)
+            return _Condition.on_facts(F.expr(body))
         dimension = DIMENSIONS[name]
         keys = star.table(dimension).where(body).select(dimension.key)
         if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
-            return F.col(dimension.key).isin([key for (key,) in listed])
+            return _Condition.on_facts(F.col(dimension.key).isin([key for (key,) in listed]))
         flags.append(keys.withColumn(f"_meets_{len(flags)}", F.lit(True)))
-        return F.col(flags[-1].columns[-1])
+        return _Condition(F.lit(True), F.col(flags[-1].columns[-1]))
 
-    wanted, rows = condition(selection), star.facts
+    wanted = condition(selection)
+    rows = possible = star.facts.where(wanted.before_joins)
     for flagged_keys in flags:
-        rows = join_dimension(rows, flagged_keys, "left", like=star.facts)
-    return rows.where(wanted).select(star.facts.columns)
+        rows = join_dimension(rows, flagged_keys, "left", like=possible)
+    return rows.where(wanted.after_joins).select(star.facts.columns)

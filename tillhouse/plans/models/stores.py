@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import job
 from tillhouse.operators.clustering import segment_by_mix
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.hot_keys import join_dimension, salted_join
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.recommending import first_free_ranks
@@ -79,11 +80,14 @@ def assortment_recommendations(
     all_stores = star.table(DIM_STORE).select("store_id")
     stores = materialize(look_up(all_stores, segmented, "left").fillna(WHOLE_CHAIN, "segment"))
 
-    sold = star.totals(["store_id", "product_id"], {"lines": F.count("*")})
-    ranges = materialize(look_up(look_up(sold, products.select("product_id")), stores))
-    ranking = materialize(_rank_products(ranges, stores))
-    taken = ranges.join(ranking, ["segment", "product_id"])
-    picks = first_free_ranks(stores, taken, size).join(ranking, ["segment", "rank"])
-    return look_up(picks, products).select(
+    sold = materialize(star.totals(["store_id", "product_id"], {"lines": F.count("*")}))
+    listed = join_dimension(sold, products.select("product_id"))
+    ranges = materialize(join_dimension(listed, stores, like=sold))
+    ranking = materialize(look_up(_rank_products(ranges, stores), products))
+    ranks = ranking.select("segment", "product_id", "rank")
+    taken = salted_join(ranges, ranks, ["segment", "product_id"])
+    # Most stores of a segment lack the same few products, so those ranks are hot.
+    picks = materialize(first_free_ranks(stores, taken, size))
+    return salted_join(picks, ranking, ["segment", "rank"]).select(
         "store_id", "place", *products.columns, "segment", "peer_stores", "peer_share"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, line_value
 from tillhouse.jobs import job
-from tillhouse.operators.hot_keys import join_dimension
+from tillhouse.operators.hot_keys import join_dimension, salted_join
 from tillhouse.operators.joins import look_up, measured, union_all
 from tillhouse.operators.nesting import each_region, each_store, line_objects
 from tillhouse.session import concurrently
@@ -110,7 +110,7 @@ def sales_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = sales.select("sale_id", *day, "qty").distinct()
     priced = join_dimension(distinct, list_prices, "left", like=sales)
     price = F.coalesce("historic_price", "list_price")
-    return priced.join(history, day, "left").select(
+    return salted_join(priced, history, day, "left", like=sales).select(
         *("sale_id", *day, "qty", "price_date", "historic_price", "list_price"),
         line_value(price, "qty").cast(TOTAL).alias("historic_value"),
         line_value("list_price", "qty").cast(TOTAL).alias("list_value"),

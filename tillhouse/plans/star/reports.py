@@ -57,12 +57,16 @@ def sales_by_quarter_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.read(spark, data_dir).totals(keys, measures).orderBy(*map(F.asc_nulls_last, keys))
 
 
+def _detail(star: Star) -> DataFrame:
+    attributes = ["full_date", "category_name", "region_name"]
+    lines = star.rows_with(*attributes)
+    return lines.select("sale_id", *attributes, "quantity_sold", "unit_price", "line_amount")
+
+
 @job
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every sale line with its date, product category and store region."""
-    attributes = ["full_date", "category_name", "region_name"]
-    lines = Star.read(spark, data_dir).rows_with(*attributes)
-    return lines.select("sale_id", *attributes, "quantity_sold", "unit_price", "line_amount")
+    return _detail(Star.read(spark, data_dir))
 
 
 @job
@@ -71,7 +75,7 @@ def star_spot_check(spark: SparkSession, data_dir: str, *, last_sale_id: int = 5
 
     The key filter reaches the Parquet scan, which skips the row groups of higher ids.
     """
-    first_sales = sales_detail(spark, data_dir).where(F.col("sale_id") <= last_sale_id)
+    first_sales = _detail(Star.read(spark, data_dir).where(F.col("sale_id") <= last_sale_id))
     listed = first_sales.select(
         "sale_id",
         F.date_format("full_date", "yyyy-MM-dd").alias("sale_day"),
