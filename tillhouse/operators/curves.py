@@ -29,7 +29,10 @@ SAMPLE_ROWS = 100_000
 
 
 def cluster(
-    rows: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+    rows: DataFrame,
+    keys: Sequence[str],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    min_blocks: int = MIN_BLOCKS,
 ) -> DataFrame:
     """Cut rows into even blocks along the curve, one to a partition, and add their ``block_no``.
 
@@ -38,8 +41,8 @@ def cluster(
     """
     if not 1 <= len(keys) <= MAX_KEYS:
         raise ValueError(f"Rows can be clustered on 1 to {MAX_KEYS} keys, not on {list(keys)}")
-    values, count = [_as_number(rows, key) for key in keys], max(rows.count(), 1)
-    blocks = max(math.ceil(count / rows_per_block), min(count, MIN_BLOCKS))
+    values, count = [as_number(rows, key).cast("double") for key in keys], max(rows.count(), 1)
+    blocks = max(math.ceil(count / rows_per_block), min(count, min_blocks))
     bits = math.ceil(math.log2(blocks) / len(keys)) + SPARE_BITS
 
     shares = F.lit(np.arange(2**bits) / 2**bits)
@@ -66,11 +69,12 @@ def with_curve_position(rows: DataFrame, cells: Sequence[str], bits: int) -> Dat
     return rows.drop("_step")
 
 
-def _as_number(rows: DataFrame, key: str) -> Column:
+def as_number(rows: DataFrame, key: str) -> Column:
+    """Give a column of numbers or dates as numbers in the same order."""
     kind = rows.schema[key].dataType if key in rows.columns else None
     if not isinstance(kind, NumericType | DateType):
         raise ValueError(f"There is no column {key} of numbers or dates")
-    return (F.unix_date(key) if isinstance(kind, DateType) else F.col(key)).cast("double")
+    return F.unix_date(key) if isinstance(kind, DateType) else F.col(key)
 
 
 def _with_cells(
