@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,15 @@ def test_odd_rows_in_several_blocks_and_slices(at_scale, monkeypatch):
     assert rows_of(search(docs, table, size=3, block_bytes=2_000)) == brute_force(rows, items, 3)
 
 
+def test_blocks_share_their_scans_of_the_texts(spark, monkeypatch):
+    scan = Mock(wraps=lexical_search._term_frequencies)
+    monkeypatch.setattr(lexical_search, "_term_frequencies", scan)
+    rows, items = [(n, prose(n)) for n in range(9)], [(n, prose(n, 8)) for n in range(6)]
+    table = literal_rows(spark, items, ITEMS)
+    found = search(documents(spark, rows), table, block_bytes=256, blocks_per_scan=4)
+    assert rows_of(found) == brute_force(rows, items) and scan.call_count == 2
+
+
 @pytest.mark.parametrize(
     "rows, items", [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, None)])], ids=range(3)
 )

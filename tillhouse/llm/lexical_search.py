@@ -1,10 +1,10 @@
 """Ranking all documents for many queries at once, by BM25 in whole numbers.
 
-Queries are taken in blocks of bounded size. For each block:
+Queries are taken in blocks of bounded size, and several blocks share one scan of the texts:
 
-1. One scan stores, for every document, its length and how often it holds each of the block's
+1. The scan stores, for every document, its length and how often it holds each of those blocks'
    terms. The corpus statistics are aggregates of that table.
-2. The term sets that queries share are mined into a ``SharingGraph``.
+2. The term sets that a block's queries share are mined into a ``SharingGraph``.
 3. Each task walks the graph over its own documents, so that the accumulators of a shared set are
    filled once and then reused by every query above them. It keeps only each query's best.
 
@@ -77,13 +77,14 @@ def search(
     size: int = 20,
     scoring: Bm25 = Bm25(),
     block_bytes: int = 1 << 19,
+    blocks_per_scan: int = 16,
 ) -> DataFrame:
     """Return each item's ``size`` best documents: ``item_id``, ``rank``, ``doc_id``, ``score``.
 
     A term is a run of ASCII letters, digits and any characters beyond ASCII, with A to Z lowered.
     A term that an item repeats counts each time. Only scores above 0 are listed, and equal ones go
-    by ascending ``doc_id``, null last. Items are collected ``block_bytes`` at a time, plus the rest
-    of the last one.
+    by ascending ``doc_id``, null last. A block is ``block_bytes`` of items, plus the rest of the
+    last one. Only ``blocks_per_scan`` are collected at a time, and share one read of the texts.
 
     Texts are read whole, however long. A null or empty text has no terms: such a document is not
     counted and such an item has no rows. Repeated documents each count and are each listed.
@@ -93,9 +94,10 @@ def search(
     spark = docs.sparkSession
     queries = _numbered_queries(items, block_bytes)
     found = [literal_rows(spark, [], f"{SCORED}, place int")]
-    for (block_no,) in sorted(queries.select("block_no").distinct().collect()):
-        block = queries.where(F.col("block_no") == block_no).select("query_no", "text").toArrow()
-        found.append(store_result_only(spark, partial(_search_block, docs, block, size, scoring)))
+    scan_no = F.floor(F.col("block_no") / blocks_per_scan)
+    for (number,) in sorted(queries.select(scan_no).distinct().collect()):
+        blocks = queries.where(scan_no == number).drop("item_id").toArrow()
+        found.append(store_result_only(spark, partial(_search_blocks, docs, blocks, size, scoring)))
     hits = look_up(union_all(found), queries.select("query_no", "item_id"))
     return hits.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
@@ -122,37 +124,42 @@ def _numbered_queries(items: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(placed.select("item_id", "text", *numbers))
 
 
-def _search_block(docs: DataFrame, block: pa.Table, size: int, scoring: Bm25) -> DataFrame:
-    terms, counts = split_terms(block["text"].combine_chunks())
+def _search_blocks(docs: DataFrame, queries: pa.Table, size: int, scoring: Bm25) -> DataFrame:
+    terms, counts = split_terms(queries["text"].combine_chunks())
     coded = terms.dictionary_encode()
-    graph = SharingGraph.mine(
-        [own.tolist() for own in np.split(coded.indices.to_numpy(), np.cumsum(counts)[:-1])]
-    )
+    query_terms = np.split(coded.indices.to_numpy(), np.cumsum(counts)[:-1])
     index = materialize(_term_frequencies(docs, coded.dictionary))
     documents, all_terms = index.agg(F.count("*"), F.sum("length")).first()
     holders = dict(index.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     weights = scoring.weights([holders.get(n, 0) for n in range(len(coded.dictionary))], documents)
-    query_numbers = block["query_no"].to_numpy()
 
     def postings_of(rows: pa.RecordBatch) -> Postings:
         terms = rows["terms"].flatten().to_numpy()
         owners = np.repeat(np.arange(len(rows)), rows["terms"].value_lengths())
         damping = scoring.damping(rows["length"].to_numpy(), documents, all_terms)[owners]
         frequencies = rows["frequencies"].flatten().to_numpy().astype(np.int64)
-        by_term = np.argsort(terms)
-        gains = (weights[terms] * scoring.saturation(frequencies, damping))[by_term]
-        cuts = np.cumsum(np.bincount(terms, minlength=len(weights)))
-        return list(zip(np.split(owners[by_term], cuts), np.split(gains, cuts))).__getitem__
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, step = _Leaders(len(query_numbers), size), max(ACCUMULATORS // len(graph.nodes), 1)
-        for batch in batches:
-            for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
-                best.offer(graph.evaluate(postings_of(rows), len(rows)), rows["doc_id"])
-        yield from best.table(query_numbers).to_batches()
-
+        gains = weights[terms] * scoring.saturation(frequencies, damping)
+        postings = np.stack([owners, gains]).take(np.argsort(terms), axis=1)
+        cuts = offsets_of(np.bincount(terms, minlength=len(weights)))
+        return lambda term: tuple(postings[:, cuts[term] : cuts[term + 1]])
+
+    def leaders_of(block: np.ndarray) -> DataFrame:
+        graph = SharingGraph.mine([query_terms[query].tolist() for query in block])
+        query_numbers = queries["query_no"].to_numpy()[block]
+
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best, step = _Leaders(len(block), size), max(ACCUMULATORS // len(graph.nodes), 1)
+            for batch in batches:
+                for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
+                    best.offer(graph.evaluate(postings_of(rows), len(rows)), rows["doc_id"])
+            yield from best.table(query_numbers).to_batches()
+
+        return index.mapInArrow(rank, SCORED)
+
+    block_numbers = queries["block_no"].to_numpy()
+    blocks = (np.flatnonzero(block_numbers == number) for number in np.unique(block_numbers))
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]
-    return top_per_group(index.mapInArrow(rank, SCORED), ["query_no"], order, size)
+    return top_per_group(union_all(map(leaders_of, blocks)), ["query_no"], order, size)
 
 
 def _term_frequencies(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
