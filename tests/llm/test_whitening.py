@@ -1,4 +1,5 @@
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,35 @@ def test_eigenpairs_reach_double_precision_from_narrow_products(name):
     assert max(widths) == 6
 
 
+@pytest.mark.parametrize(
+    "spectrum, most_products",
+    [(np.linspace(1.1, 1, 768), 150), (np.ones(768), 10), (1 / np.arange(1, 769), 45)],
+    ids=["nearly even", "white already", "falling"],
+)
+def test_wide_matrices_stop_at_the_rounding_error_of_their_size(spectrum, most_products):
+    matrix, products = symmetric(spectrum), count()
+
+    def product(columns):
+        assert next(products) < most_products
+        return matrix @ columns
+
+    values, vectors = largest_eigenpairs(product, 768, 32)
+    assert values == pytest.approx(spectrum[:32], abs=2e-14)
+    assert np.linalg.norm(matrix @ vectors - vectors * values, axis=0).max() <= 2e-14
+
+
+def test_products_may_be_rounded_like_long_sums_but_not_wrong():
+    matrix, random = symmetric(SPECTRA["falling"]), np.random.default_rng(0)
+
+    def off_by(error):
+        return lambda columns: matrix @ columns + error * random.normal(size=columns.shape)
+
+    values, _ = largest_eigenpairs(off_by(1e-14), 300, 6, max_rounds=40)
+    assert values == pytest.approx(SPECTRA["falling"][:6], abs=1e-13)
+    with pytest.raises(ArithmeticError):
+        largest_eigenpairs(off_by(1e-9), 300, 6, max_rounds=40)
+
+
 def test_failing_to_converge_is_an_error():
     with pytest.raises(ArithmeticError, match="0 of 6"):
         largest_eigenpairs(symmetric(SPECTRA["flat"]).__matmul__, 300, 6, max_rounds=2)

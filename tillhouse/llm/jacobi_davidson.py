@@ -13,8 +13,9 @@ import numpy as np
 # Multiplies the matrix with the columns of another.
 Product = Callable[[np.ndarray], np.ndarray]
 
-# A residual this small beside the largest eigenvalue is rounding error.
-PRECISION = 4 * np.finfo(float).eps
+EPSILON = np.finfo(float).eps
+# Products that disagree by more than this share of the largest eigenvalue are not merely rounded.
+MAX_ROUNDING = 1e-12
 MIN_RESTART_COLUMNS = 16
 
 
@@ -25,14 +26,15 @@ def largest_eigenpairs(
 
     Each round takes the best approximations from a search space (Rayleigh-Ritz), locks the leading
     ones whose residuals have reached double precision, and widens the space by a correction for
-    each of the others, found in at most ``inner_steps`` products.
+    each of the others, found in at most ``inner_steps`` products. The first rounds take only two,
+    since their Ritz values are too rough to be worth a closer solution.
     """
     random = np.random.default_rng(0)
     count = min(count, size)
     locked = basis = images = np.empty((size, 0))
     found: list[float] = []
     directions = random.normal(size=(size, count))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         if len(found) == count:
             order = np.argsort(np.negative(found), kind="stable")
             return np.array(found)[order], locked[:, order]
@@ -42,13 +44,15 @@ def largest_eigenpairs(
         values, basis, images = _rayleigh_ritz(basis, images)
         residuals = _without(np.hstack([locked, basis]), images - basis * values)
         open_pairs, scale = count - len(found), max(map(abs, [*found, *values]))
-        converged = np.linalg.norm(residuals[:, :open_pairs], axis=0) <= PRECISION * scale
+        rounding = _rounding_error(basis, images, scale)
+        converged = np.linalg.norm(residuals[:, :open_pairs], axis=0) <= rounding
         done = int(np.cumprod(converged).sum())
         locked, found = np.hstack([locked, basis[:, :done]]), found + values[:done].tolist()
 
         rest = np.flatnonzero(~converged)
         known = np.hstack([locked, basis[:, done:open_pairs]])
-        directions = _corrections(product, known, values[rest], residuals[:, rest], inner_steps)
+        steps = min(2 + round_no // 4, inner_steps)
+        directions = _corrections(product, known, values[rest], residuals[:, rest], steps)
         # Restarting from the best approximations keeps the search space of bounded size.
         kept = slice(done, done + max(3 * count, MIN_RESTART_COLUMNS))
         basis, images = basis[:, kept], images[:, kept]
@@ -108,6 +112,17 @@ def _rayleigh_ritz(
     return values[::-1], basis @ rotation[:, ::-1], images @ rotation[:, ::-1]
 
 
+def _rounding_error(basis: np.ndarray, images: np.ndarray, scale: float) -> float:
+    """The residual that double precision leaves, beside a largest eigenvalue of ``scale``.
+
+    It grows with the dimensions, and with the rows that a product adds up. The latter shows in how
+    far the projected matrix is from symmetric.
+    """
+    small = basis.T @ images
+    per_entry = max(EPSILON * scale, np.sqrt(np.mean((small - small.T) ** 2)))
+    return min(np.sqrt(len(basis)) * per_entry, MAX_ROUNDING * scale)
+
+
 def _orthonormal_beside(
     basis: np.ndarray, directions: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
