@@ -61,7 +61,8 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monke
 
 
 def test_a_saturated_sieve_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(skew, "SIEVE_BLOCKS", 1)
+    monkeypatch.setattr(skew, "WORDS_PER_BLOCK", 1)
     docs = documents(spark, [(n, "x" * (n % 400)) for n in range(600)])
     assert rows_of(drop_exact_copies(docs).select("doc_id")) == [(n,) for n in range(200, 600)]
 
@@ -73,3 +74,10 @@ def test_dropping_leaves_one_unchanged_row_per_text(at_scale):
     rows = kept.collect()
     assert sorted(row.text or "" for row in rows) == sorted({r[1] or "" for r in odd_rows()})
     assert {tuple(row[3:]) for row in rows} == {tuple(CLASHING)}
+
+
+def test_dropping_shuffles_once_and_prefers_any_id_to_none(unaided):
+    rows = [(None, "a"), (-3, "a"), (-5, "a"), (None, "b"), (None, "b")]
+    kept = drop_exact_copies(documents(unaided, rows))
+    assert plan_of(kept).count("hashpartitioning(") == 1
+    assert rows_of(kept.select("doc_id", "text")) == [(-3, "a"), (None, "b")]

@@ -30,22 +30,34 @@ def mark_exact_copies(
     last byte. Input columns named like the three results are replaced, and an empty table gives an
     empty one.
     """
-    singles, grouped = _refine(docs, columns, prefix_bytes)
-    rows = singles.unionByName(grouped.select(singles.columns))
+    singles, survivors = _refine(docs, columns, prefix_bytes)
+    hashed = store_salted(survivors)
+    groups = hashed.groupBy("digest").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    grouped = join_salted(hashed, groups, ["digest"]).select("doc", "keep_id", "group_size", kept)
+    alone = singles.select("doc", "doc_id", F.lit(1).cast("long"), F.lit(True))
+    rows = alone.union(grouped).toDF("doc", *VERDICT)
     return unpack_row(rows, **{name: F.col(name) for name in VERDICT})
 
 
 def drop_exact_copies(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """Keep exactly one unchanged row per text, even where the row that stays is repeated."""
-    singles, grouped = _refine(docs, ["*"], prefix_bytes)
-    winners = grouped.where("kept").dropDuplicates(["digest"])
+    """Keep exactly one unchanged row per text, even where the row that stays is repeated.
+
+    No text is stored. Each task picks among its own copies before the one shuffle, so that is the
+    most that a text costs, however many there are and however many pass the sieve by chance.
+    """
+    singles, survivors = _refine(docs, ["*"], prefix_bytes)
+    # Inside a struct a null id is the lowest, and not ignored.
+    winners = survivors.groupBy("digest").agg(F.max_by("doc", F.struct("doc_id")).alias("doc"))
     return unpack_row(singles.select("doc").union(winners.select("doc")))
 
 
 def _refine(
     docs: DataFrame, columns: Sequence[str], prefix_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Give verdicts to the rows that are unique at a glance, and to those hashed in full."""
+    """Part the rows that are unique at a glance from the others, which get a full ``digest``."""
     content = or_empty().cast("binary")
     rows = docs.select(
         F.struct(*columns).alias("doc"),
@@ -58,15 +70,7 @@ def _refine(
     survivors, singles = sift(rows, _shared_values(same_length, ["length", "prefix"]))
 
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    hashed = store_salted(survivors.select("doc", "doc_id", digest))
-    groups = hashed.groupBy("digest").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    grouped = join_salted(hashed, groups, ["digest"])
-    return (
-        singles.select("doc", "doc_id", F.lit(1).cast("long"), F.lit(True)).toDF("doc", *VERDICT),
-        grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))),
-    )
+    return singles, survivors.select("doc", "doc_id", digest)
 
 
 def _shared_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

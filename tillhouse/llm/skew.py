@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +12,38 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import materialize
 
-SIEVE_WORDS = 1 << 20
+SIEVE_BLOCKS = 1 << 21
+WORDS_PER_BLOCK = 8
+KEYS_PER_BLOCK = 32
 
 
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those that may match a row of ``keys`` and those that surely do not.
 
-    The keys are hashed into a bitmap of at most ``SIEVE_WORDS`` 64-bit words, which bounds the
-    broadcast whatever their number. The more keys there are, the more rows pass by chance.
+    The sieve is a blocked Bloom filter (Putze and others, 2007): a key sets one bit in each word of
+    one block. It takes two bytes a key and lets about one other row in a thousand pass. It stops
+    growing at ``SIEVE_BLOCKS``, which bounds the broadcast at 128 MB of words. That suits 67
+    million keys; with three times as many a seventh of the other rows pass, and then ever more.
     """
     hashed = F.xxhash64(*keys.columns)
-    word_no = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    words = materialize(keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word")))
-    probed = rows.join(F.broadcast(words), word_no == F.col("word_no"), "left")
-    passes = F.zeroifnull("word").bitwiseAND(bit) != 0
+    hashes = materialize(keys.select(hashed.alias("hash")).distinct())
+    blocks = F.lit(min(hashes.count() // KEYS_PER_BLOCK + 1, SIEVE_BLOCKS))
+    words = F.array(*map(F.bit_or, _bits(F.col("hash")))).alias("sieve_words")
+    sieve = materialize(hashes.groupBy(F.pmod("hash", blocks).alias("sieve_block")).agg(words))
+
+    probed = rows.join(F.broadcast(sieve), F.pmod(hashed, blocks) == F.col("sieve_block"), "left")
+    is_set = (F.col("sieve_words")[n].bitwiseAND(bit) != 0 for n, bit in enumerate(_bits(hashed)))
+    passes = F.coalesce(reduce(operator.and_, is_set), F.lit(False))
     return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
+def _bits(hashed: Column) -> list[Column]:
+    """One bit for each word of a block, from a second hash that does not follow the block."""
+    places = (F.shiftright(F.xxhash64(hashed), 6 * n) for n in range(WORDS_PER_BLOCK))
+    one = F.lit(1).cast("long")
+    return [F.call_function("shiftleft", one, place.bitwiseAND(63).cast("int")) for place in places]
+
+
 def store_salted(rows: DataFrame) -> DataFrame:
     """Store rows with their partition as ``salt``, so that no salt has over one task's rows."""
     return materialize(rows.withColumn("salt", F.spark_partition_id()))
