@@ -86,7 +86,24 @@ def test_wide_vectors_far_from_zero_converge_without_a_full_basis(spark):
     model = fit_whitening(rows, components=2)
     exact = np.linalg.eigvalsh(np.cov((spread + 1e9 - 1e9).T, bias=True))
     assert model.variances == pytest.approx(exact[:-3:-1], rel=1e-13)
-    assert identity_error(whiten(rows, model)) < 1e-13
+    assert identity_error(rows, model) < 1e-13
+    whitened = np.array([row.whitened for row in whiten(rows, model).collect()])
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(2), abs=1e-13)
+
+
+def test_the_identity_error_is_measured_on_the_rows_and_not_taken_from_the_fit(spark):
+    spread = np.random.default_rng(0).normal(size=(60, 3))
+    rows = literal_rows(spark, enumerate(spread.tolist()), VECTORS).coalesce(2)
+    model = fit_whitening(rows.where("vec_id < 20"))
+    whitened = np.array([row.whitened for row in whiten(rows, model).collect()])
+    expected = abs(np.cov(whitened.T, bias=True) - np.eye(3)).max()
+    assert identity_error(rows, model) == pytest.approx(expected) and expected > 0.1
+
+
+def test_deviations_stay_exact_where_the_sum_of_a_dimension_exceeds_64_bits(spark, in_dir):
+    rows = [(n, [2.0**45, -(2.0**45), n % 2]) for n in range(5_000)]
+    result = whitened_embeddings(spark, write_embeddings(in_dir, rows))
+    assert rows_of(result.select("deviation").distinct()) == [((5_000 * 32) ** 2,)]
 
 
 def test_tied_variances_other_columns_and_vectors_that_do_not_fit(spark):

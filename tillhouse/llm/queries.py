@@ -22,13 +22,15 @@ from tillhouse.llm.tokens import Vocabulary
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from tillhouse.operators.joins import look_up, measured
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import scratch_path
 
 # Where a packed piece comes from and where it goes.
 PIECE_REPORT = "doc_id start length ids_crc32 doc_tokens sequence_id offset row_no".split()
 # Embeddings are reported on in fixed point: so many steps to the unit, around this origin.
 GRID_STEPS = 64
 GRID_ORIGIN = 1_000_000
+# Entries are added up in two halves, whose sums fit 64 bits for a hundred billion vectors.
+HALF_BITS = 26
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +164,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32
         return F.when(F.abs(steps) < 2**52, F.floor(steps) + GRID_ORIGIN)
 
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    gridded = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
-    vectors = materialize(usable_vectors(gridded))
+    # As a one-row generator, which no later filter can make Spark evaluate once per mention.
+    gridded = F.explode(F.array(F.transform("embedding", on_grid))).alias("embedding")
+    vectors = usable_vectors(embeddings.select("vec_id", gridded))
     model = fit_whitening(vectors, components)
     whitened = whiten(vectors, model)
     deviation = _deviation(vectors, model.count).alias("deviation")
@@ -177,16 +180,18 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32
         "deviation",
         "whitened",
         F.get(F.lit(model.explained), "place").alias("explained"),
-        F.lit(identity_error(whitened)).alias("identity_error"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
     )
 
 
 def _deviation(vectors: DataFrame, n: int) -> Column:
     """Sum ``(n * x - S) ** 2`` over a vector's entries ``x``, where ``S`` sums each dimension."""
     entries = vectors.select(F.posexplode("embedding").alias("place", "entry"))
-    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(20,0)"))).collect()
+    halves = F.shiftright("entry", HALF_BITS), F.col("entry").bitwiseAND(2**HALF_BITS - 1)
+    totals = sorted(entries.groupBy("place").agg(*map(F.sum, halves)).collect())
+    sums = [(high << HALF_BITS) + low for _, high, low in totals]
     # As whole means and remainders, which fit 64 bits even where the sums do not.
-    means = np.array([divmod(int(total), n) for _, total in sorted(sums)], np.int64).reshape(-1, 2)
+    means = np.array([divmod(total, n) for total in sums], np.int64).reshape(-1, 2)
 
     def squared(distance: Column, remainder: Column) -> Column:
         scaled = F.try_subtract(F.try_multiply(distance, F.lit(n)), remainder)

@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.jacobi_davidson import largest_eigenpairs
+from tillhouse.sources.scratch import materialize
+
+# Reduces a matrix of rows to an array whose shape does not depend on their number.
+BatchTotal = Callable[[np.ndarray], np.ndarray]
 
 # A variance this small beside the largest is too close to rounding error to be divided by.
 NEGLIGIBLE = 1e-11
@@ -28,9 +32,8 @@ class Centre:
     rough: np.ndarray
     correction: np.ndarray
 
-    def subtract_from(self, vectors: pa.Array) -> np.ndarray:
-        entries = vectors.flatten().to_numpy(zero_copy_only=False)
-        return entries.reshape(len(vectors), len(self.rough)) - self.rough - self.correction
+    def subtract_from(self, rows: np.ndarray) -> np.ndarray:
+        return rows - self.rough - self.correction
 
 
 @dataclass(frozen=True)
@@ -48,46 +51,46 @@ class Whitening:
         """Each component's share of the variance of all dimensions."""
         return self.variances / self.total_variance
 
+    def apply(self, rows: np.ndarray) -> np.ndarray:
+        return self.centre.subtract_from(rows) @ (self.axes / np.sqrt(self.variances))
+
 
 class Covariance:
     """The covariance, with divisor n, of a column that holds only ``usable_vectors``."""
 
     def __init__(self, rows: DataFrame, column: str) -> None:
-        self._vectors = rows.select(F.col(column).cast("array<double>").alias("vector"))
-        self.count, size = self._vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-        self.size = size or 0
-        zeros = np.zeros(self.size)
-        rough = self._mean(Centre(zeros, zeros), lambda rows: rows.sum(axis=0))
-        correction, squares = self._mean(
-            Centre(rough, zeros), lambda rows: np.stack([rows.sum(axis=0), (rows**2).sum(axis=0)])
-        ).reshape(2, self.size)
-        self.centre = Centre(rough, correction)
+        self._vectors = rows.select(F.col(column).cast("array<double>"))
+        self.count, rough = _count_and_mean(self._vectors)
+
+        def moments(rows: np.ndarray) -> np.ndarray:
+            centred = rows - rough
+            return np.stack([centred.sum(axis=0), (centred**2).sum(axis=0)])
+
+        correction, squares = self._mean(moments).reshape(2, len(rough))
+        self.size, self.centre = len(rough), Centre(rough, correction)
         self.trace = float((squares - correction**2).sum())
 
     def times(self, columns: np.ndarray) -> np.ndarray:
-        product = self._mean(self.centre, lambda rows: rows.T @ (rows @ columns))
-        return product.reshape(columns.shape)
+        centre = self.centre
 
-    def _mean(self, centre: Centre, total: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up ``total`` over all batches of centred rows, and divide by the number of rows."""
+        def product(rows: np.ndarray) -> np.ndarray:
+            centred = centre.subtract_from(rows)
+            return centred.T @ (centred @ columns)
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum(total(centre.subtract_from(batch["vector"])).ravel() for batch in batches)
-            if np.ndim(sums):
-                yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+        return self._mean(product).reshape(columns.shape)
 
-        parts = self._vectors.mapInArrow(add_up, "cell bigint, value double")
-        cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-        return cells.sort_by("cell")["value"].to_numpy() / max(self.count, 1)
+    def _mean(self, total: BatchTotal) -> np.ndarray:
+        return _add_up(self._vectors, total) / max(self.count, 1)
 
 
 def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
     """Drop the rows whose vector is null or empty, or holds a null or a non-finite entry.
 
     If the others differ in length, only the commonest length stays; of two as common, the longer.
+    The result is stored, so that the many passes of a fit neither compute nor test a row again.
     """
     length = F.array_size(column)
-    finite = rows.where(_is_finite(column) & (length > 0))
+    finite = materialize(rows.where(_is_finite(column) & (length > 0)))
     sizes = finite.groupBy(length.alias("size")).count()
     (commonest,) = sizes.agg(F.max(F.struct("count", "size"))["size"]).first()
     return finite.where(length == commonest)
@@ -96,7 +99,6 @@ def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 def fit_whitening(rows: DataFrame, components: int = 32, column: str = "embedding") -> Whitening:
     """Find the leading components of all rows, which must be ``usable_vectors``.
 
-    The rows are read a dozen times or more, so store them first if they are costly to compute.
     Repeated rows each count. Components without variance are left out, so an empty table or equal
     rows give none. Tied variances get any orthonormal axes. An axis's largest entry is positive.
     """
@@ -114,23 +116,59 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
     A vector that is unusable, or not of the fitted length, gives null. Other columns pass through,
     unless one is called ``whitened``, and an empty table gives an empty one.
     """
-    centre, scaled = model.centre, model.axes / np.sqrt(model.variances)
+    size, components = model.axes.shape
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        coordinates = centre.subtract_from(vectors.drop_null()) @ scaled
-        offsets = np.append(0, np.cumsum(vectors.is_valid())) * scaled.shape[1]
+        coordinates = model.apply(_matrix(vectors.drop_null(), size))
+        offsets = np.append(0, np.cumsum(vectors.is_valid())) * components
         return pa.ListArray.from_arrays(offsets, coordinates.ravel(), mask=vectors.is_null())
 
-    fits = _is_finite(column) & (F.array_size(column) == len(scaled))
+    fits = _is_finite(column) & (F.array_size(column) == size)
     return rows.withColumn("whitened", project(F.when(fits, F.col(column).cast("array<double>"))))
 
 
-def identity_error(whitened: DataFrame) -> float:
-    """Measure the largest absolute entry of the covariance of ``whitened`` less the identity."""
-    covariance = Covariance(whitened, "whitened")
-    identity = np.eye(covariance.size)
-    return float(abs(covariance.times(identity) - identity).max(initial=0))
+def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
+    """Measure the largest absolute entry of the whitened rows' covariance less the identity.
+
+    The rows must be ``usable_vectors`` of the fitted length, but need not be those of the fit. Each
+    task whitens its own as ``whiten`` does, and they are centred on their own mean.
+    """
+    vectors = rows.select(F.col(column).cast("array<double>"))
+    count, mean = _count_and_mean(vectors, model.apply)
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        centred = model.apply(rows) - mean
+        return centred.T @ centred
+
+    covariance = _add_up(vectors, products) / max(count, 1)
+    return float(abs(covariance - np.eye(len(mean)).ravel()).max(initial=0))
+
+
+def _count_and_mean(
+    vectors: DataFrame, mapped: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> tuple[int, np.ndarray]:
+    """Count the rows and average them, as ``mapped``, in one pass."""
+    totals = _add_up(vectors, lambda rows: np.append(len(rows), mapped(rows).sum(axis=0)))
+    count = int(totals[0]) if len(totals) else 0
+    return count, totals[1:] / max(count, 1)
+
+
+def _add_up(vectors: DataFrame, total: BatchTotal) -> np.ndarray:
+    """Add up ``total`` over all batches of a one-column table, flattened; empty without rows."""
+
+    def add_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(total(_matrix(batch[0])).ravel() for batch in batches if len(batch))
+        if np.ndim(sums):
+            yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+    parts = vectors.mapInArrow(add_up_task, "cell bigint, value double")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return cells.sort_by("cell")["value"].to_numpy()
+
+
+def _matrix(vectors: pa.Array, width: int = -1) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
 def _is_finite(column: str) -> Column:
