@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillhouse.operators.hot_keys import salted_join
 from tillhouse.sources.scratch import materialize
@@ -27,10 +28,10 @@ def row_differences(old: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFr
     """
     columns = new.columns
     signed = new.withColumn(GAINED, F.lit(1)).union(old.select(*columns, F.lit(-1)))
-    grouped = signed.withColumn("_group", _digest(by))
+    grouped = signed.withColumn("_group", _digest(new.select(*by)))
     checksums = grouped.groupBy("_group").agg(
         F.sum(GAINED).alias("rows"),
-        F.sum(_digest(columns).cast("decimal(20,0)") * F.col(GAINED)).alias("digests"),
+        F.sum(_digest(new).cast("decimal(20,0)") * F.col(GAINED)).alias("digests"),
     )
     changed = materialize(checksums.where("rows != 0 OR digests != 0").select("_group"))
     suspects = salted_join(grouped, changed, ["_group"], "left_semi")
@@ -47,6 +48,10 @@ def gained_rows(differences: DataFrame) -> DataFrame:
     return spread.withColumn("_copy", F.explode(copies)).select(columns)
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    # Spark's hashes skip nulls, so without the flags (null, 1) would equal (1, null).
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+def _digest(rows: DataFrame) -> Column:
+    # Spark's hashes skip nulls at any depth, so (null, 1) would otherwise equal (1, null).
+    values = (
+        field.name if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+        for field in rows.schema
+    )
+    return F.xxhash64(*values, *map(F.isnull, rows.columns))
