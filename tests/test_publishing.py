@@ -14,7 +14,7 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.plans.loading.extracts import recreate_tables
-from tillhouse.plans.snowflake import reports
+from tillhouse.plans.snowflake import publishing, reports
 from tillhouse.plans.snowflake.publishing import snowflake_publish_job
 from tillhouse.session import default_setting
 from tillhouse.sources.catalog import Buckets
@@ -106,6 +106,44 @@ def test_the_view_shares_a_hot_product_between_tasks(unaided, in_dir, out_dir):
     assert heaviest_task("crowded.priced_sales") < 4_000
 
 
+@pytest.mark.parametrize(
+    "sale_count, product_count", [(8_000, 2_000), (2_000, 8_000)], ids=["sales", "products"]
+)
+def test_no_task_of_the_report_grows_with_the_longer_table(
+    unaided, in_dir, out_dir, monkeypatch, sale_count, product_count
+):
+    monkeypatch.setattr(publishing, "ROWS_PER_BUCKET", 200, raising=False)
+    sold = [n % product_count if n % 10 else 7 for n in range(sale_count)]
+    folder = write_tables(
+        in_dir,
+        snow_sale=[(n, n % 97, product, 1, date(2020, 1, 1)) for n, product in enumerate(sold)],
+        snow_product=[(n, "Tea", Decimal(1)) for n in range(product_count)],
+        snow_store=[(n, n, "Corner") for n in range(97)],
+        snow_region=[(n, "Coast") for n in range(97)],
+    )
+    report = snowflake_publish_job(unaided, folder, out_dir)
+    assert_matches_sql(report, snowflake_publish_job, folder)
+    assert max(rows_per_task(report)) < 400
+    for table in ("snow_sale", "snow_product"):
+        ids = report.sparkSession.table(table).select("product_id").distinct()
+        assert "Exchange" not in plan_of(ids) and len(rows_per_task(ids)) >= 40
+    assert unaided.conf.get("spark.sql.shuffle.partitions") == "16"
+
+
+def test_a_hot_product_makes_the_report_shuffle_no_other_product(spark, in_dir, out_dir):
+    folder = write_tables(
+        in_dir,
+        snow_sale=[(n, 1, n if n % 2 else 7, 1, date(2020, 1, 1)) for n in range(500)],
+        snow_product=[(n, "Tea", Decimal(1)) for n in range(500)],
+        snow_store=[(1, 1, "Corner")],
+        snow_region=[(1, "Coast")],
+    )
+    report = snowflake_publish_job(spark, folder, out_dir, buckets=4)
+    assert_matches_sql(report, snowflake_publish_job, folder)
+    hot, *in_buckets = sorted(rows_per_task(report))
+    assert hot == 1 and len(in_buckets) == 4
+
+
 def test_a_managed_table_in_the_way_is_not_dropped_and_odd_names_are_refused(spark, odd_dir):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.snow_sale")

@@ -11,33 +11,39 @@ from tillhouse.functions.sql import store_functions
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.hot_keys import hot_keys
-from tillhouse.operators.joins import estimated_bytes
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.session import fresh_session
 from tillhouse.sources.catalog import Buckets, Publication
 from tillhouse.sources.derived import refresh_dependents
 from tillhouse.sources.readers import TableReader, locate_table, table_reader
-from tillhouse.sources.tables import SNOW_SALE, SNOWFLAKE_TABLES
+from tillhouse.sources.tables import SNOW_PRODUCT, SNOW_SALE, SNOW_STORE, SNOWFLAKE_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 PRICED_SALES = "priced_sales"
-BYTES_PER_BUCKET = 256 * 2**20
+# The property of that view which lists the products that it joins outside their buckets.
+HOT_PRODUCTS = "hot_products"
+# One task joins and totals a whole bucket. Its memory follows the rows, however well they compress.
+ROWS_PER_BUCKET = 500_000
 # Spark's own limit, unless it is configured otherwise.
 MAX_BUCKETS = 100_000
 
-# Totalled by store first, so that a hot store reaches its join as one row per product.
+# Totalled by store first, so that a hot store reaches its join as one row per product. Only the
+# stores meet the regions, since a join by region would give a hot region's totals to one task.
 PRODUCTS_BY_REGION = """
     WITH lines AS (
-        SELECT *, line_value(unit_price, qty) AS value FROM priced_sales
+        SELECT *, line_value(unit_price, qty) AS value FROM {priced_sales}
     ), by_store AS (
         SELECT product_id, p_name, store_id,
                count(*) AS line_count, sum(qty) AS total_qty, sum(value) AS total_value
         FROM lines
         GROUP BY product_id, p_name, store_id
+    ), stores AS (
+        SELECT store_id, region_id FROM snow_store JOIN snow_region USING (region_id)
     )
-    SELECT product_id, region_id, p_name, region_label(region_id) AS region_label,
+    SELECT {hint} product_id, region_id, p_name, region_label(region_id) AS region_label,
            sum(line_count) AS line_count, sum(total_qty) AS total_qty,
            sum(total_value) AS total_value
-    FROM by_store JOIN snow_store USING (store_id) JOIN snow_region USING (region_id)
+    FROM by_store JOIN stores USING (store_id)
     GROUP BY product_id, region_id, p_name
 """
 
@@ -47,11 +53,11 @@ def publish_snowflake(
 ) -> None:
     """Store the four tables unchanged, with ``line_value``, ``region_label`` and ``priced_sales``.
 
-    Sales and products get the same buckets on ``product_id``, by default as many as the sales' size
-    asks for. Whatever the warehouse had derived from its snowflake is refreshed.
+    Sales and products get the same buckets on ``product_id``, by default as many as the rows of
+    the longer table ask for. Whatever the warehouse had derived from its snowflake is refreshed.
     """
     spark, sales = publication.spark, read(SNOW_SALE)
-    by_size = min(math.ceil(estimated_bytes(sales) / BYTES_PER_BUCKET), MAX_BUCKETS)
+    by_size = max(_buckets_for(sales), _buckets_for(read(SNOW_PRODUCT)))
     layout = Buckets("product_id", buckets or max(by_size, spark.sparkContext.defaultParallelism))
     publication.replace(warehouse, {table: read(table) for table in SNOWFLAKE_TABLES}, layout)
     store_functions(spark, publication.name)
@@ -59,7 +65,8 @@ def publish_snowflake(
     hot = [key for key in hot_keys(sales, layout.column, layout.number) if key is not None]
     folder = locate_table(spark, warehouse.folder, SNOW_SALE).pattern
     join = _priced_sales(publication.name, folder, hot)
-    spark.sql(f"CREATE OR REPLACE VIEW {publication.name}.{PRICED_SALES} AS {join}")
+    noted = f"TBLPROPERTIES ({HOT_PRODUCTS} = '{', '.join(map(str, hot))}')"
+    spark.sql(f"CREATE OR REPLACE VIEW {publication.name}.{PRICED_SALES} {noted} AS {join}")
     changed = [table.name for table in SNOWFLAKE_TABLES]
     refresh_dependents(warehouse, changed, table_reader(spark, warehouse.folder))
 
@@ -71,6 +78,10 @@ def published_snowflake(spark: SparkSession, name: str) -> Snowflake:
     return Snowflake(publication.read(PRICED_SALES), lambda table: publication.read(table.name))
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    return min(math.ceil(rows.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
+
+
 def _priced_sales(database: str, sales_folder: str, hot_products: Sequence[int]) -> str:
     """Join sales to products bucket by bucket, but by broadcast for those that would crowd one.
 
@@ -89,6 +100,25 @@ def _priced_sales(database: str, sales_folder: str, hot_products: Sequence[int])
     """
 
 
+def _products_by_region(session: SparkSession) -> DataFrame:
+    """Report from the current database, in a session whose settings are the report's own.
+
+    Hot products are totalled apart, so that all others are totalled by store within their buckets.
+    """
+    setting, needed = "spark.sql.shuffle.partitions", _buckets_for(session.table(SNOW_SALE.name))
+    session.conf.set(setting, max(int(session.conf.get(setting)), needed))
+    sources = [PRICED_SALES]
+    if hot := dict(session.sql(f"SHOW TBLPROPERTIES {PRICED_SALES}").collect()).get(HOT_PRODUCTS):
+        sources = [
+            f"snow_sale JOIN snow_product USING (product_id) WHERE product_id NOT IN ({hot})",
+            f"{PRICED_SALES} WHERE product_id IN ({hot})",
+        ]
+    stores = session.table(SNOW_STORE.name).select("store_id", "region_id")
+    hint = "/*+ BROADCAST(stores) */" if fits_broadcast(stores) else ""
+    parts = (f"({PRODUCTS_BY_REGION.format(priced_sales=source, hint=hint)})" for source in sources)
+    return session.sql(" UNION ALL ".join(parts))
+
+
 @job
 def snowflake_publish_job(
     spark: SparkSession,
@@ -112,4 +142,4 @@ def snowflake_publish_job(
         publish_snowflake(publication, warehouse, table_reader(spark, data_dir), buckets)
     session = fresh_session(spark)
     session.catalog.setCurrentDatabase(publication.name)
-    return session.sql(PRODUCTS_BY_REGION)
+    return _products_by_region(session)
