@@ -5,8 +5,17 @@ from functools import partial
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same, plan_of, query, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    plan_of,
+    query,
+    rows_of,
+    rows_per_task,
+    write_tables,
+)
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START
+from tillhouse.operators import nesting
 from tillhouse.operators.archive import price_lists, refresh_product_copies
 from tillhouse.operators.nesting import outline
 from tillhouse.operators.pieces import restore_regions
@@ -62,6 +71,42 @@ def test_large_regions_and_stores_are_cut_into_bounded_rows(spark, odd_dir, part
     assert all(sum(max(1, len(store["lines"])) for store in row["stores"]) <= 7 for row in stored)
 
 
+def three_levels(session, store_sizes):
+    """One region with stores of the given sizes, whose sale ids count from 0 in each."""
+    regions = session.range(1).selectExpr("id AS region_id", "'Coast' AS r_name")
+    ids = session.range(len(store_sizes)).toDF("store_id")
+    stores = ids.selectExpr("0L AS region_id", "store_id", "'Corner' AS s_name")
+    sales = ids.join(session.range(max(store_sizes)).toDF("sale_id").hint("broadcast"))
+    sold = sales.where(f"sale_id < array{tuple(store_sizes)}[int(store_id)]")
+    return regions, stores, sold.selectExpr("store_id", "struct(sale_id) AS line")
+
+
+@pytest.mark.parametrize("lines_per_row", [1, 6, 2**40])
+def test_stores_of_any_length_are_cut_into_full_sorted_runs(at_scale, monkeypatch, lines_per_row):
+    monkeypatch.setattr(nesting, "LINES_PER_SORT", 10, raising=False)
+    sizes, run = [0, 1, 3, 4, 9, 10, 11, 18, 40], (lines_per_row + 1) // 2
+    rows = nesting.nest(*three_levels(at_scale, sizes), lines_per_row)
+    held = rows.selectExpr("inline(arrays_zip(stores, positions))")
+    runs = held.select("stores.store_id", "positions.first_line_pos", "stores.lines.sale_id")
+    assert rows_of(runs) == [
+        (store_id, start + 1, list(range(size)[start : start + run]))
+        for store_id, size in enumerate(sizes)
+        for start in range(0, max(size, 1), run)
+    ]
+
+
+def test_the_lines_of_ordinary_stores_are_shuffled_only_twice(at_scale):
+    plan = plan_of(nesting.nest(*three_levels(at_scale, [0, 30, 300]), lines_per_row=100))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len([columns for columns in shuffled if re.search(r"\blines?#", columns)]) == 2
+
+
+def test_more_lines_are_nested_by_more_tasks(at_scale, monkeypatch):
+    monkeypatch.setattr(nesting, "LINES_PER_TASK", 100, raising=False)
+    rows = nesting.nest(*three_levels(at_scale, [300] * 4), lines_per_row=4)
+    assert len(rows_per_task(rows)) == 12
+
+
 def test_reports_on_regions_in_parts_equal_the_flat_ones(spark, odd_dir, parts_dir):
     for from_objects, from_tables in [
         (nested.nested_region_value, flat.region_value),

@@ -8,7 +8,9 @@ within the whole region and the whole store.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -18,6 +20,9 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PART_COLUMNS, PART_NO
 
 LINES_PER_ROW = 20_000
+# So many lines of a store are sorted as one array, unless a single run is longer.
+LINES_PER_SORT = 10_000
+LINES_PER_TASK = 500_000
 
 
 def row_key(rows: DataFrame) -> list[str]:
@@ -101,9 +106,8 @@ def nest(
     counted = join_null_safe(look_up(stores, regions), sizes, store_key, "left")
     sized = materialize(counted.fillna(0, "line_count"))
 
-    without_lines = sized.where(F.col("line_count") == 0).select(*store_key)
-    runs = _runs_of_lines(lines, sizes, without_lines, run_length)
-    elements = join_null_safe(runs, _lay_end_to_end(sized), store_key)
+    tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    elements = _runs_of_lines(lines, sizes, _lay_end_to_end(sized), run_length, tasks)
     # A union rather than an outer join, whose child side Spark could not split for a hot region.
     without_stores = look_up(regions, stores.select("region_id").distinct(), "left_anti")
     start = or_zero(F.col("slots_before") + F.col("first_line_pos") - 1)
@@ -111,39 +115,76 @@ def nest(
         F.struct("store_id", "s_name", "lines").alias("stores"),
         F.struct("store_pos", "line_count", "first_line_pos").alias("positions"),
     )
+    part_no = F.call_function("div", start, F.lit(run_length)) + 1
+    placed = union_all([elements, without_stores]).fillna(0, "store_count")
+    row = ["region_id", PART_NO, "r_name", "store_count"]
     return (
-        union_all([elements, without_stores])
-        .fillna(0, "store_count")
-        .withColumn(PART_NO, F.call_function("div", start, F.lit(run_length)) + 1)
-        .groupBy("region_id", PART_NO, "r_name", "store_count")
+        _gathered(placed.withColumn(PART_NO, part_no), row, tasks)
         .agg(collect_in_order(element, "store_pos").alias("held"))
         .select("region_id", PART_NO, "r_name", "held.stores", "store_count", "held.positions")
     )
 
 
+def _gathered(rows: DataFrame, keys: list[str], tasks: int) -> GroupedData:
+    """Group rows after shuffling them, to ``tasks`` if the session would give them fewer.
+
+    Collecting ahead of the shuffle makes it no smaller, yet sorts and spills all that a task reads.
+    """
+    is_more = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(tasks, *keys) if is_more else rows.repartition(*keys)).groupBy(*keys)
+
+
 def _runs_of_lines(
-    lines: DataFrame, sizes: DataFrame, empty_stores: DataFrame, run_length: int
+    lines: DataFrame, sizes: DataFrame, stores: DataFrame, run_length: int, tasks: int
 ) -> DataFrame:
-    """Collect each store's ``lines`` into sorted runs, each with its ``first_line_pos``.
+    """Give each store a row per sorted run of its ``lines``, with the run's ``first_line_pos``.
 
-    Most stores are a single run. Only the lines of longer ones have to be numbered first.
+    Lines are collected in batches of whole runs, and most stores are a single batch. A store goes
+    through the same shuffle to each of its batches, so no join has to move the lines again.
     """
-    key = empty_stores.columns
-    long_stores = measured(sizes.where(F.col("line_count") > run_length))
-    if long_stores.isEmpty():
-        numbered = lines.withColumn("line_pos", F.lit(1).cast("bigint"))
-    else:
-        short, long = (join_null_safe(lines, long_stores, key, how) for how in ("anti", "semi"))
-        numbered = union_all([short, running_totals(long, key, ["line"], {"line_pos": F.lit(1)})])
-
+    key = [name for name in lines.columns if name != "line"]
+    batch_length = run_length * max(LINES_PER_SORT // run_length, 1)
+    heads = stores.select(
+        *key,
+        F.struct(*(name for name in stores.columns if name not in key)).alias("store"),
+        F.explode(_offsets(F.col("line_count"), batch_length)).alias("before"),
+    )
+    members = union_all([_in_batches(lines, sizes, key, batch_length), heads])
     # Wrapped, because collecting skips nulls. The id in front makes most comparisons cheap.
-    entries = numbered.select(*key, "line_pos", F.struct("line.sale_id", "line").alias("entry"))
-    offset = or_zero(F.col("line_pos") - 1)
-    return (
-        union_all([entries, empty_stores])
-        .groupBy(*key, (offset - offset % run_length + 1).alias("first_line_pos"))
-        .agg(F.sort_array(F.collect_list("entry"))["line"].alias("lines"))
+    entry = F.when(F.isnull("store"), F.struct("line.sale_id", "line"))
+    batches = _gathered(members, [*key, "before"], tasks).agg(
+        F.collect_list("store").alias("stores"),
+        F.sort_array(F.collect_list(entry))["line"].alias("batch"),
     )
+    held = F.array_size("batch")
+
+    def run_at(offset: Column) -> Column:
+        run = F.slice("batch", offset + 1, F.least(held, F.lit(run_length)))
+        return F.struct((F.col("before") + offset + 1).alias("first_line_pos"), run.alias("lines"))
+
+    runs = F.transform(_offsets(held, run_length), run_at)
+    return batches.select("*", F.inline("stores")).select(*stores.columns, F.inline(runs))
+
+
+def _offsets(count: Column, step: int) -> Column:
+    """Where each stretch of ``step`` elements starts, from 0. No elements make one stretch."""
+    return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(step))
+
+
+def _in_batches(lines: DataFrame, sizes: DataFrame, key: list[str], length: int) -> DataFrame:
+    """Add to each line how many lines of its store come ``before`` its batch.
+
+    Only the lines of stores that are longer than a batch have to be numbered for that.
+    """
+    in_first = lines.withColumn("before", F.lit(0).cast("bigint"))
+    long_stores = measured(sizes.where(F.col("line_count") > length))
+    if long_stores.isEmpty():
+        return in_first
+    long = join_null_safe(lines, long_stores, key, "semi")
+    numbered = running_totals(long, key, ["line"], {"line_pos": F.lit(1)})
+    offset = F.col("line_pos") - 1
+    cut = numbered.select(*lines.columns, (offset - offset % length).alias("before"))
+    return join_null_safe(in_first, long_stores, key, "anti").unionByName(cut)
 
 
 def _lay_end_to_end(stores: DataFrame) -> DataFrame:
