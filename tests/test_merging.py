@@ -1,13 +1,22 @@
 """Merges into a table that an earlier job has stored."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same, data_files, rows_of, write_tables
-from tillhouse.operators import archive
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    data_files,
+    plan_of,
+    rows_of,
+    write_tables,
+)
+from tillhouse.operators import archive, hot_keys
 from tillhouse.operators.nesting import outline
+from tillhouse.plans.loading.conversion import snowflake_to_star
 from tillhouse.plans.loading.corrections import merge_sale_changes
 from tillhouse.plans.nested.upkeep import nest_sales, nested_merge_sales
 from tillhouse.session import default_setting
@@ -102,3 +111,21 @@ def test_only_regions_that_gain_or_lose_a_line_are_nested_anew(
     unchanged = [(n, 1, 10 * n) for n in range(2, 6)]
     assert rows_of(lines) == [(1, None, None), *unchanged, (6, 1, 10), (6, 2, 60), (6, 3, 61)]
     assert renested == [(1,), (6,)]
+
+
+@pytest.mark.parametrize("job", [nested_merge_sales, snowflake_to_star])
+def test_seeking_hot_keys_does_not_drop_repeated_sales_again(at_scale, odd_dir, monkeypatch, job):
+    searched, seek = [], hot_keys.hot_keys
+
+    def watched(rows, *others):
+        searched.append(plan_of(rows))
+        return seek(rows, *others)
+
+    monkeypatch.setattr(hot_keys, "hot_keys", watched)
+    assert_matches_sql(job(at_scale, odd_dir), job, odd_dir)
+    assert searched and not any("Aggregate" in plan for plan in searched)
+
+
+def test_the_stored_lines_learn_their_origin_in_one_shuffle(at_scale, odd_dir):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(nested_merge_sales(at_scale, odd_dir)))
+    assert len([columns for columns in shuffled if "sale_id#" in columns]) == 1

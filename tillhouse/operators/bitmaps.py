@@ -8,13 +8,13 @@ never take more rows than the facts, and a hot key's set is spread over all task
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, measured, union_all
 
 POSITION_BITS = 6
 WORD_BITS = 2**POSITION_BITS
@@ -42,9 +42,21 @@ def flag_members(rows: DataFrame, member: str, bitmap: DataFrame, flag: str) ->
 
     Ids that lie close together make a set up to 64 times shorter to join than their list.
     """
-    aligned = look_up(rows.select("*", word_of(member)), bitmap, "left")
-    is_member = or_zero(F.col("bits").bitwiseAND(bit_of(member))) != 0
-    return aligned.select(*rows.columns, is_member.alias(flag))
+    return _flagged(rows, member, bitmap, {flag: "bits"})
+
+
+def flag_memberships(rows: DataFrame, member: str, bitmaps: Mapping[str, DataFrame]) -> DataFrame:
+    """Do ``flag_members`` for several sets, given by flag, with a single join of the rows."""
+    columns = {flag: f"{flag}_bits" for flag in bitmaps}
+    words = union_all(bitmaps[flag].withColumnRenamed("bits", columns[flag]) for flag in bitmaps)
+    paired = words.groupBy("word_no").agg(*(F.bit_or(own).alias(own) for own in columns.values()))
+    return _flagged(rows, member, measured(paired), columns)
+
+
+def _flagged(rows: DataFrame, member: str, words: DataFrame, bits: Mapping[str, str]) -> DataFrame:
+    aligned = look_up(rows.select("*", word_of(member)), words, "left")
+    found = {flag: or_zero(F.col(name).bitwiseAND(bit_of(member))) for flag, name in bits.items()}
+    return aligned.select(*rows.columns, *((bit != 0).alias(flag) for flag, bit in found.items()))
 
 
 def intersect(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -119,6 +119,16 @@ class Snowflake:
         stores = self.stores().select(*SNOW_STORE.columns, "r_name")
         return join_dimension(self.priced_sales(), measured(stores), like=self.sales)
 
+    def distinct_lines(self) -> DataFrame:
+        """The lines of the distinct sales, with their ``region_id`` and their product's columns.
+
+        Repeats are dropped in one pass, since hot keys are sought in the sales as they are stored.
+        Products come last, so that no shuffle of the sales carries their names.
+        """
+        stores = measured(self.stores().select("store_id", "region_id"))
+        join = partial(join_dimension, like=self.sales)
+        return reduce(join, [stores, self.table(SNOW_PRODUCT)], self.sales.distinct())
+
     def totals(
         self,
         keys: Sequence[str],

@@ -24,7 +24,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def _facts(snowflake: Snowflake) -> DataFrame:
-    lines = snowflake.over(snowflake.sales.dropna(subset="sale_date").distinct()).lines()
+    lines = snowflake.over(snowflake.sales.dropna(subset="sale_date")).distinct_lines()
     converted = lines.withColumns(
         {
             "calendar_id": date_number(F.col("sale_date")),

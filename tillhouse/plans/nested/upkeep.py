@@ -12,7 +12,7 @@ from tillhouse.functions import objects
 from tillhouse.functions.dates import PERIOD_END, PERIOD_START, in_period
 from tillhouse.jobs import job
 from tillhouse.operators import archive
-from tillhouse.operators.bitmaps import build_bitmaps, flag_members
+from tillhouse.operators.bitmaps import build_bitmaps, flag_memberships
 from tillhouse.operators.dimensional import Snowflake
 from tillhouse.operators.joins import look_up, measured, named, union_all
 from tillhouse.operators.nesting import (
@@ -179,7 +179,7 @@ def merge_flat_sales(
     """
     spark, name = warehouse.spark, REGION_OBJECTS.name
     snowflake = Snowflake.read(spark, data_dir)
-    sales = materialize(snowflake.over(snowflake.sales.distinct()).lines().drop("r_name", "s_name"))
+    sales = materialize(snowflake.distinct_lines())
     incoming_ids = measured(build_bitmaps(sales, [], "sale_id"))
     incoming = sales.select("region_id", "store_id", objects.line_object())
     stores, products = snowflake.stores(), snowflake.table(SNOW_PRODUCT) if reprice else None
@@ -220,8 +220,7 @@ def nested_merge_sales(
 
     fields = ["store_id", "sale_id", "qty", "sale_date", "product_id", "unit_price"]
     stored = line_objects(read_region_fields(spark, warehouse.folder, *fields))
-    lines = stored.select("*", "line.*", "line.prod.*")
-    for ids, flag in ((incoming_ids, "is_incoming"), (archived_ids, "was_archived")):
-        lines = flag_members(lines, "sale_id", ids, flag)
+    ids = {"is_incoming": incoming_ids, "was_archived": archived_ids}
+    lines = flag_memberships(stored.select("*", "line.*", "line.prod.*"), "sale_id", ids)
     origin = F.when(~F.col("is_incoming"), "kept").when(F.col("was_archived"), "updated")
     return lines.select("region_id", *fields, origin.otherwise("inserted").alias("origin"))
