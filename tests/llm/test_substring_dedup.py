@@ -94,6 +94,33 @@ def test_crowded_anchors_and_tiny_blocks_change_nothing(spark, monkeypatch):
     assert found(result) == brute_force(rows, 23)
 
 
+def test_only_text_that_may_recur_is_sent_to_the_search(at_scale):
+    random = Random(2)
+    shared, copied = random.randbytes(200), random.randbytes(3_000)
+    rows = [(n, n, random.randbytes(2_000) + shared + random.randbytes(2_000)) for n in range(5)]
+    rows += [(5, 5, random.randbytes(4_000)), (6, 6, copied), (7, 6, copied)]
+    texts = at_scale.createDataFrame(rows, "rank bigint, text_hash int, content binary")
+    passages = sorted(substring_dedup._suspect_passages(texts.coalesce(1), 50, 2).collect())
+    assert [row.rank for row in passages] == [0, 1, 2, 3, 4, 6, 7]
+    assert all(shared in row.content and len(row.content) < 300 for row in passages[:5])
+    assert [(row.span, row.content) for row in passages[5:]] == [(3_000, copied), (3_000, None)]
+
+
+def test_a_very_common_mark_is_sent_in_pairs():
+    batch = pa.record_batch({"text_hash": range(1_000), "content": [b"x" * 50] * 1_000})
+    (marks,) = substring_dedup._marks([batch], 50, 1, 0)
+    assert list(np.bincount(marks["pair_no"])) == [2] * 500
+
+
+@pytest.mark.parametrize("window", [16, 50])
+def test_null_and_repeated_ids_with_copied_texts_equal_brute_force(at_scale, window):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    rows = [(1, first), (1, first), (1, first + second), (2, first), (3, None), (4, third * 2)]
+    rows += [(None, second), (None, second), (None, None), (5, "")]
+    docs = at_scale.createDataFrame(rows, "doc_id bigint, text string")
+    assert found(remove_repeats(docs, window, passes=3)) == brute_force(rows, window)
+
+
 def test_copies_of_a_hot_fragment_are_passed_on_and_not_gathered():
     produced = []
 

@@ -5,6 +5,10 @@ routed by its anchor: the least hash of any 16 bytes inside its window (a minimi
 suffixes mostly share an anchor and travel together as one fragment, which keeps the shuffle under
 four times the text. Each task sorts the suffixes of one bounded block of anchors after another.
 
+Text that occurs only once need not travel at all. A window's mark is a minimizer too, of half the
+window, which seldom recurs by chance. Equal windows have equal marks, so the marks are counted
+first, without any text, and only the passages whose marks recur are cut into fragments.
+
 Two things keep anchors from running hot. Copies of a fragment are settled as soon as they meet,
 before the shuffle and after it, and an anchor that a sample shows in very many different
 fragments is replaced by the hash of each whole window. Neither changes the result.
@@ -19,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -34,6 +38,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.suffix_array import TERMINATOR, suffix_array
+from tillhouse.operators.hot_keys import salted_join
 from tillhouse.operators.joins import look_up, measured, union_all
 from tillhouse.session import default_setting
 from tillhouse.sources.scratch import materialize
@@ -45,12 +50,16 @@ BATCH_BYTES = 1 << 22
 BLOCK_FRAGMENTS = 15_000
 SAMPLE_SHARE = 0.01
 MAX_CROWDED_ANCHORS = 1 << 20
+# Marks keep 48 bits. Two that agree by chance only send a passage to the search in vain.
+MARK_MASK = -1 << 16
 LAST_ID = 2**63 - 1
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A span is one number: its first byte in the high half and its size in the low half.
 SPANS = "rank bigint, text_hash int, span bigint"
 SPAN_COLUMNS = ["rank", "text_hash", "span"]
+MARKS = "mark bigint, text_hash int, pair_no int"
+PASSAGES = f"{SPANS}, content binary"
 FRAGMENTS = f"{SPANS}, anchor int, fragment binary"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -61,8 +70,8 @@ def remove_repeats(
     """Remove each byte within ``window`` bytes that a document with a smaller id also contains.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes,
-    which need not be valid UTF-8. Matches never cross documents and are judged on the input. The
-    anchors are worked off in ``passes``, each of which frees its shuffle files for the next.
+    which need not be valid UTF-8. Matches never cross documents and are judged on the input. Marks
+    and anchors are worked off in ``passes``, each of which frees its shuffle files for the next.
 
     A null text is empty, and one shorter than the window stays whole. A null id ranks last. Rows
     with one id, repeated or not, take nothing from each other, and each gets its own result. A
@@ -77,13 +86,15 @@ def remove_repeats(
         F.hash(or_empty()).alias("text_hash"),
         or_empty().cast("binary").alias("content"),
     )
-    crowded = _crowded_anchors(texts, window, crowded_fragments)
     search = partial(_search_blocks, window=window)
-    found = []
     with default_setting(docs.sparkSession, FREE_SHUFFLES, "true"):
+        passages = _suspect_passages(texts, window, passes)
+        found = [passages.where(F.isnull("content")).select(SPAN_COLUMNS)]
+        unsettled = passages.where(F.isnotnull("content"))
+        crowded = _crowded_anchors(unsettled, window, crowded_fragments)
         for pass_no in range(passes):
             cutter = _Cutter(window, passes, pass_no, crowded)
-            routed = texts.mapInArrow(cutter.fragments, FRAGMENTS).repartition("anchor")
+            routed = unsettled.mapInArrow(cutter.fragments, FRAGMENTS).repartition("anchor")
             spans = routed.sortWithinPartitions("anchor").mapInArrow(search, SPANS)
             found.append(materialize(spans))
 
@@ -93,8 +104,70 @@ def remove_repeats(
     return joined.drop("key").mapInArrow(_cut_out, RESULT)
 
 
-def _crowded_anchors(texts: DataFrame, window: int, limit: int) -> np.ndarray:
-    sample = texts.sample(SAMPLE_SHARE, seed=0).mapInArrow(_Cutter(window).fragments, FRAGMENTS)
+def _suspect_passages(texts: DataFrame, window: int, passes: int) -> DataFrame:
+    """Store the passages whose marks recur. One that is known to go has no ``content``."""
+    recurring = union_all(
+        materialize(_recurring_marks(texts, window, passes, pass_no)) for pass_no in range(passes)
+    )
+    per_text = recurring.groupBy("text_hash").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    # Copies of a text meet in this join, so that all but one are settled without a search.
+    marked = salted_join(texts.drop("doc_id"), measured(per_text), ["text_hash"])
+    return materialize(marked.mapInArrow(partial(_marked_passages, window=window), PASSAGES))
+
+
+def _recurring_marks(texts: DataFrame, window: int, passes: int, pass_no: int) -> DataFrame:
+    """List per text, by their high halves, the ``marks`` of a pass that occur more than once."""
+    mark = partial(_marks, window=window, passes=passes, pass_no=pass_no)
+    marks = texts.select("text_hash", "content").mapInArrow(mark, MARKS)
+    # Marks compress so well that Spark would merge far more of them into a task than it should.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = marks.repartition(tasks, "mark", "pair_no")
+    counted = routed.withColumn("count", F.count("*").over(Window.partitionBy("mark", "pair_no")))
+    recurring = counted.where((F.col("count") > 1) | (F.col("pair_no") > 0))
+    high_half = F.shiftright("mark", 32).cast("int")
+    return recurring.groupBy("text_hash").agg(F.collect_set(high_half).alias("marks"))
+
+
+def _marks(
+    batches: Iterator[pa.RecordBatch], window: int, passes: int, pass_no: int
+) -> Iterator[pa.RecordBatch]:
+    """Give the marks of one pass, with the occurrences of each in a lot numbered in pairs.
+
+    The first pair shows all other lots that a mark recurs. Later pairs are known to, and may go
+    to any task, so that a very common mark does not run hot.
+    """
+    for batch, found in _minimizer_runs(batches, window, window // 2):
+        rows, _, _, hashes = found[:, found[-1] % passes == pass_no]
+        order = np.argsort(hashes)
+        pairs = np.empty(len(order), np.int32)
+        pairs[order] = ranges(0, runs(hashes[order])[1]) // 2
+        columns = [hashes & MARK_MASK, batch["text_hash"].take(rows), pairs]
+        yield pa.record_batch(columns, ["mark", "text_hash", "pair_no"])
+
+
+def _marked_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Cut from each text the longest passages all of whose windows have one of its ``marks``."""
+    for batch, found in _minimizer_runs(batches, window, window // 2):
+        holders = pc.list_parent_indices(batch["marks"]).to_numpy()
+        listed = (holders << 32) + batch["marks"].flatten().to_numpy()
+        recurs = pc.is_in((found[0] << 32) + (found[-1] >> 32), pa.array(listed))
+        rows, starts, counts, _ = found[:, np.asarray(recurs)]
+        # Runs adjoin as long as no window is left out between them.
+        firsts, _ = runs(starts - offsets_of(counts)[:-1])
+        sizes = np.add.reduceat(counts, firsts) + window - 1
+        rows, starts = rows[firsts], starts[firsts]
+
+        data, offsets = byte_view(batch["content"])
+        owners = batch.select(["rank", "text_hash"]).take(rows)
+        passages = binary_array(data[ranges(starts, sizes)], sizes)
+        settled = _are_later_copies(passages, owners["rank"].to_numpy())
+        spans = (starts - offsets[rows]) << 32 | sizes
+        columns = [*owners.columns, spans, pc.if_else(settled, None, passages)]
+        yield pa.record_batch(columns, [*SPAN_COLUMNS, "content"])
+
+
+def _crowded_anchors(passages: DataFrame, window: int, limit: int) -> np.ndarray:
+    sample = passages.sample(SAMPLE_SHARE, seed=0).mapInArrow(_Cutter(window).fragments, FRAGMENTS)
     counts = sample.groupBy("anchor").agg(F.count_distinct(F.hash("fragment")).alias("count"))
     crowded = counts.where(F.col("count") > limit * SAMPLE_SHARE)
     worst = crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS)
@@ -103,7 +176,7 @@ def _crowded_anchors(texts: DataFrame, window: int, limit: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts texts into the fragments of one pass."""
+    """Cuts passages into the fragments of one pass."""
 
     window: int
     passes: int = 1
@@ -111,36 +184,24 @@ class _Cutter:
     crowded: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "content", BATCH_BYTES):
+        for batch, found in _minimizer_runs(batches, self.window, ANCHOR_BYTES):
             owners = batch.select(["rank", "text_hash"])
-            is_repeat = owners.to_pandas().duplicated().to_numpy()
+            is_repeat = batch.select(SPAN_COLUMNS).to_pandas().duplicated().to_numpy()
             data, offsets = byte_view(batch["content"])
-            begins = np.arange(0, len(data) - self.window + 1, SLICE_BYTES)
-            # Only a very long text makes more than one lot.
-            for first, count in zip(*runs(begins // (2 * BATCH_BYTES))):
-                lot = begins[first : first + count]
-                cuts = np.hstack([self._cut_slice(data, offsets, begin) for begin in lot])
-                rows, starts, sizes, anchors = cuts[:, ~is_repeat[cuts[0]]]
-                spans = (starts - offsets[rows]) << 32 | sizes
-                fragments = binary_array(data[ranges(starts, sizes)], sizes)
-                yield _settle_copies(owners.take(rows), spans, anchors, fragments)
-
-    def _cut_slice(self, data: np.ndarray, offsets: np.ndarray, begin: int) -> np.ndarray:
-        """Return row, start, size and anchor of the fragments whose windows start in a slice."""
-        least = _minimizers(data[begin : begin + SLICE_BYTES + self.window - 1], self.window)
-        cut = np.append(True, least[1:] != least[:-1])
-        edges = np.append(offsets, offsets - self.window + 1) - begin
-        cut[edges[(edges >= 0) & (edges < len(cut))]] = True
-        starts = np.flatnonzero(cut)
-        counts = np.diff(starts, append=len(cut))
-        anchors = scramble(least[starts]).astype(np.int32)
-        starts += begin
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        due = (anchors % self.passes == self.pass_no) & (starts + self.window <= offsets[rows + 1])
-
+            due = (found[-1] % self.passes == self.pass_no) & ~is_repeat[found[0]]
+            rows, starts, sizes, anchors = self._cut_runs(data, found[:, due])
+            origins = batch["span"].to_numpy() >> 32
+            spans = (origins[rows] + starts - offsets[rows]) << 32 | sizes
+            fragments = binary_array(data[ranges(starts, sizes)], sizes)
+            yield _settle_copies(owners.take(rows), spans, anchors, fragments)
+
+    def _cut_runs(self, data: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Return row, start, size and anchor of the fragments of some ``_minimizer_runs``."""
+        rows, starts, counts, hashes = found
+        anchors = hashes.astype(np.int32)
         crowded = np.isin(anchors, self.crowded)
         steps = np.where(crowded, 1, FRAGMENT_WINDOWS)
-        pieces = -(-counts // steps) * due
+        pieces = -(-counts // steps)
         run = np.repeat(np.arange(len(starts)), pieces)
         skipped = ranges(0, pieces) * steps[run]
         starts, anchors, crowded = starts[run] + skipped, anchors[run], crowded[run]
@@ -155,20 +216,56 @@ def _settle_copies(
 ) -> pa.RecordBatch:
     """Send on without its bytes, and to any task, a fragment that an earlier text here has too."""
     ranks = owners["rank"].to_numpy()
-    _, codes, earliest = _distinct(fragments, ranks)
-    settled = ranks > earliest[codes]
+    settled = _are_later_copies(fragments, ranks)
     anywhere = scramble((ranks ^ spans).view(np.uint64)).view(np.int64)
     anchors = np.where(settled, anywhere, anchors).astype(np.int32)
     columns = [*owners.columns, spans, anchors, pc.if_else(settled, None, fragments)]
     return pa.record_batch(columns, [*SPAN_COLUMNS, "anchor", "fragment"])
 
 
-def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the least hash of ``ANCHOR_BYTES`` consecutive bytes inside it."""
+def _are_later_copies(strings: pa.Array, ranks: np.ndarray) -> np.ndarray:
+    _, codes, earliest = _distinct(strings, ranks)
+    return ranks > earliest[codes]
+
+
+def _minimizer_runs(
+    batches: Iterator[pa.RecordBatch], window: int, size: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Find, a bounded lot at a time, the runs of windows with one minimizer of ``size`` bytes."""
+    for batch in small_batches(batches, "content", BATCH_BYTES):
+        data, offsets = byte_view(batch["content"])
+        begins = np.arange(0, len(data) - window + 1, SLICE_BYTES)
+        # Only a very long text makes more than one lot.
+        for first, count in zip(*runs(begins // (2 * BATCH_BYTES))):
+            lot = begins[first : first + count]
+            yield batch, np.hstack([_slice_runs(data, offsets, at, window, size) for at in lot])
+
+
+def _slice_runs(
+    data: np.ndarray, offsets: np.ndarray, begin: int, window: int, size: int
+) -> np.ndarray:
+    """Return row, start, number of windows and minimizer of the runs that start in a slice."""
+    least = _minimizers(data[begin : begin + SLICE_BYTES + window - 1], window, size)
+    cut = np.append(True, least[1:] != least[:-1])
+    edges = np.append(offsets, offsets - window + 1) - begin
+    cut[edges[(edges >= 0) & (edges < len(cut))]] = True
+    starts = np.flatnonzero(cut)
+    counts = np.diff(starts, append=len(cut))
+    hashes = scramble(least[starts]).view(np.int64)
+    starts += begin
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    in_one_text = starts + window <= offsets[rows + 1]
+    return np.stack([rows, starts, counts, hashes]).compress(in_one_text, axis=1)
+
+
+def _minimizers(data: np.ndarray, window: int, size: int) -> np.ndarray:
+    """For each window, the least hash of ``size`` consecutive bytes inside it."""
     golden_ratio = np.uint64(0x9E3779B97F4A7C15)
-    halves = eight_bytes(data) * golden_ratio
-    least = (halves[:-8].byteswap() + halves[8:]) * golden_ratio
-    covered, choices = 1, window - ANCHOR_BYTES + 1
+    words = eight_bytes(data) * golden_ratio
+    least = words[: len(data) - size + 1]
+    for place in [*range(8, size - 8, 8), size - 8]:
+        least = (least.byteswap() + words[place : place + len(least)]) * golden_ratio
+    covered, choices = 1, window - size + 1
     while covered < choices:
         step = min(covered, choices - covered)
         least = np.minimum(least[:-step], least[step:])
@@ -213,9 +310,7 @@ def _split_off_copies(block: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Return the spans of the fragments that an earlier text has too, and the other rows."""
     settled = block.select(SPAN_COLUMNS).filter(block["fragment"].is_null())
     block = block.drop_null()
-    ranks = block["rank"].to_numpy()
-    _, codes, earliest = _distinct(block["fragment"].combine_chunks(), ranks)
-    later = ranks > earliest[codes]
+    later = _are_later_copies(block["fragment"].combine_chunks(), block["rank"].to_numpy())
     copies = block.select(SPAN_COLUMNS).filter(later)
     return pa.concat_tables([settled, copies]), block.filter(~later)
 
