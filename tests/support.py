@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,6 +86,18 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Return the same rows, and a count that goes up each time that one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def decoded_rows(found: DataFrame) -> int:
     """Run a filtered scan, and count the rows of the row groups that it could not skip."""
     found.collect()

@@ -10,18 +10,20 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     data_files,
+    metered,
     plan_of,
     rows_of,
     write_tables,
 )
-from tillhouse.operators import archive, hot_keys
+from tillhouse.operators import archive, hot_keys, nesting
+from tillhouse.operators.bitmaps import build_bitmaps
 from tillhouse.operators.nesting import outline
 from tillhouse.plans.loading.conversion import snowflake_to_star
 from tillhouse.plans.loading.corrections import merge_sale_changes
 from tillhouse.plans.nested.upkeep import nest_sales, nested_merge_sales
 from tillhouse.session import default_setting
 from tillhouse.sources.readers import literal_rows, locate_table, read_regions, stream_contents
-from tillhouse.sources.tables import FACT_SALES
+from tillhouse.sources.tables import FACT_SALES, LINE_OBJECT, REGION_OBJECTS
 from tillhouse.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
@@ -113,6 +115,41 @@ def test_only_regions_that_gain_or_lose_a_line_are_nested_anew(
     assert renested == [(1,), (6,)]
 
 
+def merged_lines(session, archived, sales, stores):
+    """Merge sales, given as region, store and sale id; also count how often one of them is read."""
+    regions = session.createDataFrame(archived, REGION_OBJECTS.schema)
+    columns = f"region_id bigint, store_id bigint, line {LINE_OBJECT.simpleString()}"
+    lines = literal_rows(session, [(*key, {"sale_id": sale}) for *key, sale in sales], columns)
+    ids = build_bitmaps(lines.select("line.sale_id"), [], "sale_id")
+    names = "region_id bigint, r_name string, store_id bigint, s_name string"
+    incoming, reads = metered(lines)
+    merged = archive.merge_lines(regions, incoming, ids, literal_rows(session, stores, names), 10)
+    rows = rows_of(outline(merged).select("region_id", "r_name", "store_id", "s_name", "sale_id"))
+    return rows, reads.value
+
+
+def test_lines_are_read_only_to_count_them_to_pick_long_stores_and_to_nest(at_scale, monkeypatch):
+    monkeypatch.setattr(nesting, "LINES_PER_SORT", 10)
+    sales = [(1, 1 if sale < 30 else 2, sale) for sale in range(35)]
+    rows, reads = merged_lines(at_scale, [], sales, [(1, "Coast", n, "Corner") for n in (1, 2)])
+    assert rows == [(1, "Coast", store, "Corner", sale) for _, store, sale in sales]
+    assert reads == 3 * len(sales)
+
+
+def test_archived_names_and_null_stores_stay_and_only_needed_parents_are_added(at_scale):
+    old = (7, 1, None, None)
+    archived = [(1, None, [(1, None, [old]), (1, "Again", []), (None, "No id", [old]), None])]
+    stores = [(1, "Coast", 1, "Corner"), (2, "Hills", 2, "Mill"), (2, "Hills", 2, "Mill")]
+    stores += [(3, "Plain", 3, "Without sales")]
+    rows, _ = merged_lines(at_scale, archived, [(1, 1, 8), (2, 2, 9)], stores)
+    assert rows == [
+        (1, None, 1, None, 7),
+        (1, None, 1, None, 8),
+        (1, None, None, "No id", 7),
+        (2, "Hills", 2, "Mill", 9),
+    ]
+
+
 @pytest.mark.parametrize("job", [nested_merge_sales, snowflake_to_star])
 def test_seeking_hot_keys_does_not_drop_repeated_sales_again(at_scale, odd_dir, monkeypatch, job):
     searched, seek = [], hot_keys.hot_keys

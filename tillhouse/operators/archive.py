nested_archive_job: reuse line counts instead of rescanning the lines

Symptom: Merging sales into the archive read 31.5 million rows to nest 2.8 million lines.
Evidence: The incoming lines were scanned twice to find the stores that get them; all lines were scanned again for their number and twice to pick out long stores; archived regions and stores were each derived twice.
Fix: Compute each of these once. The stored counts per store give the needed stores and the number of lines, the lines of long stores are picked out once, and missing parents are added in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 924 -> 1028 s, shuffle 4.92 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5144 -> 3918 s, shuffle 38.02 -> 37.67 GB, spill 4.87 -> 3.91 GB, read 24.88 -> 19.64 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1174 -> 1208 MB; with hot keys, at 1 GB of input CPU 1301 -> 1208 s, shuffle 4.91 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import product_object
@@ -13,6 +13,7 @@ from tillhouse.operators.hot_keys import join_dimension
 from tillhouse.operators.joins import look_up, measured
 from tillhouse.operators.nesting import (
     LINES_PER_ROW,
+    count_lines,
     each_region,
     each_store,
     is_split,
@@ -120,19 +121,21 @@ def merge_lines(
         repriced = F.col("line").withField("prod", F.coalesce("current", "line.prod"))
         kept = matched.select(*store_key, repriced.alias("line"))
 
-    receiving = current_stores.join(incoming.select(*store_key).distinct(), store_key, "left_semi")
+    lines = materialize(kept).unionByName(incoming)
+    sizes = count_lines(lines)
+    # The stores of kept lines are in the archive, so only those of incoming lines can be missing.
+    needed = measured(current_stores.join(sizes, store_key, "left_semi"))
     listed = store_objects(archive).select("*", "store.store_id", "store.s_name")
     stores = listed.groupBy(*store_key).agg(F.min_by("s_name", "store_pos").alias("s_name"))
     regions = archive.select("region_id", "r_name").distinct()
-    levels = (
-        _with_missing(regions, receiving, ["region_id"]),
-        _with_missing(stores, receiving, store_key),
-        kept,
-    )
-    regions, stores, kept = concurrently(archive.sparkSession, materialize, levels)
-    return nest(regions, stores, kept.unionByName(incoming), lines_per_row)
+    levels = _with_missing(regions, needed, ["region_id"]), _with_missing(stores, needed, store_key)
+    regions, stores = concurrently(archive.sparkSession, materialize, levels)
+    return nest(regions, stores, lines, lines_per_row, sizes)
 
 
 def _with_missing(present: DataFrame, needed: DataFrame, key: list[str]) -> DataFrame:
-    missing = needed.select(*present.columns).distinct().join(present, key, "left_anti")
-    return present.unionByName(missing)
+    """Add the ``needed`` rows whose key is not ``present``, reading both once."""
+    offered = needed.select(*present.columns).distinct().withColumn("is_new", F.lit(True))
+    both = present.withColumn("is_new", F.lit(False)).unionByName(offered)
+    ranked = both.withColumn("rank", F.rank().over(Window.partitionBy(*key).orderBy("is_new")))
+    return ranked.where(F.col("rank") == 1).select(*present.columns)

@@ -82,15 +82,26 @@ def collect_in_order(element: Column, position: str) -> Column:
     return F.sort_array(F.collect_list(entry))["element"]
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Store the ``line_count`` of each store that has any of the ``lines`` meant for ``nest``."""
+    store_key = [name for name in lines.columns if name != "line"]
+    return materialize(lines.groupBy(*store_key).agg(F.count("*").alias("line_count")))
+
+
 def nest(
-    regions: DataFrame, stores: DataFrame, lines: DataFrame, lines_per_row: int = LINES_PER_ROW
+    regions: DataFrame,
+    stores: DataFrame,
+    lines: DataFrame,
+    lines_per_row: int = LINES_PER_ROW,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Build region objects with stores in ``store_id`` order and lines in ``sale_id`` order.
 
     ``regions`` has ``region_id`` and ``r_name``; ``stores`` has ``region_id``, ``store_id`` and
     ``s_name``; ``lines`` has the struct ``line`` and the columns that identify its store.
     Children without a parent are left out, and parents without children get empty collections.
-    ``lines`` is read more than once, so it should be cheap to compute or else stored.
+    ``lines`` is read more than once, so it should be cheap to compute or else stored. A caller
+    that has their ``count_lines`` already passes that as ``sizes``.
 
     No row holds more than ``lines_per_row`` lines or stores. A region's rows are numbered by
     ``part_no`` and carry its whole ``store_count``. For each element of ``stores``, ``positions``
@@ -102,11 +113,12 @@ def nest(
     # A row takes the runs of lines that start within one run's length of each other.
     run_length = (lines_per_row + 1) // 2
     store_key = [name for name in lines.columns if name != "line"]
-    sizes = materialize(lines.groupBy(*store_key).agg(F.count("*").alias("line_count")))
+    sizes = count_lines(lines) if sizes is None else sizes
     counted = join_null_safe(look_up(stores, regions), sizes, store_key, "left")
     sized = materialize(counted.fillna(0, "line_count"))
 
-    tasks = math.ceil(lines.count() / LINES_PER_TASK)
+    (line_count,) = sizes.agg(or_zero(F.sum("line_count"))).first()
+    tasks = math.ceil(line_count / LINES_PER_TASK)
     elements = _runs_of_lines(lines, sizes, _lay_end_to_end(sized), run_length, tasks)
     # A union rather than an outer join, whose child side Spark could not split for a hot region.
     without_stores = look_up(regions, stores.select("region_id").distinct(), "left_anti")
@@ -180,7 +192,8 @@ def _in_batches(lines: DataFrame, sizes: DataFrame, key: list[str], length: int)
     long_stores = measured(sizes.where(F.col("line_count") > length))
     if long_stores.isEmpty():
         return in_first
-    long = join_null_safe(lines, long_stores, key, "semi")
+    # Stored, because numbering reads its input twice: once to choose the cuts between its slices.
+    long = materialize(join_null_safe(lines, long_stores, key, "semi"))
     numbered = running_totals(long, key, ["line"], {"line_pos": F.lit(1)})
     offset = F.col("line_pos") - 1
     cut = numbered.select(*lines.columns, (offset - offset % length).alias("before"))
