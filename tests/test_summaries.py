@@ -5,14 +5,17 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same, metered, plan_of, rows_of, write_tables
 from tillhouse.operators.dimensional import Star
+from tillhouse.operators.subtotals import share_scan
 from tillhouse.plans.quality.profiles import profile_table
 from tillhouse.plans.summaries.definitions import (
+    BASE_SUMMARIES,
     CATEGORY_REGION,
     SUMMARY_NAMES,
     YEAR_CATEGORY,
     refresh_summaries,
+    summary_measures,
 )
 from tillhouse.plans.summaries.incremental import IncrementalSummary, summary_incremental_refresh
 from tillhouse.plans.summaries.stored import (
@@ -20,12 +23,15 @@ from tillhouse.plans.summaries.stored import (
     answer_named_grain,
     refresh_one_summary,
 )
+from tillhouse.plans.workflows.star_update import star_update_job
 from tillhouse.sources.batches import UpsertTable
 from tillhouse.sources.joblog import read_job_log
 from tillhouse.sources.readers import read_table
 from tillhouse.sources.tables import SALE_CHANGES
 from tillhouse.sources.warehouse import Warehouse
 
+BASE_GRAINS = [summary.keys for summary in BASE_SUMMARIES]
+
 
 @pytest.fixture
 def star_dir(in_dir):
@@ -58,6 +64,49 @@ def test_summaries_stay_stale_until_refreshed(spark, star_dir, out_dir):
     assert rows_of(YEAR_CATEGORY.answer(warehouse, ["year_no"])) == [(2019, 16, 16, 16)]
 
 
+def test_the_update_cycle_reads_the_facts_once_for_each_refresh(spark, odd_dir, monkeypatch):
+    meters, around = [], Star.around
+
+    def watched(facts, folder):
+        rows, reads = metered(facts)
+        meters.append((reads, facts.count()))
+        return around(rows, folder)
+
+    monkeypatch.setattr(Star, "around", watched)
+    assert_matches_sql(star_update_job(spark, odd_dir), star_update_job, odd_dir)
+    assert [reads.value / count for reads, count in meters] == [1, 1]
+
+
+def too_large_to_broadcast(monkeypatch, *keys):
+    check = "tillhouse.operators.subtotals.fits_broadcast"
+    monkeypatch.setattr(check, lambda dimension: dimension.columns[0] not in keys)
+
+
+@pytest.mark.parametrize(("large", "copies"), [("product_id", 2), ("store_id", 2), (None, 0)])
+def test_subtotals_give_the_same_summaries_of_null_repeated_and_no_facts(
+    spark, star_dir, monkeypatch, large, copies
+):
+    too_large_to_broadcast(monkeypatch, large)
+    sales = [(1, *keys, 1, D(1), D(0), D(sum(keys))) for keys in product((1, 2), repeat=3)]
+    write_tables(
+        star_dir,
+        dim_product=[(3, "Tea", None, "", "", None)],
+        dim_store=[(3, "Corner", "", None, "", None)],
+        fact_sales=[*sales, (None, 1, 3, 3, None, None, None, None)] * copies,
+    )
+    star = Star.read(spark, star_dir)
+    shared = share_scan(star, BASE_GRAINS, summary_measures())
+    for summary in BASE_SUMMARIES:
+        assert "line_amount" not in plan_of(summary.compute(shared))
+        assert_same(summary.compute(shared), summary.compute(star))
+
+
+def test_two_grains_with_large_dimensions_do_not_share_a_task(spark, star_dir, monkeypatch):
+    too_large_to_broadcast(monkeypatch, "product_id", "store_id")
+    star = Star.read(spark, write_tables(star_dir, fact_sales=[]))
+    assert share_scan(star, BASE_GRAINS, summary_measures()) is star
+
+
 def test_one_summary_is_refreshed_by_name_even_after_a_stop(spark, star_dir, out_dir, monkeypatch):
     sale, warehouse = (1, 1, 1, 1, 2, D(1), D(0), D(5)), Warehouse(spark, out_dir)
     refresh_summaries(warehouse, Star.read(spark, write_tables(star_dir, fact_sales=[sale])))

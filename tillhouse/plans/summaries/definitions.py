@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.profiling import column_statistics
+from tillhouse.operators.subtotals import GRAIN, Subtotals
 from tillhouse.sources.derived import Derived, Kind, declared_tables, refresh_tables, stored_among
 from tillhouse.sources.joblog import JobLog
 from tillhouse.sources.readers import TableReader
@@ -52,6 +53,8 @@ class Summary(Derived):
         _declare_statistics(self, self.keys)
 
     def compute(self, star: Star) -> DataFrame:
+        if GRAIN in star.facts.columns:
+            return Subtotals(star.facts, star.table).totals(self.keys, summary_measures())
         return replace(star, complete=self._complete).totals(self.keys, summary_measures())
 
     def refresh(self, warehouse: Warehouse, star: Star) -> DataFrame:

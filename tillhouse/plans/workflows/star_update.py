@@ -9,10 +9,16 @@ from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.dimensional import Star
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.subtotals import share_scan
 from tillhouse.plans.loading.corrections import merge_sound_changes
 from tillhouse.plans.loading.extracts import load_tables, recreate_tables
 from tillhouse.plans.loading.feed import append_messages
-from tillhouse.plans.summaries.definitions import REGION_MONTH, refresh_summaries
+from tillhouse.plans.summaries.definitions import (
+    BASE_SUMMARIES,
+    REGION_MONTH,
+    refresh_summaries,
+    summary_measures,
+)
 from tillhouse.plans.workflows.steps import LoggedRun
 from tillhouse.sources.readers import read_table, table_reader
 from tillhouse.sources.tables import SALE_CHANGES, SALE_FEED, STAR_TABLES
@@ -43,7 +49,10 @@ def star_update_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     loaded = table_reader(spark, warehouse.folder)
 
     def refresh() -> None:
-        refresh_summaries(warehouse, Star.read(spark, warehouse.folder))
+        # The reload has dropped any other summary of the facts, so these grains are all there is.
+        grains = [summary.keys for summary in BASE_SUMMARIES]
+        star = share_scan(Star.read(spark, warehouse.folder), grains, summary_measures())
+        refresh_summaries(warehouse, star)
 
     with LoggedRun(warehouse, "star_update_job", keep_going=False) as run:
         run.step("create_tables", lambda: recreate_tables(warehouse, STAR_TABLES))
